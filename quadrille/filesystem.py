@@ -36,6 +36,12 @@ def make_folder(spark: SparkSession, path: str, *, remove_at_exit: bool = False)
         system.deleteOnExit(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or under a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, target = _resolve(spark, folder)

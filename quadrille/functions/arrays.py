@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def batchwise(function: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
+def batchwise(
+    function: Callable[[pa.Array], pa.Array], column: str | Column, result_type: str
+) -> Column:
     """A new column computed from Arrow batches of ``column``, exactly once per row."""
 
     def apply(values: pa.Array) -> pa.Array:

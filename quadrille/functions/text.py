@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,30 +16,27 @@ _INTEGER = r"[+-]?[0-9]{1,18}"
 _DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
-_ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: Column, delimiters: str = WORD_DELIMITERS) -> Column:
     """The non-empty pieces of a text between delimiters and line breaks, in order."""
-    return F.array_remove(F.split(_mark_cuts(text, [*delimiters, "\r"]), "\n"), "")
+    return F.array_remove(F.split(text, _any_of(delimiters + "\r\n") + "+"), "")
 
 
-def fields(line: Column, *separators: str) -> Column:
-    """Cut one line at every separator, keeping empty pieces except those at its end.
+def fields(line: Column, separators: str) -> Column:
+    """Cut one line at every separator character, keeping empty pieces except those at its end.
 
     An empty line is one empty field, while a line of separators alone has none.
     """
-    trimmed = F.rtrim(_mark_cuts(line, list(separators)), F.lit("\n"))
-    no_fields = F.array().cast("array<string>")
-    pieces = F.when((trimmed == "") & (line != ""), no_fields)
-    return pieces.otherwise(F.split(trimmed, "\n"))
+    trimmed = F.rtrim(line, F.lit(separators))
+    no_fields = F.when((trimmed == "") & (line != ""), F.array().cast("array<string>"))
+    return no_fields.otherwise(F.split(trimmed, _any_of(separators)))
 
 
-def _mark_cuts(text: Column, separators: list[str]) -> Column:
-    # Splitting at one plain character spares the JVM a regular expression per row.
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit("\n"))
-    return text
+def _any_of(characters: str) -> str:
+    # The JVM splits at a single character without compiling a pattern for every row.
+    escaped = re.escape(characters)
+    return escaped if len(characters) == 1 else f"[{escaped}]"
 
 
 def strip_name(name: Column) -> Column:
@@ -66,7 +66,11 @@ def to_instant(field: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def site_of(url: Column) -> Column:
-    """What follows a URL's first ``://`` up to the next slash, in ASCII lower case; else null."""
-    host = F.regexp_extract(url, "://([^/]*)", 1)
-    return F.translate(F.nullif(host, F.lit("")), _ASCII_UPPER, _ASCII_UPPER.lower())
+def host_of(url: Column) -> Column:
+    """What follows a URL's first ``://`` up to the next slash; empty if there is nothing."""
+    return F.regexp_extract(url, "://([^/]*)", 1)
+
+
+def site_name(host: Column) -> Column:
+    """A host with its ASCII letters in lower case; null if it is empty."""
+    return F.when(host != "", F.translate(host, string.ascii_uppercase, string.ascii_lowercase))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quadrille import filesystem
 from quadrille.jobs.loads import load_adjacency
-from quadrille.operators.graph.link_graph import LinkGraph
 from quadrille.operators.graph.links import links_per_line
 from quadrille.operators.graph.page_rank import Ranker, converge, page_rank
 from quadrille.sources.quarantine import LENIENT, Quarantine
@@ -74,24 +73,13 @@ class ResumableRanking:
         progress = self.saves.note() or []
         if len(progress) > last_iteration:
             return
-        rank, before = (F.coalesce(name, F.lit(0.0)) for name in ("rank", "before"))
-        figures = {
-            "n_ranked": F.count("rank"),
-            "total_rank": F.coalesce(F.sum(rank), F.lit(0.0)),
-            "top_rank": F.coalesce(F.max(rank), F.lit(0.0)),
-        }
-        ranker = Ranker(LinkGraph.from_links(links), **rule)
-        state = ranker.start(self.ranks().toDF("name", "rank") if progress else None)
-        for iteration in range(len(progress), last_iteration + 1):
-            if iteration == 0:
-                seen = dict(zip(figures, state.agg(*figures.values()).first(), strict=True))
-            else:
-                change = F.sum(F.abs(rank - before))
-                state, seen = ranker.advance(state, 1, total_change=change, **figures)
-                seen["total_change"] = seen["total_change"] or 0.0
-            progress.append({"round_no": iteration, **seen})
-            if iteration == last_iteration or (iteration and iteration % self.save_every == 0):
-                self.saves.replace(as_pages(ranker.ranks(state)), note=progress)
+        with Ranker(links, **rule) as ranker:
+            state = ranker.start(self.ranks().toDF("name", "rank") if progress else None)
+            for iteration in range(len(progress), last_iteration + 1):
+                state, figures = _logged_step(ranker, state, iteration)
+                progress.append(figures)
+                if iteration == last_iteration or (iteration and iteration % self.save_every == 0):
+                    self.saves.replace(as_pages(ranker.ranks(state)), note=progress)
 
     def ranks(self) -> DataFrame:
         """The ranks as of the last save."""
@@ -102,6 +90,20 @@ class ResumableRanking:
         return report_table(self.saves.spark, self.saves.note() or [], PROGRESS_SCHEMA)
 
 
+def _logged_step(ranker: Ranker, state: DataFrame, iteration: int) -> tuple[DataFrame, dict]:
+    """Run one iteration and measure it on the way. Iteration 0 only measures the start."""
+    figures = {
+        "n_ranked": "count(rank)",
+        "total_rank": "nvl(sum(rank), 0)",
+        "top_rank": "nvl(max(rank), 0)",
+    }
+    if iteration:
+        figures["total_change"] = "nvl(sum(abs(nvl(rank, 0) - nvl(before, 0))), 0)"
+    metrics = {name: F.expr(figure) for name, figure in figures.items()}
+    state, seen = ranker.advance(state, min(iteration, 1), **metrics)
+    return state, {"round_no": iteration, **seen}
+
+
 def refresh_ranks(links: DataFrame, path: str) -> DataFrame:
     """Bring the converged ranks stored at ``path`` up to date with a graph, and return them.
 

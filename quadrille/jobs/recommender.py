@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from quadrille import filesystem
 from quadrille.jobs.loads import load_catalogue, load_rating_feeds
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings
-from quadrille.operators.recommend.baselines import mean_rating
 from quadrille.operators.recommend.catalogue import with_titles
-from quadrille.operators.recommend.evaluation import rating_errors
+from quadrille.operators.recommend.evaluation import against_constant, rating_errors
 from quadrille.operators.recommend.factors import LIST_LENGTH
 from quadrille.operators.recommend.ratings import in_set, split
 from quadrille.operators.recommend.selection import REG_PARAMS, tune
@@ -68,8 +67,8 @@ def recommend_from_files(
     tuning.write_log(spark, log_path)
     model = tuning.model.save(f"{output_path}/model")
 
-    baseline = mean_rating(sets.where(in_set("train")))
-    test = rating_errors(model.predict(sets.where(in_set("test"))), baseline=baseline).first()
+    errors = rating_errors(model.predict(sets.where(in_set("test"))))
+    test = against_constant(errors, F.lit(tuning.train_mean)).first()
     report = {
         "best_reg": tuning.best_reg,
         "test_rmse": test.rmse,

@@ -6,19 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS
-from quadrille.operators.recommend.baselines import mean_rating
 from quadrille.operators.recommend.catalogue import with_titles
-from quadrille.operators.recommend.evaluation import rating_errors
+from quadrille.operators.recommend.evaluation import errors_by_set
 from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, solve_factors
-from quadrille.operators.recommend.ratings import RATING_COLUMNS, in_set
+from quadrille.operators.recommend.ratings import RATING_COLUMNS
 from quadrille.operators.skew import attach
 from quadrille.sources.stored import StoredTable, newest_wins
 
 
-def errors_by_set(model: FactorModel, sets: DataFrame) -> DataFrame:
+def evaluate(model: FactorModel, sets: DataFrame) -> DataFrame:
     """The model's errors on each set of split ratings, and its gain over the training mean."""
-    baseline = mean_rating(sets.where(in_set("train")))
-    return rating_errors(model.predict(sets), ["set_name"], baseline)
+    return errors_by_set(model.predict(sets)).drop("train_mean")
 
 
 def publish_lists(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 import numpy as np
@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from quadrille import filesystem
 from quadrille.functions.arrays import batchwise, to_lists, to_matrix
-from quadrille.functions.numeric import dot
 from quadrille.operators.anomaly import moments
 from quadrille.operators.skew import Lookup
 
-# Up to this width the covariance aggregates fit in Spark's generated code; beyond it BLAS wins.
-MAX_AGGREGATE_WIDTH = 20
-
 
 @dataclass(frozen=True, eq=False)
 class Gaussian:
@@ -38,9 +34,26 @@ class Gaussian:
     @classmethod
     def fit(cls, frame: DataFrame, width: int) -> Gaussian:
         """The mean and sample covariance of the finite vectors, in one pass; zeros if undefined."""
-        fitted = _fit_narrow(frame, width) if width <= MAX_AGGREGATE_WIDTH else _fit_wide(frame, width)
-        n, mean, covariance = fitted or (0, np.zeros(width), None)
-        return cls(n, np.array(mean), np.array(covariance) if n > 1 else np.zeros((width, width)))
+        vectors = moments.finite_vectors(frame, width).select("features")
+        # Measuring from any one of the vectors cancels a common offset before it is squared.
+        anchor = vectors.first()
+        origin = np.zeros(width) if anchor is None else np.array(anchor.features)
+        sums = moments.sum_over_batches(vectors, width, partial(moments.scatter_about, origin))
+        return cls._from_scatter(origin, sums)
+
+    def refit_within(self, vectors: DataFrame, max_distance2: float) -> Gaussian:
+        """Fit those of some finite vectors that lie near enough to this model's mean."""
+
+        def scatter_of_near(points: np.ndarray) -> np.ndarray:
+            return moments.scatter_about(self.mean, points[self.distances(points) <= max_distance2])
+
+        sums = moments.sum_over_batches(vectors, self.width, scatter_of_near)
+        return self._from_scatter(self.mean, sums)
+
+    @classmethod
+    def _from_scatter(cls, origin: np.ndarray, sums: np.ndarray) -> Gaussian:
+        n, mean, scatter = moments.centre_scatter(origin, sums)
+        return cls(round(n), mean, scatter / (n - 1) if n > 1 else np.zeros_like(scatter))
 
     @property
     def width(self) -> int:
@@ -123,29 +136,14 @@ class Gaussian:
         return cls.from_description(filesystem.read_json(spark, path))
 
 
-def _fit_narrow(frame: DataFrame, width: int) -> tuple | None:
-    return next(iter(moments.group_moments(frame, width).collect()), None)
-
-
-def _fit_wide(frame: DataFrame, width: int) -> tuple | None:
-    # Measuring from any one of the vectors cancels a common offset before it is squared.
-    anchor = moments.finite_vectors(frame, width).select("features").first()
-    if anchor is None:
-        return None
-    origin = np.array(anchor.features)
-    sums = moments.sum_over_batches(frame, width, lambda rows: moments.scatter_about(origin, rows))
-    n, mean, scatter = moments.centre_scatter(origin, sums)
-    return round(n), mean, scatter / max(n - 1, 1)
-
-
 def fit_trimmed(frame: DataFrame, width: int, max_distance2: float, refits: int = 5) -> Gaussian:
     """Refit to the vectors near the previous fit; each refit judges all vectors afresh."""
     model = Gaussian.fit(frame, width)
+    vectors = moments.staged_vectors(frame, width, model.n)
     for _ in range(refits):
         if model.n < 2:
             break
-        near = model.score(frame).where(F.col("distance2") <= max_distance2) if model.rank else frame
-        model = Gaussian.fit(near, width)
+        model = model.refit_within(vectors, max_distance2)
     return model
 
 
@@ -187,14 +185,15 @@ class GroupGaussians:
         def decompose(matrices: pa.Array) -> pa.Array:
             squares = to_matrix(matrices.flatten(), width).reshape(-1, width, width)
             fits = [Gaussian(0, np.zeros(width), square) for square in squares]
+            padded_axes = [np.pad(fit.axes, [(0, width - fit.rank), (0, 0)]) for fit in fits]
             columns = {
                 "rank": pa.array([fit.rank for fit in fits], pa.int32()),
                 "peak": pa.array([fit.peak for fit in fits], pa.float64()),
-                "axes": pa.array([fit.axes.tolist() for fit in fits], matrices.type),
+                "axes": to_lists(np.reshape(padded_axes, (-1, width * width))),
             }
             return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-        shape = batchwise(decompose, "covariance", "rank int, peak double, axes array<array<double>>")
+        shape = batchwise(decompose, "covariance", "rank int, peak double, axes array<double>")
         models = (
             moments.group_moments(frame, width, keys)
             .where(F.col("n") >= max(min_n, 2))
@@ -206,14 +205,16 @@ class GroupGaussians:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """The finite vectors of fitted groups, with ``log_density`` under their own group's model."""
-        deviation = F.array(*[F.expr(f"features[{i}] - mean[{i}]") for i in range(self.width)])
-        distance2 = F.aggregate(
-            "axes",
-            F.lit(0.0),
-            lambda total, axis: total + F.pow(dot(axis, F.col("deviation"), self.width), 2),
-        )
+        width = self.width
+
+        def measure(rows: pa.Array) -> pa.Array:
+            points, means = (to_matrix(rows.field(name), width) for name in ("features", "mean"))
+            axes = to_matrix(rows.field("axes"), width * width).reshape(-1, width, width)
+            whitened = np.einsum("ni,nki->nk", points - means, axes)
+            return pa.array(np.einsum("nk,nk->n", whitened, whitened))
+
         return (
-            self.models.attach_to(moments.finite_vectors(frame, self.width), self.keys)
-            .withColumn("deviation", deviation)
-            .select(*frame.columns, (F.col("peak") - distance2 / 2).alias("log_density"))
+            self.models.attach_to(moments.finite_vectors(frame, width), self.keys)
+            .withColumn("distance2", batchwise(measure, F.struct("features", "mean", "axes"), "double"))
+            .select(*frame.columns, (F.col("peak") - F.col("distance2") / 2).alias("log_density"))
         )

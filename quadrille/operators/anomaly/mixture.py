@@ -20,8 +20,6 @@ from quadrille import filesystem
 from quadrille.functions.arrays import batchwise, to_matrix
 from quadrille.operators.anomaly import moments
 from quadrille.operators.anomaly.gaussian import Gaussian
-from quadrille.tuning import partitions_for
-from quadrille.workspace import checkpoint
 
 # No component gets narrower, in any direction, than this share of the overall variance.
 VARIANCE_FLOOR = 1e-6
@@ -40,8 +38,7 @@ class Mixture:
         overall = Gaussian.fit(frame, width)
         if overall.defect:
             return cls([1 / k] * k, [overall] * k)
-        vectors = moments.finite_vectors(frame, width).select("features")
-        vectors = checkpoint(vectors.repartition(partitions_for(frame.sparkSession, overall.n)))
+        vectors = moments.staged_vectors(frame, width, overall.n)
         mixture, reached = cls._around(overall, k), -math.inf
         for _ in range(max_steps):
             mixture, likelihood = mixture._improve(vectors, overall)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quadrille.functions.arrays import to_matrix
 from quadrille.functions.numeric import is_finite_vector
 from quadrille.operators.anomaly.bivariate import correlation, exact_mean, exact_variance
+from quadrille.tuning import partitions_for
+from quadrille.workspace import checkpoint
 
 
 def finite_vectors(frame: DataFrame, width: int) -> DataFrame:
@@ -128,8 +130,14 @@ def accumulate_entries(entries: DataFrame, period: str) -> DataFrame:
     )
 
 
+def staged_vectors(frame: DataFrame, width: int, n_rows: int) -> DataFrame:
+    """The finite vectors alone, spread evenly and stored for a fit that takes many passes."""
+    vectors = finite_vectors(frame, width).select("features")
+    return checkpoint(vectors.repartition(partitions_for(frame.sparkSession, n_rows)))
+
+
 def sum_over_batches(
-    frame: DataFrame, width: int, statistic: Callable[[np.ndarray], np.ndarray]
+    vectors: DataFrame, width: int, statistic: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """Add up ``statistic`` of every batch of finite vectors, each given as a matrix.
 
@@ -144,9 +152,7 @@ def sum_over_batches(
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     cells = (
-        finite_vectors(frame, width)
-        .select("features")
-        .mapInArrow(task_sum, "cell bigint, value double")
+        vectors.mapInArrow(task_sum, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
         .toArrow()
@@ -167,6 +173,6 @@ def scatter_about(
 def centre_scatter(origin: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """From :func:`scatter_about` to the weight, the mean and the scatter about that mean."""
     weight = sums[0, 0]
-    shift = sums[0, 1:] / weight
+    shift = sums[0, 1:] / (weight or 1)
     scatter = sums[1:, 1:] - weight * np.outer(shift, shift)
     return weight, origin + shift, (scatter + scatter.T) / 2

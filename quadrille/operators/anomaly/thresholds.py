@@ -174,14 +174,21 @@ def _candidate(step: Column, steps: int) -> Column:
 def _first_step_flagging(steps: int) -> Column:
     """The number of candidates at or below the score.
 
-    A binary search with the real comparison stays exact where dividing by the step size would round
-    a score onto the wrong side of a candidate.
+    Dividing by the step size nearly always gives it. Where rounding puts the score on the wrong side
+    of a candidate, a binary search with the real comparison decides.
     """
+    score, lowest, highest = F.col("score"), F.col("lowest"), F.col("highest")
+
+    def clears(step: Column) -> Column:
+        return _candidate(step, steps) <= score
 
     def jump(passed: Column, stride: Column) -> Column:
-        last = passed + stride - 1
-        clears = (last <= steps) & (_candidate(last, steps) <= F.col("score"))
-        return F.when(clears, passed + stride).otherwise(passed)
+        return F.when(clears(passed + stride - 1), passed + stride).otherwise(passed)
 
-    strides = [1 << bit for bit in reversed(range((steps + 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), jump)
+    guess = (F.try_divide(score - lowest, highest - lowest) * steps).try_cast("int")
+    strides = [1 << bit for bit in reversed(range(steps.bit_length()))]
+    return (
+        F.when(score >= highest, steps + 1)
+        .when(clears(guess) & ~clears(guess + 1), guess + 1)
+        .otherwise(F.aggregate(F.lit(strides), F.lit(0), jump))
+    )

@@ -20,11 +20,11 @@ from quadrille.workspace import checkpoint, scratch_table
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node's ``name``, the least name in its ``component`` and that component's ``size``."""
     graph = LinkGraph.from_links(links)
-    edges = graph.network.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    edges = _stored_once_each(graph.edges, "src", "dst")
     merges: list[Lookup] = []
     while (merge := Lookup.of(_choose_heads(edges, seed=len(merges)))).n_rows:
         merges.append(merge)
-        edges = scratch_table(_contract(edges, merge))
+        edges = _contract(edges, merge)
 
     # Later merges are far smaller than earlier ones, so they are composed from the last backwards.
     heads = [graph.nodes.select("name", F.col("id").alias("head")), *[m.rows for m in merges]]
@@ -51,12 +51,14 @@ def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     for end in ("src", "dst"):
         edges = merge.renamed({"id": end, "head": f"{end}_head"}).attach_to(edges, [end])
-    heads = (F.col("src_head"), F.col("dst_head"))
-    return (
-        edges.where(heads[0] != heads[1])
-        .select(F.least(*heads).alias("src"), F.greatest(*heads).alias("dst"))
-        .distinct()
-    )
+    return _stored_once_each(edges, "src_head", "dst_head")
+
+
+def _stored_once_each(edges: DataFrame, *ends: str) -> DataFrame:
+    """The distinct undirected links between different nodes."""
+    ordered = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+    # A checkpoint would carry Spark's size estimates along, and each pass would cube them.
+    return scratch_table(ordered.where(F.col("src") < F.col("dst")).distinct())
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:

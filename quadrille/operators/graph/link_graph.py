@@ -1,4 +1,4 @@
-"""A link table prepared for iteration: names become 64-bit ids and edges are laid out once."""
+"""A link table prepared for iteration: names, which may be long URLs, become 64-bit ids."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.operators.graph.links import both_ends
-from quadrille.operators.propagation import Network, fixed_layout
+from quadrille.operators.propagation import fixed_layout
 from quadrille.operators.skew import HotKeys, find_hot_keys
 from quadrille.tuning import HOT_KEY_ROWS, partitions_for
 from quadrille.workspace import checkpoint_measured
@@ -37,16 +37,22 @@ class NodeIds:
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """``nodes`` has ``id``, ``name``, and the link weights ``n_incoming`` and ``n_outgoing``."""
+    """``nodes`` has ``id``, ``name``, and the link weights ``n_incoming`` and ``n_outgoing``.
+
+    ``edges`` are the links between ids, and ``hubs`` the sources with too many for one task.
+    """
 
     nodes: DataFrame
-    network: Network
+    edges: DataFrame
+    hubs: HotKeys
+    partitions: int
 
     @classmethod
     def from_links(cls, links: DataFrame, *, id_bits: int = 64) -> LinkGraph:
         """Build the graph of ``src, dst`` rows with an optional ``weight``.
 
-        Names may be of any atomic type. A row with one null end adds a node but no link.
+        Names may be of any atomic type. A row with one null end adds a node but no link. The table
+        is read twice, so checkpoint it first if it is costly to compute.
         """
         spark = links.sparkSession
         is_link = F.col("src").isNotNull() & F.col("dst").isNotNull()
@@ -63,7 +69,7 @@ class LinkGraph:
         if (size["widest"] or 0) > HOT_KEY_ROWS.get(spark):
             hubs = find_hot_keys(named.withColumn("src", ids.of("name")), ["src"], "n_rows")
         edges = links.where(is_link).withColumns({"src": ids.of("src"), "dst": ids.of("dst")})
-        return cls(nodes, Network.lay_out(edges, hubs, partitions))
+        return cls(nodes, edges, hubs, partitions)
 
 
 def _named_nodes(links: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.text import site_of
+from quadrille.functions.text import host_of, site_name
 from quadrille.operators.skew import attach
+from quadrille.workspace import checkpoint
 
 
 def complete_links(rows: DataFrame) -> DataFrame:
@@ -44,12 +45,21 @@ def edge_table(adjacency: DataFrame) -> DataFrame:
     return attach(edges, degrees, ["src"]).withColumn("share", share)
 
 
+def with_site(pages: DataFrame) -> DataFrame:
+    """Add the ``site`` of each ``page``, null if its name is no URL."""
+    return pages.withColumn("site", host_of(F.col("page"))).withColumn("site", site_name(F.col("site")))
+
+
 def site_links(links: DataFrame) -> DataFrame:
-    """Links between the sites of URLs. A link within a site only says that the site exists."""
-    sites = complete_links(
-        links.select(site_of(F.col("src")).alias("src"), site_of(F.col("dst")).alias("dst"))
+    """Weighted links between the sites of URLs. Links within a site only say that it exists."""
+    src, dst = F.col("src"), F.col("dst")
+    hosts = links.groupBy(host_of(src).alias("src"), host_of(dst).alias("dst"))
+    return (
+        checkpoint(hosts.agg(F.count("*").alias("weight")))
+        .where((src != "") & (dst != ""))
+        .withColumns({"src": site_name(src), "dst": site_name(dst)})
+        .withColumn("dst", F.nullif(dst, src))
     )
-    return sites.withColumn("dst", F.nullif("dst", "src"))
 
 
 def newest_crawls(crawls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ without links goes no further.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.graph.link_graph import LinkGraph
 from quadrille.operators.ordering import top_per_group
+from quadrille.operators.propagation import Network
 from quadrille.workspace import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ STRIDE = 5
 
 
 class Ranker:
-    """Advances the ranks of one graph under one rule.
+    """Advances the ranks of one link table under one rule. Use it in a ``with`` block.
 
     By default a node that receives nothing becomes unranked and stops sending, so the loss spreads
     along chains. With ``keep_all_nodes`` it keeps its base rank of ``1 - damping``. If ``trusted``,
@@ -40,7 +41,7 @@ class Ranker:
 
     def __init__(
         self,
-        graph: LinkGraph,
+        links: DataFrame,
         *,
         damping: float = DAMPING,
         keep_all_nodes: bool = False,
@@ -49,7 +50,9 @@ class Ranker:
     ) -> None:
         if not 0 <= damping < 1:
             raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-        self.graph = graph
+        graph = LinkGraph.from_links(links)
+        self._nodes = graph.nodes
+        self._network = Network.lay_out(graph.edges, graph.hubs, graph.partitions)
         self._trust = F.lit(1.0) if trusted is None else trusted.cast("double")
         self._base = self._trust * round(1 - damping, 15)
         self._divisor = F.col("n_outgoing") if normalise else F.lit(1)
@@ -57,34 +60,49 @@ class Ranker:
         inflow = F.coalesce("inflow", F.lit(0.0)) if keep_all_nodes else F.col("inflow")
         self._next_rank = F.col("base") + damping * inflow
 
+    def __enter__(self) -> Ranker:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._network.close()
+
     def start(self, ranks: DataFrame | None = None) -> DataFrame:
         """The first state: rank 1 for every node that takes part, or the given ``name, rank``."""
         if ranks is None:
             takes_part = F.lit(self._keep_all_nodes) | (F.col("n_outgoing") > 0)
-            return self._state(self.graph.nodes, F.when(takes_part, self._trust))
+            return self._state(self._nodes, F.when(takes_part, self._trust))
         rank = F.coalesce("rank", self._base) if self._keep_all_nodes else F.col("rank")
-        return self._state(self.graph.nodes.join(ranks.select("name", "rank"), "name", "left"), rank)
+        return self._state(self._nodes.join(ranks.select("name", "rank"), "name", "left"), rank)
 
-    def start_from_base(self) -> DataFrame:
-        """The state that one iteration makes of all-zero ranks when all nodes are kept."""
-        return self._state(self.graph.nodes, self._base)
+    def start_with_floor(self, iterations: int, ranks: DataFrame | None = None) -> DataFrame:
+        """A state that also holds the ``floor``: what some iterations make of all-zero ranks.
+
+        Its ranks are the given ones, or else the floor itself.
+        """
+        state, _ = self.advance(self._state(self._nodes, self._base), iterations - 1)
+        state = state.withColumn("floor", F.col("rank"))
+        if ranks is None:
+            return state
+        given = self.start(ranks).join(state.select("id", "floor").hint("shuffle_hash"), "id")
+        with self._network.layout():
+            return checkpoint(given)
 
     def advance(
         self, state: DataFrame, iterations: int, **metrics: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Run some iterations as one job. ``metrics`` aggregate the new ``rank`` and ``before``."""
-        network = self.graph.network
         nodes = state.withColumn("before", F.col("rank")).drop("rank")
         for _ in range(iterations):
-            inflow = network.send(state.selectExpr("id AS src", "try_divide(rank, divisor) value"))
+            shares = state.selectExpr("id AS src", "try_divide(rank, divisor) AS value")
+            inflow = self._network.send(shares)
             state = nodes.join(inflow, "id", "left").withColumn("rank", self._next_rank)
-        with network.layout():
+        with self._network.layout():
             return checkpoint_measured(state.drop("inflow"), n_nodes=F.count("*"), **metrics)
 
     def ranks(self, state: DataFrame) -> DataFrame:
         """A state's ranked nodes: ``name``, ``n_incoming``, ``n_outgoing`` and ``rank``."""
         ranked = state.where(F.col("rank").isNotNull()).select("id", "rank")
-        return self.graph.nodes.join(ranked.hint("shuffle_hash"), "id").drop("id")
+        return self._nodes.join(ranked.hint("shuffle_hash"), "id").drop("id")
 
     def _state(self, nodes: DataFrame, rank: Column) -> DataFrame:
         state = nodes.select(
@@ -93,8 +111,8 @@ class Ranker:
             self._base.alias("base"),
             rank.cast("double").alias("rank"),
         )
-        with self.graph.network.layout():
-            return checkpoint(state.repartition(self.graph.network.partitions, "id"))
+        with self._network.layout():
+            return checkpoint(state.repartition(self._network.partitions, "id"))
 
 
 def page_rank(
@@ -106,11 +124,11 @@ def page_rank(
     """
     if iterations < 0:
         raise ValueError(f"the number of iterations cannot be {iterations}")
-    ranker = Ranker(LinkGraph.from_links(links), **rule)
-    state = ranker.start(start)
-    for done in range(0, iterations, STRIDE):
-        state, _ = ranker.advance(state, min(STRIDE, iterations - done))
-    return ranker.ranks(state)
+    with Ranker(links, **rule) as ranker:
+        state = ranker.start(start)
+        for done in range(0, iterations, STRIDE):
+            state, _ = ranker.advance(state, min(STRIDE, iterations - done))
+        return ranker.ranks(state)
 
 
 @dataclass(frozen=True)
@@ -136,79 +154,64 @@ class Estimate:
         }
 
 
-def refine(
-    links: DataFrame, *, damping: float = DAMPING, start: DataFrame | None = None
-) -> Iterator[Estimate]:
-    """Ever better estimates of the ranks of all nodes, one per :data:`STRIDE` iterations.
+def refine_until(
+    links: DataFrame,
+    is_good_enough: Callable[[Estimate], bool],
+    *,
+    damping: float = DAMPING,
+    start: DataFrame | None = None,
+    max_iterations: int = 1_000,
+) -> Estimate:
+    """Improve the ranks of all nodes, :data:`STRIDE` iterations at a time, until they pass a test.
 
     A stride is an affine map ``x -> floor + M x`` with ``M >= 0``, where ``floor`` is what it makes
     of zero ranks. If a stride moves no node by more than ``e * floor``, summing the later strides
     shows that no node is further than ``e`` times its true rank from it. Unlike a test on the total
     change, this holds for the least page as for the greatest.
     """
-    ranker = Ranker(LinkGraph.from_links(links), damping=damping, keep_all_nodes=True)
-    state, _ = ranker.advance(ranker.start_from_base(), STRIDE - 1)
-    state, iterations = state.withColumn("floor", F.col("rank")), STRIDE - 1
-    if start is not None:
-        floors = state.select("id", "floor").hint("shuffle_hash")
-        with ranker.graph.network.layout():
-            state = checkpoint(ranker.start(start).join(floors, "id"))
-
     change = F.abs(F.col("rank") - F.col("before"))
     shrinkage = damping**STRIDE
-    while True:
-        state, seen = ranker.advance(
-            state,
-            STRIDE,
-            total=F.sum("rank"),
-            change=F.sum(change),
-            relative=F.max(change / F.col("floor")),
-        )
-        iterations += STRIDE
-        last_change = seen["change"] or 0.0
-        yield Estimate(
-            ranker.ranks(state),
-            iterations,
-            total_rank=seen["total"] or 0.0,
-            last_change=last_change,
-            relative_error=seen["relative"] or 0.0,
-            total_error=last_change * shrinkage / (1 - shrinkage),
-        )
-
-
-def converge(
-    links: DataFrame, tolerance: float = 9e-4, *, max_iterations: int = 1_000, **options: Any
-) -> Estimate:
-    """Run :func:`refine` until every node's rank is within ``tolerance`` of its true value."""
-    estimates = refine(links, **options)
-    while (estimate := next(estimates)).relative_error > tolerance:
-        if estimate.iterations >= max_iterations:
-            raise RuntimeError(
-                f"ranks may still be off by {estimate.relative_error:.2g} "
-                f"after {estimate.iterations} iterations"
-            )
-    log.info(
-        "converged after %d iterations; the last %d changed the ranks by %.3g in total",
-        estimate.iterations,
-        STRIDE,
-        estimate.last_change,
-    )
-    return estimate
+    figures = {
+        "total_rank": F.sum("rank"),
+        "last_change": F.sum(change),
+        "relative_error": F.max(change / F.col("floor")),
+        "total_error": F.sum(change) * shrinkage / (1 - shrinkage),
+    }
+    with Ranker(links, damping=damping, keep_all_nodes=True) as ranker:
+        state = ranker.start_with_floor(STRIDE, start)
+        for iterations in range(2 * STRIDE - 1, max_iterations + 1, STRIDE):
+            state, seen = ranker.advance(state, STRIDE, **figures)
+            measured = {name: seen[name] or 0.0 for name in figures}
+            estimate = Estimate(ranker.ranks(state), iterations, **measured)
+            log.info("iteration %(iterations)d: ranks moved by %(last_change).3g", estimate.report())
+            if is_good_enough(estimate):
+                return estimate
+    raise RuntimeError(f"the ranks did not settle within {max_iterations} iterations")
+
+
+def converge(links: DataFrame, tolerance: float = 9e-4, **options: Any) -> Estimate:
+    """Ranks that are each within a relative ``tolerance`` of the fixed point.
+
+    ``options`` go to :func:`refine_until`.
+    """
+    return refine_until(links, lambda estimate: estimate.relative_error <= tolerance, **options)
 
 
 def leading_nodes(links: DataFrame, k: int = 100, tolerance: float = 0.045) -> DataFrame:
     """The ``k`` best nodes with their rank as a probability, without converging all the others.
 
     Starting from zero, every rank approaches its limit from below. The work stops once all the rank
-    still missing anywhere is at most ``tolerance`` of what the leaders hold, or every single rank is
-    that close, whichever comes first.
+    still missing anywhere is at most ``tolerance`` of what the leaders hold, or once every single
+    rank is that close.
     """
-    estimates = refine(links)
-    while True:
-        estimate = next(estimates)
-        leaders = top_per_group(estimate.probabilities(), [], [F.desc("rank"), "name"], k)
+
+    def leaders(estimate: Estimate) -> DataFrame:
+        return top_per_group(estimate.probabilities(), [], [F.desc("rank"), "name"], k)
+
+    def is_settled(estimate: Estimate) -> bool:
         if estimate.relative_error <= tolerance:
-            return leaders
-        missing = estimate.total_error / estimate.total_rank
-        if missing <= tolerance and missing <= tolerance * leaders.agg(F.sum("rank")).first()[0]:
-            return leaders
+            return True
+        share_needed = estimate.total_error / estimate.total_rank / tolerance
+        return share_needed <= 1 and share_needed <= leaders(estimate).agg(F.sum("rank")).first()[0]
+
+    return leaders(refine_until(links, is_settled))

@@ -34,7 +34,10 @@ def fixed_layout(spark: SparkSession, partitions: int) -> AbstractContextManager
 
 @dataclass(frozen=True)
 class Network:
-    """Edges ``src, dst, weight`` laid out for repeated use. Run actions under :meth:`layout`."""
+    """Edges ``src, dst, weight`` laid out for repeated use. Run actions under :meth:`layout`.
+
+    Executors cache the edges until :meth:`close`, and reload a lost part from its checkpoint.
+    """
 
     edges: DataFrame
     hubs: HotKeys
@@ -49,7 +52,10 @@ class Network:
         else:
             placed = merged.repartition(partitions, "src")
         with fixed_layout(edges.sparkSession, partitions):
-            return cls(checkpoint(placed), hubs, partitions)
+            return cls(checkpoint(placed).persist(), hubs, partitions)
+
+    def close(self) -> None:
+        self.edges.unpersist()
 
     def layout(self) -> AbstractContextManager[None]:
         return fixed_layout(self.edges.sparkSession, self.partitions)

@@ -21,7 +21,7 @@ from quadrille.operators.recommend.ratings import SEED
 from quadrille.operators.skew import Lookup
 from quadrille.sources.tables import report_table
 from quadrille.tuning import RATINGS_PER_VECTOR, partitions_for
-from quadrille.workspace import checkpoint_measured, run_concurrently, scratch_table
+from quadrille.workspace import checkpoint, checkpoint_measured, run_concurrently, scratch_table
 
 FACTOR_SCHEMA = "id bigint, factors array<float>"
 _MAX_SLOTS = 2**31 - 1
@@ -46,6 +46,7 @@ class Trainer:
 
     def __init__(self, ratings: DataFrame) -> None:
         self.spark = ratings.sparkSession
+        ratings = checkpoint(ratings)
         self._users, self._items = run_concurrently(
             self.spark, lambda side: _Slots(ratings, side), ["user", "item"]
         )

@@ -1,7 +1,8 @@
-"""Predictions that any factor model has to beat: the mean, popularity, and rating offsets."""
+"""Predictions that any factor model has to beat: popularity, and the mean plus offsets."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,6 @@ from quadrille.workspace import checkpoint, checkpoint_measured
 _SWEEPS_PER_CHECKPOINT = 3
 
 
-def mean_rating(ratings: DataFrame) -> Column:
-    """The mean as a constant, null if there are no ratings."""
-    return F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-
-
 def popularity_model(ratings: DataFrame) -> FactorModel:
     """The one-factor model in which everyone scores an item by its number of distinct users."""
     users = ratings.select(F.col("user_id").alias("id"), F.lit([1.0]).alias("factors")).distinct()
@@ -54,7 +50,7 @@ class OffsetModel:
 
         users = user_side.totals.select("id", F.lit(0.0).alias("offset"))
         items = item_side.totals.select("id", F.lit(0.0).alias("offset"))
-        with item_side.incoming.layout():
+        with closing(item_side.incoming), closing(user_side.incoming), item_side.incoming.layout():
             for sweep in range(1, sweeps + 1):
                 items = item_side.offsets(users)
                 if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:

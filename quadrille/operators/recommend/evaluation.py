@@ -4,34 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.functions.numeric import root_mean_square
+from quadrille.operators.recommend.ratings import in_set
 
 
-def rating_errors(
-    predicted: DataFrame, keys: Sequence[str] = (), baseline: Column | None = None
-) -> DataFrame:
+def rating_errors(predicted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Compare ``prediction`` with ``rating`` within ``keys``; a null prediction is unscored.
 
-    ``rmse`` covers the scored rows, while ``rmse_all_rows`` counts the others as exact. With a
-    ``baseline`` prediction there are also its error over all rows and the gain over it in percent.
+    ``rmse`` covers the ``n_scored`` rows, while ``rmse_all_rows`` counts the others as exact.
     """
     error = F.col("prediction") - F.col("rating")
-    rmse = root_mean_square(error)
-    squared_error = F.coalesce(F.sum(error * error), F.lit(0.0))
-    figures = {
-        "n_rows": F.count("*"),
-        "n_scored": F.count("prediction"),
-        "rmse": rmse,
-        "rmse_all_rows": F.sqrt(F.try_divide(squared_error, F.count("*"))),
-    }
-    if baseline is not None:
-        baseline_rmse = root_mean_square(baseline - F.col("rating"))
-        figures["baseline_rmse"] = baseline_rmse
-        figures["gain_pct"] = F.try_divide(100 * (baseline_rmse - rmse), baseline_rmse)
-    return predicted.groupBy(*keys).agg(*[value.alias(name) for name, value in figures.items()])
+    return predicted.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.count("prediction").alias("n_scored"),
+        root_mean_square(error).alias("rmse"),
+        root_mean_square(F.coalesce(error, F.lit(0.0))).alias("rmse_all_rows"),
+        F.avg("rating").alias("rating_mean"),
+        F.var_pop("rating").alias("rating_variance"),
+    )
+
+
+def against_constant(errors: DataFrame, constant: Column) -> DataFrame:
+    """Add to :func:`rating_errors` the error of always predicting ``constant``, and the gain on it.
+
+    That error follows from the ratings' mean and variance, so it takes no second pass.
+    """
+    baseline = F.sqrt(F.col("rating_variance") + F.pow(F.col("rating_mean") - constant, 2))
+    gain = F.try_divide(100 * (baseline - F.col("rmse")), baseline)
+    compared = errors.withColumns({"baseline_rmse": baseline, "gain_pct": gain})
+    return compared.drop("rating_mean", "rating_variance")
+
+
+def errors_by_set(predicted: DataFrame) -> DataFrame:
+    """The errors of each ``set_name``, compared with always predicting the ``train_mean``."""
+    errors = rating_errors(predicted, ["set_name"])
+    # The window sees one row per set.
+    train_mean = F.max(F.when(in_set("train"), F.col("rating_mean"))).over(Window.partitionBy())
+    return against_constant(errors.withColumn("train_mean", train_mean), F.col("train_mean"))
 
 
 def list_quality(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +16,8 @@ from quadrille.operators.skew import attach
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 SEED = 42
-# Pairs drawing less than these go to training and validation; the rest are the test set.
-TRAIN_BELOW = 0.6
-VALIDATION_BELOW = 0.8
+# The share of all pairs that goes to each set.
+SET_SHARES = {"train": 0.6, "validation": 0.2, "test": 0.2}
 # A rating of at least this much says that the user likes the item.
 LIKED = 4.0
 
@@ -27,22 +31,37 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_usable())
 
 
-def draw(seed: int = SEED) -> Column:
-    """A uniform number in [0, 1) that depends only on the pair, never on row order or layout."""
+def _with_lot(
+    ratings: DataFrame, column: str, lots: Sequence[Any], bounds: Sequence[float], seed: int
+) -> DataFrame:
+    """Give each pair the first lot whose bound is above the pair's draw, or else the last lot.
+
+    The draw is the first 32 bits of a digest, as a fraction. It depends only on the pair, never on
+    row order or layout, and any engine can repeat it.
+    """
+    # Hexadecimal digits sort as the numbers do, so the digest is compared as it is.
+    limits = [f"{math.ceil(bound * 2**32):08x}" if bound < 1 else "g" for bound in bounds]
+    below = [F.col(column) < limit for limit in limits]
+    lot = F.coalesce(*map(F.when, below, lots), F.lit(lots[-1]))
     digest = F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id"))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
+    return ratings.withColumn(column, digest).withColumn(column, lot)
+
 
+def with_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Assign each pair a ``fold`` below ``n_folds``."""
+    bounds = [fold / n_folds for fold in range(1, n_folds)]
+    return _with_lot(ratings.select(*RATING_COLUMNS), "fold", range(n_folds), bounds, seed)
 
-def split(ratings: DataFrame, personal: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+
+def split(
+    ratings: DataFrame,
+    personal: DataFrame | None = None,
+    seed: int = SEED,
+    shares: Mapping[str, float] = SET_SHARES,
+) -> DataFrame:
     """Assign each pair a ``set_name``; ``personal`` ratings always join ``train``."""
-    set_name = (
-        F.when(F.col("draw") < TRAIN_BELOW, "train")
-        .when(F.col("draw") < VALIDATION_BELOW, "validation")
-        .otherwise("test")
-    )
-    sets = ratings.withColumn("draw", draw(seed)).select(
-        *RATING_COLUMNS, F.lit(False).alias("is_personal"), set_name.alias("set_name")
-    )
+    rows = ratings.select(*RATING_COLUMNS, F.lit(False).alias("is_personal"))
+    sets = _with_lot(rows, "set_name", list(shares), list(accumulate(shares.values()))[:-1], seed)
     if personal is None:
         return sets
     return sets.union(personal.select(*RATING_COLUMNS, F.lit(True), F.lit("train")))

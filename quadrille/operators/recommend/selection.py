@@ -18,7 +18,7 @@ from quadrille.functions.times import midnight
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings, Trainer
 from quadrille.operators.recommend.evaluation import rating_errors
 from quadrille.operators.recommend.factors import FactorModel
-from quadrille.operators.recommend.ratings import RATING_COLUMNS, draw, in_set
+from quadrille.operators.recommend.ratings import RATING_COLUMNS, in_set, with_folds
 from quadrille.sources.tables import report_table
 from quadrille.workspace import run_concurrently
 
@@ -26,7 +26,7 @@ from quadrille.workspace import run_concurrently
 REG_PARAMS = (0.1, 1.0, 5.0, 10.0, 20.0)
 LOG_HEADER = "lambda, training error, validation error"
 
-_NO_ROWS = {"n_rows": 0, "n_scored": 0, "rmse": None}
+_NO_ROWS = {"n_rows": 0, "n_scored": 0, "rmse": None, "rating_mean": None}
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Tuning:
 
     trials: list[dict[str, Any]]
     best_reg: float
+    train_mean: float | None
     model: FactorModel
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -74,6 +75,7 @@ def tune(
             "n_train": train["n_rows"],
             "n_validation": validation["n_rows"],
             "n_scored": validation["n_scored"],
+            "train_mean": train["rating_mean"],
             "train_rmse": train["rmse"],
             "validation_rmse": validation["rmse"],
         }
@@ -81,13 +83,12 @@ def tune(
     trials = run_concurrently(trainer.spark, measure, range(len(models)))
     best = _first_lowest([trial["validation_rmse"] for trial in trials])
     trials = [trial | {"is_best": index == best} for index, trial in enumerate(trials)]
-    return Tuning(trials, trials[best]["reg_param"], models[best])
+    return Tuning(trials, trials[best]["reg_param"], trials[best]["train_mean"], models[best])
 
 
 def cross_validate(ratings: DataFrame, grid: Sequence[AlsSettings], n_folds: int = 3) -> DataFrame:
     """One row per setting and fold; ``is_best`` marks the first setting with the least mean error."""
-    fold_of_pair = F.floor(draw() * n_folds).alias("fold")
-    trainer = Trainer(ratings.select(*RATING_COLUMNS, fold_of_pair))
+    trainer = Trainer(with_folds(ratings, n_folds))
     plan = [(settings, fold) for settings in grid for fold in range(n_folds)]
     models = trainer.fit_many([(settings, F.col("fold") != fold) for settings, fold in plan])
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quadrille.functions.arrays import matching_positions, to_matrix
 from quadrille.functions.numeric import bucket
@@ -32,7 +33,9 @@ _SLAB_SCORES = 1 << 18
 # Fewer products than this are not worth a task of their own.
 _MIN_TILE_PRODUCTS = 4_000_000
 
-_RESULT = pa.schema({"query": pa.int64(), "candidate": pa.int64(), "score": pa.float64()})
+_RESULT = pa.schema(
+    {"query": pa.int64(), "place": pa.int32(), "candidate": pa.int64(), "score": pa.float64()}
+)
 
 
 def top_products(
@@ -77,10 +80,11 @@ def top_products(
         tiles.withColumn("task", task.cast("int"))
         .repartitionById(partitions, "task")
         .groupBy("task", "row", "column")
-        .applyInArrow(lambda tile: search.run(tile), "query bigint, candidate bigint, score double")
+        .applyInArrow(lambda tile: search.run(tile), from_arrow_schema(_RESULT))
     )
-    best = top_per_group(leaders, ["query"], [F.desc("score"), "candidate"], k)
-    return best.select("query", "place", "candidate", "score")
+    if n_columns == 1:
+        return leaders
+    return top_per_group(leaders, ["query"], [F.desc("score"), "candidate"], k)
 
 
 def _counted(vectors: DataFrame, role: str) -> tuple[DataFrame, int]:
@@ -174,6 +178,7 @@ class _Search:
         if self.decimals is not None:
             exact = exact.round(self.decimals)
         order = np.lexsort((tile.ids[columns], -exact, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-        found = [tile.query_ids[slab[rows[best]]], tile.ids[columns[best]], exact[best] + 0.0]
+        places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+        best, places = order[places <= self.k], places[places <= self.k]
+        found = [tile.query_ids[slab[rows[best]]], places, tile.ids[columns[best]], exact[best] + 0.0]
         return pa.table(found, schema=_RESULT)

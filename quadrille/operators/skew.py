@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from quadrille.functions.numeric import bucket
 from quadrille.tuning import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -116,6 +116,8 @@ def _size_of(value: Column, kind: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = sum(_size_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = word * F.array_size(value)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, word, lambda size, e: size + _size_of(e, kind.elementType))
     else:

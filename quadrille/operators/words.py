@@ -29,7 +29,7 @@ def tokenize(texts: DataFrame, *keep: str, keep_empty: bool = False) -> DataFram
     its delimiters count as the word ``''``.
     """
     line = F.col("text")
-    pieces = text.fields(line, *text.WORD_DELIMITERS) if keep_empty else text.words(line)
+    pieces = text.fields(line, text.WORD_DELIMITERS) if keep_empty else text.words(line)
     return texts.select(*keep, F.explode(pieces).alias("word"))
 
 
@@ -84,13 +84,13 @@ def neighbour_links(texts: DataFrame) -> DataFrame:
         F.struct(F.col("first").alias("src"), F.col("second").alias("dst")),
         F.struct(F.col("second").alias("src"), F.col("first").alias("dst")),
     )
-    return (
+    counted = (
         texts.select(text.words(F.col("text")).alias("words"))
         .select(F.inline(pairs))
         .groupBy("first", "second")
         .agg(F.count("*").alias("weight"))
-        .select(F.inline(both_ways), "weight")
     )
+    return checkpoint(counted).select(F.inline(both_ways), "weight")
 
 
 def vocabulary_sketches(texts: DataFrame, key: str) -> DataFrame:

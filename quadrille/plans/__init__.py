@@ -4,3 +4,24 @@ They wire the tables in :mod:`quadrille.sources.tables` to operators, jobs and s
 query stores goes to a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the
 same results in plain DuckDB SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_QUERY_MODULES = ("loads", "words", "links", "readings", "ratings", "factor_models")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _QUERY_MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

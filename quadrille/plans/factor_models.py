@@ -16,7 +16,7 @@ from quadrille.operators.recommend.evaluation import list_quality
 from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, in_set
 from quadrille.operators.stacking import stack
-from quadrille.plans.ratings import movie_catalogue, rating_sets, usable_ratings
+from quadrille.plans.inputs import movie_catalogue, rating_sets, usable_ratings
 from quadrille.sources.replay import Feed
 from quadrille.sources.tables import read_table
 from quadrille.streaming.recommendations import RecommendationStream

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import filesystem
-from quadrille.functions.text import site_of
 from quadrille.functions.times import midnight
 from quadrille.jobs.incremental import LinkSnapshot
 from quadrille.jobs.page_rank import ResumableRanking, as_pages, refresh_ranks
@@ -84,7 +83,7 @@ def site_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_pages_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's three best pages, and their share of the site's rank."""
-    pages = page_rank_all_nodes(spark, folder).withColumn("site", site_of(F.col("page")))
+    pages = links.with_site(page_rank_all_nodes(spark, folder))
     # Ranks that differ only by the order of summation should tie, and go by name.
     pages = checkpoint(pages.withColumn("rounded", F.round("page_rank", 6))).dropna(subset="site")
     totals = pages.groupBy("site").agg(F.sum("page_rank").alias("total"))

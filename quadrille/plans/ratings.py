@@ -10,14 +10,15 @@ from quadrille.jobs.incremental import CurrentRatings
 from quadrille.operators.anomaly.fleet import flag_unusual
 from quadrille.operators.graph.page_rank import page_rank
 from quadrille.operators.recommend import catalogue, ratings
-from quadrille.operators.recommend.baselines import OffsetModel, mean_rating
+from quadrille.operators.recommend.baselines import OffsetModel
 from quadrille.operators.recommend.co_occurrence import similar_by_audience
-from quadrille.operators.recommend.evaluation import rating_errors
+from quadrille.operators.recommend.evaluation import errors_by_set
 from quadrille.operators.recommend.ratings import in_set
+from quadrille.plans.inputs import all_ratings, movie_catalogue, rating_sets, usable_ratings
 from quadrille.sources.replay import Feed, batches
 from quadrille.sources.tables import read_table
 from quadrille.streaming.ratings import IngestStream, TrendingStream
-from quadrille.workspace import checkpoint, new_folder
+from quadrille.workspace import checkpoint, new_folder, scratch_table
 
 # A user's behaviour is judged from this many ratings up.
 MIN_PROFILE_RATINGS = 5
@@ -25,26 +26,6 @@ MIN_PROFILE_RATINGS = 5
 UNUSUAL_DISTANCE2 = 16.27
 
 
-def usable_ratings(spark: SparkSession, folder: str, table: str = "ratings") -> DataFrame:
-    return ratings.usable(read_table(spark, folder, table))
-
-
-def all_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable ratings of everyone, the personal user included."""
-    everyone_else = usable_ratings(spark, folder).drop("received_at")
-    return everyone_else.unionByName(usable_ratings(spark, folder, "personal_ratings"))
-
-
-def rating_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The split ratings, with the personal ones added to the training set."""
-    personal = usable_ratings(spark, folder, "personal_ratings")
-    return ratings.split(usable_ratings(spark, folder), personal)
-
-
-def movie_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue.current_entries(read_table(spark, folder, "movies"), keep=["title", "genres"])
-
-
 def ratings_split(spark: SparkSession, folder: str) -> DataFrame:
     """Store the training, validation and test sets, each in a folder that can be read alone."""
     sets, path = rating_sets(spark, folder), f"{new_folder(spark, 'rating-sets')}/sets"
@@ -54,17 +35,15 @@ def ratings_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_baseline_error(spark: SparkSession, folder: str) -> DataFrame:
     """Each set's error when the mean training rating is predicted for everything."""
-    sets = rating_sets(spark, folder)
-    mean = mean_rating(sets.where(in_set("train")))
-    errors = rating_errors(sets.withColumn("prediction", mean), ["set_name"])
-    return errors.select("set_name", "n_rows", mean.alias("train_mean"), "rmse")
+    errors = errors_by_set(rating_sets(spark, folder).withColumn("prediction", F.lit(None)))
+    return errors.selectExpr("set_name", "n_rows", "train_mean", "baseline_rmse AS rmse")
 
 
 def bias_baseline_error(spark: SparkSession, folder: str) -> DataFrame:
     """Each set's error under the mean plus user and movie offsets, next to that of the mean."""
-    sets = ratings.split(usable_ratings(spark, folder))
+    sets = scratch_table(ratings.split(usable_ratings(spark, folder)))
     model = OffsetModel.fit(sets.where(in_set("train")))
-    errors = rating_errors(model.predict(sets), ["set_name"], baseline=model.mean)
+    errors = errors_by_set(model.predict(sets))
     return errors.where(F.col("n_scored") > 0).selectExpr(
         "set_name", "n_rows", "rmse", "baseline_rmse AS mean_rmse"
     )

@@ -10,7 +10,7 @@ from quadrille.operators import words
 from quadrille.operators.graph.page_rank import page_rank
 from quadrille.operators.stacking import stack
 from quadrille.sources.replay import Feed
-from quadrille.sources.tables import read_table
+from quadrille.sources.tables import read_table, read_texts
 from quadrille.sources.text import restore_text
 from quadrille.streaming.words import WordCountStream
 from quadrille.tuning import settings
@@ -22,13 +22,13 @@ _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshol
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the word count job on the corpus as text files, and return the lines it wrote."""
-    lines = _corpus(spark, folder).select(F.col("text").alias("line")).dropna()
+    lines = read_table(spark, folder, "corpus_lines").selectExpr("text AS line").dropna()
     return count_files(spark, restore_text(lines), f"{new_folder(spark, 'word-count')}/counts")
 
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's occurrences in the documents, and how many documents hold it."""
-    return words.count_words_and_documents(read_table(spark, folder, "documents"))
+    return words.count_words_and_documents(read_texts(spark, folder, "documents"))
 
 
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +65,11 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the corpus through the running word count, and return its final table."""
-    feed = Feed(_corpus(spark, folder), "line_id")
+    feed = Feed(read_table(spark, folder, "corpus_lines"), "line_id")
     stream = WordCountStream(spark, feed.inbox, new_folder(spark, "word-stream"))
     stream.replay(feed)
     return stream.counts.read()
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_lines")
+    return read_texts(spark, folder, "corpus_lines")

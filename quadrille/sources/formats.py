@@ -19,7 +19,7 @@ from quadrille.sources.text import write_lines
 # Field separators of measurement files, of rating and catalogue files, and of adjacency lists.
 COMMA = ","
 DOUBLE_COLON = "::"
-LINK_SEPARATORS = (":", ",")
+LINK_SEPARATORS = ":,"
 
 # A line of word count output.
 WORD_COUNT_FORMAT = "(%s,%d)"
@@ -101,7 +101,7 @@ def parse_adjacency(lines: DataFrame, *, tidy: bool = False) -> DataFrame:
         source = F.nullif(text.strip_name(source), F.lit(""))
         links = F.array_remove(links, "")
     return (
-        lines.withColumn("fields", text.fields(F.col("line"), *LINK_SEPARATORS))
+        lines.withColumn("fields", text.fields(F.col("line"), LINK_SEPARATORS))
         .withColumns({"src": source, "links": links})
         .withColumn("reason", F.when(F.col("src").isNull(), "no_source"))
         .drop("fields")
@@ -136,8 +136,10 @@ def _parse(
         .when(~count_fits, "field_count")
         .when(~numbers_fit, "bad_number")
     )
+    # No line holds a line break, so one can stand in for a separator of any length.
     return (
-        lines.withColumn("fields", text.fields(line, separator))
+        lines.withColumn("fields", F.replace(line, F.lit(separator), F.lit("\n")))
+        .withColumn("fields", text.fields(F.col("fields"), "\n"))
         .withColumns(dict(columns))
         .withColumn("reason", reason)
         .drop("fields")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
-from quadrille import tuning
+from quadrille import filesystem, tuning
 from quadrille.sources.tables import SCHEMAS
 
 # Limits so low that small tables take the routes meant for huge and skewed ones.
@@ -31,7 +35,7 @@ def data_folder(scale: str) -> str:
 
 
 def read_pandas(folder: str, table: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{folder}/{table}.parquet")
+    return pq.read_table(f"{folder}/{table}.parquet").to_pandas(integer_object_nulls=True)
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -52,6 +56,27 @@ def text_file(path: Path, lines: list[str]) -> str:
     return str(path)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def stop_before_commit(table: str):
+    """Expect the block to die after writing rows to a stored table, but before committing them."""
+    write_text = filesystem.write_text
+
+    def failing(spark, path, text):
+        if f"{table}/_commits/" in path:
+            raise OSError("simulated stop")
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(filesystem, "write_text", failing)
+        yield
+
+
 def as_dict(frame: DataFrame) -> dict:
     """A two-column table as a mapping; its keys must be unique."""
     rows = frame.collect()
@@ -84,7 +109,8 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
+    row = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row]
+    exact = [str(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 

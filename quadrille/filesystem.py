@@ -6,12 +6,13 @@ Table data never passes through here; only markers, reports and model files do.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -42,12 +43,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The length of :func:`list_names`, without fetching each name from the JVM."""
+    return len(_entries(spark, folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def _entries(spark: SparkSession, folder: str) -> Sequence[Any]:
     system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    return system.listStatus(target) if system.exists(target) else []
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:

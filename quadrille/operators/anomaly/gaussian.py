@@ -89,7 +89,7 @@ class Gaussian:
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """The squared Mahalanobis distance of each row of a matrix."""
-        # Unlike BLAS, einsum rounds every row alike, so equal vectors get exactly equal scores.
+        # Unlike BLAS, einsum sums every row alike, so equal vectors get exactly equal scores.
         whitened = np.einsum("ni,ki->nk", points - self.mean, self.axes)
         return np.einsum("nk,nk->n", whitened, whitened)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrille.operators.skew import SLICE, find_hot_keys
@@ -123,7 +123,7 @@ def _join_carry(rows: DataFrame, carry: DataFrame, groups: Sequence[str]) -> Dat
     return rows.join(carry, same_slice, "left").drop(*names.values())
 
 
-def _preceding(keys: Sequence[str], order: Order, inclusive: bool):
+def _preceding(keys: Sequence[str], order: Order, inclusive: bool) -> WindowSpec:
     last = Window.currentRow if inclusive else -1
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 

@@ -26,7 +26,6 @@ _COUNTS_ARROW = pa.schema(
 )
 # Co-occurrences expanded in memory at once.
 _CHUNK_PAIRS = 1_000_000
-_SIMILARITY_DECIMALS = 9
 
 
 def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> DataFrame:
@@ -40,7 +39,8 @@ def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> Dat
     shared = audiences.attach_to(shared.where(F.col("n_both") >= min_both), ["item_id"])
     similarity = F.col("n_both") / F.sqrt(F.col("n_own").cast("double") * F.col("n_other"))
     scored = others.attach_to(shared, ["other_item_id"]).withColumn("similarity", similarity)
-    scored = scored.withColumn("rounded", F.round("similarity", _SIMILARITY_DECIMALS))
+    # Similarities that differ only by floating-point noise should tie, and go by id.
+    scored = scored.withColumn("rounded", F.floor(F.col("similarity") * 1e9 + 0.5))
     return top_per_group(scored, ["item_id"], [F.desc("rounded"), "other_item_id"], k).select(
         "item_id", "place", "other_item_id", "n_both", "similarity"
     )

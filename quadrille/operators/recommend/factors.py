@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,9 @@ class FactorModel:
         )
         return cls(users, items, saved["rank"])
 
-    def restricted(self, *, users: DataFrame | None = None, items: DataFrame | None = None):
+    def restricted(
+        self, *, users: DataFrame | None = None, items: DataFrame | None = None
+    ) -> FactorModel:
         """The model for only the listed ``user_id`` and ``item_id`` values."""
 
         def among(vectors: DataFrame, listed: DataFrame | None, key: str) -> DataFrame:
@@ -72,21 +75,25 @@ class FactorModel:
         prediction = dot(F.col("user_factors"), F.col("item_factors"), self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
-    def top_items(self, k: int = LIST_LENGTH, *, seen: DataFrame | None = None, **search):
+    def top_items(
+        self, k: int = LIST_LENGTH, *, seen: DataFrame | None = None, **search: Any
+    ) -> DataFrame:
         """Each user's best items, passing over the ``user_id, item_id`` pairs in ``seen``.
 
         ``search`` takes the precision options of :func:`top_products`.
         """
         return _top(self.users, "user_id", self.items, "item_id", k, seen, search)
 
-    def nearly_top_items(self, k: int = LIST_LENGTH, **options) -> DataFrame:
-        """A quicker :meth:`top_items` that scores only a small part of the catalogue per user.
+    def nearly_top_items(self, k: int = LIST_LENGTH, **options: Any) -> DataFrame:
+        """A quicker :meth:`top_items` that leaves more of the catalogue unscored.
 
         Listed scores are true ones, and no item left out beats the last by more than a ninth.
         """
         return self.top_items(k, reach=0.9, **options)
 
-    def top_users(self, k: int = LIST_LENGTH, *, seen: DataFrame | None = None, **search):
+    def top_users(
+        self, k: int = LIST_LENGTH, *, seen: DataFrame | None = None, **search: Any
+    ) -> DataFrame:
         """Each item's keenest users; the mirror image of :meth:`top_items`."""
         return _top(self.items, "item_id", self.users, "user_id", k, seen, search)
 
@@ -107,7 +114,7 @@ def _top(
     candidate_key: str,
     k: int,
     seen: DataFrame | None,
-    search: dict,
+    search: dict[str, Any],
 ) -> DataFrame:
     if seen is not None:
         seen = seen.select(query_key, candidate_key).toDF("query", "candidate")

@@ -50,7 +50,7 @@ def top_products(
     """Rows ``query, place, candidate, score``, by score descending and then by candidate id.
 
     Both inputs have a unique bigint ``id`` and ``factors``. ``exclude`` lists ``query, candidate``
-    pairs to pass over, and ``decimals`` rounds scores before they are compared.
+    pairs to pass over, and scores are compared at ``decimals`` places if that is given.
 
     The result is exact by default. A ``reach`` below 1 skips more candidates, at the price that one
     of them may score up to ``1 / reach`` times as much as the last one listed.
@@ -98,10 +98,11 @@ def _grid(spark: SparkSession, n_queries: int, n_candidates: int) -> tuple[int,
     side = TILE_VECTORS.get(spark)
     n_rows, n_columns = (max(1, math.ceil(n / side)) for n in (n_queries, n_candidates))
     worthwhile = n_queries * n_candidates // _MIN_TILE_PRODUCTS
-    tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
+    wave = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+    tiles = math.ceil(n_rows * n_columns / wave) * wave
     if n_queries >= n_candidates:
-        return max(n_rows, tasks // n_columns), n_columns
-    return n_rows, max(n_columns, tasks // n_rows)
+        return tiles // n_columns, n_columns
+    return n_rows, tiles // n_rows
 
 
 class _Tile:
@@ -170,7 +171,9 @@ class _Search:
         needed = np.searchsorted(-tile.lengths, -least_length, side="right")
         return np.minimum((needed // _PROBE_CANDIDATES + 1) * _PROBE_CANDIDATES, len(tile.ids))
 
-    def _leaders(self, tile: _Tile, slab: np.ndarray, scores: np.ndarray, slack: np.ndarray):
+    def _leaders(
+        self, tile: _Tile, slab: np.ndarray, scores: np.ndarray, slack: np.ndarray
+    ) -> pa.Table:
         cutoff = np.maximum(self._kth(scores) - slack, np.finfo(np.float64).min)
         rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), scores.shape[1])
         # BLAS may round equal vectors differently; einsum doesn't, so their ties go by id.

@@ -28,12 +28,24 @@ def page_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     return rank_files(spark, _link_file(spark, folder), ITERATIONS, output)
 
 
+def tidy_page_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The page rank job with names cleaned, a source's lines merged and every page ranked."""
+    source, output = _link_file(spark, folder), f"{new_folder(spark, 'page-rank')}/ranks"
+    return rank_files(spark, source, ITERATIONS, output, tidy=True, keep_all_nodes=True)
+
+
 def bivariate_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the detection job on the latency and throughput files, and return the outliers."""
     files = _metric_files(spark, folder, ["bivariate"], [*_FEATURE_KINDS, "labels"])
     return anomaly.detect_bivariate(spark, *files.values()).outliers
 
 
+def shared_mean_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The bivariate job with both metrics centred on the mean latency, to show what that changes."""
+    files = _metric_files(spark, folder, ["bivariate"], [*_FEATURE_KINDS, "labels"])
+    return anomaly.detect_bivariate(spark, *files.values(), shared_mean=True).outliers
+
+
 def multivariate_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the detection job on the wide measurement files, and return the outliers."""
     files = _metric_files(spark, folder, ["multivariate"], [*_FEATURE_KINDS, "labels"])

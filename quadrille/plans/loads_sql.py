@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quadrille.plans.links_sql import receiver_ranks
+from quadrille.plans.links_sql import all_node_ranks, receiver_ranks
 from quadrille.plans.readings_sql import bivariate_densities, threshold_trials
 
 
@@ -76,11 +76,22 @@ SELECT name AS page, rank AS page_rank
 FROM ({receiver_ranks(_LINE_SHARES, _LINES_PER_SOURCE, 10)}) WHERE iteration = 10
 """
 
+_TIDY_LINES = f"""
+FROM (SELECT {_stripped("src")} AS src, list_filter(links, lambda name: name <> '') AS links
+      FROM ({_ADJACENCY}))
+WHERE src <> ''
+"""
+_TIDY_LINKS = f"SELECT src, unnest(links) AS dst FROM ({_TIDY_LINES})"
+_TIDY_NAMES = f"SELECT DISTINCT unnest(list_append(links, src)) AS name FROM ({_TIDY_LINES})"
+
+RANKS_FROM_TIDIED_LINES = f"""
+SELECT name AS page, rank AS page_rank FROM ({all_node_ranks(_TIDY_LINKS, _TIDY_NAMES)})
+"""
+
 EDGES_WITH_SHARES = f"""
 SELECT *, n_links / out_degree AS share FROM (
-    SELECT src, dst, count(*) AS n_links, sum(count(*)) OVER (PARTITION BY src)::BIGINT AS out_degree
-    FROM (SELECT {_stripped("src")} AS src, unnest(links) AS dst FROM ({_ADJACENCY}))
-    WHERE src <> '' AND dst <> '' GROUP BY src, dst)
+    SELECT src, dst, count(*) AS n_links, sum(n_links) OVER (PARTITION BY src)::BIGINT AS out_degree
+    FROM ({_TIDY_LINKS}) GROUP BY src, dst)
 """
 
 NUMBERED_FEATURES = f"""
@@ -103,14 +114,20 @@ SELECT 0 AS part, density, label
 FROM scored LEFT JOIN ({LABELLED_VALIDATION_POINTS}) USING (dataset, row_id)
 WHERE set_name = 'validation'
 """
-
-BIVARIATE_TRAINING_OUTLIERS = f"""
-WITH scored AS MATERIALIZED ({bivariate_densities(_BIVARIATE_POINTS)})
+_OUTLIERS = f"""
 SELECT row_id, latency, throughput, log_density, epsilon, f1
 FROM scored, ({threshold_trials(_BIVARIATE_VALIDATION)})
 WHERE set_name = 'train' AND is_best AND density < epsilon
 """
 
+BIVARIATE_TRAINING_OUTLIERS = f"""
+WITH scored AS MATERIALIZED ({bivariate_densities(_BIVARIATE_POINTS)}) {_OUTLIERS}
+"""
+
+SHARED_MEAN_TRAINING_OUTLIERS = f"""
+WITH scored AS MATERIALIZED ({bivariate_densities(_BIVARIATE_POINTS, "mx")}) {_OUTLIERS}
+"""
+
 TYPED_COLON_RATINGS = f"""
 SELECT feed, f[1]::BIGINT AS user_id, f[2]::BIGINT AS item_id, f[3]::DOUBLE AS rating,
     CASE WHEN regexp_full_match(f[4], '[0-9]{{1,10}}') THEN to_timestamp(f[4]::BIGINT) END

@@ -39,10 +39,10 @@ def _log_density(throughput_centre: str = "my") -> str:
     return f"-{_distance2(throughput_centre)} / 2 - ln(2 * pi() * sx * sy * sqrt(1 - r * r))"
 
 
-def bivariate_densities(points: str) -> str:
+def bivariate_densities(points: str, throughput_centre: str = "my") -> str:
     """A query that adds densities to points, under the fit of those in set ``train``."""
     return f"""
-    SELECT *, {_log_density()} AS log_density, exp(log_density) AS density
+    SELECT *, {_log_density(throughput_centre)} AS log_density, exp(log_density) AS density
     FROM ({points}), (SELECT {_fit()} FROM ({points}) WHERE set_name = 'train')
     WHERE sx > 0 AND sy > 0 AND abs(r) < 1
     """

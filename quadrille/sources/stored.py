@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrille import filesystem
 from quadrille.sources.tables import report_table
@@ -24,22 +25,30 @@ BatchId = int | str | None
 
 
 class _Part(NamedTuple):
-    sequence: str
-    kind: str
+    """The folder written by update ``number``, which holds all updates from ``first`` on."""
+
+    number: int
+    first: int
     batch: str
     attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        number, first, batch, attempt = name.split(".")
+        return cls(int(number), int(first), batch, attempt)
+
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number:010d}.{self.first}.{self.batch}.{self.attempt}"
 
 
 class StoredTable:
     """The table at ``path``. With ``combine`` it is keyed, and adding rows is an upsert.
 
     ``combine`` reduces any collection of rows to one per key, and must not care how the rows were
-    grouped before. An upsert then writes only its own rows, readers combine the parts, and every
-    ``max_parts`` updates the parts are folded into one.
+    grouped before. An upsert then writes only its own rows, and readers combine the parts. From
+    ``max_parts`` on, an upsert also absorbs the latest parts; a large old part is rewritten only when
+    about as much has piled up after it.
     """
 
     def __init__(
@@ -55,6 +64,7 @@ class StoredTable:
         self.schema = schema
         self.combine = combine
         self.max_parts = max_parts
+        self._known: list[_Part] = []
 
     def read(self) -> DataFrame:
         """The table as it is now; later updates don't change the returned DataFrame."""
@@ -69,7 +79,7 @@ class StoredTable:
     def note(self) -> Any:
         """The small JSON value committed together with the latest update, if any."""
         parts = self._parts()
-        path = f"{self.path}/{parts[-1].name}/_note.json" if parts else None
+        path = f"{self._folder(parts[-1])}/_note.json" if parts else None
         if path is None or not filesystem.exists(self.spark, path):
             return None
         return filesystem.read_json(self.spark, path)
@@ -78,49 +88,67 @@ class StoredTable:
         """Append or upsert rows, unless their batch is already held."""
         if self.holds(batch):
             return
-        if self.combine is None:
-            self._commit(rows, "added", batch, note)
-        elif len(parts := self._current(self._parts())) < self.max_parts:
-            self._commit(self.combine(rows), "added", batch, note)
-        else:
-            self._commit(self.combine(rows.unionByName(self._scan(parts))), "whole", batch, note)
+        absorbed = []
+        if self.combine:
+            absorbed = self._due_for_folding()
+            rows = self.combine(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
+        self._commit(rows, absorbed[0].first if absorbed else None, batch, note)
 
     def replace(self, rows: DataFrame, batch: BatchId = None, note: Any = None) -> None:
         """Swap in new contents once they are completely written, unless the batch is held."""
         if not self.holds(batch):
-            self._commit(rows, "whole", batch, note)
+            self._commit(rows, 0, batch, note)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
         parts = self._parts()
-        current = self._current(parts)
-        return [f"{self.path}/{part.name}" for part in parts[: len(parts) - len(current)]]
+        return list(map(self._folder, sorted(set(parts) - set(self._current(parts)))))
 
-    def _commit(self, rows: DataFrame, kind: str, batch: BatchId, note: Any) -> None:
+    def _commit(self, rows: DataFrame, first: int | None, batch: BatchId, note: Any) -> None:
         label = "" if batch is None else str(batch)
         if batch is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a batch id is made of letters, digits, '-' and '_', not {label!r}")
-        part = _Part(f"{len(self._parts()):010d}", kind, label, uuid.uuid4().hex[:12])
-        folder = f"{self.path}/{part.name}"
-        rows.to(self._scan([]).schema).write.parquet(folder)
+        number = len(self._parts())
+        part = _Part(number, number if first is None else first, label, uuid.uuid4().hex[:12])
+        self._conform(rows).write.parquet(self._folder(part))
         if note is not None:
-            filesystem.write_json(self.spark, f"{folder}/_note.json", note)
+            filesystem.write_json(self.spark, f"{self._folder(part)}/_note.json", note)
         filesystem.write_text(self.spark, f"{self.path}/_commits/{part.name}", "")
+        self._known = [*self._known[:number], part]
+
+    def _due_for_folding(self) -> list[_Part]:
+        parts = self._current(self._parts())
+        if len(parts) < self.max_parts:
+            return []
+        sizes = [filesystem.size(self.spark, self._folder(part)) for part in parts]
+        outweighed = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+        return parts[min(outweighed, default=len(parts)) :]
 
     def _parts(self) -> list[_Part]:
-        markers = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return [_Part(*marker.split(".")) for marker in markers]
+        # Markers are only ever added, so an unchanged count means an unchanged list.
+        markers = f"{self.path}/_commits"
+        if filesystem.count_entries(self.spark, markers) != len(self._known):
+            self._known = list(map(_Part.named, filesystem.list_names(self.spark, markers)))
+        return self._known
 
     @staticmethod
     def _current(parts: list[_Part]) -> list[_Part]:
-        wholes = [index for index, part in enumerate(parts) if part.kind == "whole"]
-        return parts[max(wholes, default=0) :]
+        current, end = [], len(parts)
+        while end:
+            current.append(parts[end - 1])
+            end = current[-1].first
+        return current[::-1]
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return report_table(self.spark, [], self.schema)
-        folders = [f"{self.path}/{part.name}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
 
 def newest_wins(keys: Sequence[str], version: str) -> Combine:

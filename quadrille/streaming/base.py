@@ -81,7 +81,8 @@ class FileStream(ABC):
 
     def _arriving(self, inbox: str, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("recursiveFileLookup", True).parquet(inbox)
+        # By default, Spark would pass over a file that is a week older than the newest.
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
     def _table(self, name: str, schema: str, combine: Combine | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, combine)

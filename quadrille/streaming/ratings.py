@@ -23,11 +23,13 @@ class IngestStream(FileStream):
     """Stores each rating event once in ``events``, and each item's count and mean in ``totals``.
 
     A redelivery may come any time later, so the state remembers every event and has no watermark.
-    Unusable rows go to ``quarantine``, also once each.
+    It is an aggregate rather than ``dropDuplicates``, so that a flood of copies is merged before the
+    shuffle. Unusable rows all go to ``quarantine``.
     """
 
     source_table = "ratings"
     stateful = True
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
@@ -42,12 +44,17 @@ class IngestStream(FileStream):
     def rows(self) -> DataFrame:
         # State compares keys by their bytes, and adding zero gives -0.0 the bytes of 0.0.
         ratings = super().rows().withColumn("rating", F.col("rating") + 0.0)
-        return ratings.dropDuplicates([*RATING_COLUMNS, "rated_at"])
+        ratings = ratings.withColumns({"unusable": F.when(~is_usable(), F.uuid()), "batch": F.now()})
+        return ratings.groupBy(*RATING_COLUMNS, "rated_at", "unusable").agg(
+            F.min("received_at").alias("received_at"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        events = usable(batch).where("is_new")
         self.quarantine.add(batch.where(~is_usable()), batch_id)
-        self.events.add(usable(batch), batch_id)
-        singles = usable(batch).selectExpr(
+        self.events.add(events, batch_id)
+        singles = events.selectExpr(
             "item_id", "1 AS n_events", "rating AS mean_rating", "rated_at AS last_rated_at"
         )
         self.totals.add(singles, batch_id)
@@ -83,12 +90,12 @@ class TrendingStream(FileStream):
         self.days = days
         self.k = k
         self.allowance = allowance
-        self._daily = self._table(
+        self.daily = self._table(
             "daily",
             "day int, item_id bigint, n_ratings bigint, stars double, n_late bigint",
             totals_add_up(["day", "item_id"]),
         )
-        self._charts = self._table(
+        self.chart_table = self._table(
             "charts",
             "window_start timestamp, batch bigint, "
             "entries array<struct<place int, item_id bigint, n_ratings bigint, mean_rating double>>",
@@ -112,23 +119,23 @@ class TrendingStream(FileStream):
             n_late=F.sum("n_late"),
         )
         log.info("batch %d: %d ratings came too late to be charted", batch_id, seen["n_late"] or 0)
-        self._daily.add(totals, batch_id)
+        self.daily.add(totals, batch_id)
         if seen["first_day"] is not None:
             charts = self._rebuild(seen["first_day"] - self.days + 1, seen["last_day"])
-            self._charts.add(charts.withColumn("batch", F.lit(batch_id)), batch_id)
+            self.chart_table.add(charts.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def charts(self) -> DataFrame:
         """One row per ``window_start`` and ``place``."""
-        return self._charts.read().select("window_start", F.inline("entries"))
+        return self.chart_table.read().select("window_start", F.inline("entries"))
 
     def n_late(self) -> int:
         """How many ratings have come too late so far."""
-        return self._daily.read().agg(F.sum("n_late")).first()[0] or 0
+        return self.daily.read().agg(F.sum("n_late")).first()[0] or 0
 
     def _rebuild(self, first_start: int, last_start: int) -> DataFrame:
         day = F.col("day")
         periods = (
-            self._daily.read()
+            self.daily.read()
             .where(day.between(first_start, last_start + self.days - 1) & (F.col("n_ratings") > 0))
             .withColumn("start", F.explode(F.sequence(day - self.days + 1, day)))
             .where(F.col("start").between(first_start, last_start))

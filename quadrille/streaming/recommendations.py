@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import top_per_group
@@ -47,12 +47,12 @@ class RecommendationStream(FileStream):
         self.ratings = self._table("ratings", "user_id bigint, item_id bigint, rating double")
         self.quarantine = self._table("quarantine", SCHEMAS[self.source_table])
         # Both sides share a table, so that they always change together.
-        self._factors = self._table(
+        self.factors = self._table(
             "factors",
             "side string, id bigint, factors array<float>, batch bigint",
             newest_wins(["side", "id"], "batch"),
         )
-        self._lists = self._table(
+        self.list_table = self._table(
             "lists",
             "user_id bigint, entries array<struct<place int, item_id bigint, score double>>, "
             "batch bigint",
@@ -70,29 +70,29 @@ class RecommendationStream(FileStream):
 
     def model(self) -> FactorModel:
         """The current factors, each with the ``batch`` that last changed it."""
-        factors = self._factors.read()
+        factors = self.factors.read()
         users, items = (factors.where(F.col("side") == s).drop("side") for s in ("user", "item"))
         return FactorModel(users, items, self.settings.rank)
 
     def lists(self) -> DataFrame:
         """The current ``user_id, place, item_id, score`` rows."""
-        return self._lists.read().select("user_id", F.inline("entries"))
+        return self.list_table.read().select("user_id", F.inline("entries"))
 
     def _retrain(self, batch_id: int) -> None:
         history = self.ratings.read()
-        if not self._factors.holds(batch_id):
+        if not self.factors.holds(batch_id):
             trained = Trainer(history).fit(self.settings)
-            self._factors.replace(_stamped(trained.users, trained.items, batch_id), batch_id)
+            self.factors.replace(_stamped(trained.users, trained.items, batch_id), batch_id)
         model = self.model().restricted(items=self.catalogue)
         everyone = model.users.selectExpr("id AS user_id")
         lists = model.top_items(self.k, seen=history)
-        self._lists.replace(_packed(lists, everyone, batch_id), batch_id)
+        self.list_table.replace(_packed(lists, everyone, batch_id), batch_id)
 
     def _fold_in(self, arrived: DataFrame, batch_id: int) -> None:
         active = Lookup.of(arrived.select("user_id").distinct())
         histories = checkpoint(active.attach_to(self.ratings.read(), ["user_id"], "left_semi"))
-        if not self._factors.holds(batch_id):
-            self._factors.add(_stamped(*self._solve(arrived, histories), batch_id), batch_id)
+        if not self.factors.holds(batch_id):
+            self.factors.add(_stamped(*self._solve(arrived, histories), batch_id), batch_id)
 
         model = self.model().restricted(items=self.catalogue)
         lists = model.restricted(users=active.rows).top_items(self.k, seen=histories)
@@ -101,7 +101,7 @@ class RecommendationStream(FileStream):
         if new_items.n_rows:
             idle = FactorModel(model.users.where(F.col("batch") < batch_id), new_items.rows, model.rank)
             changed = changed.unionByName(self._admit(idle.top_items(self.k), batch_id))
-        self._lists.add(changed, batch_id)
+        self.list_table.add(changed, batch_id)
 
     def _solve(self, arrived: DataFrame, histories: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Vectors for the active users and the new items.
@@ -144,7 +144,7 @@ class RecommendationStream(FileStream):
         )
 
 
-def _entries():
+def _entries() -> Column:
     return F.collect_list(F.struct("place", "item_id", "score")).alias("entries")
 
 

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quadrille.session import build_session
 from quadrille.tuning import settings
 from tests import odd_tables
+from tests.query_runs import EMPTY, ODD, Outcome
 from tests.support import TIGHT_LIMITS, data_folder
 
+CONCURRENT_RUNS = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and with summer time, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
@@ -54,10 +59,20 @@ def empty_folder(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample", "odd"])
-def folder(request) -> str:
-    """The sample tables under the default limits, and the odd ones under tight limits."""
-    if request.param == "sample":
-        return data_folder("sf0.001")
-    request.getfixturevalue("tight")
-    return request.getfixturevalue("odd_folder")
+@pytest.fixture(scope="session", autouse=True)
+def started_runs(request, spark, odd_folder, empty_folder, tmp_path_factory):
+    """Start the query runs that the selected tests will ask for."""
+    specs = [getattr(item, "callspec", None) for item in request.session.items]
+    runs = dict.fromkeys(spec.params["outcome"] for spec in specs if spec and "outcome" in spec.params)
+    built = {ODD: odd_folder, EMPTY: empty_folder}
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        for run in runs:
+            folder = built.get(run.tables) or data_folder(run.tables)
+            runs[run] = pool.submit(run.execute, spark, folder, tmp_path_factory.mktemp("stored"))
+        yield runs
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_runs) -> Outcome:
+    return started_runs[request.param].result()

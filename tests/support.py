@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quadrille import filesystem, tuning
+from quadrille.sources.stored import StoredTable
 from quadrille.sources.tables import SCHEMAS
 
 # Limits so low that small tables take the routes meant for huge and skewed ones.
@@ -63,12 +64,12 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 @contextmanager
-def stop_before_commit(table: str):
+def stop_before_commit(table: StoredTable):
     """Expect the block to die after writing rows to a stored table, but before committing them."""
     write_text = filesystem.write_text
 
     def failing(spark, path, text):
-        if f"{table}/_commits/" in path:
+        if path.startswith(f"{table.path}/_commits/"):
             raise OSError("simulated stop")
         write_text(spark, path, text)
 
@@ -77,9 +78,9 @@ def stop_before_commit(table: str):
         yield
 
 
-def as_dict(frame: DataFrame) -> dict:
+def as_dict(table: DataFrame | pa.Table) -> dict:
     """A two-column table as a mapping; its keys must be unique."""
-    rows = frame.collect()
+    rows = rows_of(table)
     assert len({key for key, _ in rows}) == len(rows)
     return dict(rows)
 
@@ -102,8 +103,9 @@ def assert_same_rows(actual, expected, rel: float = 1e-8, absolute: float = 1e-1
         assert _close(got, wanted, rel, absolute), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
 

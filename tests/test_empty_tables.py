@@ -4,6 +4,7 @@ import pytest
 
 from quadrille.jobs.anomaly import DegenerateModelError
 from quadrille.plans import named_queries
+from tests.query_runs import EMPTY, Run
 
 # Reports that have one row per method, setting or period whatever the data.
 FIXED_ROWS = {
@@ -17,14 +18,16 @@ FIXED_ROWS = {
     "page_rank_resume": 21,
     "threshold_cross_validation": 5,
 }
-NEED_A_MODEL = {"bivariate_anomaly_job", "multivariate_anomaly_job"}
+NEED_A_MODEL = [query for name, query in named_queries().items() if name.endswith("anomaly_job")]
+RUNS = [Run(query, EMPTY) for query in named_queries().values() if query not in NEED_A_MODEL]
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_folder, name):
-    query = named_queries()[name]
-    if name in NEED_A_MODEL:
-        with pytest.raises(DegenerateModelError):
-            query(spark, empty_folder)
-    else:
-        assert len(query(spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("outcome", RUNS, indirect=True, ids=str)
+def test_query_on_empty_tables(outcome):
+    assert len(outcome.rows) == FIXED_ROWS.get(outcome.query.__name__, 0)
+
+
+@pytest.mark.parametrize("job", NEED_A_MODEL)
+def test_a_detection_job_needs_training_points(spark, empty_folder, job):
+    with pytest.raises(DegenerateModelError):
+        job(spark, empty_folder)

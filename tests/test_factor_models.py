@@ -117,14 +117,14 @@ def test_implicit_vectors_fit_the_whole_weighted_matrix(spark, odd_folder, ratin
 
 
 def test_the_job_overwrites_its_log_and_lists_own_ratings(spark, tmp_path):
-    # Made-up ratings in which everyone prefers the items with higher numbers.
+    # Made-up ratings in which everyone prefers the items with higher numbers; item 1 has no title.
     bulk = [f"{user}::{item}::{item}::0" for user in range(1, 30) for item in range(1, 6)]
     log = tmp_path / "tuning.log"
     log.write_text("an earlier run\n" * 9)
     result = recommend_from_files(
         spark,
         text_file(tmp_path / "ratings", bulk),
-        text_file(tmp_path / "personal", ["0::5::5::0", "0::9::2::0"]),
+        text_file(tmp_path / "personal", ["0::5::5::0", "0::1::2::0"]),
         text_file(tmp_path / "movies", [f"{item}::Film {item}::saga" for item in (2, 3, 4, 5, 6)]),
         str(log),
         exclude_seen=True,

@@ -1,30 +1,22 @@
 """The queries that train models: checked against their saved factors and on held-out ratings."""
 
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from quadrille.operators.recommend.factors import FactorModel
 from quadrille.plans import factor_models as queries
 from quadrille.plans import loads, loads_sql
-from quadrille.workspace import shared_folder
 from tests.brute_force import ridge, top_lists, usable_ratings
-from tests.support import as_dict, assert_same_rows, data_folder, read_pandas, run_sql
+from tests.query_runs import LARGER_SAMPLE, ODD, SAMPLE, running
+from tests.support import as_dict, assert_same_rows, read_pandas, run_sql
 
 
-@pytest.fixture(scope="module")
-def sample():
-    return data_folder("sf0.01")
-
-
-def saved_factors(spark):
-    """The user and item vectors of the model that was saved last."""
-    newest = max(Path(shared_folder(spark)).glob("**/items"), key=lambda path: path.stat().st_mtime)
-    model = FactorModel.load(spark, str(newest.parent))
-    return as_dict(model.users), as_dict(model.items)
+def saved_factors(outcome):
+    """The user and item vectors of the model that the query saved."""
+    return [as_dict(pq.read_table(outcome.stored_file(side))) for side in ("users", "items")]
 
 
 def pairs(rated):
@@ -39,23 +31,24 @@ def root_mean_square(values):
     return float(np.sqrt(np.mean(np.square(values))))
 
 
-def test_recommender_job(spark, sample):
-    result = loads.recommender_job(spark, sample)
-    users, items = saved_factors(spark)
-    catalogue = run_sql(sample, loads_sql.LAST_TITLES).to_pandas().set_index("item_id").title
+@running(loads.recommender_job, LARGER_SAMPLE)
+def test_recommender_job(outcome):
+    users, items = saved_factors(outcome)
+    catalogue = run_sql(outcome.folder, loads_sql.LAST_TITLES).to_pandas().set_index("item_id").title
     best = top_lists({0: users[0]}, {i: v for i, v in items.items() if i in catalogue}, 10)
     assert_same_rows(
-        result.select("place", "item_id", "title", "score"),
+        outcome.rows.select(["place", "item_id", "title", "score"]),
         [(place, item, catalogue[item], score) for _, place, item, score in best],
     )
-    row = result.first()
+    row = outcome.rows.to_pandas().iloc[0]
     assert row.best_reg == 0.1 and row.gain_pct > 10
     assert row.gain_pct == pytest.approx(100 * (1 - row.test_rmse / row.baseline_rmse))
 
 
-def test_factors_solve_their_least_squares_problems(spark, sample):
-    rated = usable_ratings(sample)
-    rows = queries.als_factors(spark, sample).collect()
+@running(queries.als_factors, LARGER_SAMPLE)
+def test_factors_solve_their_least_squares_problems(outcome):
+    rated = usable_ratings(outcome.folder)
+    rows = list(outcome.rows.to_pandas().itertuples(index=False))
     users, items = ({r.id: r for r in rows if r.side == side} for side in ("user", "item"))
     for side, key in ((users, "user_id"), (items, "item_id")):
         assert {i: row.n_ratings for i, row in side.items()} == rated[key].value_counts().to_dict()
@@ -67,94 +60,98 @@ def test_factors_solve_their_least_squares_problems(spark, sample):
     assert root_mean_square(errors) < 0.6 * rated.rating.std()
 
 
-def test_tuning_log(spark, sample):
-    rated = usable_ratings(sample)
-    train = pd.concat([rated[rated.draw < 0.6], usable_ratings(sample, "personal_ratings")])
+@running(queries.als_tuning_log, LARGER_SAMPLE)
+def test_tuning_log(outcome):
+    rated = usable_ratings(outcome.folder)
+    train = pd.concat([rated[rated.draw < 0.6], usable_ratings(outcome.folder, "personal_ratings")])
     validation = rated[rated.draw.between(0.6, 0.8)]
     scored = scorable(validation, train)
-    log = queries.als_tuning_log(spark, sample).toPandas().set_index("reg_param")
+    log = outcome.rows.to_pandas().set_index("reg_param")
     assert list(log.index) == [0.1, 1, 5, 10, 20] and list(log.is_best) == [True] + [False] * 4
     counts = log[["n_train", "n_validation", "n_scored"]].to_numpy()
     assert (counts == [len(train), len(validation), len(scored)]).all()
     for errors, rows in ((log.train_rmse, train), (log.validation_rmse, scored)):
         assert errors[0.1] < errors[1.0] < errors[5.0]
         assert list(errors.loc[5:]) == pytest.approx([root_mean_square(rows.rating)] * 3, rel=0.02)
+    written = np.loadtxt(outcome.stored_file("tuning.log"), skiprows=1)
+    assert (written == log[["train_rmse", "validation_rmse"]].reset_index().to_numpy()).all()
 
 
-def test_held_out_predictions(spark, sample):
-    rated = usable_ratings(sample)
+@running(queries.als_test_predictions, LARGER_SAMPLE)
+def test_held_out_predictions(outcome):
+    rated = usable_ratings(outcome.folder)
     train, test = rated[rated.draw < 0.6], rated[rated.draw >= 0.8]
-    result = queries.als_test_predictions(spark, sample)
-    users, items = saved_factors(spark)
+    users, items = saved_factors(outcome)
     assert set(users) == set(train.user_id) and set(items) == set(train.item_id)
     expected = test[["user_id", "item_id", "rating"]].assign(
         is_cold=~test.index.isin(scorable(test, train).index),
         prediction=[np.dot(users.get(u, np.nan), items.get(i, np.nan)).sum() for u, i in pairs(test)],
     )
-    assert_same_rows(result, expected)
+    assert_same_rows(outcome.rows, expected)
     warm = expected.dropna()
     baseline = root_mean_square(warm.rating - train.rating.mean())
     assert root_mean_square(warm.rating - warm.prediction) < 0.9 * baseline
 
 
-def test_unseen_lists(spark, odd_folder):
-    result = queries.als_top_ten_unseen(spark, odd_folder)
-    users, items = saved_factors(spark)
-    movies = read_pandas(odd_folder, "movies").sort_values("entry_id")
+@running(queries.als_top_ten_unseen, ODD)
+def test_unseen_lists(outcome):
+    users, items = saved_factors(outcome)
+    movies = read_pandas(outcome.folder, "movies").sort_values("entry_id")
     titles = dict(zip(movies.item_id, movies.title, strict=True))
     listed = {item: vector for item, vector in items.items() if item in titles}
-    best = top_lists(users, listed, 10, pairs(usable_ratings(odd_folder)))
-    assert_same_rows(result, [(u, place, i, titles[i], score) for u, place, i, score in best])
+    best = top_lists(users, listed, 10, pairs(usable_ratings(outcome.folder)))
+    assert_same_rows(outcome.rows, [(u, place, i, titles[i], score) for u, place, i, score in best])
 
 
-def test_audiences(spark, odd_folder):
-    result = queries.als_movie_audience(spark, odd_folder)
-    users, items = saved_factors(spark)
-    seen = [(item, user) for user, item in pairs(usable_ratings(odd_folder))]
-    assert_same_rows(result, top_lists(items, users, 10, seen))
+@running(queries.als_movie_audience, ODD)
+def test_audiences(outcome):
+    users, items = saved_factors(outcome)
+    seen = [(item, user) for user, item in pairs(usable_ratings(outcome.folder))]
+    assert_same_rows(outcome.rows, top_lists(items, users, 10, seen))
 
 
-def test_similar_movies(spark, odd_folder):
-    result = queries.als_similar_movies(spark, odd_folder)
-    _, items = saved_factors(spark)
-    counts = usable_ratings(odd_folder).item_id.value_counts().to_dict()
+@running(queries.als_similar_movies, ODD)
+def test_similar_movies(outcome):
+    _, items = saved_factors(outcome)
+    counts = usable_ratings(outcome.folder).item_id.value_counts().to_dict()
     units = {i: np.divide(v, np.linalg.norm(v)) for i, v in items.items() if counts[i] >= 10}
     nearest = top_lists(units, units, 10, [(item, item) for item in units])
     expected = [(i, place, counts[i], items[i], other, cos) for i, place, other, cos in nearest]
-    assert_same_rows(result, expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_implicit_lists_favour_what_many_watch(spark, sample):
-    result = queries.als_implicit_top_ten(spark, sample).toPandas()
-    rated = usable_ratings(sample)
+@running(queries.als_implicit_top_ten, LARGER_SAMPLE)
+def test_implicit_lists_favour_what_many_watch(outcome):
+    result = outcome.rows.to_pandas()
+    rated = usable_ratings(outcome.folder)
     observed = rated[rated.rating > 0].drop_duplicates(["user_id", "item_id"])
-    assert_same_rows(result, top_lists(*saved_factors(spark), 10, pairs(observed)))
+    assert_same_rows(result, top_lists(*saved_factors(outcome), 10, pairs(observed)))
     audience = observed.item_id.value_counts()
     assert audience[result.item_id].mean() > 2 * audience.mean()
 
 
-def test_ranking_quality(spark, odd_folder):
-    result = queries.als_ranking_quality(spark, odd_folder)
-    rated = usable_ratings(odd_folder)
+@running(queries.als_ranking_quality, ODD)
+def test_ranking_quality(outcome):
+    rated = usable_ratings(outcome.folder)
     train, test = rated[rated.draw < 0.8], rated[rated.draw >= 0.8]
     liked = test[(test.rating >= 4) & test.user_id.isin(train.user_id)]
     relevant = liked.groupby("user_id").item_id.agg(set).to_dict()
     popularity = {i: [n] for i, n in train.groupby("item_id").user_id.nunique().items()}
-    scorers = {"model": saved_factors(spark), "popular": (dict.fromkeys(relevant, [1]), popularity)}
+    scorers = {"model": saved_factors(outcome), "popular": (dict.fromkeys(relevant, [1]), popularity)}
     expected = []
     for method, (users, items) in scorers.items():
         lists = top_lists({user: users[user] for user in relevant}, items, 10, pairs(train))
         hits = [len(relevant[user]) for user, _, item, _ in lists if item in relevant[user]]
         n = len(relevant)
         expected.append((method, n, len(hits) / 10 / n, sum(1 / size for size in hits) / n))
-    assert_same_rows(result, expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_cross_validation(spark):
-    folder = data_folder("sf0.001")
-    rated = usable_ratings(folder)
+@running(queries.als_cross_validation, SAMPLE)
+def test_cross_validation(outcome):
+    rated = usable_ratings(outcome.folder)
     folds = np.floor(3 * rated.draw)
-    result = queries.als_cross_validation(spark, folder).toPandas()
+    result = outcome.rows.to_pandas()
     assert len(result.drop_duplicates(["n_factors", "reg_param", "fold"])) == len(result) == 12
     for row in result.itertuples():
         held_out, train = rated[folds == row.fold], rated[folds != row.fold]
@@ -166,9 +163,10 @@ def test_cross_validation(spark):
     assert best.reg_param == 0.1 and best.mean_rmse < 0.95 * rated.rating.std()
 
 
-def test_backtest(spark, sample):
-    rated = usable_ratings(sample)
-    rows = queries.als_time_backtest(spark, sample).collect()
+@running(queries.als_time_backtest, LARGER_SAMPLE)
+def test_backtest(outcome):
+    rated = usable_ratings(outcome.folder)
+    rows = list(outcome.rows.to_pandas().itertuples(index=False))
     assert [row.month_start for row in rows] == [date(2025, month, 1) for month in (4, 5, 6)]
     for row in rows:
         month = rated.received_at.dt.month
@@ -179,10 +177,10 @@ def test_backtest(spark, sample):
         assert row.rmse < row.baseline_rmse == pytest.approx(baseline)
 
 
-def test_live_lists_cover_every_user_with_unseen_movies(spark):
-    folder = data_folder("sf0.001")
-    rated = usable_ratings(folder)
-    lists = queries.live_recommendation_stream(spark, folder).toPandas()
+@running(queries.live_recommendation_stream, SAMPLE)
+def test_live_lists_cover_every_user_with_unseen_movies(outcome):
+    rated = usable_ratings(outcome.folder)
+    lists = outcome.rows.to_pandas()
     places = lists.groupby("user_id").place.agg(sorted).to_dict()
     assert places == dict.fromkeys(rated.user_id, list(range(1, 11)))
     assert not set(pairs(lists)) & set(pairs(rated))

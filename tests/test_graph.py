@@ -10,6 +10,7 @@ from quadrille.operators.graph.page_rank import converge, page_rank
 from quadrille.operators.propagation import Network
 from quadrille.plans import links as queries
 from tests.brute_force import fixed_point_ranks
+from tests.query_runs import ODD, running
 from tests.support import as_dict, assert_same_rows, physical_plan, read_pandas, text_file
 
 FOUR_PAGES = ["ab", "ba", "bc", "ca", "cd", "da"]
@@ -94,21 +95,23 @@ def test_ranking_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
-def test_converged_ranks_are_within_a_thousandth(spark, folder):
-    truth = fixed_point_ranks(read_pandas(folder, "page_links"))
-    result = as_dict(queries.page_rank_converged(spark, folder))
+@running(queries.page_rank_converged)
+def test_converged_ranks_are_within_a_thousandth(outcome):
+    truth = fixed_point_ranks(read_pandas(outcome.folder, "page_links"))
+    result = as_dict(outcome.rows)
     assert result == pytest.approx((truth / truth.sum()).to_dict(), rel=1e-3)
     assert sum(result.values()) == pytest.approx(1)
 
 
-def test_recrawl_gives_the_ranks_of_both_graphs(spark, odd_folder):
-    crawls = read_pandas(odd_folder, "page_links").dropna(subset=["src", "crawled_at"])
+@running(queries.page_rank_recrawl, ODD)
+def test_recrawl_gives_the_ranks_of_both_graphs(outcome):
+    crawls = read_pandas(outcome.folder, "page_links").dropna(subset=["src", "crawled_at"])
     truths = [
         fixed_point_ranks(rows[rows.crawled_at == rows.groupby("src").crawled_at.transform("max")])
         for rows in (crawls[crawls.crawled_at < "2025-06-24T00:00Z"], crawls)
     ]
     expected = pd.concat(truths, axis=1, keys=["old", "new"]).reset_index()
-    assert_same_rows(queries.page_rank_recrawl(spark, odd_folder), expected, rel=1e-3)
+    assert_same_rows(outcome.rows, expected, rel=1e-3)
 
 
 def test_a_failed_refresh_keeps_the_stored_ranks(spark, tmp_path):
@@ -119,10 +122,11 @@ def test_a_failed_refresh_keeps_the_stored_ranks(spark, tmp_path):
     assert as_dict(ResumableRanking(spark, str(tmp_path)).ranks()) == stored
 
 
-def test_leading_pages_hold_nearly_all_of_the_true_leaders_rank(spark, folder):
-    truth = fixed_point_ranks(read_pandas(folder, "page_links"))
+@running(queries.approx_top_pages)
+def test_leading_pages_hold_nearly_all_of_the_true_leaders_rank(outcome):
+    truth = fixed_point_ranks(read_pandas(outcome.folder, "page_links"))
     truth /= truth.sum()
-    top = queries.approx_top_pages(spark, folder).toPandas().sort_values("place")
+    top = outcome.rows.to_pandas().sort_values("place")
     assert list(top.place) == list(range(1, min(100, len(truth)) + 1))
     assert top.rank_estimate.is_monotonic_decreasing and top.page.is_unique
     listed = truth[top.page].to_numpy()

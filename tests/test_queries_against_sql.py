@@ -14,62 +14,66 @@ from quadrille.plans import (
     words,
     words_sql,
 )
+from tests.query_runs import ODD, SAMPLE, Run
 from tests.support import assert_matches_sql
 
-CASES = [
-    (links.link_snapshot_upsert, links_sql.LINKS_OF_NEWEST_CRAWLS),
-    (links.page_rank_edges, links_sql.RANKS_OF_RECEIVING_PAGES),
-    (links.page_rank_all_nodes, links_sql.RANKS_OF_ALL_PAGES),
-    (links.page_rank_personalized, links_sql.RANKS_FROM_HOME_PAGES),
-    (links.page_rank_resume, links_sql.RANKING_PROGRESS),
-    (links.site_rank, links_sql.RANKS_OF_SITES),
-    (links.top_pages_per_site, links_sql.BEST_PAGES_OF_SITES),
-    (links.unusual_pages, links_sql.PAGE_DISTANCES),
-    (links.link_degrees, links_sql.PAGE_DEGREES),
-    (links.link_components, links_sql.PAGE_COMPONENTS),
-    (loads.page_rank_job, loads_sql.RANKS_FROM_ADJACENCY_LINES),
-    (loads.bivariate_anomaly_job, loads_sql.BIVARIATE_TRAINING_OUTLIERS),
-    (loads.comma_ratings_load, loads_sql.TYPED_COMMA_RATINGS),
-    (loads.link_lines_load, loads_sql.EDGES_WITH_SHARES),
-    (loads.feature_lines_load, loads_sql.NUMBERED_FEATURES),
-    (loads.validation_label_pairs, loads_sql.LABELLED_VALIDATION_POINTS),
-    (loads.rating_lines_load, loads_sql.TYPED_COLON_RATINGS),
-    (loads.catalogue_load, loads_sql.LAST_TITLES),
-    (loads.malformed_lines_report, loads_sql.MALFORMED_LINES),
-    (ratings.ratings_upsert, ratings_sql.CURRENT_RATINGS),
-    (ratings.ratings_split, ratings_sql.SETS_WITH_PERSONAL),
-    (ratings.mean_baseline_error, ratings_sql.ERRORS_OF_THE_MEAN),
-    (ratings.bias_baseline_error, ratings_sql.ERRORS_OF_OFFSETS),
-    (ratings.rating_history_titled, ratings_sql.TITLED_HISTORIES),
-    (ratings.most_rated_movies, ratings_sql.GENRE_CHARTS),
-    (ratings.co_rated_movies, ratings_sql.MOVIES_WITH_SHARED_FANS),
-    (ratings.movie_page_rank, ratings_sql.RANKS_OF_MOVIES),
-    (ratings.unusual_raters, ratings_sql.RATER_DISTANCES),
-    (ratings.rating_ingest_stream, ratings_sql.EVENT_TOTALS),
-    (ratings.trending_movies_stream, ratings_sql.SEVEN_DAY_CHARTS),
-    (readings.gaussian_model_merge, readings_sql.COVARIANCES_UP_TO_EACH_DAY),
-    (readings.feature_stats, readings_sql.FEATURE_SUMMARIES),
-    (readings.feature_covariance, readings_sql.TRAINING_COVARIANCES),
-    (readings.bivariate_fit_per_host, readings_sql.FITS_OF_HOSTS),
-    (readings.bivariate_scores, readings_sql.LOG_DENSITIES),
-    (readings.threshold_curve, readings_sql.RATES_AT_EACH_THRESHOLD),
-    (readings.confusion_by_host, readings_sql.CONFUSION_OF_HOSTS),
-    (readings.threshold_cross_validation, readings_sql.THRESHOLDS_ON_HELD_OUT_FOLDS),
-    (readings.anomaly_episodes, readings_sql.RUNS_OF_FLAGGED_READINGS),
-    (readings.rolling_baseline_scores, readings_sql.DENSITIES_AGAINST_PREVIOUS_WEEK),
-    (readings.anomaly_alert_stream, readings_sql.LIVE_ALERTS),
-    (readings.host_window_stats_stream, readings_sql.SIX_HOUR_SUMMARIES),
-    (readings.running_host_model_stream, readings_sql.DISTANCES_FROM_HOST_HISTORY),
-    (readings.label_feedback_stream, readings_sql.CONFUSION_OF_DAYS),
-    (words.word_count_job, words_sql.TOKEN_COUNTS),
-    (words.document_word_count, words_sql.WORDS_AND_THEIR_DOCUMENTS),
-    (words.top_words_per_file, words_sql.MOST_FREQUENT_WORDS_OF_FILES),
-    (words.word_frequency_ranks, words_sql.VOCABULARY_BY_FREQUENCY),
-    (words.keyword_rank, words_sql.RANKS_OF_WORDS),
-    (words.word_count_stream, words_sql.WORDS_AND_THEIR_TIMES),
-]
+STATEMENTS = {
+    links.link_snapshot_upsert: links_sql.LINKS_OF_NEWEST_CRAWLS,
+    links.page_rank_edges: links_sql.RANKS_OF_RECEIVING_PAGES,
+    links.page_rank_all_nodes: links_sql.RANKS_OF_ALL_PAGES,
+    links.page_rank_personalized: links_sql.RANKS_FROM_HOME_PAGES,
+    links.page_rank_resume: links_sql.RANKING_PROGRESS,
+    links.site_rank: links_sql.RANKS_OF_SITES,
+    links.top_pages_per_site: links_sql.BEST_PAGES_OF_SITES,
+    links.unusual_pages: links_sql.PAGE_DISTANCES,
+    links.link_degrees: links_sql.PAGE_DEGREES,
+    links.link_components: links_sql.PAGE_COMPONENTS,
+    loads.page_rank_job: loads_sql.RANKS_FROM_ADJACENCY_LINES,
+    loads.bivariate_anomaly_job: loads_sql.BIVARIATE_TRAINING_OUTLIERS,
+    loads.tidy_page_rank_job: loads_sql.RANKS_FROM_TIDIED_LINES,
+    loads.shared_mean_anomaly_job: loads_sql.SHARED_MEAN_TRAINING_OUTLIERS,
+    loads.comma_ratings_load: loads_sql.TYPED_COMMA_RATINGS,
+    loads.link_lines_load: loads_sql.EDGES_WITH_SHARES,
+    loads.feature_lines_load: loads_sql.NUMBERED_FEATURES,
+    loads.validation_label_pairs: loads_sql.LABELLED_VALIDATION_POINTS,
+    loads.rating_lines_load: loads_sql.TYPED_COLON_RATINGS,
+    loads.catalogue_load: loads_sql.LAST_TITLES,
+    loads.malformed_lines_report: loads_sql.MALFORMED_LINES,
+    ratings.ratings_upsert: ratings_sql.CURRENT_RATINGS,
+    ratings.ratings_split: ratings_sql.SETS_WITH_PERSONAL,
+    ratings.mean_baseline_error: ratings_sql.ERRORS_OF_THE_MEAN,
+    ratings.bias_baseline_error: ratings_sql.ERRORS_OF_OFFSETS,
+    ratings.rating_history_titled: ratings_sql.TITLED_HISTORIES,
+    ratings.most_rated_movies: ratings_sql.GENRE_CHARTS,
+    ratings.co_rated_movies: ratings_sql.MOVIES_WITH_SHARED_FANS,
+    ratings.movie_page_rank: ratings_sql.RANKS_OF_MOVIES,
+    ratings.unusual_raters: ratings_sql.RATER_DISTANCES,
+    ratings.rating_ingest_stream: ratings_sql.EVENT_TOTALS,
+    ratings.trending_movies_stream: ratings_sql.SEVEN_DAY_CHARTS,
+    readings.gaussian_model_merge: readings_sql.COVARIANCES_UP_TO_EACH_DAY,
+    readings.feature_stats: readings_sql.FEATURE_SUMMARIES,
+    readings.feature_covariance: readings_sql.TRAINING_COVARIANCES,
+    readings.bivariate_fit_per_host: readings_sql.FITS_OF_HOSTS,
+    readings.bivariate_scores: readings_sql.LOG_DENSITIES,
+    readings.threshold_curve: readings_sql.RATES_AT_EACH_THRESHOLD,
+    readings.confusion_by_host: readings_sql.CONFUSION_OF_HOSTS,
+    readings.threshold_cross_validation: readings_sql.THRESHOLDS_ON_HELD_OUT_FOLDS,
+    readings.anomaly_episodes: readings_sql.RUNS_OF_FLAGGED_READINGS,
+    readings.rolling_baseline_scores: readings_sql.DENSITIES_AGAINST_PREVIOUS_WEEK,
+    readings.anomaly_alert_stream: readings_sql.LIVE_ALERTS,
+    readings.host_window_stats_stream: readings_sql.SIX_HOUR_SUMMARIES,
+    readings.running_host_model_stream: readings_sql.DISTANCES_FROM_HOST_HISTORY,
+    readings.label_feedback_stream: readings_sql.CONFUSION_OF_DAYS,
+    words.word_count_job: words_sql.TOKEN_COUNTS,
+    words.document_word_count: words_sql.WORDS_AND_THEIR_DOCUMENTS,
+    words.top_words_per_file: words_sql.MOST_FREQUENT_WORDS_OF_FILES,
+    words.word_frequency_ranks: words_sql.VOCABULARY_BY_FREQUENCY,
+    words.keyword_rank: words_sql.RANKS_OF_WORDS,
+    words.word_count_stream: words_sql.WORDS_AND_THEIR_TIMES,
+}
+RUNS = [Run(query, tables) for query in STATEMENTS for tables in (SAMPLE, ODD)]
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_returns_what_its_sql_states(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+@pytest.mark.parametrize("outcome", RUNS, indirect=True, ids=str)
+def test_query_returns_what_its_sql_states(outcome):
+    assert_matches_sql(outcome.rows, outcome.folder, STATEMENTS[outcome.query])

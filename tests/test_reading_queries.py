@@ -1,11 +1,13 @@
 """The queries on multivariate models, compared with NumPy."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from quadrille.plans import loads, loads_sql, readings
 from tests.brute_force import Normal, best_trial, matrix, with_finite_vectors
-from tests.support import assert_same_rows, data_folder, read_pandas, run_sql
+from tests.query_runs import LARGER_SAMPLE, ODD, running
+from tests.support import assert_same_rows, read_pandas, run_sql
 
 
 def labelled(folder):
@@ -36,62 +38,70 @@ def validation_scores(folder):
         yield name, scores, validation.label.to_numpy()
 
 
-def test_multivariate_job(spark, folder):
-    points = run_sql(folder, loads_sql.NUMBERED_FEATURES).to_pandas()
-    pairs = run_sql(folder, loads_sql.LABELLED_VALIDATION_POINTS).to_pandas().drop(columns="features")
+@running(loads.multivariate_anomaly_job)
+def test_multivariate_job(outcome):
+    points = run_sql(outcome.folder, loads_sql.NUMBERED_FEATURES).to_pandas()
+    pairs = run_sql(outcome.folder, loads_sql.LABELLED_VALIDATION_POINTS).drop(["features"])
     points = points[points.dataset == "multivariate"].rename(columns={"file_kind": "set_name"})
     model, train = trained(points), in_set(points, "train")
-    validation = in_set(points, "validation").merge(pairs, "left", ["dataset", "row_id"])
+    validation = in_set(points, "validation").merge(pairs.to_pandas(), "left", ["dataset", "row_id"])
     best = best_trial(np.exp(model.log_density(matrix(validation.features))), validation.label)
     scores = model.log_density(matrix(train.features))
     expected = train[["row_id", "features"]].assign(score=scores, epsilon=best.epsilon, f1=best.f1)
     assert best.tp
     assert_same_rows(
-        loads.multivariate_anomaly_job(spark, folder),
+        outcome.rows,
         expected[np.exp(scores) < best.epsilon],
         absolute=0,
     )
 
 
-def test_multivariate_scores(spark, folder):
-    rows = usable(folder)
+@running(readings.multivariate_scores)
+def test_multivariate_scores(outcome):
+    rows = usable(outcome.folder)
     model, points = trained(rows), matrix(rows.features)
     expected = rows[["reading_id"]].assign(a=model.distance2(points), b=model.log_density(points))
-    assert_same_rows(readings.multivariate_scores(spark, folder), expected)
+    assert_same_rows(outcome.rows, expected)
+    set_aside = pq.read_table(outcome.stored_file("quarantine"))
+    assert len(set_aside) == len(labelled(outcome.folder)) - len(rows)
 
 
-def test_wide_scores(spark, folder):
-    rows = with_finite_vectors(read_pandas(folder, "embeddings"), 64, "embedding")
+@running(readings.wide_gaussian_scores)
+def test_wide_scores(outcome):
+    rows = with_finite_vectors(read_pandas(outcome.folder, "embeddings"), 64, "embedding")
     points = matrix(rows.embedding, 64)
     model = Normal(points)
     expected = rows[["vec_id"]].assign(a=model.distance2(points), b=model.log_density(points))
     assert expected.a.sum() == pytest.approx((len(rows) - 1) * model.rank)
-    assert_same_rows(readings.wide_gaussian_scores(spark, folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_detector_comparison(spark, folder):
+@running(readings.detector_comparison)
+def test_detector_comparison(outcome):
     expected = [
         (name, kind, *best_trial(values, labels))
-        for name, scores, labels in validation_scores(folder)
+        for name, scores, labels in validation_scores(outcome.folder)
         for kind, values in (("density", np.exp(scores)), ("log_density", scores))
     ]
-    assert_same_rows(readings.detector_comparison(spark, folder), expected, absolute=0)
+    assert_same_rows(outcome.rows, expected, absolute=0)
 
 
-def test_detector_ranking_quality(spark, folder):
+@running(readings.detector_ranking_quality)
+def test_detector_ranking_quality(outcome):
     expected = []
-    for name, scores, labels in validation_scores(folder):
+    for name, scores, labels in validation_scores(outcome.folder):
         positives, negatives = scores[labels == 1], scores[labels == 0]
         area = (np.sign(negatives[None] - positives[:, None]).mean() + 1) / 2
         hits, misses = ((kind <= positives[:, None]).sum(axis=1) for kind in (positives, negatives))
         precision = (hits / (hits + misses)).mean()
         expected.append((name, len(positives), len(negatives), float(area), float(precision)))
-    assert_same_rows(readings.detector_ranking_quality(spark, folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_detection_per_host(spark, folder):
+@running(readings.host_anomaly_detection)
+def test_detection_per_host(outcome):
     expected = []
-    for host, rows in usable(folder).groupby("host"):
+    for host, rows in usable(outcome.folder).groupby("host"):
         if len(in_set(rows, "train")) >= 20:
             model, validation = trained(rows), in_set(rows, "validation")
             best = best_trial(np.exp(model.log_density(matrix(validation.features))), validation.label)
@@ -99,11 +109,12 @@ def test_detection_per_host(spark, folder):
             alerts = int((live < best.epsilon).sum())
             expected.append((host, model.n, model.rank, best.epsilon, best.f1, alerts))
     assert expected
-    assert_same_rows(readings.host_anomaly_detection(spark, folder), expected, absolute=0)
+    assert_same_rows(outcome.rows, expected, absolute=0)
 
 
-def test_outlier_explanations(spark, folder):
-    rows = usable(folder)
+@running(readings.outlier_explanations)
+def test_outlier_explanations(outcome):
+    rows = usable(outcome.folder)
     points = matrix(rows.features)
     explained = zip(rows.reading_id, points, trained(rows).contributions(points), strict=True)
     expected = [
@@ -113,11 +124,12 @@ def test_outlier_explanations(spark, folder):
         for place, i in enumerate(np.argsort(-parts)[:3], 1)
     ]
     assert expected
-    assert_same_rows(readings.outlier_explanations(spark, folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_trimmed_fit(spark, folder):
-    points = matrix(in_set(usable(folder), "train").features)
+@running(readings.trimmed_gaussian_fit)
+def test_trimmed_fit(outcome):
+    points = matrix(in_set(usable(outcome.folder), "train").features)
     model = Normal(points)
     for _ in range(5):
         model = Normal(points[model.distance2(points) <= 31.26])
@@ -127,13 +139,14 @@ def test_trimmed_fit(spark, folder):
         for i in range(11)
         for j in range(i + 1)
     ]
-    assert_same_rows(readings.trimmed_gaussian_fit(spark, folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_quantile_thresholds_sit_at_the_right_positions(spark, folder):
-    train = in_set(usable(folder), "train")
+@running(readings.approx_density_quantiles)
+def test_quantile_thresholds_sit_at_the_right_positions(outcome):
+    train = in_set(usable(outcome.folder), "train")
     model = trained(train)
-    result = readings.approx_density_quantiles(spark, folder).collect()
+    result = list(outcome.rows.to_pandas().itertuples(index=False))
     assert len(result) == 3 * train.host.nunique()
     for row in result:
         scores = np.sort(model.log_density(matrix(train[train.host == row.host].features)))
@@ -142,16 +155,17 @@ def test_quantile_thresholds_sit_at_the_right_positions(spark, folder):
         assert np.abs(positions - row.alert_rate * row.n).min() <= 0.002 * row.n + 1
 
 
-def test_a_mixture_fits_the_fleet_better_than_one_gaussian(spark):
-    folder = data_folder("sf0.01")
-    rows = usable(folder)
+@running(readings.mixture_anomaly_scores, LARGER_SAMPLE)
+def test_a_mixture_fits_the_fleet_better_than_one_gaussian(outcome):
+    rows = usable(outcome.folder)
     single = trained(rows).log_density(matrix(in_set(rows, "train").features)).mean()
-    result = readings.mixture_anomaly_scores(spark, folder).toPandas()
+    result = outcome.rows.to_pandas()
     assert sorted(result.reading_id) == sorted(rows.reading_id)
     assert set(result.component) == {0, 1, 2} and result.membership.between(1 / 3, 1).all()
     assert in_set(result, "train").log_density.mean() >= single + 1
 
 
-def test_a_mixture_copes_with_stuck_sensors(spark, odd_folder):
-    result = readings.mixture_anomaly_scores(spark, odd_folder).toPandas()
-    assert len(result) == len(usable(odd_folder)) and np.isfinite(result.log_density).all()
+@running(readings.mixture_anomaly_scores, ODD)
+def test_a_mixture_copes_with_stuck_sensors(outcome):
+    result = outcome.rows.to_pandas()
+    assert len(result) == len(usable(outcome.folder)) and np.isfinite(result.log_density).all()

@@ -20,7 +20,11 @@ def totals(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), "key string, n bigint", totals_add_up(["key"]), 2)
 
 
-def test_upserts_survive_compaction_and_replays(spark, totals):
+def folders_read(table):
+    return {Path(file).parent.name for file in table.read().inputFiles()}
+
+
+def test_upserts_survive_folding_and_replays(spark, totals):
     assert as_dict(totals.read()) == {}
     totals.add(counts(spark, a=1), 0)
     early = totals.read()
@@ -28,11 +32,19 @@ def test_upserts_survive_compaction_and_replays(spark, totals):
         totals.add(counts(spark, a=1, b=batch), batch)
     assert as_dict(totals.read()) == {"a": 4, "b": 6}
     assert as_dict(early) == {"a": 1}
-    needed = {Path(file).parent.name for file in totals.read().inputFiles()}
-    spare = {Path(folder).name for folder in totals.superseded()}
+    needed, spare = folders_read(totals), {Path(folder).name for folder in totals.superseded()}
     assert len(needed) == len(spare) == 2 and not needed & spare
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, totals):
+    totals.add(spark.range(20_000).selectExpr("string(id) AS key", "1 AS n"))
+    large = folders_read(totals)
+    for _ in range(6):
+        totals.add(counts(spark, a=1))
+    assert large < folders_read(totals) and len(folders_read(totals)) <= 3
+    assert totals.read().agg(F.sum("n")).first()[0] == 20_006
+
+
 def test_a_failed_write_changes_nothing(spark, totals):
     totals.add(counts(spark, a=1), 0, note="first")
     failing = counts(spark, a=1).withColumn("n", F.raise_error(F.lit("lost")).cast("bigint"))
@@ -84,7 +96,7 @@ def test_a_file_is_counted_once_despite_stops_and_redelivery(spark, tmp_path, an
 
     ledger = WordLedger(spark, str(tmp_path))
     assert ledger.merge(files(a="x x a", empty=None)) == 2
-    with stop_before_commit(str(tmp_path)):
+    with stop_before_commit(ledger.table):
         ledger.merge(files(b="x"))
     assert ledger.merge(files(a="x x a", b="x")) == 1
     assert ledger.merge(files(b="x", empty=None)) == 0
@@ -101,7 +113,7 @@ def test_days_may_come_twice_out_of_order_or_be_interrupted(spark, tmp_path):
 
     models = DailyGaussians(spark, str(tmp_path), width=2)
     models.merge(readings(0, 4))
-    with stop_before_commit("versions"):
+    with stop_before_commit(models.versions):
         models.merge(readings(1, 4))
     models.merge(readings(1))
     result = models.read().where("i = 1 AND j = 0").select("n", "mean_i", "covariance")

@@ -57,14 +57,14 @@ def count_of(folder, table, condition):
 def test_word_counts(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("corpus_lines", "line_id")
     stream = WordCountStream(spark, feed.inbox, str(tmp_path))
-    run_with_a_stop(stream, "counts", feed)
+    run_with_a_stop(stream, stream.counts, feed)
     assert_matches_sql(stream.counts.read(), odd_folder, words_sql.WORDS_AND_THEIR_TIMES)
 
 
 def test_alerts(spark, odd_folder, tmp_path, feed_of, detector_at):
     feed = feed_of("server_readings")
     stream = readings.AlertStream(spark, feed.inbox, str(tmp_path), detector_at(1e-3))
-    run_with_a_stop(stream, "alerts", feed)
+    run_with_a_stop(stream, stream.alerts, feed)
     flagged = f"SELECT reading_id FROM ({readings_sql.LOG_DENSITIES}) WHERE exp(log_density) < 1e-3"
     assert_matches_sql(stream.alerts.read().select("reading_id"), odd_folder, flagged)
     unusable = "isfinite(latency + throughput) IS NOT TRUE"
@@ -74,7 +74,7 @@ def test_alerts(spark, odd_folder, tmp_path, feed_of, detector_at):
 def test_period_summaries(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("server_readings")
     stream = readings.PeriodSummaryStream(spark, feed.inbox, str(tmp_path))
-    run_with_a_stop(stream, "periods", feed)
+    run_with_a_stop(stream, stream.periods, feed)
     assert_matches_sql(stream.periods.read(), odd_folder, readings_sql.SIX_HOUR_SUMMARIES)
     late = "host IS NOT NULL AND isfinite(latency) AND received_at > taken_at + INTERVAL 1 HOUR"
     assert stream.late.read().count() == count_of(odd_folder, "server_readings", late) > 0
@@ -83,7 +83,7 @@ def test_period_summaries(spark, odd_folder, tmp_path, feed_of):
 def test_learning_models(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("server_readings")
     stream = readings.LearningStream(spark, feed.inbox, str(tmp_path))
-    run_with_a_stop(stream, "models", feed)
+    run_with_a_stop(stream, stream.models, feed)
     assert_matches_sql(stream.scores.read(), odd_folder, readings_sql.DISTANCES_FROM_HOST_HISTORY)
 
 
@@ -91,7 +91,7 @@ def test_label_feedback(spark, odd_folder, tmp_path, feed_of, detector_at):
     feed, labels = feed_of("server_readings"), feed_of("reading_labels", "labelled_at")
     detector = detector_at(1e-4)
     stream = readings.FeedbackStream(spark, feed.inbox, str(tmp_path), detector, labels.inbox)
-    run_with_a_stop(stream, "matches", feed, labels)
+    run_with_a_stop(stream, stream.matches, feed, labels)
     assert_matches_sql(stream.daily_confusion(), odd_folder, readings_sql.CONFUSION_OF_DAYS)
 
 
@@ -111,17 +111,17 @@ def test_label_feedback_forgets_old_readings(spark, tmp_path, feed_of, detector_
 def test_rating_ingest(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("ratings")
     stream = IngestStream(spark, feed.inbox, str(tmp_path))
-    run_with_a_stop(stream, "totals", feed)
+    run_with_a_stop(stream, stream.totals, feed)
     assert_matches_sql(stream.totals.read(), odd_folder, ratings_sql.EVENT_TOTALS)
     events = f"SELECT DISTINCT user_id, item_id, rating, rated_at FROM ({ratings_sql.USABLE})"
     assert_matches_sql(stream.events.read().drop("received_at"), odd_folder, events)
-    assert not stream.quarantine.read().isEmpty()
+    assert stream.quarantine.read().count() == feed.n_rows - len(usable_ratings(odd_folder))
 
 
 def test_trending_charts(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("ratings")
     stream = TrendingStream(spark, feed.inbox, str(tmp_path))
-    run_with_a_stop(stream, "charts", feed)
+    run_with_a_stop(stream, stream.chart_table, feed)
     untitled = f"SELECT * EXCLUDE title FROM ({ratings_sql.SEVEN_DAY_CHARTS})"
     assert_matches_sql(stream.charts(), odd_folder, untitled)
     late = "received_at > rated_at + INTERVAL 24 HOURS"
@@ -132,7 +132,7 @@ def test_live_lists_are_exact_under_the_stored_factors(spark, odd_folder, tmp_pa
     feed, movies = feed_of("ratings"), movie_catalogue(spark, odd_folder)
     quick = AlsSettings(rank=3, iterations=5)
     stream = RecommendationStream(spark, feed.inbox, str(tmp_path), movies, k=4, settings=quick)
-    run_with_a_stop(stream, "lists", feed)
+    run_with_a_stop(stream, stream.list_table, feed)
 
     rated, model = usable_ratings(odd_folder), stream.model()
     assert {row.batch for row in model.items.collect()} == {0, 1, 2}

@@ -9,6 +9,7 @@ from quadrille.jobs.word_count import count_files
 from quadrille.operators import words
 from quadrille.plans import words as queries
 from quadrille.sources.text import restore_text, write_lines
+from tests.query_runs import LARGER_SAMPLE, ODD, running
 from tests.support import as_dict, data_folder, read_pandas, text_file
 
 LINES = ["a, b.", "", "...", " a", "A b;"]
@@ -60,11 +61,11 @@ def test_restored_text_keeps_a_leading_byte_order_mark(spark):
     assert sorted(row.value for row in restored.collect()) == ["\ufeffa", "\ufeffb"]
 
 
-def test_vocabulary_estimates_are_close(spark):
-    folder = data_folder("sf0.01")
-    truth = {("file", name): found for name, found in words_by_file(folder).items()}
+@running(queries.approx_vocabulary_size, LARGER_SAMPLE)
+def test_vocabulary_estimates_are_close(outcome):
+    truth = {("file", name): found for name, found in words_by_file(outcome.folder).items()}
     truth["corpus", ""] = sum(truth.values(), Counter())
-    rows = queries.approx_vocabulary_size(spark, folder).collect()
+    rows = list(outcome.rows.to_pandas().itertuples(index=False))
     assert sorted(row[:2] for row in rows) == sorted(truth)
     for row in rows:
         assert row.n_words == truth[row[:2]].total()
@@ -87,6 +88,7 @@ def test_frequent_words_keep_their_error_bound(spark, partitions):
         assert abs(row.n_estimate - truth[row.word]) <= 0.00025 * total
 
 
-def test_frequent_words_of_a_tiny_corpus_are_all_its_words(spark, odd_folder):
-    found = queries.approx_frequent_words(spark, odd_folder).select("word", "n_estimate")
-    assert as_dict(found) == sum(words_by_file(odd_folder).values(), Counter())
+@running(queries.approx_frequent_words, ODD)
+def test_frequent_words_of_a_tiny_corpus_are_all_its_words(outcome):
+    found = outcome.rows.select(["word", "n_estimate"])
+    assert as_dict(found) == sum(words_by_file(outcome.folder).values(), Counter())

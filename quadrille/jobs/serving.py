@@ -74,7 +74,7 @@ class UserFactors:
         solved = solve_factors(histories, "user_id", model.items, model.rank, reg_param)
         version = (self.table.note() or 0) + 1
         self.table.add(solved.withColumn("version", F.lit(version)), note=version)
-        return self.table.read().where(F.col("version") == version).drop("version")
+        return self.table.last_written().where(F.col("version") == version).drop("version")
 
     def read(self) -> DataFrame:
         return self.table.read().select("id", "factors")

@@ -118,6 +118,8 @@ class BivariateGaussian:
         for name, variance in zip(self.metrics, (self.var_x, self.var_y), strict=True):
             if variance == 0:
                 return f"{name} has zero variance"
+            if not math.isfinite(variance):
+                return f"{name} has values too large to square"
         if self.rho is None or abs(self.rho) >= _PERFECT_CORRELATION:
             return " and ".join(self.metrics) + " are perfectly correlated"
         return None

@@ -61,6 +61,8 @@ class Gaussian:
 
     @cached_property
     def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
+        if not np.isfinite(self.covariance).all():
+            return np.empty(0), np.empty((0, self.width))
         variances, directions = np.linalg.eigh(self.covariance)
         kept = variances > self.width * np.finfo(np.float64).eps * variances.max(initial=0)
         return variances[kept], directions.T[kept]
@@ -85,7 +87,7 @@ class Gaussian:
         """Why this fit has no density, if it has none."""
         if self.n < 2:
             return f"there are {self.n} usable training points, and at least 2 are needed"
-        return None if self.rank else "all training points are equal"
+        return None if self.rank else "the training points are all equal, or too large to square"
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """The squared Mahalanobis distance of each row of a matrix."""

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from quadrille.functions.numeric import bucket
 from quadrille.operators.ordering import with_running_totals
 from quadrille.operators.recommend.factors import FactorModel, solve_factors
-from quadrille.operators.recommend.ratings import SEED
+from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED
 from quadrille.operators.skew import Lookup
 from quadrille.sources.tables import report_table
-from quadrille.tuning import RATINGS_PER_VECTOR, partitions_for
+from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, Limit, partitions_for
 from quadrille.workspace import checkpoint, checkpoint_measured, run_concurrently, scratch_table
 
 FACTOR_SCHEMA = "id bigint, factors array<float>"
 _MAX_SLOTS = 2**31 - 1
+_PIECES_AT_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -41,17 +42,23 @@ class AlsSettings:
 DEFAULT_SETTINGS = AlsSettings()
 
 
+def train(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
+    """Fit one model to usable ratings."""
+    limit = IMPLICIT_RATINGS_PER_VECTOR if settings.implicit else RATINGS_PER_VECTOR
+    return Trainer(ratings.select(*RATING_COLUMNS), limit).fit(settings)
+
+
 class Trainer:
     """Usable ratings, encoded once for any number of fits on any subsets of them."""
 
-    def __init__(self, ratings: DataFrame) -> None:
+    def __init__(self, ratings: DataFrame, split_above: Limit = RATINGS_PER_VECTOR) -> None:
         self.spark = ratings.sparkSession
-        ratings = checkpoint(ratings)
+        limit = split_above.get(self.spark)
+        rows = checkpoint(ratings.withColumn("row_key", F.monotonically_increasing_id()))
         self._users, self._items = run_concurrently(
-            self.spark, lambda side: _Slots(ratings, side), ["user", "item"]
+            self.spark, lambda side: _Slots(rows, side, limit), ["user", "item"]
         )
-        encoded = self._items.encode(self._users.encode(ratings))
-        self._encoded = scratch_table(encoded)
+        self._encoded = scratch_table(self._items.encode(self._users.encode(rows)).drop("row_key"))
         self.ratings = self._encoded.select(*ratings.columns)
 
     def fit(
@@ -113,9 +120,10 @@ def _solve(rows: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings)
 class _Slots:
     """Consecutive 32-bit numbers for the ids of one side, in id order and free of collisions."""
 
-    def __init__(self, ratings: DataFrame, side: str) -> None:
+    def __init__(self, ratings: DataFrame, side: str, limit: int) -> None:
         self._key, self._slot = f"{side}_id", f"{side}_slot"
-        pieces = F.ceil(F.count("*") / RATINGS_PER_VECTOR.get(ratings.sparkSession))
+        n = F.count("*")
+        pieces = F.when(n > limit, F.ceil(n * _PIECES_AT_LIMIT / limit)).otherwise(1)
         ids, size = checkpoint_measured(
             ratings.groupBy(self._key).agg(pieces.alias("pieces")),
             n_ids=F.count("*"),
@@ -130,14 +138,18 @@ class _Slots:
     def encode(self, ratings: DataFrame) -> DataFrame:
         slot = F.col("first_slot")
         if self.has_splits:
-            slot += bucket(F.col("pieces"), "user_id", "item_id", F.monotonically_increasing_id())
+            slot += bucket(F.col("pieces"), F.lit(self._key), "row_key")
         return self._index.attach_to(ratings, [self._key]).select(
             *ratings.columns, slot.cast("int").alias(self._slot)
         )
 
     def decode(self, vectors: DataFrame) -> DataFrame:
-        """Vectors by original id; a split id is represented by its first piece."""
-        by_slot = vectors.toDF("first_slot", "factors")
-        return by_slot.join(self._index.rows, "first_slot").select(
-            F.col(self._key).cast("bigint").alias("id"), "factors"
+        """Vectors by original id; a split id is represented by one of its trained pieces."""
+        slots = F.sequence("first_slot", F.col("first_slot") + F.col("pieces") - 1)
+        owners = self._index.rows.select(
+            F.col(self._key).cast("bigint").alias("id"), F.explode(slots).alias("slot")
         )
+        decoded = vectors.toDF("slot", "factors").join(owners, "slot")
+        if self.has_splits:
+            return decoded.groupBy("id").agg(F.min_by("factors", "slot").alias("factors"))
+        return decoded.select("id", "factors")

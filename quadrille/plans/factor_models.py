@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.jobs.serving import publish_lists
-from quadrille.operators.recommend import ratings, selection
-from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings, Trainer
+from quadrille.operators.recommend import als, ratings, selection
+from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings
 from quadrille.operators.recommend.baselines import popularity_model
 from quadrille.operators.recommend.catalogue import with_titles
 from quadrille.operators.recommend.evaluation import list_quality
@@ -124,8 +124,7 @@ def live_recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved_model(rated: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
-    model = Trainer(rated.select(*RATING_COLUMNS)).fit(settings)
-    return model.save(new_folder(rated.sparkSession, "factor-model"))
+    return als.train(rated, settings).save(new_folder(rated.sparkSession, "factor-model"))
 
 
 def _rating_counts(rated: DataFrame, key: str) -> DataFrame:

@@ -72,6 +72,10 @@ class StoredTable:
         rows = self._scan(parts)
         return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest update, with those of any parts that it absorbed."""
+        return self._scan(self._parts()[-1:])
+
     def holds(self, batch: BatchId) -> bool:
         """Whether a named batch has been applied."""
         return batch is not None and any(part.batch == str(batch) for part in self._parts())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import top_per_group
-from quadrille.operators.recommend.als import AlsSettings, Trainer
+from quadrille.operators.recommend.als import AlsSettings, train
 from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, solve_factors
 from quadrille.operators.recommend.ratings import is_usable, usable
 from quadrille.operators.skew import Lookup
@@ -81,7 +81,7 @@ class RecommendationStream(FileStream):
     def _retrain(self, batch_id: int) -> None:
         history = self.ratings.read()
         if not self.factors.holds(batch_id):
-            trained = Trainer(history).fit(self.settings)
+            trained = train(history, self.settings)
             self.factors.replace(_stamped(trained.users, trained.items, batch_id), batch_id)
         model = self.model().restricted(items=self.catalogue)
         everyone = model.users.selectExpr("id AS user_id")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from quadrille.jobs.recommender import recommend_from_files
 from quadrille.jobs.serving import UserFactors, evaluate, publish_lists
 from quadrille.operators.recommend import ratings
-from quadrille.operators.recommend.als import AlsSettings, Trainer
+from quadrille.operators.recommend.als import AlsSettings, train
 from quadrille.operators.recommend.evaluation import against_constant, rating_errors
 from quadrille.operators.recommend.factors import FactorModel
 from quadrille.plans.inputs import usable_ratings
-from quadrille.tuning import RATINGS_PER_VECTOR, settings
+from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, settings
 from tests import brute_force
 from tests.support import as_dict, assert_same_rows, data_folder, instant, text_file
 
@@ -85,7 +85,7 @@ def test_a_refresh_upserts_only_active_users(spark, model, tmp_path):
 
 def test_training_is_repeatable_and_keeps_wide_ids_apart(spark, odd_folder, any_limits):
     rated = usable_ratings(spark, odd_folder)
-    first, second = (Trainer(rows).fit(QUICK) for rows in (rated, rated.repartition(5)))
+    first, second = (train(rows, QUICK) for rows in (rated, rated.repartition(5)))
     assert set(as_dict(first.users)) == set(brute_force.usable_ratings(odd_folder).user_id)
     assert {2, 2 + 2**32, -4} <= set(as_dict(first.items))
     assert_same_rows(first.users, second.users, absolute=1e-4)
@@ -93,19 +93,19 @@ def test_training_is_repeatable_and_keeps_wide_ids_apart(spark, odd_folder, any_
 
 def test_splitting_heavy_ids_gives_as_good_a_model(spark):
     rated = usable_ratings(spark, data_folder("sf0.01"))
-    whole = Trainer(rated).fit(AlsSettings(iterations=15))
+    whole = train(rated, AlsSettings(iterations=15))
     with settings(spark, {RATINGS_PER_VECTOR.key: 600}):
-        pieced = Trainer(rated).fit(AlsSettings(iterations=15))
+        pieced = train(rated, AlsSettings(iterations=15))
     expected, errors = (rating_errors(fit.predict(rated)).first() for fit in (whole, pieced))
     assert errors.n_scored == errors.n_rows == expected.n_rows
     assert errors.rmse != expected.rmse and errors.rmse == pytest.approx(expected.rmse, rel=0.02)
 
 
-@pytest.mark.parametrize("ratings_per_vector", [10, RATINGS_PER_VECTOR.default])
+@pytest.mark.parametrize("ratings_per_vector", [10, IMPLICIT_RATINGS_PER_VECTOR.default])
 def test_implicit_vectors_fit_the_whole_weighted_matrix(spark, odd_folder, ratings_per_vector):
     interest = ratings.interest(usable_ratings(spark, odd_folder))
-    with settings(spark, {RATINGS_PER_VECTOR.key: ratings_per_vector}):
-        fit = Trainer(interest).fit(AlsSettings(rank=3, iterations=2, implicit=True))
+    with settings(spark, {IMPLICIT_RATINGS_PER_VECTOR.key: ratings_per_vector}):
+        fit = train(interest, AlsSettings(rank=3, iterations=2, implicit=True))
     items, observed = as_dict(fit.items), {row[:2]: row.rating for row in interest.collect()}
     vectors = np.array(list(items.values()))
     for user, vector in as_dict(fit.users).items():

@@ -9,7 +9,7 @@ from quadrille.jobs.anomaly import DegenerateModelError, detect_bivariate, detec
 from quadrille.operators.anomaly import moments
 from quadrille.operators.anomaly.bivariate import BivariateGaussian, fit_groups
 from quadrille.operators.anomaly.fleet import flag_unusual
-from quadrille.operators.anomaly.gaussian import Gaussian
+from quadrille.operators.anomaly.gaussian import Gaussian, GroupGaussians
 from quadrille.operators.anomaly.mixture import Mixture
 from tests.brute_force import Normal, best_trial
 from tests.support import assert_same_rows, physical_plan, text_file
@@ -78,6 +78,14 @@ def test_a_large_offset_does_not_cost_precision(spark):
         assert (covariance == covariance.T).all()
 
 
+def test_one_overflowing_group_does_not_stop_the_others(spark):
+    rows = vectors(spark, [*SQUARE, (1e200, 0), (0, 1), (2, 2)]).withColumn("wild", F.col("id") > 3)
+    scored = GroupGaussians.fit(rows, 2, ["wild"]).score(rows)
+    assert sorted(row.id for row in scored.collect()) == [0, 1, 2, 3]
+    assert "too large" in Gaussian.fit(rows, 2).defect
+    assert "too large" in BivariateGaussian.fit(points(spark, [(1e200, 0), (0, 1)])).defect
+
+
 def test_a_filter_on_the_score_does_not_score_twice(spark):
     rows = vectors(spark, SQUARE)
     far = Gaussian.fit(rows, 2).score(rows).where(F.col("distance2") > 1)

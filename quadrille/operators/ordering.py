@@ -7,16 +7,17 @@ corrected by what the slices before it carry over.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quadrille.operators.skew import SLICE, find_hot_keys
+from quadrille.operators.skew import SLICE, HotKeys, find_hot_keys
 from quadrille.tuning import partitions_for
 from quadrille.workspace import checkpoint
 
 Order = Sequence[str | Column]
+_Scan = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -43,26 +44,29 @@ def with_running_totals(
     ``inclusive`` counts the row itself. ``ties`` says that many rows may be equal in ``order``;
     they then follow each other in any order.
     """
-    rows, sliced = _cut_into_slices(frame, keys, order, ties)
-    groups = keys if sliced is None else [*keys, SLICE]
-    so_far = _preceding(groups, order, inclusive)
-    rows = rows.withColumns(
-        {name: _or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
-    )
-    if sliced is None:
-        return rows
 
+    def scan(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        so_far = _preceding(groups, order, inclusive)
+        sums = {name: _or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
+        return rows.withColumns(sums)
+
+    hot = find_hot_keys(frame, keys)
+    if not hot:
+        return scan(frame, keys)
+
+    slices = _Slices(frame, hot, order, ties)
     carried = {name: f"_carried_{name}" for name in totals}
     earlier_slices = _preceding(keys, [SLICE], inclusive=False)
     carry = (
-        sliced.groupBy(*groups)
+        slices.grouped()
         .agg(*[F.sum(value).alias(carried[name]) for name, value in totals.items()])
         .withColumns({name: F.sum(name).over(earlier_slices) for name in carried.values()})
     )
     return (
-        _join_carry(rows, carry, groups)
+        slices.scanned(scan, carry)
         .withColumns({name: F.col(name) + _or_zero(F.col(carried[name])) for name in totals})
-        .drop(SLICE, *carried.values())
+        .drop(*carried.values())
+        .unionByName(scan(frame.where(~hot.matches), keys))
     )
 
 
@@ -77,50 +81,51 @@ def with_previous(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add the value of ``column`` in the group's preceding row, in ascending ``order``."""
-    rows, sliced = _cut_into_slices(frame, keys, order, ties=True)
-    if sliced is None:
-        return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
-
-    groups = [*keys, SLICE]
+    # Boxing tells a null value from the absence of a row.
     boxed = F.struct(F.col(column).alias("value"))
-    carry = (
-        sliced.groupBy(*groups)
-        .agg(F.max_by(boxed, F.struct(*order)).alias("_last"))
-        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)))
-    )
-    rows = rows.withColumn(name, F.lag(boxed).over(Window.partitionBy(*groups).orderBy(*order)))
-    return (
-        _join_carry(rows, carry, groups)
-        .withColumn(name, F.coalesce(name, "_last")["value"])
-        .drop(SLICE, "_last")
-    )
 
+    def scan(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return rows.withColumn(name, F.lag(boxed).over(Window.partitionBy(*groups).orderBy(*order)))
 
-def _cut_into_slices(
-    frame: DataFrame, keys: Sequence[str], order: Order, ties: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with their slice, and those of oversized groups alone; ``None`` without any."""
     hot = find_hot_keys(frame, keys)
-    if not hot:
-        return frame, None
-    oversized = frame.where(hot.matches)
-    if ties:
-        oversized = checkpoint(oversized.withColumn("_tie", F.monotonically_increasing_id()))
-        order = [*order, "_tie"]
-    # Range bounds come from a sample, so the checkpoint pins them for both of their readers.
-    sliced = checkpoint(
-        oversized.repartitionByRange(partitions_for(frame.sparkSession, hot.n_rows), *keys, *order)
-        .select(*frame.columns, F.spark_partition_id().alias(SLICE))
-    )
-    return frame.where(~hot.matches).withColumn(SLICE, F.lit(0)).unionByName(sliced), sliced
-
-
-def _join_carry(rows: DataFrame, carry: DataFrame, groups: Sequence[str]) -> DataFrame:
-    # The carry has at most one row per hot key plus one per partition, and both are capped.
-    names = {group: f"_carry_{group}" for group in groups}
-    same_slice = [F.col(group).eqNullSafe(F.col(name)) for group, name in names.items()]
-    carry = F.broadcast(carry.withColumnsRenamed(names))
-    return rows.join(carry, same_slice, "left").drop(*names.values())
+    scanned = scan(frame.where(~hot.matches) if hot else frame, keys)
+    if hot:
+        slices = _Slices(frame, hot, order, ties=True)
+        carry = (
+            slices.grouped()
+            .agg(F.max_by(boxed, F.struct(*order)).alias("_last"))
+            .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)))
+        )
+        joined = slices.scanned(scan, carry).withColumn(name, F.coalesce(name, "_last"))
+        scanned = scanned.unionByName(joined.drop("_last"))
+    return scanned.withColumn(name, F.col(name)["value"])
+
+
+class _Slices:
+    """The rows of the oversized groups, cut into consecutive ranges of about equal size."""
+
+    def __init__(self, frame: DataFrame, hot: HotKeys, order: Order, ties: bool) -> None:
+        rows = frame.where(hot.matches)
+        if ties:
+            rows = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
+            order = [*order, "_tie"]
+        self._groups = [*hot.keys, SLICE]
+        self._count = partitions_for(frame.sparkSession, hot.n_rows)
+        ranges = rows.repartitionByRange(self._count, *hot.keys, *order)
+        # Range bounds come from a sample, so the checkpoint pins them for both of their readers.
+        self._rows = checkpoint(ranges.select(*frame.columns, F.spark_partition_id().alias(SLICE)))
+
+    def grouped(self) -> GroupedData:
+        return self._rows.groupBy(*self._groups)
+
+    def scanned(self, scan: _Scan, carry: DataFrame) -> DataFrame:
+        """Scan each slice in a task of its own, and add the columns of its row in ``carry``."""
+        rows = scan(self._rows.repartitionById(self._count, SLICE), self._groups)
+        names = {group: f"_carry_{group}" for group in self._groups}
+        same_slice = [F.col(group).eqNullSafe(F.col(name)) for group, name in names.items()]
+        # The carry has at most one row per hot key plus one per partition, and both are capped.
+        carry = F.broadcast(carry.withColumnsRenamed(names))
+        return rows.join(carry, same_slice, "left").drop(SLICE, *names.values())
 
 
 def _preceding(keys: Sequence[str], order: Order, inclusive: bool) -> WindowSpec:

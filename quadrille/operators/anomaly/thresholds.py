@@ -37,37 +37,26 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str] = (), steps: int = ST
 
     ``is_best`` marks the first ``step`` with the highest ``f1``, unless that is 0.
     """
-    label = F.col("label")
-    histogram = (
-        _with_score_range(scored.select(*keys, "score", label).dropna(subset="score"), keys)
-        .groupBy(*keys, "lowest", "highest", _first_step_flagging(steps).alias("step"))
-        .agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
-    )
-    # A group's histogram has at most steps + 2 rows, so it fits in one map and in one window.
+    # A group's histogram has at most steps + 2 bars, so it fits in one map.
     bars = F.map_from_entries(F.collect_list(F.struct("step", F.struct("positives", "negatives"))))
-    step = F.col("step")
-    so_far = Window.partitionBy(*keys, "lowest").orderBy(step)
-    tp, fp = (
-        F.coalesce(F.sum(F.col("bar")[kind]).over(so_far), F.lit(0))
-        for kind in ("positives", "negatives")
+    with_empty_bars = (
+        _histogram(scored, keys, steps)
+        .groupBy(*keys, "lowest", "highest")
+        .agg(bars.alias("bars"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps + 1))))
+        .withColumn("bar", F.try_element_at("bars", "step"))
+        .select(*keys, "lowest", "highest", "step", "bar.*")
+        .fillna(0, ["positives", "negatives"])
     )
-    curve = with_rates(
-        histogram.groupBy(*keys, "lowest", "highest")
-        .agg(bars.alias("bars"), F.sum("positives").alias("all_positives"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-        .withColumns({"bar": F.try_element_at("bars", step), "epsilon": _candidate(step, steps)})
-        .withColumns({"tp": tp, "fp": fp})
-        .withColumn("fn", F.col("all_positives") - F.col("tp"))
-    )
-    by_merit = Window.partitionBy(*keys, "lowest").orderBy(F.desc("f1"), step)
-    is_best = (F.row_number().over(by_merit) == 1) & (F.col("tp") > 0)
-    figures = ["epsilon", "tp", "fp", "fn", "precision_rate", "recall_rate", "f1"]
-    return curve.select(*keys, step, *figures, is_best.alias("is_best"))
+    return _judge_steps(with_empty_bars, keys, steps)
 
 
 def best_thresholds(scored: DataFrame, keys: Sequence[str] = (), steps: int = STEPS) -> DataFrame:
-    """The best row of each group's curve; a group that never finds an anomaly has none."""
-    return threshold_curve(scored, keys, steps).where("is_best").drop("is_best")
+    """The best row of each group's curve; a group that never finds an anomaly has none.
+
+    F1 only changes at a step that flags more rows, so the steps between those are never built.
+    """
+    return _judge_steps(_histogram(scored, keys, steps), keys, steps).where("is_best").drop("is_best")
 
 
 def select_threshold(scored: DataFrame, steps: int = STEPS) -> Threshold:
@@ -156,6 +145,29 @@ def ranking_quality(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _histogram(scored: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    label = F.col("label")
+    return (
+        _with_score_range(scored.select(*keys, "score", label).dropna(subset="score"), keys)
+        .groupBy(*keys, "lowest", "highest", _first_step_flagging(steps).alias("step"))
+        .agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
+    )
+
+
+def _judge_steps(histogram: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    step, group = F.col("step"), Window.partitionBy(*keys, "lowest", "highest")
+    tp, fp = (F.sum(kind).over(group.orderBy(step)) for kind in ("positives", "negatives"))
+    counts = histogram.withColumns({"tp": tp, "fp": fp, "fn": F.sum("positives").over(group) - tp})
+    is_first = F.row_number().over(group.orderBy(F.desc("f1"), step)) == 1
+    return with_rates(counts.where(step <= steps)).select(
+        *keys,
+        step,
+        _candidate(step, steps).alias("epsilon"),
+        *["tp", "fp", "fn", "precision_rate", "recall_rate", "f1"],
+        (is_first & (F.col("tp") > 0)).alias("is_best"),
+    )
+
+
 def _with_score_range(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         scored, ends = checkpoint_measured(scored, lowest=F.min("score"), highest=F.max("score"))

@@ -40,7 +40,7 @@ EMBEDDING_WIDTH = 64
 DATASET_WIDTHS = {"bivariate": 2, "multivariate": READING_WIDTH}
 
 _MIN_TEXT_TASK_BYTES = 512 << 10
-_ROW_GROUP_BYTES = 64 << 20
+_WELL_SPLIT_BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     n_bytes = filesystem.size(spark, f"{folder}/{name}.parquet")
-    if not _MIN_TEXT_TASK_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
+    if not _MIN_TEXT_TASK_BYTES < n_bytes < cores * _WELL_SPLIT_BYTES_PER_CORE:
         return table
     return table.repartition(min(cores, math.ceil(n_bytes / _MIN_TEXT_TASK_BYTES)), table.columns[0])
 

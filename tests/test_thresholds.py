@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from quadrille.operators.anomaly import thresholds
-from tests.brute_force import threshold_trials
+from tests.brute_force import Trial, best_trial, threshold_trials
 from tests.support import assert_same_rows
 
 
@@ -36,14 +36,16 @@ def test_curves_equal_trying_every_candidate(spark, any_limits):
         "a few floats wide": 1 + np.arange(6) * 2.0**-52,
         "negative": -dice.exponential(size=50) * 1e6,
     }
-    rows, expected = [], []
+    rows, expected, winners = [], [], []
     for name, scores in cases.items():
         labels = dice.choice([0, 0, 1, 2], len(scores)).tolist()
         rows += [(name, float(score), label) for score, label in zip(scores, labels, strict=True)]
         expected += [(name, *trial) for trial in threshold_trials(scores, labels)]
+        winners += [(name, *best)] if (best := best_trial(scores, labels)).tp else []
     table = spark.createDataFrame(rows, "name string, score double, label int")
-    curve = thresholds.threshold_curve(table, ["name"])
-    assert_same_rows(curve.select("name", "step", "epsilon", "f1", "tp", "fp", "fn"), expected)
+    columns = ["name", *Trial._fields]
+    assert_same_rows(thresholds.threshold_curve(table, ["name"]).select(columns), expected)
+    assert_same_rows(thresholds.best_thresholds(table, ["name"]).select(columns), winners)
 
 
 def test_ranking_quality_counts_ties_as_half(spark):

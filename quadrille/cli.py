@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +51,23 @@ class UsageError(ValueError):
     """The options don't fit together."""
 
 
+# Problems with paths, options or input, which a message explains better than a traceback.
+_USER_ERRORS = (
+    UsageError,
+    FileExistsError,
+    AnalysisException,
+    MalformedInputError,
+    anomaly.DegenerateModelError,
+)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("quadrille").setLevel(logging.INFO)
     try:
         args.run(build_session(f"quadrille {args.command}", args.master), args)
-    except (UsageError, FileExistsError, MalformedInputError, anomaly.DegenerateModelError) as error:
+    except _USER_ERRORS as error:
         print(f"quadrille: {error}", file=sys.stderr)
         return 1
     return 0

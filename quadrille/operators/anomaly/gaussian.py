@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from quadrille import filesystem
 from quadrille.functions.arrays import batchwise, to_lists, to_matrix
 from quadrille.operators.anomaly import moments
+from quadrille.operators.anomaly.kernels import Bell, centre_scatter, scatter_about
 from quadrille.operators.skew import Lookup
 
 
@@ -38,21 +38,22 @@ class Gaussian:
         # Measuring from any one of the vectors cancels a common offset before it is squared.
         anchor = vectors.first()
         origin = np.zeros(width) if anchor is None else np.array(anchor.features)
-        sums = moments.sum_over_batches(vectors, width, partial(moments.scatter_about, origin))
+        sums = moments.sum_over_batches(vectors, width, partial(scatter_about, origin))
         return cls._from_scatter(origin, sums)
 
     def refit_within(self, vectors: DataFrame, max_distance2: float) -> Gaussian:
         """Fit those of some finite vectors that lie near enough to this model's mean."""
+        bell = self.bell
 
         def scatter_of_near(points: np.ndarray) -> np.ndarray:
-            return moments.scatter_about(self.mean, points[self.distances(points) <= max_distance2])
+            return scatter_about(bell.mean, points[bell.distances(points) <= max_distance2])
 
         sums = moments.sum_over_batches(vectors, self.width, scatter_of_near)
         return self._from_scatter(self.mean, sums)
 
     @classmethod
     def _from_scatter(cls, origin: np.ndarray, sums: np.ndarray) -> Gaussian:
-        n, mean, scatter = moments.centre_scatter(origin, sums)
+        n, mean, scatter = centre_scatter(origin, sums)
         return cls(round(n), mean, scatter / (n - 1) if n > 1 else np.zeros_like(scatter))
 
     @property
@@ -60,27 +61,12 @@ class Gaussian:
         return len(self.mean)
 
     @cached_property
-    def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
-        if not np.isfinite(self.covariance).all():
-            return np.empty(0), np.empty((0, self.width))
-        variances, directions = np.linalg.eigh(self.covariance)
-        kept = variances > self.width * np.finfo(np.float64).eps * variances.max(initial=0)
-        return variances[kept], directions.T[kept]
-
-    @property
-    def axes(self) -> np.ndarray:
-        """One row per direction kept, scaled so that deviations along it have unit variance."""
-        variances, directions = self._spectrum
-        return directions / np.sqrt(variances)[:, None]
+    def bell(self) -> Bell:
+        return Bell.of(self.mean, self.covariance)
 
     @property
     def rank(self) -> int:
-        return len(self._spectrum[0])
-
-    @property
-    def peak(self) -> float:
-        """The log density at the mean."""
-        return -(self.width * math.log(math.tau) + float(np.log(self._spectrum[0]).sum())) / 2
+        return len(self.bell.axes)
 
     @property
     def defect(self) -> str | None:
@@ -89,32 +75,26 @@ class Gaussian:
             return f"there are {self.n} usable training points, and at least 2 are needed"
         return None if self.rank else "the training points are all equal, or too large to square"
 
-    def distances(self, points: np.ndarray) -> np.ndarray:
-        """The squared Mahalanobis distance of each row of a matrix."""
-        # Unlike BLAS, einsum sums every row alike, so equal vectors get exactly equal scores.
-        whitened = np.einsum("ni,ki->nk", points - self.mean, self.axes)
-        return np.einsum("nk,nk->n", whitened, whitened)
-
     def score(self, frame: DataFrame) -> DataFrame:
         """The finite vectors with ``distance2`` and ``log_density``; none if there is a defect."""
+        bell, width = self.bell, self.width
 
         def measure(lists: pa.Array) -> pa.Array:
-            return pa.array(self.distances(to_matrix(lists, self.width)))
+            return pa.array(bell.distances(to_matrix(lists, width)))
 
         scored = (
             moments.finite_vectors(frame, self.width)
             .withColumn("distance2", batchwise(measure, "features", "double"))
-            .withColumn("log_density", self.peak - F.col("distance2") / 2)
+            .withColumn("log_density", bell.peak - F.col("distance2") / 2)
         )
         return scored.limit(0) if self.defect else scored
 
     def contributions(self) -> Column:
         """Each feature's part of ``distance2``, as an array; a part may be negative."""
-        precision = self.axes.T @ self.axes
+        bell, width = self.bell, self.width
 
         def split(lists: pa.Array) -> pa.Array:
-            deviations = to_matrix(lists, self.width) - self.mean
-            return to_lists(deviations * (deviations @ precision))
+            return to_lists(bell.contributions(to_matrix(lists, width)))
 
         return batchwise(split, "features", "array<double>")
 
@@ -186,11 +166,11 @@ class GroupGaussians:
 
         def decompose(matrices: pa.Array) -> pa.Array:
             squares = to_matrix(matrices.flatten(), width).reshape(-1, width, width)
-            fits = [Gaussian(0, np.zeros(width), square) for square in squares]
-            padded_axes = [np.pad(fit.axes, [(0, width - fit.rank), (0, 0)]) for fit in fits]
+            bells = [Bell.of(np.zeros(width), square) for square in squares]
+            padded_axes = [np.pad(bell.axes, [(0, width - len(bell.axes)), (0, 0)]) for bell in bells]
             columns = {
-                "rank": pa.array([fit.rank for fit in fits], pa.int32()),
-                "peak": pa.array([fit.peak for fit in fits], pa.float64()),
+                "rank": pa.array([len(bell.axes) for bell in bells], pa.int32()),
+                "peak": pa.array([bell.peak for bell in bells], pa.float64()),
                 "axes": to_lists(np.reshape(padded_axes, (-1, width * width))),
             }
             return pa.StructArray.from_arrays(columns.values(), list(columns))

@@ -9,8 +9,9 @@ and the start doesn't depend on how the data is partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille import filesystem
 from quadrille.functions.arrays import batchwise, to_matrix
-from quadrille.operators.anomaly import moments
+from quadrille.operators.anomaly import kernels, moments
 from quadrille.operators.anomaly.gaussian import Gaussian
 
 # No component gets narrower, in any direction, than this share of the overall variance.
@@ -63,43 +64,35 @@ class Mixture:
 
     def _improve(self, vectors: DataFrame, overall: Gaussian) -> tuple[Mixture, float]:
         """The next mixture, and this one's mean log density."""
+        posterior, means = self._posterior(), [part.mean for part in self.components]
 
         def statistic(points: np.ndarray) -> np.ndarray:
-            log_density, memberships = self._posterior(points)
+            log_density, memberships = posterior(points)
             sums = [
-                moments.scatter_about(part.mean, points, weights)
-                for part, weights in zip(self.components, memberships, strict=True)
+                kernels.scatter_about(mean, points, weights)
+                for mean, weights in zip(means, memberships, strict=True)
             ]
             return np.append(sums, log_density.sum())
 
         totals = moments.sum_over_batches(vectors, overall.width, statistic)
-        sums = totals[:-1].reshape(len(self.components), overall.width + 1, -1)
+        sums = totals[:-1].reshape(len(means), overall.width + 1, -1)
         sums[:, 0, 0] += np.finfo(np.float64).eps
         weights, components = [], []
-        for part, part_sums in zip(self.components, sums, strict=True):
-            weight, mean, scatter = moments.centre_scatter(part.mean, part_sums)
+        for weight, mean, scatter in map(kernels.centre_scatter, means, sums):
             covariance = scatter / weight + VARIANCE_FLOOR * overall.covariance
             weights.append(weight / overall.n)
             components.append(Gaussian(overall.n, mean, covariance))
         return Mixture(weights, components), totals[-1] / overall.n
 
-    def _posterior(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's log density, and its membership of each component (one row per component)."""
-        joint = np.array(
-            [
-                math.log(weight) + part.peak - part.distances(points) / 2
-                for weight, part in zip(self.weights, self.components, strict=True)
-            ]
-        )
-        log_density = np.logaddexp.reduce(joint, axis=0)
-        return log_density, np.exp(joint - log_density)
+    def _posterior(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        return partial(kernels.posterior, self.weights, [part.bell for part in self.components])
 
     def score(self, frame: DataFrame) -> DataFrame:
         """The finite vectors with their likeliest ``component``, ``membership``, ``log_density``."""
-        width = self.components[0].width
+        posterior, width = self._posterior(), self.components[0].width
 
         def assign(lists: pa.Array) -> pa.Array:
-            log_density, memberships = self._posterior(to_matrix(lists, width))
+            log_density, memberships = posterior(to_matrix(lists, width))
             return pa.StructArray.from_arrays(
                 [memberships.argmax(axis=0).astype(np.int32), memberships.max(axis=0), log_density],
                 ["component", "membership", "log_density"],

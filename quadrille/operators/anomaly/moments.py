@@ -160,19 +160,3 @@ def sum_over_batches(
     total = statistic(np.empty((0, width)))
     total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     return total
-
-
-def scatter_about(
-    origin: np.ndarray, points: np.ndarray, weights: np.ndarray | None = None
-) -> np.ndarray:
-    """Count, sums and products of deviations from ``origin``, as one matrix that adds up."""
-    padded = np.column_stack([np.ones(len(points)), points - origin])
-    return padded.T @ (padded if weights is None else padded * weights[:, None])
-
-
-def centre_scatter(origin: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """From :func:`scatter_about` to the weight, the mean and the scatter about that mean."""
-    weight = sums[0, 0]
-    shift = sums[0, 1:] / (weight or 1)
-    scatter = sums[1:, 1:] - weight * np.outer(shift, shift)
-    return weight, origin + shift, (scatter + scatter.T) / 2

@@ -62,9 +62,10 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str | None = No
     """Count rows per key and list those over the limit. ``weight`` names a column of row counts."""
     limit = HOT_KEY_ROWS.get(frame.sparkSession)
     heaviest = (
-        frame.groupBy(F.expr(_fingerprint(keys)).alias("fingerprint"))
-        .agg(F.sum(weight or F.lit(1)).alias("n"))
-        .where(F.col("n") > limit)
+        frame.groupBy(*keys)
+        .agg(F.sum(weight or F.lit(1)).alias("_n"))
+        .where(F.col("_n") > limit)
+        .selectExpr(f"{_fingerprint(keys)} AS fingerprint", "_n AS n")
         .orderBy(F.desc("n"), "fingerprint")
         .take(MAX_HOT_KEYS)
     )

@@ -7,12 +7,21 @@ import pytest
 from quadrille.session import build_session
 from quadrille.tuning import settings
 from tests import odd_tables
-from tests.query_runs import EMPTY, ODD, Outcome
+from tests.query_runs import EMPTY, ODD, Outcome, Run
 from tests.support import TIGHT_LIMITS, data_folder
 
 CONCURRENT_RUNS = 3
 
 
+def _run_of(item) -> Run | None:
+    return item.callspec.params.get("outcome") if hasattr(item, "callspec") else None
+
+
+def pytest_collection_modifyitems(items):
+    # Tests that only wait for a query run go last, so that the others overlap with those runs.
+    items.sort(key=lambda item: _run_of(item) is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -62,8 +71,7 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, odd_folder, empty_folder, tmp_path_factory):
     """Start the query runs that the selected tests will ask for."""
-    specs = [getattr(item, "callspec", None) for item in request.session.items]
-    runs = dict.fromkeys(spec.params["outcome"] for spec in specs if spec and "outcome" in spec.params)
+    runs = dict.fromkeys(filter(None, map(_run_of, request.session.items)))
     built = {ODD: odd_folder, EMPTY: empty_folder}
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
         for run in runs:

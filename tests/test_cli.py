@@ -25,6 +25,11 @@ def test_word_count_refuses_a_second_run(spark, run, tmp_path, capsys):
     assert as_dict(read_word_counts(spark, str(tmp_path / "out"))) == {"a": 2}
 
 
+def test_a_missing_input_is_named(run, tmp_path, capsys):
+    assert run("word-count", tmp_path / "absent.txt", tmp_path / "out") == 1
+    assert "absent.txt" in capsys.readouterr().err
+
+
 def test_page_rank(spark, run, tmp_path):
     pages = text_file(tmp_path / "in", ["a: b", "b: a, c"])
     assert run("page-rank", pages, 1, tmp_path / "out") == 0

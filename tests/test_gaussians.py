@@ -5,11 +5,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quadrille import filesystem
 from quadrille.jobs.anomaly import DegenerateModelError, detect_bivariate, detect_multivariate
 from quadrille.operators.anomaly import moments
 from quadrille.operators.anomaly.bivariate import BivariateGaussian, fit_groups
 from quadrille.operators.anomaly.fleet import flag_unusual
-from quadrille.operators.anomaly.gaussian import Gaussian, GroupGaussians
+from quadrille.operators.anomaly.gaussian import (
+    Gaussian,
+    GroupGaussians,
+    explain_outliers,
+    fit_trimmed,
+)
 from quadrille.operators.anomaly.mixture import Mixture
 from tests.brute_force import Normal, best_trial
 from tests.support import assert_same_rows, physical_plan, text_file
@@ -92,6 +98,13 @@ def test_a_filter_on_the_score_does_not_score_twice(spark):
     assert physical_plan(far).count("ArrowEvalPython") == 1
 
 
+def test_tasks_carry_only_their_arithmetic(spark, monkeypatch):
+    monkeypatch.setattr(filesystem, "unpicklable", spark, raising=False)
+    rows = vectors(spark, SQUARE)
+    assert explain_outliers(rows, fit_trimmed(rows, 2, 9.0, refits=1), 0.0, k=1).count() == 4
+    assert Mixture.fit(rows, 2, max_steps=1).score(rows).count() == 4
+
+
 def test_dependent_traits_flag_nobody(spark):
     x = F.col("id") / 7
     assert flag_unusual(spark.range(50), [x, 0.3 * x + 1], 13.82).isEmpty()

@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROSECOND = timedelta(microseconds=1)
-_DAY_MICROS = timedelta(days=1) // _MICROSECOND
+DAY_MICROS = timedelta(days=1) // _MICROSECOND
 
 
 def day_number(instant: str) -> Column:
     """The UTC day of an instant, counted from 1970-01-01."""
     micros = F.unix_micros(instant)
-    return ((micros - F.pmod(micros, F.lit(_DAY_MICROS))) / _DAY_MICROS).cast("int")
+    return ((micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int")
 
 
 def utc_date(instant: str) -> Column:
@@ -23,7 +23,7 @@ def utc_date(instant: str) -> Column:
 
 def day_start(number: Column) -> Column:
     """The instant at which a numbered UTC day begins."""
-    return F.timestamp_micros(number.cast("bigint") * _DAY_MICROS)
+    return F.timestamp_micros(number.cast("bigint") * DAY_MICROS)
 
 
 def midnight(day: date) -> Column:

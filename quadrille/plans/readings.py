@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.times import day_number
 from quadrille.jobs.incremental import DailyGaussians
 from quadrille.operators.anomaly import bivariate, gaussian, moments, thresholds, timeline
 from quadrille.operators.anomaly.bivariate import BivariateGaussian
@@ -97,8 +96,7 @@ def mixture_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def gaussian_model_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Add the readings to a stored model a few days at a time, and return every daily version."""
     models = DailyGaussians(spark, new_folder(spark, "daily-models"), READING_WIDTH)
-    readings = _readings(spark, folder).withColumn("day", day_number("received_at"))
-    for days in batches(readings, "day"):
+    for days in batches(_readings(spark, folder), "received_at", whole_days=True):
         models.merge(days)
     return models.read()
 

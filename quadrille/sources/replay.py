@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from quadrille import filesystem
+from quadrille.functions.times import DAY_MICROS
 from quadrille.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
 
-def batches(table: DataFrame, order: str, n_batches: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Consecutive ranges of a time or number column, of similar size.
+def batches(
+    table: DataFrame, order: str, n_batches: int = REPLAY_BATCHES, *, whole_days: bool = False
+) -> list[DataFrame]:
+    """Consecutive ranges of a time or number column, of similar size; a scan skips the other ranges.
 
-    Rows with the same value stay together, and rows without one come first.
+    Rows with the same value, or with ``whole_days`` of the same UTC day, stay together. Rows without
+    a value come first.
     """
-    number, _ = _batch_number(table, order, n_batches)
-    return [table.where(number == batch) for batch in range(n_batches)]
+    ranges, _ = _ranges(table, order, n_batches, DAY_MICROS if whole_days else 1)
+    return [table.where(in_range) for in_range in ranges]
 
 
 class Feed:
@@ -31,7 +37,8 @@ class Feed:
         self.inbox = f"{folder}/inbox"
         self._waiting = f"{folder}/waiting"
         filesystem.make_folder(self.spark, self.inbox)
-        number, self.n_rows = _batch_number(table, order, n_batches)
+        ranges, self.n_rows = _ranges(table, order, n_batches)
+        number = F.coalesce(*map(F.when, ranges, range(n_batches)))
         table.withColumn("batch", number).write.partitionBy("batch").parquet(self._waiting)
 
     def deliver(self, batch: int) -> None:
@@ -41,11 +48,13 @@ class Feed:
             filesystem.rename(self.spark, files, f"{self.inbox}/delivery-{batch}")
 
 
-def _batch_number(table: DataFrame, order: str, n_batches: int) -> tuple[Column, int]:
-    """Each row's batch, and the number of rows."""
-    is_time = isinstance(table.schema[order].dataType, TimestampType)
-    position = F.unix_micros(order) if is_time else F.col(order)
+def _ranges(table: DataFrame, order: str, n_batches: int, unit: int = 1) -> tuple[list[Column], int]:
+    """One condition per batch, with cuts at multiples of ``unit``; and the number of rows."""
+    column, is_time = F.col(order), isinstance(table.schema[order].dataType, TimestampType)
+    position = F.unix_micros(column) if is_time else column
     shares = [batch / n_batches for batch in range(1, n_batches + 1)]
     ends, n_rows = table.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
-    ends_passed = [F.when(position > end, 1).otherwise(0) for end in (ends or [])[:-1]]
-    return sum(ends_passed, F.lit(0)), n_rows
+    cuts = [F.lit((end // unit + 1) * unit) for end in (ends or [0] * n_batches)[:-1]]
+    before = [column.isNull() | (column < (F.timestamp_micros(c) if is_time else c)) for c in cuts]
+    bounds = pairwise([F.lit(False), *before, F.lit(True)])
+    return [~before_start & before_end for before_start, before_end in bounds], n_rows

@@ -67,6 +67,13 @@ def test_replayed_batches_are_ordered_and_complete(spark):
     assert max(filter(None, parts[0])) < min(parts[1]) and max(parts[1]) < min(parts[2])
 
 
+def test_replayed_batches_can_keep_days_whole(spark):
+    hours = [(hour // 24, instant(hours=hour)) for hour in range(170)]
+    table = spark.createDataFrame(hours, "day int, t timestamp")
+    days = [{row.day for row in part.collect()} for part in batches(table, "t", whole_days=True)]
+    assert days == [{0, 1, 2}, {3, 4}, {5, 6, 7}]
+
+
 def test_a_late_old_rating_never_replaces_a_newer_one(spark, tmp_path):
     deliveries = [
         [(1, 1, 2.0, instant(days=5), instant(days=6)), (None, 1, 3.0, None, instant(days=6))],

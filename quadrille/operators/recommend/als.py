@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.numeric import bucket
 from quadrille.operators.ordering import with_running_totals
 from quadrille.operators.recommend.factors import FactorModel, solve_factors
-from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED
+from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED, usable
 from quadrille.operators.skew import Lookup
 from quadrille.sources.tables import report_table
 from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, Limit, partitions_for
@@ -43,18 +43,18 @@ DEFAULT_SETTINGS = AlsSettings()
 
 
 def train(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Fit one model to usable ratings."""
+    """Fit one model; rows without a user, an item or a finite rating are ignored."""
     limit = IMPLICIT_RATINGS_PER_VECTOR if settings.implicit else RATINGS_PER_VECTOR
     return Trainer(ratings.select(*RATING_COLUMNS), limit).fit(settings)
 
 
 class Trainer:
-    """Usable ratings, encoded once for any number of fits on any subsets of them."""
+    """A table's usable ratings, encoded once for any number of fits on any subsets of them."""
 
     def __init__(self, ratings: DataFrame, split_above: Limit = RATINGS_PER_VECTOR) -> None:
         self.spark = ratings.sparkSession
         limit = split_above.get(self.spark)
-        rows = checkpoint(ratings.withColumn("row_key", F.monotonically_increasing_id()))
+        rows = checkpoint(usable(ratings).withColumn("row_key", F.monotonically_increasing_id()))
         self._users, self._items = run_concurrently(
             self.spark, lambda side: _Slots(rows, side, limit), ["user", "item"]
         )

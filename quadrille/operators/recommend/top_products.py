@@ -69,7 +69,7 @@ def top_products(
     )
     if exclude is not None:
         pairs = exclude.select(*[F.col(name).cast("bigint") for name in ("query", "candidate")])
-        pairs = pairs.distinct().withColumns({"row": row, "column": column})
+        pairs = pairs.dropna().distinct().withColumns({"row": row, "column": column})
         tiles = tiles.unionByName(pairs, allowMissingColumns=True)
 
     # Tiles are light to move but heavy to compute, so they are dealt out evenly, not by size.

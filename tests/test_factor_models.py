@@ -11,6 +11,7 @@ from quadrille.operators.recommend.als import AlsSettings, train
 from quadrille.operators.recommend.evaluation import against_constant, rating_errors
 from quadrille.operators.recommend.factors import FactorModel
 from quadrille.plans.inputs import usable_ratings
+from quadrille.sources.tables import read_table
 from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, settings
 from tests import brute_force
 from tests.support import as_dict, assert_same_rows, data_folder, instant, text_file
@@ -84,8 +85,8 @@ def test_a_refresh_upserts_only_active_users(spark, model, tmp_path):
 
 
 def test_training_is_repeatable_and_keeps_wide_ids_apart(spark, odd_folder, any_limits):
-    rated = usable_ratings(spark, odd_folder)
-    first, second = (train(rows, QUICK) for rows in (rated, rated.repartition(5)))
+    raw, clean = read_table(spark, odd_folder, "ratings"), usable_ratings(spark, odd_folder)
+    first, second = (train(rows, QUICK) for rows in (raw, clean.repartition(5)))
     assert set(as_dict(first.users)) == set(brute_force.usable_ratings(odd_folder).user_id)
     assert {2, 2 + 2**32, -4} <= set(as_dict(first.items))
     assert_same_rows(first.users, second.users, absolute=1e-4)

@@ -28,7 +28,7 @@ def test_lists_equal_scoring_every_pair(spark, any_limits):
     first, second, *others = queries
     excluded = [(first, key) for key in candidates]
     excluded += [(second, key) for key in list(candidates)[3:]] * 2
-    excluded += [(key, 3) for key in others[::2]] + [(77, 3), (1, 77)]
+    excluded += [(key, 3) for key in others[::2]] + [(77, 3), (1, 77), (None, 3), (1, None)]
     result = top_products(
         table(spark, queries),
         table(spark, candidates),

@@ -17,6 +17,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to programs that don't know Spark's defaults."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)

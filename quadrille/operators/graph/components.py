@@ -1,57 +1,91 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the member of its closed neighbourhood with the lowest hash, and the
-links are rewritten between the nodes chosen. A constant share of the nodes disappears per pass
-whatever the graph's shape, so even a long chain needs only logarithmically many passes, each over
-a smaller table (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every task finds the components of its own share of the links. Each node then joins the
+lowest-hashed node that it reaches in any task, and the links are rewritten between the nodes chosen.
+At least a constant share of the nodes disappears per pass whatever the graph's shape, so even a long
+chain needs only logarithmically many passes, each over a smaller table (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.functions.numeric import bucket
 from quadrille.operators.graph.link_graph import LinkGraph
-from quadrille.operators.graph.links import both_ends
 from quadrille.operators.skew import Lookup, attach
+from quadrille.tuning import partitions_for
 from quadrille.workspace import checkpoint, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node's ``name``, the least name in its ``component`` and that component's ``size``."""
     graph = LinkGraph.from_links(links)
-    edges = _stored_once_each(graph.edges, "src", "dst")
-    merges: list[Lookup] = []
-    while (merge := Lookup.of(_choose_heads(edges, seed=len(merges)))).n_rows:
-        merges.append(merge)
-        edges = _contract(edges, merge)
-
-    # Later merges are far smaller than earlier ones, so they are composed from the last backwards.
-    heads = [graph.nodes.select("name", F.col("id").alias("head")), *[m.rows for m in merges]]
-    members = heads.pop()
-    while heads:
-        members = _follow(heads.pop(), members)
-
-    members = checkpoint(members)
+    members = checkpoint(_follow(graph.nodes.select("name", F.col("id").alias("head")), _heads(graph.edges)))
     components = members.groupBy("head").agg(
         F.min("name").alias("component"), F.count("*").alias("size")
     )
     return attach(members, components, ["head"]).drop("head")
 
 
-def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = both_ends(
-        edges, [F.col("src").alias("id"), F.col("dst").alias("other")], [F.col("dst"), F.col("src")]
+def numbered_components(links: DataFrame) -> DataFrame:
+    """For bigint ``src, dst``: each ``id`` that is linked to another, and the least in its ``component``."""
+    members = checkpoint(_heads(links))
+    components = members.groupBy("head").agg(F.min("id").alias("component"))
+    return attach(members, components, ["head"]).drop("head")
+
+
+def _heads(links: DataFrame) -> DataFrame:
+    """``id, head``, where the head is the same arbitrary member for a whole component."""
+    merges: list[Lookup] = []
+    edges = _stored_once_each(links, "src", "dst")
+    while n_edges := edges.count():
+        merges.append(Lookup.of(_choose_heads(edges, n_edges, seed=len(merges))))
+        edges = _contract(edges, merges[-1])
+
+    # Later merges are far smaller than earlier ones, so they are composed from the last backwards.
+    members = merges.pop().rows if merges else edges.toDF("id", "head")
+    while merges:
+        members = _follow(merges.pop().rows, members)
+    return members
+
+
+def _choose_heads(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    partitions = partitions_for(edges.sparkSession, n_edges)
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    shares = edges.withColumn("share", bucket(partitions, F.lit(seed), "src", "dst"))
+    reached = (
+        shares.repartitionById(partitions, "share")
+        .withColumns(lots)
+        .groupBy("share")
+        .applyInArrow(_lowest_reachable, "id bigint, head bigint, lot bigint")
     )
-    own, others = (F.xxhash64(F.lit(seed), name) for name in ("id", "other"))
-    head = F.when(own < F.min(others), F.col("id")).otherwise(F.min_by("other", others))
-    return neighbours.groupBy("id").agg(head.alias("head"))
+    # A node comes at most once from each share, so this shuffle has no hot key.
+    return reached.repartition(partitions, "id").groupBy("id").agg(F.min_by("head", "lot").alias("head"))
+
+
+def _lowest_reachable(edges: pa.Table) -> pa.Table:
+    """Union-find over one task's links: trees hook onto lower ones and are flattened, until none differ."""
+    ids, lots = (np.concatenate([edges[f"src{part}"], edges[f"dst{part}"]]) for part in ("", "_lot"))
+    # The hash of a single bigint is one-to-one, so a lot identifies its node.
+    lots, first_seen, ends = np.unique(lots, return_index=True, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(lots))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((further := roots[roots]) != roots).any():
+            roots = further
+        ends = roots[ends]
+    return pa.table({"id": ids[first_seen], "head": ids[first_seen][roots], "lot": lots[roots]})
 
 
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
+    moved = edges
     for end in ("src", "dst"):
-        edges = merge.renamed({"id": end, "head": f"{end}_head"}).attach_to(edges, [end])
-    return _stored_once_each(edges, "src_head", "dst_head")
+        moved = merge.renamed({"id": end, "head": f"{end}_head"}).attach_to(moved, [end], keys_as_in=edges)
+    return _stored_once_each(moved, "src_head", "dst_head")
 
 
 def _stored_once_each(edges: DataFrame, *ends: str) -> DataFrame:

@@ -89,21 +89,34 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
-        row_bytes = sum(_size_of(F.col(field.name), field.dataType) for field in frame.schema)
-        rows, size = checkpoint_measured(frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-        return cls(rows, size["n_rows"], size["n_bytes"] or 0)
+        rows, size = checkpoint_measured(frame, n_rows=F.count("*"), n_bytes=_total_bytes(frame))
+        return cls(rows, size["n_rows"], size["n_bytes"])
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> Lookup:
+        """Like :meth:`of`, for a table that is stored already and needs no further copy."""
+        return cls(table, *table.agg(F.count("*"), _total_bytes(table)).first())
 
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
 
-    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach_to(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        *,
+        keys_as_in: DataFrame | None = None,
+    ) -> DataFrame:
         """Join by broadcast if this table is small, else by a shuffle that salts hot keys.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding hot keys takes a pass
+        over ``facts``; if they are costly to compute, name in ``keys_as_in`` a stored table with the
+        same keys, such as the one that a chain of joins started from.
         """
         if self.n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        hot = find_hot_keys(facts, keys)
+        hot = find_hot_keys(facts if keys_as_in is None else keys_as_in, keys)
         if not hot:
             return facts.join(self.rows, list(keys), how)
         # The partition number also separates rows that are exact copies of each other.
@@ -111,6 +124,11 @@ class Lookup:
         return scattered.join(hot.replicate(self.rows), [*keys, SLICE], how).drop(SLICE)
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    row_bytes = sum(_size_of(F.col(field.name), field.dataType) for field in frame.schema)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 def _size_of(value: Column, kind: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     if isinstance(kind, StringType | BinaryType):

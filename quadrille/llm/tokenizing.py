@@ -141,7 +141,7 @@ def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     # No white space character starts with one of these UTF-8 bytes.
     word_start = letter | ((data >= 0xC3) & (data <= 0xE0)) | (data >= 0xE4)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & word_start[1:]
-    cut[1:-1] |= letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
     cut[text_offsets] = True
+    cut[:-2] |= ((data == ord(" ")) | (data == ord("\n")))[:-1] & word_start[1:] & ~cut[1:-1]
+    cut[1:-1] |= letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
     return np.flatnonzero(cut)

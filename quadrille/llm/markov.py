@@ -114,6 +114,7 @@ def _identifiers(word: Column, seed: Column) -> Column:
         F.concat_ws("-", other, word, F.substring(number, 1, 4), F.substring(number, 5, 2)),
         F.concat_ws("/", word, other, F.substring(number, 1, 4), word),
         number,
+        F.concat(F.repeat(F.substring(F.lit("--__//++"), F.pmod(seed, F.lit(8)).cast("int") + 1, 1), 4), word),
     )
 
 

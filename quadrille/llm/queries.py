@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.llm.corpus import read_documents
+from quadrille.llm.corpus import read_documents, whole_text
 from quadrille.llm.exact_dedup import exact_duplicates
+from quadrille.llm.jaccard_join import similar_groups
 from quadrille.llm.language_id import LanguageModel, identify_languages
+from quadrille.llm.line_dedup import remove_shared_blocks
 from quadrille.llm.markov import RandomnessModel, labelled_samples
 from quadrille.llm.mixing import schedule_sources, temperature_shares
 from quadrille.llm.packing import pack_sequences, pieces_of
 from quadrille.llm.secret_scan import BASE_RULES, RANDOM, scan_secrets
+from quadrille.llm.spans import total_length
+from quadrille.llm.suffix_dedup import remove_repeats
 from quadrille.llm.token_files import read_token_files, write_token_files
 from quadrille.llm.tokenizing import Encoding
 from quadrille.llm.vector_search import quantized, top_inner_products
@@ -45,6 +49,18 @@ def packing_report(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    docs = read_documents(spark, sf_dir).withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint"))
+    return remove_repeats(docs, min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     embeddings = read_table(spark, sf_dir, "embeddings")
@@ -60,6 +76,18 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts linked by 90% of their three-word shingles."""
+    return similar_groups(read_documents(spark, sf_dir), n_words=3, min_percent=90).drop("row_key")
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with earlier ones, and their ids."""
+    return remove_shared_blocks(read_documents(spark, sf_dir)).select(
+        "doc_id", "n_lines", total_length("removed").alias("n_removed"), "copied_from", "text"
+    )
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of secrets by rule, a digest of their spans, and all spans found."""
 

@@ -37,12 +37,21 @@ def require_absent(spark: SparkSession, path: str) -> None:
 def make_folder(spark: SparkSession, path: str, *, remove_at_exit: bool = False) -> None:
     """Create a folder that must not exist yet, optionally for this application's lifetime only."""
     system, target = _resolve(spark, path)
-    if system.exists(target) or not system.mkdirs(target):
+    if system.exists(target):
+        raise FileExistsError(f"cannot create a new folder at {path}: it already exists")
+    if not system.mkdirs(target):
         raise OSError(f"cannot create a new folder at {path}")
     if remove_at_exit:
         system.deleteOnExit(target)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made for itself, without waiting for its end."""
+    system, target = _resolve(spark, path)
+    system.cancelDeleteOnExit(target)
+    system.delete(target, True)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or under a folder."""
     system, target = _resolve(spark, path)

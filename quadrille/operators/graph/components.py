@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.numeric import bucket
 from quadrille.operators.graph.link_graph import LinkGraph
-from quadrille.operators.skew import Lookup, attach
+from quadrille.operators.skew import Lookup, attach, attach_each
 from quadrille.tuning import partitions_for
 from quadrille.workspace import checkpoint, scratch_table
 
@@ -82,10 +82,8 @@ def _lowest_reachable(edges: pa.Table) -> pa.Table:
 
 
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
-    moved = edges
-    for end in ("src", "dst"):
-        moved = merge.renamed({"id": end, "head": f"{end}_head"}).attach_to(moved, [end], keys_as_in=edges)
-    return _stored_once_each(moved, "src_head", "dst_head")
+    heads = {end: merge.renamed({"id": end, "head": f"{end}_head"}) for end in ("src", "dst")}
+    return _stored_once_each(attach_each(edges, heads), "src_head", "dst_head")
 
 
 def _stored_once_each(edges: DataFrame, *ends: str) -> DataFrame:

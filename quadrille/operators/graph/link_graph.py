@@ -15,6 +15,9 @@ from quadrille.operators.skew import HotKeys, find_hot_keys
 from quadrille.tuning import HOT_KEY_ROWS, partitions_for
 from quadrille.workspace import checkpoint_measured
 
+# Clashing names go into query plans. With 64 bits, this many take about a trillion nodes.
+MAX_CLASHES = 30_000
+
 
 @dataclass(frozen=True)
 class NodeIds:
@@ -101,5 +104,7 @@ def _assign_ids(named: DataFrame, ids: NodeIds, partitions: int) -> tuple[DataFr
             nodes, found = checkpoint_measured(placed, clashes=F.count_if(F.col("claim") > 1))
         if not found["clashes"]:
             return nodes.drop("claim"), ids
+        if len(ids.retries) + found["clashes"] > MAX_CLASHES:
+            raise ValueError(f"{found['clashes']} names share their {ids.bits}-bit id with another")
         losers = Counter(row["name"] for row in nodes.where(F.col("claim") > 1).collect())
         ids = NodeIds(ids.bits, Counter(ids.retries) + losers)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.skew import SLICE, HotKeys, find_hot_keys
 from quadrille.tuning import partitions_for
-from quadrille.workspace import checkpoint
+from quadrille.workspace import checkpoint, computed_once
 
 Order = Sequence[str | Column]
 _Scan = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -50,6 +50,7 @@ def with_running_totals(
         sums = {name: _or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
         return rows.withColumns(sums)
 
+    frame = computed_once(frame)
     hot = find_hot_keys(frame, keys)
     if not hot:
         return scan(frame, keys)
@@ -87,6 +88,7 @@ def with_previous(
     def scan(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         return rows.withColumn(name, F.lag(boxed).over(Window.partitionBy(*groups).orderBy(*order)))
 
+    frame = computed_once(frame)
     hot = find_hot_keys(frame, keys)
     scanned = scan(frame.where(~hot.matches) if hot else frame, keys)
     if hot:

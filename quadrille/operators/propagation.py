@@ -46,11 +46,13 @@ class Network:
     @classmethod
     def lay_out(cls, edges: DataFrame, hubs: HotKeys, partitions: int) -> Network:
         """Merge parallel edges and partition them, spreading the ``src`` values in ``hubs``."""
-        merged = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+        weight = F.sum("weight").cast("double").alias("weight")
         if hubs:
+            # A hub's edges may all be copies of one, which only merging them first can shrink.
+            merged = edges.groupBy("src", "dst").agg(weight)
             placed = hubs.scatter(merged, "dst").repartition(partitions, "src", SLICE)
         else:
-            placed = merged.repartition(partitions, "src")
+            placed = edges.repartition(partitions, "src").groupBy("src", "dst").agg(weight)
         with fixed_layout(edges.sparkSession, partitions):
             return cls(checkpoint(placed).persist(), hubs, partitions)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from quadrille.functions.numeric import bucket
 from quadrille.tuning import BROADCAST_BYTES, HOT_KEY_ROWS
-from quadrille.workspace import checkpoint_measured
+from quadrille.workspace import computed_once, measured_once
 
 SLICE = "_slice"
 
@@ -24,33 +25,47 @@ MAX_SLICES = 4_096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns, by fingerprint. False when there are none.
+    """How many ``slices`` the heaviest values of some key columns get, by fingerprint. False if none.
 
     A light key that shares a fingerprint with a heavy one is sliced too, which changes no result.
     """
 
     keys: Sequence[str]
-    fingerprints: Sequence[int] = ()
+    slices: Mapping[int, int] = field(default_factory=dict)
     n_rows: int = 0
-    n_slices: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return bool(self.slices)
+
+    @property
+    def n_slices(self) -> int:
+        """The number of slices of the heaviest key."""
+        return max(self.slices.values(), default=1)
 
     @property
     def matches(self) -> Column:
-        listed = ", ".join(f"{value}L" for value in self.fingerprints)
-        return F.expr(f"{_fingerprint(self.keys)} IN ({listed})")
+        return self._among(self.slices)
 
     def scatter(self, frame: DataFrame, *by: str | Column) -> DataFrame:
         """Deal the rows of each hot key over its slices; all other rows get slice 0."""
-        return frame.withColumn(SLICE, F.when(self.matches, bucket(self.n_slices, *by)).otherwise(0))
+        return frame.withColumn(SLICE, F.when(self.matches, bucket(self._own_slices(), *by)).otherwise(0))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat each hot key's row once per slice, to meet the scattered rows in a join."""
-        last = F.when(self.matches, self.n_slices - 1).otherwise(0)
+        last = F.when(self.matches, self._own_slices() - 1).otherwise(0)
         return frame.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last)))
 
+    def _among(self, fingerprints: Iterable[int]) -> Column:
+        listed = ", ".join(f"{value}L" for value in fingerprints)
+        return F.expr(f"{_fingerprint(self.keys)} IN ({listed})")
+
+    def _own_slices(self) -> Column:
+        # Rounding up to powers of two leaves a dozen cases at most.
+        most, by_count = self.n_slices, defaultdict(list)
+        for fingerprint, count in self.slices.items():
+            by_count[min(1 << (count - 1).bit_length(), most)].append(fingerprint)
+        return F.coalesce(*[F.when(self._among(keys), count) for count, keys in by_count.items()])
+
 
 def _fingerprint(keys: Sequence[str]) -> str:
     # Hashing the text makes an int key and its bigint partner agree.
@@ -69,14 +84,8 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str | None = No
         .orderBy(F.desc("n"), "fingerprint")
         .take(MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return HotKeys(keys)
-    return HotKeys(
-        keys,
-        fingerprints=[row.fingerprint for row in heaviest],
-        n_rows=sum(row.n for row in heaviest),
-        n_slices=min(math.ceil(heaviest[0].n / limit), MAX_SLICES),
-    )
+    slices = {row.fingerprint: min(math.ceil(row.n / limit), MAX_SLICES) for row in reversed(heaviest)}
+    return HotKeys(keys, slices, n_rows=sum(row.n for row in heaviest))
 
 
 @dataclass(frozen=True)
@@ -89,34 +98,30 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
-        rows, size = checkpoint_measured(frame, n_rows=F.count("*"), n_bytes=_total_bytes(frame))
-        return cls(rows, size["n_rows"], size["n_bytes"])
+        row_bytes = sum(_size_of(F.col(column.name), column.dataType) for column in frame.schema)
+        rows, size = measured_once(frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+        return cls(rows, size["n_rows"], size["n_bytes"] or 0)
 
-    @classmethod
-    def measure(cls, table: DataFrame) -> Lookup:
-        """Like :meth:`of`, for a table that is stored already and needs no further copy."""
-        return cls(table, *table.agg(F.count("*"), _total_bytes(table)).first())
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession)
 
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
 
     def attach_to(
-        self,
-        facts: DataFrame,
-        keys: Sequence[str],
-        how: str = "inner",
-        *,
-        keys_as_in: DataFrame | None = None,
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
     ) -> DataFrame:
         """Join by broadcast if this table is small, else by a shuffle that salts hot keys.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding hot keys takes a pass
-        over ``facts``; if they are costly to compute, name in ``keys_as_in`` a stored table with the
-        same keys, such as the one that a chain of joins started from.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless the ``hot`` keys are
+        known, the shuffle takes a pass to find them, and first stores facts that are costly to compute.
         """
-        if self.n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        hot = find_hot_keys(facts if keys_as_in is None else keys_as_in, keys)
+        if hot is None:
+            facts = computed_once(facts)
+            hot = find_hot_keys(facts, keys)
         if not hot:
             return facts.join(self.rows, list(keys), how)
         # The partition number also separates rows that are exact copies of each other.
@@ -124,17 +129,12 @@ class Lookup:
         return scattered.join(hot.replicate(self.rows), [*keys, SLICE], how).drop(SLICE)
 
 
-def _total_bytes(frame: DataFrame) -> Column:
-    row_bytes = sum(_size_of(F.col(field.name), field.dataType) for field in frame.schema)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
-
-
 def _size_of(value: Column, kind: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
-        content = sum(_size_of(value[field.name], field.dataType) for field in kind)
+        content = sum(_size_of(value[part.name], part.dataType) for part in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = word * F.array_size(value)
     elif isinstance(kind, ArrayType):
@@ -149,3 +149,19 @@ def attach(
 ) -> DataFrame:
     """Join a one-row-per-key table of unknown size onto facts in which one key may dominate."""
     return Lookup.of(lookup).attach_to(facts, keys, how)
+
+
+def attach_each(
+    facts: DataFrame,
+    lookups: Mapping[str, Lookup],
+    how: str = "inner",
+    hot: Mapping[str, HotKeys] | None = None,
+) -> DataFrame:
+    """Join one table on each named key column, without running any of the joins twice."""
+    hot = dict(hot or {})
+    if unknown := [key for key, lookup in lookups.items() if not lookup.is_small and key not in hot]:
+        facts = computed_once(facts)
+        hot |= {key: find_hot_keys(facts, [key]) for key in unknown}
+    for key, lookup in lookups.items():
+        facts = lookup.attach_to(facts, [key], how, hot.get(key))
+    return facts

@@ -12,7 +12,7 @@ from quadrille.sources.replay import Feed
 from quadrille.sources.stored import Combine, StoredTable
 from quadrille.sources.tables import SCHEMAS
 from quadrille.tuning import partitions_for, settings
-from quadrille.workspace import checkpoint
+from quadrille.workspace import checkpoint, scratch_scope
 
 # Applied unless the session chooses otherwise. RocksDB keeps large state off the executors' heaps.
 STREAM_SETTINGS = {
@@ -77,7 +77,8 @@ class FileStream(ABC):
 
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed by computing the batch, which must happen exactly once, sinks or not.
-        self.process(checkpoint(batch) if self.stateful else batch, batch_id)
+        with scratch_scope(self.spark):
+            self.process(checkpoint(batch) if self.stateful else batch, batch_id)
 
     def _arriving(self, inbox: str, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table])

@@ -6,11 +6,14 @@ executor costs at most the work done since the last cut.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,9 +21,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quadrille import filesystem
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where models, logs and reports go, each under its own name, if a job is not given a path for them.
+OUTPUT_SETTING = "spark.quadrille.outputDir"
 MAX_CONCURRENT_JOBS = 12
 
+# Steps of a logical plan that need neither a shuffle nor Python.
+_ROW_BY_ROW = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -39,12 +50,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str, *, keep: bool = True) -> str:
-    """A fresh folder inside the shared one; without ``keep`` it goes when the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder for results; without ``keep``, one that goes when the application ends."""
+    named = _named_output(spark, label) if keep else None
+    folder = named or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     filesystem.make_folder(spark, folder, remove_at_exit=not keep)
+    if keep:
+        log.info("%s is kept in %s", label, folder)
     return folder
 
 
+def continued_folder(spark: SparkSession, label: str) -> str:
+    """Like :func:`new_folder`, but a run with the same output folder gets the same one again."""
+    return _named_output(spark, label) or new_folder(spark, label)
+
+
+def _named_output(spark: SparkSession, label: str) -> str | None:
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{label}" if root else None
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and checkpoints made inside the block as soon as it ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            filesystem.remove_own_folder(spark, folder)
+
+
 def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``frame`` compute some aggregates on the way, at no extra pass."""
     observation = Observation()
@@ -55,7 +92,10 @@ def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observatio
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from a durable copy of its rows."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    copy = frame.checkpoint()
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(_logical_plan(copy).rdd().getCheckpointFile().get())
+    return copy
 
 
 def checkpoint_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,6 +104,31 @@ def checkpoint_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(frame), observation.get
 
 
+def computed_once(frame: DataFrame) -> DataFrame:
+    """``frame`` in a form that is cheap to read repeatedly: as it is if it only scans stored rows."""
+    return frame if _is_scan(_logical_plan(frame)) else checkpoint(frame)
+
+
+def measured_once(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`computed_once`, together with aggregates over the rows."""
+    if not _is_scan(_logical_plan(frame)):
+        return checkpoint_measured(frame, **metrics)
+    return frame, frame.agg(*[metric.alias(name) for name, metric in metrics.items()]).first().asDict()
+
+
+def _logical_plan(frame: DataFrame) -> Any:
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def _is_scan(plan: Any) -> bool:
+    if plan.nodeName() == "LogicalRDD":
+        return plan.rdd().isCheckpointed()
+    if plan.nodeName() not in _ROW_BY_ROW or not plan.deterministic():
+        return False
+    children = plan.children()
+    return all(_is_scan(children.apply(index)) for index in range(children.size()))
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and continue from it."""
     frame.write.parquet(path)
@@ -72,7 +137,9 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but columnar: later scans prune, filter and know their true size."""
-    return write_table(frame, f"{new_folder(frame.sparkSession, 'scratch', keep=False)}/rows")
+    folder = new_folder(frame.sparkSession, "scratch", keep=False)
+    _made_in_scope.get([]).append(folder)
+    return write_table(frame, f"{folder}/rows")
 
 
 def run_concurrently(
@@ -80,5 +147,7 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's barriers don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
         return [future.result() for future in futures]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import threading
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from quadrille import filesystem, tuning
 from quadrille.sources.stored import StoredTable
@@ -32,6 +34,8 @@ TIGHT_LIMITS = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -63,6 +67,25 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def checkpointed_plans():
+    """Collect the physical plan of everything that is checkpointed inside the block."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        own_thread = threading.current_thread()
+        patch.setattr(
+            ClassicDataFrame,
+            "checkpoint",
+            lambda frame: (recording if threading.current_thread() is own_thread else checkpoint)(frame),
+        )
+        yield plans
+
+
 @contextmanager
 def stop_before_commit(table: StoredTable):
     """Expect the block to die after writing rows to a stored table, but before committing them."""

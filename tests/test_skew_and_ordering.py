@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quadrille.operators import ordering
 from quadrille.operators.skew import SLICE, Lookup, attach, find_hot_keys
 from quadrille.tuning import BROADCAST_BYTES, settings
-from tests.support import assert_same_rows, physical_plan
+from tests.support import as_dict, assert_same_rows, physical_plan
 
 KEYS = ["hot"] * 120 + [None] * 40 + ["warm"] * 13 + list("abcabcd")
 ROWS = [(key, n, None if n % 7 == 0 else n % 5) for n, key in enumerate(KEYS)]
@@ -29,6 +29,16 @@ def test_only_heavy_keys_are_hot(table, tight):
     assert (hot.n_rows, hot.n_slices) == (173, 10)
     slices = hot.scatter(table, "n").groupBy("key", SLICE).count()
     assert slices.agg(F.max("count")).first()[0] < 30
+    copies = hot.replicate(table.select("key").distinct()).groupBy("key").count()
+    assert as_dict(copies) == {"hot": 10, None: 4, "warm": 2} | dict.fromkeys("abcd", 1)
+
+
+def test_a_costly_skewed_input_is_computed_once(spark, table, tight):
+    n_rows = spark.sparkContext.accumulator(0)
+    costly = table.mapInArrow(lambda batches: (n_rows.add(len(b)) or b for b in batches), table.schema)
+    ordering.with_row_number(costly, ["key"], ["n"], "place").collect()
+    attach(costly, table.select("key").distinct(), ["key"]).collect()
+    assert n_rows.value == 2 * len(ROWS)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from quadrille import tuning, workspace
+from tests.support import physical_plan
 
 
 def stub_session(master, configured=None):
@@ -46,3 +47,24 @@ def test_settings_are_restored_after_a_failure(spark):
 def test_partitions_grow_with_the_data_beyond_the_cores(spark):
     assert tuning.partitions_for(spark, 0) == 2
     assert tuning.partitions_for(spark, 10**10) == 10**10 / tuning.MAX_PARTITION_ROWS
+
+
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    def made(_):
+        return workspace.scratch_table(spark.range(3)), workspace.checkpoint(spark.range(3))
+
+    outside = made(None)
+    with workspace.scratch_scope(spark):
+        [inside] = workspace.run_concurrently(spark, made, [None])
+        assert [table.count() for table in inside] == [3, 3]
+    assert [table.count() for table in outside] == [3, 3]
+    for table in inside:
+        with pytest.raises(Exception, match="not exist|FileNotFound"):
+            table.collect()
+
+
+def test_only_what_is_costly_to_recompute_is_stored(spark):
+    scan = workspace.scratch_table(spark.range(9)).where("id > 2").selectExpr("id % 2 AS key")
+    stored = workspace.computed_once(scan.distinct())
+    assert workspace.computed_once(scan) is scan and workspace.computed_once(stored) is stored
+    assert "Exchange" not in physical_plan(stored)

@@ -23,7 +23,7 @@ from quadrille.llm.corpus import keep_rows, stored
 from quadrille.llm.corpus_counts import MAX_COUNT
 from quadrille.llm.shingles import ordered_sets
 from quadrille.operators.graph.components import numbered_components
-from quadrille.operators.skew import Lookup, attach
+from quadrille.operators.skew import Lookup, attach, attach_each
 from quadrille.operators.stacking import union_all
 from quadrille.tuning import Limit
 
@@ -54,11 +54,11 @@ def similar_groups(
     named = texts.withColumn("id", F.col("row_key.doc_id"))
     sharing = named.where("id IS NOT NULL AND digest IS NOT NULL")
     distinct = stored(_distinct_sets(sharing))
-    originals = Lookup.measure(distinct.select("digest", F.col("id").alias("src")))
+    originals = Lookup.of(distinct.select("digest", F.col("id").alias("src")))
     copies = originals.attach_to(sharing.select("digest", F.col("id").alias("dst")), ["digest"])
 
     sets = distinct.where("tokens IS NOT NULL")
-    checker = _Checker(Lookup.measure(sets.select("id", "size", "tokens")), min_percent)
+    checker = _Checker(Lookup.of(sets.select("id", "size", "tokens")), min_percent)
     postings = sets.select("id", "size", F.inline("prefix"))
     crowd_links = checker.links(_pairs_with_centres(postings))
     probes = stored(_open_prefixes(postings, numbered_components(crowd_links)))
@@ -102,10 +102,11 @@ class _Checker:
     min_percent: int
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        pairs = both = stored(candidates)
-        for end in ("src", "dst"):
-            side = self.sets.renamed({"id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"})
-            both = side.attach_to(both, [end], keys_as_in=pairs)
+        sides = {
+            end: self.sets.renamed({"id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"})
+            for end in ("src", "dst")
+        }
+        both = attach_each(stored(candidates), sides)
         common = F.size(F.array_intersect("src_tokens", "dst_tokens"))
         needed = _needed_overlap("src_size + dst_size", self.min_percent)
         return stored(both.where(common >= needed).select("src", "dst"))

@@ -21,7 +21,7 @@ from quadrille.llm.batches import offsets_of
 from quadrille.llm.corpus import ROW_KEY_TYPE, restore, row_key, set_aside, stored
 from quadrille.llm.patience import align
 from quadrille.llm.spans import parts_between, with_removed
-from quadrille.operators.skew import Lookup, attach
+from quadrille.operators.skew import Lookup, attach, attach_each
 
 _BLOCKS = f"row_key {ROW_KEY_TYPE}, earlier {ROW_KEY_TYPE}, start int, end int"
 
@@ -43,12 +43,10 @@ def remove_shared_blocks(
     document. Input columns with the added names are replaced, and an empty table gives no rows.
     """
     hashed = stored(_hashed_lines(docs))
-    pairs = both = stored(_overlapping(hashed, min_block_bytes, rare_documents, passage_bytes))
-    lookup = Lookup.measure(hashed)
-    for side in ("earlier", "row_key"):
-        lines = lookup.renamed({"row_key": side, "lines": f"{side}_lines"})
-        both = lines.attach_to(both, [side], keys_as_in=pairs)
-    blocks = both.mapInArrow(partial(_common_blocks, min_bytes=min_block_bytes), _BLOCKS)
+    pairs = stored(_overlapping(hashed, min_block_bytes, rare_documents, passage_bytes))
+    lookup = Lookup.of(hashed)
+    sides = {side: lookup.renamed({"row_key": side, "lines": f"{side}_lines"}) for side in pairs.columns}
+    blocks = attach_each(pairs, sides).mapInArrow(partial(_common_blocks, min_bytes=min_block_bytes), _BLOCKS)
 
     origins = F.sort_array(F.collect_set("earlier.doc_id")).alias("copied_from")
     lines = F.col("lines")
@@ -96,7 +94,7 @@ def _overlapping(hashed: DataFrame, min_block_bytes: int, rare_documents: int, p
         .withColumn("run", run)
         .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("row_key", "run")))
         .where(F.col("run_bytes") >= telling_bytes)
-        .select("row_key", "earlier")
+        .select("earlier", "row_key")
         .distinct()
     )
 

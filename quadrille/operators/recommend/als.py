@@ -1,8 +1,7 @@
 """Training factor models with MLlib's alternating least squares.
 
-MLlib needs 32-bit ids and holds all ratings of one user or item in one task. :class:`Trainer`
-removes both limits. It numbers the ids densely, and it gives an id with too many ratings several
-numbers. Exact least-squares sweeps then join such pieces into one vector.
+MLlib needs 32-bit ids, so :class:`Trainer` numbers users and items densely, in the order of their
+ids. Apart from that, MLlib runs every iteration on the ratings as they are, whatever their number.
 """
 
 from __future__ import annotations
@@ -11,21 +10,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.numeric import bucket
-from quadrille.operators.ordering import with_running_totals
-from quadrille.operators.recommend.factors import FactorModel, solve_factors
+from quadrille.operators.ordering import with_row_number
+from quadrille.operators.recommend.factors import FactorModel
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED, usable
-from quadrille.operators.skew import Lookup
+from quadrille.operators.skew import HotKeys, Lookup, attach_each, find_hot_keys
 from quadrille.sources.tables import report_table
-from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, Limit, partitions_for
-from quadrille.workspace import checkpoint, checkpoint_measured, run_concurrently, scratch_table
+from quadrille.tuning import HOT_KEY_ROWS, partitions_for
+from quadrille.workspace import checkpoint_measured, computed_once, run_concurrently, scratch_table
 
 FACTOR_SCHEMA = "id bigint, factors array<float>"
+# Every MLlib task keeps a buffer for each pair of a user block and an item block.
+MAX_BLOCKS = 500
+_BLOCKS_PER_CORE = 4
 _MAX_SLOTS = 2**31 - 1
-_PIECES_AT_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -44,46 +44,58 @@ DEFAULT_SETTINGS = AlsSettings()
 
 def train(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit one model; rows without a user, an item or a finite rating are ignored."""
-    limit = IMPLICIT_RATINGS_PER_VECTOR if settings.implicit else RATINGS_PER_VECTOR
-    return Trainer(ratings.select(*RATING_COLUMNS), limit).fit(settings)
+    return Trainer(ratings.select(*RATING_COLUMNS)).fit(settings)
+
+
+def block_count(spark: SparkSession, n_ratings: int, n_concurrent: int = 1) -> int:
+    """MLlib's number of blocks per side, for one of several fits that share the cluster."""
+    wanted = partitions_for(spark, n_ratings, share=1 / n_concurrent)
+    return min(wanted, _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism, MAX_BLOCKS)
 
 
 class Trainer:
-    """A table's usable ratings, encoded once for any number of fits on any subsets of them."""
+    """A table's usable ratings, encoded and counted once for any number of fits on subsets of them."""
 
-    def __init__(self, ratings: DataFrame, split_above: Limit = RATINGS_PER_VECTOR) -> None:
+    def __init__(self, ratings: DataFrame) -> None:
         self.spark = ratings.sparkSession
-        limit = split_above.get(self.spark)
-        rows = checkpoint(usable(ratings).withColumn("row_key", F.monotonically_increasing_id()))
-        self._users, self._items = run_concurrently(
-            self.spark, lambda side: _Slots(rows, side, limit), ["user", "item"]
-        )
-        self._encoded = scratch_table(self._items.encode(self._users.encode(rows)).drop("row_key"))
+        rows = computed_once(usable(ratings))
+        sides = run_concurrently(self.spark, lambda side: _Slots(rows, side), ["user", "item"])
+        self._users, self._items = sides
+        self._hot = {side.key: side.hot for side in sides}
+        indexes = {side.key: side.index for side in sides}
+        self._encoded = scratch_table(attach_each(rows, indexes, hot=self._hot))
         self.ratings = self._encoded.select(*ratings.columns)
 
     def fit(
         self, settings: AlsSettings = DEFAULT_SETTINGS, where: Column | None = None
     ) -> FactorModel:
         """Train on the ratings that satisfy ``where``; only their users and items get vectors."""
-        return self._fit(settings, where, n_concurrent=1)
+        return self.fit_many([(settings, where)])[0]
 
     def fit_many(self, trials: Sequence[tuple[AlsSettings, Column | None]]) -> list[FactorModel]:
         """Run several :meth:`fit` calls side by side, sharing the cluster between them."""
-        return run_concurrently(self.spark, lambda trial: self._fit(*trial, len(trials)), trials)
+        conditions = [F.lit(True) if where is None else where for _, where in trials]
+        sizes = self._encoded.agg(*map(F.count_if, conditions)).first()
 
-    def _fit(self, settings: AlsSettings, where: Column | None, n_concurrent: int) -> FactorModel:
-        rows = self._encoded if where is None else self._encoded.where(where)
-        n_rows = rows.count()
-        if not n_rows:
-            nobody = report_table(self.spark, [], FACTOR_SCHEMA)
-            return FactorModel(nobody, nobody, settings.rank)
+        def fit_one(index: int) -> FactorModel:
+            settings = trials[index][0]
+            if not sizes[index]:
+                nobody = report_table(self.spark, [], FACTOR_SCHEMA)
+                return FactorModel(nobody, nobody, settings.rank)
+            blocks = block_count(self.spark, sizes[index], len(trials))
+            return self._fit(self._encoded.where(conditions[index]), settings, blocks)
 
-        exact_sweeps = self._exact_sweeps(settings)
-        blocks = partitions_for(self.spark, n_rows, share=1 / n_concurrent)
+        return run_concurrently(self.spark, fit_one, range(len(trials)))
+
+    def predict(self, model: FactorModel, where: Column | None = None) -> DataFrame:
+        """:meth:`FactorModel.predict` for some of :attr:`ratings`, whose hot keys are known already."""
+        return model.predict(self.ratings if where is None else self.ratings.where(where), self._hot)
+
+    def _fit(self, rows: DataFrame, settings: AlsSettings, blocks: int) -> FactorModel:
         trained = ALS(
             rank=settings.rank,
             regParam=settings.reg_param,
-            maxIter=max(1, settings.iterations - exact_sweeps),
+            maxIter=settings.iterations,
             implicitPrefs=settings.implicit,
             seed=settings.seed,
             userCol="user_slot",
@@ -93,63 +105,26 @@ class Trainer:
         ).fit(rows)
         users = scratch_table(self._users.decode(trained.userFactors))
         items = scratch_table(self._items.decode(trained.itemFactors))
-        for _ in range(exact_sweeps):
-            items = _solve(rows, "item_id", users, settings)
-            users = _solve(rows, "user_id", items, settings)
         return FactorModel(users, items, settings.rank)
 
-    def _exact_sweeps(self, settings: AlsSettings) -> int:
-        """How many of the last iterations must see split users and items whole.
-
-        With explicit ratings each piece is a large random sample of the same problem, so all pieces
-        settle on nearly the same vector and one sweep joins them. With implicit ones a piece takes
-        the other pieces' ratings for lack of interest, so it can only serve as a starting point.
-        """
-        if not (self._users.has_splits or self._items.has_splits):
-            return 0
-        return max(1, settings.iterations - 1) if settings.implicit else 1
-
-
-def _solve(rows: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    solved = solve_factors(
-        rows, side, fixed, settings.rank, settings.reg_param, implicit=settings.implicit
-    )
-    return scratch_table(solved.select("id", F.col("factors").cast("array<float>")))
-
 
 class _Slots:
-    """Consecutive 32-bit numbers for the ids of one side, in id order and free of collisions."""
+    """Consecutive 32-bit numbers from 0 for the ids of one side, in id order."""
 
-    def __init__(self, ratings: DataFrame, side: str, limit: int) -> None:
-        self._key, self._slot = f"{side}_id", f"{side}_slot"
-        n = F.count("*")
-        pieces = F.when(n > limit, F.ceil(n * _PIECES_AT_LIMIT / limit)).otherwise(1)
+    def __init__(self, ratings: DataFrame, side: str) -> None:
+        self.key, self._slot = f"{side}_id", f"{side}_slot"
         ids, size = checkpoint_measured(
-            ratings.groupBy(self._key).agg(pieces.alias("pieces")),
-            n_ids=F.count("*"),
-            n_slots=F.coalesce(F.sum("pieces"), F.lit(0)),
+            ratings.groupBy(self.key).count(), n_ids=F.count("*"), heaviest=F.max("count")
         )
-        if size["n_slots"] > _MAX_SLOTS:
+        if size["n_ids"] > _MAX_SLOTS:
             raise ValueError(f"{size['n_ids']} {side}s are more than MLlib's ALS can number")
-        self.has_splits = size["n_slots"] > size["n_ids"]
-        first = {"first_slot": F.col("pieces")}
-        self._index = Lookup.of(with_running_totals(ids, [], [self._key], first, inclusive=False))
-
-    def encode(self, ratings: DataFrame) -> DataFrame:
-        slot = F.col("first_slot")
-        if self.has_splits:
-            slot += bucket(F.col("pieces"), F.lit(self._key), "row_key")
-        return self._index.attach_to(ratings, [self._key]).select(
-            *ratings.columns, slot.cast("int").alias(self._slot)
-        )
+        self.hot = HotKeys([self.key])
+        if (size["heaviest"] or 0) > HOT_KEY_ROWS.get(ratings.sparkSession):
+            self.hot = find_hot_keys(ids, [self.key], "count")
+        numbered = with_row_number(ids.select(self.key), [], [self.key], "number")
+        self.index = Lookup.of(numbered.selectExpr(self.key, f"int(number - 1) AS {self._slot}"))
 
     def decode(self, vectors: DataFrame) -> DataFrame:
-        """Vectors by original id; a split id is represented by one of its trained pieces."""
-        slots = F.sequence("first_slot", F.col("first_slot") + F.col("pieces") - 1)
-        owners = self._index.rows.select(
-            F.col(self._key).cast("bigint").alias("id"), F.explode(slots).alias("slot")
-        )
-        decoded = vectors.toDF("slot", "factors").join(owners, "slot")
-        if self.has_splits:
-            return decoded.groupBy("id").agg(F.min_by("factors", "slot").alias("factors"))
-        return decoded.select("id", "factors")
+        """Vectors by original id."""
+        named = vectors.toDF(self._slot, "factors").join(self.index.rows, self._slot)
+        return named.select(F.col(self.key).cast("bigint").alias("id"), "factors")

@@ -8,21 +8,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.operators.ordering import top_per_group, with_row_number
 from quadrille.operators.propagation import Network
-from quadrille.operators.recommend.factors import FactorModel
 from quadrille.operators.recommend.ratings import RATING_COLUMNS
-from quadrille.operators.skew import attach, find_hot_keys
+from quadrille.operators.skew import Lookup, attach_each, find_hot_keys
 from quadrille.tuning import partitions_for
 from quadrille.workspace import checkpoint, checkpoint_measured
 
 _SWEEPS_PER_CHECKPOINT = 3
 
 
-def popularity_model(ratings: DataFrame) -> FactorModel:
-    """The one-factor model in which everyone scores an item by its number of distinct users."""
-    users = ratings.select(F.col("user_id").alias("id"), F.lit([1.0]).alias("factors")).distinct()
-    audience = F.array(F.count_distinct("user_id").cast("double")).alias("factors")
-    return FactorModel(users, ratings.groupBy(F.col("item_id").alias("id")).agg(audience), rank=1)
+def popular_lists(ratings: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """For each ``user_id`` in ``users``, the ``k`` unrated items with the most distinct raters.
+
+    All lists come from one chart: whoever has rated ``n`` items finds theirs in its first ``n + k``.
+    """
+    rated = checkpoint(ratings.select("user_id", "item_id").distinct())
+    audiences = rated.groupBy("item_id").agg(F.count("*").cast("double").alias("score"))
+    chart = Lookup.of(with_row_number(audiences, [], [F.desc("score"), "item_id"], "position"))
+    depth = F.least(F.coalesce("count", F.lit(0)) + k, F.lit(max(chart.n_rows, 1)))
+    unrated = (
+        users.select("user_id")
+        .distinct()
+        .join(rated.groupBy("user_id").count(), "user_id", "left")
+        .select("user_id", F.explode(F.sequence(F.lit(1), depth)).alias("position"))
+        .join(chart.attach_to(rated, ["item_id"]), ["user_id", "position"], "left_anti")
+    )
+    lists = chart.attach_to(top_per_group(unrated, ["user_id"], ["position"], k), ["position"])
+    return lists.select("user_id", "place", "item_id", "score")
 
 
 @dataclass(frozen=True)
@@ -60,14 +73,12 @@ class OffsetModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to every row; an unknown user or item has no offset."""
-        predicted = pairs.withColumn("prediction", self.mean)
-        for key, offsets in (("user_id", self.users), ("item_id", self.items)):
-            predicted = (
-                attach(predicted, offsets.withColumnRenamed("id", key), [key], "left")
-                .withColumn("prediction", F.col("prediction") + F.coalesce("offset", F.lit(0.0)))
-                .drop("offset")
-            )
-        return predicted
+        offsets = {
+            f"{side}_id": Lookup.of(table.toDF(f"{side}_id", f"{side}_offset"))
+            for side, table in (("user", self.users), ("item", self.items))
+        }
+        prediction = self.mean + F.expr("nvl(user_offset, 0)") + F.expr("nvl(item_offset, 0)")
+        return attach_each(pairs, offsets, "left").select(*pairs.columns, prediction.alias("prediction"))
 
 
 @dataclass(frozen=True)

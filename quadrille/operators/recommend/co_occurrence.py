@@ -3,20 +3,22 @@
 Users are hashed into shards, and each shard's items into stripes. A task multiplies one stripe by
 another within one shard and emits a packed row of counts per item, so no pair of one user's likes is
 ever shuffled. A popular item is spread over all shards, and a shard with very active users gets more
-stripes, so no task outgrows its budget and no user or item is left out.
+stripes, so no task outgrows its budget and no user or item is left out. The product is symmetric, so
+only one triangle is counted and then mirrored.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.arrays import matching_positions
 from quadrille.functions.numeric import bucket
+from quadrille.operators.graph.links import both_ends
 from quadrille.operators.ordering import top_per_group
-from quadrille.operators.skew import Lookup
+from quadrille.operators.skew import Lookup, attach_each
 from quadrille.tuning import MAX_PARTITIONS, TILE_PAIRS, partitions_for
 from quadrille.workspace import checkpoint_measured
 
@@ -35,10 +37,12 @@ def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> Dat
     audiences = Lookup.of(likes.groupBy("item_id").agg(F.count("*").alias("n_own")))
     others = audiences.renamed({"item_id": "other_item_id", "n_own": "n_other"})
 
-    shared = count_shared_users(likes, partitions_for(likes.sparkSession, size["n"]))
-    shared = audiences.attach_to(shared.where(F.col("n_both") >= min_both), ["item_id"])
+    shared = _count_each_pair_once(likes, partitions_for(likes.sparkSession, size["n"]))
+    sized = attach_each(
+        shared.where(F.col("n_both") >= min_both), {"item_id": audiences, "other_item_id": others}
+    )
     similarity = F.col("n_both") / F.sqrt(F.col("n_own").cast("double") * F.col("n_other"))
-    scored = others.attach_to(shared, ["other_item_id"]).withColumn("similarity", similarity)
+    scored = _mirrored(sized.withColumn("similarity", similarity), "n_both", "similarity")
     # Similarities that differ only by floating-point noise should tie, and go by id.
     scored = scored.withColumn("rounded", F.floor(F.col("similarity") * 1e9 + 0.5))
     return top_per_group(scored, ["item_id"], [F.desc("rounded"), "other_item_id"], k).select(
@@ -48,25 +52,30 @@ def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> Dat
 
 def count_shared_users(likes: DataFrame, n_shards: int) -> DataFrame:
     """``item_id, other_item_id, n_both`` from distinct ``user_id, item_id`` pairs."""
+    return _mirrored(_count_each_pair_once(likes, n_shards), "n_both")
+
+
+def _mirrored(pairs: DataFrame, *values: str) -> DataFrame:
+    one, other, *same = map(F.col, ("item_id", "other_item_id", *values))
+    return both_ends(pairs, [one, other, *same], [other, one, *same])
+
+
+def _count_each_pair_once(likes: DataFrame, n_shards: int) -> DataFrame:
+    """The half of :func:`count_shared_users` in which ``item_id`` is the smaller one."""
     budget = TILE_PAIRS.get(likes.sparkSession)
     sharded = likes.withColumn("shard", bucket(n_shards, "user_id"))
     stripes_needed = F.ceil(F.sqrt(F.sum(F.pow("count", 2)) / budget)).cast("int")
     shards, planned = checkpoint_measured(
         sharded.groupBy("shard", "user_id").count().groupBy("shard").agg(stripes_needed.alias("n")),
-        tiles=F.sum(F.col("n").cast("bigint") * F.col("n")),
+        tiles=F.sum(F.expr("bigint(n) * (n + 1) DIV 2")),
     )
-
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
-
-    own, other = F.col("stripe"), F.col("other")
     # More partitions than tiles keep two tiles from sharing a task by chance.
     partitions = min(4 * (planned["tiles"] or 1), MAX_PARTITIONS)
     partial = (
         sharded.join(F.broadcast(shards), "shard")  # One row per shard, at most MAX_PARTITIONS.
         .withColumn("stripe", bucket(F.col("n"), "item_id"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-        .select("*", F.inline(F.array_distinct(F.array(tile(own, other), tile(other, own)))))
+        .withColumns({"row": F.least("stripe", "other"), "column": F.greatest("stripe", "other")})
         .drop("n", "other")
         .repartition(partitions, "shard", "row", "column")
         .groupBy("shard", "row", "column")
@@ -77,16 +86,15 @@ def count_shared_users(likes: DataFrame, n_shards: int) -> DataFrame:
         .select("item_id", F.inline(F.arrays_zip("partners", "counts")))
         .groupBy("item_id", F.col("partners").alias("other_item_id"))
         .agg(F.sum("counts").alias("n_both"))
-        .where(F.col("item_id") != F.col("other_item_id"))
     )
 
 
 def _multiply(tile: pa.Table) -> pa.Table:
-    """For each item of the row stripe, how many of its users like each item of the column stripe."""
+    """How many users like each pair of items from the tile's two stripes, listed under the smaller id."""
     users, stripe = tile["user_id"].to_numpy(), tile["stripe"].to_numpy()
     ids, items = np.unique(tile["item_id"].to_numpy(), return_inverse=True)
-    left = np.flatnonzero(stripe == tile["row"][0].as_py())
-    right = np.flatnonzero(stripe == tile["column"][0].as_py())
+    row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
+    left, right = np.flatnonzero(stripe == row), np.flatnonzero(stripe == column)
     left, right = left[np.argsort(items[left])], right[np.argsort(users[right])]
     right_users, right_items = users[right], items[right]
 
@@ -96,8 +104,10 @@ def _multiply(tile: pa.Table) -> pa.Table:
     packed = []
     for chunk in np.split(left, chunk_starts):
         owners, matches = matching_positions(right_users, users[chunk])
-        cells = items[chunk][owners] * len(ids) + right_items[matches]
-        cells, counts = np.unique(cells, return_counts=True)
+        own, other = items[chunk][owners], right_items[matches]
+        cells = np.minimum(own, other) * len(ids) + np.maximum(own, other)
+        # Within one stripe every pair turns up in both orders.
+        cells, counts = np.unique(cells[own < other] if row == column else cells, return_counts=True)
         rows, columns = np.divmod(cells, len(ids))
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         offsets = np.append(starts, len(rows)).astype(np.int32)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from quadrille import filesystem
 from quadrille.functions.arrays import to_lists, to_matrix
 from quadrille.functions.numeric import dot
+from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
-from quadrille.operators.skew import attach
+from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each
 
 LIST_LENGTH = 10
 
@@ -66,12 +69,19 @@ class FactorModel:
         """The rows whose ``user_id`` has a vector."""
         return attach(rows, self.users.selectExpr("id AS user_id"), ["user_id"], "left_semi")
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add a ``prediction`` to every row, null where the user or the item has no vector."""
-        joined = pairs
-        for side, vectors in (("user", self.users), ("item", self.items)):
-            named = vectors.selectExpr(f"id AS {side}_id", f"factors AS {side}_factors")
-            joined = attach(joined, named, [f"{side}_id"], "left")
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        return {
+            f"{side}_id": Lookup.of(vectors.selectExpr(f"id AS {side}_id", f"factors AS {side}_factors"))
+            for side, vectors in (("user", self.users), ("item", self.items))
+        }
+
+    def predict(self, pairs: DataFrame, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
+        """Add a ``prediction`` to every row, null where the user or the item has no vector.
+
+        ``hot`` may give the hot keys of ``user_id`` and ``item_id``, to save looking for them.
+        """
+        joined = attach_each(pairs, self._lookups, "left", hot)
         prediction = dot(F.col("user_factors"), F.col("item_factors"), self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -84,12 +94,13 @@ class FactorModel:
         """
         return _top(self.users, "user_id", self.items, "item_id", k, seen, search)
 
-    def nearly_top_items(self, k: int = LIST_LENGTH, **options: Any) -> DataFrame:
-        """A quicker :meth:`top_items` that leaves more of the catalogue unscored.
+    def nearly_top_items(self, k: int = LIST_LENGTH, **search: Any) -> DataFrame:
+        """A cheaper :meth:`top_items` that scores only the most promising clusters of items.
 
-        Listed scores are true ones, and no item left out beats the last by more than a ninth.
+        Listed scores are true ones. ``search`` takes the options of :func:`nearly_top_products`.
         """
-        return self.top_items(k, reach=0.9, **options)
+        best = nearly_top_products(self.users, self.items, k, **search)
+        return best.toDF("user_id", "place", "item_id", "score")
 
     def top_users(
         self, k: int = LIST_LENGTH, *, seen: DataFrame | None = None, **search: Any

@@ -67,7 +67,7 @@ def tune(
     )
 
     def measure(index: int) -> dict[str, Any]:
-        errors = rating_errors(models[index].predict(trainer.ratings), ["set_name"])
+        errors = rating_errors(trainer.predict(models[index]), ["set_name"])
         by_set = {row["set_name"]: row for row in errors.collect()}
         train, validation = by_set.get("train", _NO_ROWS), by_set.get("validation", _NO_ROWS)
         return {
@@ -94,8 +94,7 @@ def cross_validate(ratings: DataFrame, grid: Sequence[AlsSettings], n_folds: int
 
     def measure(index: int) -> dict[str, Any]:
         settings, fold = plan[index]
-        held_out = trainer.ratings.where(F.col("fold") == fold)
-        errors = rating_errors(models[index].predict(held_out)).first().asDict()
+        errors = rating_errors(trainer.predict(models[index], F.col("fold") == fold)).first().asDict()
         return {"n_factors": settings.rank, "reg_param": settings.reg_param, "fold": fold, **errors}
 
     rows = run_concurrently(trainer.spark, measure, range(len(plan)))
@@ -131,9 +130,9 @@ def backtest(
         next_month = (month + timedelta(days=31)).replace(day=1)
         known = trainer.ratings.where(received < midnight(month))
         n_train, mean = known.agg(F.count("*"), F.avg("rating")).first()
-        test = trainer.ratings.where((received >= midnight(month)) & (received < midnight(next_month)))
+        in_month = (received >= midnight(month)) & (received < midnight(next_month))
         scored_rating = F.when(F.col("prediction").isNotNull(), F.col("rating"))
-        errors = models[index].predict(test).agg(
+        errors = trainer.predict(models[index], in_month).agg(
             F.count("*").alias("n_test"),
             F.count("prediction").alias("n_scored"),
             root_mean_square(scored_rating - F.lit(mean)).alias("baseline_rmse"),

@@ -1,8 +1,10 @@
 """For each query vector, the candidates with the highest dot products.
 
-Both tables are hashed into blocks of bounded size, and one task handles one pair of blocks. Neither
-side is broadcast or collected, so either may be the huge one. A task emits only ``k`` rows per
-query. It also skips most products: no product exceeds the two vectors' lengths multiplied, so once a
+Both tables are hashed into blocks of bounded size, and one task handles one pair of blocks, so
+either side may be the huge one; candidates that fit a single block are sent to the queries instead.
+A task emits only ``k`` rows per query.
+
+It also skips most products: no product exceeds the two vectors' lengths multiplied, so once a
 query has ``k`` good scores, the short candidates cannot matter (Teflioudi, Gemulla and Mykytiuk,
 "LEMP: fast retrieval of large entries in a matrix product", 2015).
 """
@@ -24,7 +26,7 @@ from quadrille.functions.arrays import matching_positions, to_matrix
 from quadrille.functions.numeric import bucket
 from quadrille.operators.ordering import top_per_group
 from quadrille.tuning import MAX_PARTITIONS, TILE_VECTORS
-from quadrille.workspace import checkpoint_measured
+from quadrille.workspace import measured_once
 
 # The longest candidates, which every query scores to learn how good its list will be at least.
 _PROBE_CANDIDATES = 128
@@ -32,8 +34,10 @@ _PROBE_CANDIDATES = 128
 _SLAB_SCORES = 1 << 18
 # Fewer products than this are not worth a task of their own.
 _MIN_TILE_PRODUCTS = 4_000_000
+# The number of excluded pairs that a tile is meant to hold.
+_TILE_EXCLUSIONS = 1_000_000
 
-_RESULT = pa.schema(
+LISTS = pa.schema(
     {"query": pa.int64(), "place": pa.int32(), "candidate": pa.int64(), "score": pa.float64()}
 )
 
@@ -56,9 +60,17 @@ def top_products(
     of them may score up to ``1 / reach`` times as much as the last one listed.
     """
     spark = queries.sparkSession
-    queries, n_queries = _counted(queries, "query")
-    candidates, n_candidates = _counted(candidates, "candidate")
-    n_rows, n_columns = _grid(spark, n_queries, n_candidates)
+    search = _Search(k, decimals, reach)
+    candidates, n_candidates = counted_vectors(candidates, "candidate")
+    if exclude is None and n_candidates <= TILE_VECTORS.get(spark):
+        return _against_one_block(queries, candidates.toArrow(), search)
+
+    queries, n_queries = counted_vectors(queries, "query")
+    size = {"n_pairs": 0}
+    if exclude is not None:
+        pairs = exclude.select(*[F.col(name).cast("bigint") for name in ("query", "candidate")])
+        exclude, size = measured_once(pairs.dropna(), n_pairs=F.count("*"))
+    n_rows, n_columns = _grid(spark, n_queries, n_candidates, size["n_pairs"])
 
     row, column = bucket(n_rows, "query"), bucket(n_columns, "candidate")
     every_row = F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1)))
@@ -68,38 +80,50 @@ def top_products(
         allowMissingColumns=True,
     )
     if exclude is not None:
-        pairs = exclude.select(*[F.col(name).cast("bigint") for name in ("query", "candidate")])
-        pairs = pairs.dropna().distinct().withColumns({"row": row, "column": column})
+        pairs = exclude.distinct().withColumns({"row": row, "column": column})
         tiles = tiles.unionByName(pairs, allowMissingColumns=True)
 
     # Tiles are light to move but heavy to compute, so they are dealt out evenly, not by size.
     partitions = min(n_rows * n_columns, MAX_PARTITIONS)
     task = (F.col("row").cast("bigint") * n_columns + F.col("column")) % partitions
-    search = _Search(k, decimals, reach)
     leaders = (
         tiles.withColumn("task", task.cast("int"))
         .repartitionById(partitions, "task")
         .groupBy("task", "row", "column")
-        .applyInArrow(lambda tile: search.run(tile), from_arrow_schema(_RESULT))
+        .applyInArrow(lambda tile: search.run(tile), from_arrow_schema(LISTS))
     )
     if n_columns == 1:
         return leaders
     return top_per_group(leaders, ["query"], [F.desc("score"), "candidate"], k)
 
 
-def _counted(vectors: DataFrame, role: str) -> tuple[DataFrame, int]:
+def counted_vectors(vectors: DataFrame, role: str) -> tuple[DataFrame, int]:
+    """``id, factors`` with the id renamed to ``role``, ready to be read again, and their number."""
     named = vectors.select(F.col("id").cast("bigint").alias(role), "factors")
-    rows, size = checkpoint_measured(named, n=F.count("*"))
+    rows, size = measured_once(named, n=F.count("*"))
     return rows, size["n"]
 
 
-def _grid(spark: SparkSession, n_queries: int, n_candidates: int) -> tuple[int, int]:
+def _against_one_block(queries: DataFrame, candidates: pa.Table, search: _Search) -> DataFrame:
+    """A single block of candidates goes to the queries, which stream past it without a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.concat_tables([pa.table(batch), candidates], promote_options="permissive")
+            yield from search.run(rows).combine_chunks().to_batches()
+
+    named = queries.select(F.col("id").cast("bigint").alias("query"), "factors")
+    return named.mapInArrow(run, from_arrow_schema(LISTS))
+
+
+def _grid(spark: SparkSession, n_queries: int, n_candidates: int, n_excluded: int) -> tuple[int, int]:
     """Blocks per side: as many as memory needs, and more on the larger side if cores would idle."""
     side = TILE_VECTORS.get(spark)
     n_rows, n_columns = (max(1, math.ceil(n / side)) for n in (n_queries, n_candidates))
+    necessary = max(n_rows * n_columns, math.ceil(n_excluded / _TILE_EXCLUSIONS))
     worthwhile = n_queries * n_candidates // _MIN_TILE_PRODUCTS
     wave = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-    tiles = math.ceil(n_rows * n_columns / wave) * wave
+    tiles = math.ceil(necessary / wave) * wave
     if n_queries >= n_candidates:
         return tiles // n_columns, n_columns
     return n_rows, tiles // n_rows
@@ -143,7 +167,7 @@ class _Search:
         queries = rows.filter(pc.is_null(rows["candidate"]))
         candidates = rows.filter(pc.is_null(rows["query"]))
         if not len(queries) or not len(candidates):
-            return _RESULT.empty_table()
+            return LISTS.empty_table()
         tile = _Tile(queries, candidates, rows.filter(pc.is_null(rows["factors"])))
 
         # Whatever could tie with the k-th score after rounding has to stay in the running.
@@ -184,4 +208,4 @@ class _Search:
         places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
         best, places = order[places <= self.k], places[places <= self.k]
         found = [tile.query_ids[slab[rows[best]]], places, tile.ids[columns[best]], exact[best] + 0.0]
-        return pa.table(found, schema=_RESULT)
+        return pa.table(found, schema=LISTS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrille.jobs.serving import publish_lists
 from quadrille.operators.recommend import als, ratings, selection
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings
-from quadrille.operators.recommend.baselines import popularity_model
+from quadrille.operators.recommend.baselines import popular_lists
 from quadrille.operators.recommend.catalogue import with_titles
 from quadrille.operators.recommend.evaluation import list_quality
 from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel
@@ -25,8 +25,7 @@ from quadrille.workspace import checkpoint, new_folder, write_table
 BACKTEST_MONTHS = (date(2025, 4, 1), date(2025, 5, 1), date(2025, 6, 1))
 # A movie's vector is compared with others from this many ratings up.
 MIN_NEIGHBOUR_RATINGS = 10
-# Every cell of the matrix pulls on an implicit model, so it settles in far fewer iterations.
-IMPLICIT_SETTINGS = AlsSettings(implicit=True, iterations=20)
+IMPLICIT_SETTINGS = AlsSettings(implicit=True)
 
 
 def als_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,10 +99,14 @@ def als_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
     relevant = checkpoint(model.with_known_user(liked.select("user_id", "item_id").distinct()))
 
     output = new_folder(spark, "ranking-quality")
-    quality = {}
-    for method, scorer in {"model": model, "popular": popularity_model(train)}.items():
-        lists = scorer.restricted(users=relevant).top_items(seen=train)
-        quality[method] = list_quality(write_table(lists, f"{output}/{method}"), relevant, LIST_LENGTH)
+    methods = {
+        "model": model.restricted(users=relevant).top_items(seen=train),
+        "popular": popular_lists(train, relevant, LIST_LENGTH),
+    }
+    quality = {
+        method: list_quality(write_table(lists, f"{output}/{method}"), relevant, LIST_LENGTH)
+        for method, lists in methods.items()
+    }
     return stack(quality, "method").toDF("method", "n_users", "precision_at_10", "recall_at_10")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import top_per_group
-from quadrille.operators.recommend.als import AlsSettings, train
+from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings, train
 from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, solve_factors
 from quadrille.operators.recommend.ratings import is_usable, usable
 from quadrille.operators.skew import Lookup
@@ -16,8 +16,6 @@ from quadrille.sources.tables import SCHEMAS
 from quadrille.streaming.base import FileStream
 from quadrille.workspace import checkpoint
 
-LIVE_SETTINGS = AlsSettings(iterations=20)
-
 
 class RecommendationStream(FileStream):
     """After every batch, each user's list holds the best unrated items under the stored factors.
@@ -37,7 +35,7 @@ class RecommendationStream(FileStream):
         catalogue: DataFrame | None = None,
         retrain_every: int = 24,
         k: int = LIST_LENGTH,
-        settings: AlsSettings = LIVE_SETTINGS,
+        settings: AlsSettings = DEFAULT_SETTINGS,
     ) -> None:
         super().__init__(spark, inbox, folder)
         self.catalogue = catalogue

@@ -37,10 +37,6 @@ MIN_PARTITION_ROWS = Limit("spark.quadrille.minPartitionRows", 25_000)
 TILE_VECTORS = Limit("spark.quadrille.tileVectors", 32_768)
 # The number of co-occurrences that one tile of an item-by-item product counts.
 TILE_PAIRS = Limit("spark.quadrille.tilePairs", 32_000_000)
-# A user or item with more ratings than this is trained in several pieces. Pieces cost an implicit
-# model far more than an explicit one, so it resorts to them later.
-RATINGS_PER_VECTOR = Limit("spark.quadrille.ratingsPerVector", 500_000)
-IMPLICIT_RATINGS_PER_VECTOR = Limit("spark.quadrille.implicitRatingsPerVector", 8_000_000)
 
 
 def partitions_for(spark: SparkSession, n_rows: int, share: float = 1.0) -> int:

@@ -85,7 +85,10 @@ def best_trial(scores, labels) -> Trial:
 def usable_ratings(folder: str, table: str = "ratings") -> pd.DataFrame:
     """The usable rows, each with the ``draw`` that decides its set."""
     rows = read_pandas(folder, table).dropna(subset=["user_id", "item_id"])
-    rows = rows[np.isfinite(rows.rating)].astype({"user_id": "int64", "item_id": "int64"})
+    return with_draw(rows[np.isfinite(rows.rating)].astype({"user_id": "int64", "item_id": "int64"}))
+
+
+def with_draw(rows: pd.DataFrame) -> pd.DataFrame:
     keys = [f"42:{user}:{item}" for user, item in zip(rows.user_id, rows.item_id, strict=True)]
     return rows.assign(draw=[int(hashlib.md5(k.encode()).hexdigest()[:8], 16) / 2**32 for k in keys])
 

@@ -1,20 +1,22 @@
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from quadrille.jobs.recommender import recommend_from_files
 from quadrille.jobs.serving import UserFactors, evaluate, publish_lists
-from quadrille.operators.recommend import ratings
+from quadrille.operators.recommend import als, ratings
 from quadrille.operators.recommend.als import AlsSettings, train
+from quadrille.operators.recommend.baselines import popular_lists
 from quadrille.operators.recommend.evaluation import against_constant, rating_errors
 from quadrille.operators.recommend.factors import FactorModel
 from quadrille.plans.inputs import usable_ratings
 from quadrille.sources.tables import read_table
-from quadrille.tuning import IMPLICIT_RATINGS_PER_VECTOR, RATINGS_PER_VECTOR, settings
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, data_folder, instant, text_file
+from tests.support import as_dict, assert_same_rows, checkpointed_plans, data_folder, instant, text_file
 
 QUICK = AlsSettings(rank=3, iterations=8)
 
@@ -92,21 +94,44 @@ def test_training_is_repeatable_and_keeps_wide_ids_apart(spark, odd_folder, any_
     assert_same_rows(first.users, second.users, absolute=1e-4)
 
 
-def test_splitting_heavy_ids_gives_as_good_a_model(spark):
-    rated = usable_ratings(spark, data_folder("sf0.01"))
-    whole = train(rated, AlsSettings(iterations=15))
-    with settings(spark, {RATINGS_PER_VECTOR.key: 600}):
-        pieced = train(rated, AlsSettings(iterations=15))
-    expected, errors = (rating_errors(fit.predict(rated)).first() for fit in (whole, pieced))
-    assert errors.n_scored == errors.n_rows == expected.n_rows
-    assert errors.rmse != expected.rmse and errors.rmse == pytest.approx(expected.rmse, rel=0.02)
+def test_skewed_ratings_train_exactly_as_in_mllib(spark, any_limits):
+    dice = np.random.default_rng(0)
+    # Item 0 holds a third of the ratings. Wide ids in the same order must give the same vectors.
+    pairs = [(user, item) for user in range(120) for item in (0, 1 + user % 20, int(dice.integers(1, 21)))]
+    rows = [(user, item, float(dice.integers(1, 6))) for user, item in pairs]
+    ours = train(rating_table(spark, [(user << 33, item - 7, stars) for user, item, stars in rows]), QUICK)
 
+    blocks = als.block_count(spark, len(rows))
+    plain = ALS(rank=3, maxIter=8, regParam=0.1, seed=QUICK.seed, userCol="user_id", itemCol="item_id")
+    direct = plain.setNumBlocks(blocks).fit(rating_table(spark, rows))
+    assert_same_rows(ours.users.selectExpr("id >> 33", "factors"), direct.userFactors, absolute=1e-5)
+    assert_same_rows(ours.items.selectExpr("id + 7", "factors"), direct.itemFactors, absolute=1e-5)
 
-@pytest.mark.parametrize("ratings_per_vector", [10, IMPLICIT_RATINGS_PER_VECTOR.default])
-def test_implicit_vectors_fit_the_whole_weighted_matrix(spark, odd_folder, ratings_per_vector):
+
+@pytest.mark.parametrize(("cores", "blocks"), [(8, 32), (4_000, als.MAX_BLOCKS)])
+def test_a_trillion_ratings_get_no_more_blocks_than_mllib_can_hold(cores, blocks):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores), conf={})
+    assert als.block_count(cluster, 10**12) == blocks <= 500
+
+
+def test_predicting_copies_neither_stored_factors_nor_stored_ratings(spark, model, tmp_path, any_limits):
+    stored, rated = model.save(str(tmp_path / "model")), usable_ratings(spark, data_folder("sf0.001"))
+    with checkpointed_plans() as copies:
+        assert stored.predict(rated).count() == rated.count()
+        assert stored.top_items(1).count() == 2
+    assert not copies
+
+
+def test_popular_lists_pass_over_what_each_user_has_rated(spark, any_limits):
+    rated = rating_table(spark, [(user, item, 1.0) for user in range(1, 6) for item in range(user)] * 2)
+    users = spark.createDataFrame([(1,), (4,), (5,), (9,)], "user_id bigint")
+    expected = [(1, 1, 1, 4.0), (1, 2, 2, 3.0), (4, 1, 4, 1.0), (9, 1, 0, 5.0), (9, 2, 1, 4.0)]
+    assert_same_rows(popular_lists(rated, users, 2), expected)
+
+
+def test_implicit_vectors_fit_the_whole_weighted_matrix(spark, odd_folder, any_limits):
     interest = ratings.interest(usable_ratings(spark, odd_folder))
-    with settings(spark, {IMPLICIT_RATINGS_PER_VECTOR.key: ratings_per_vector}):
-        fit = train(interest, AlsSettings(rank=3, iterations=2, implicit=True))
+    fit = train(interest, AlsSettings(rank=3, iterations=2, implicit=True))
     items, observed = as_dict(fit.items), {row[:2]: row.rating for row in interest.collect()}
     vectors = np.array(list(items.values()))
     for user, vector in as_dict(fit.users).items():

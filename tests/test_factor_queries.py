@@ -9,7 +9,7 @@ import pytest
 
 from quadrille.plans import factor_models as queries
 from quadrille.plans import loads, loads_sql
-from tests.brute_force import ridge, top_lists, usable_ratings
+from tests.brute_force import ridge, top_lists, usable_ratings, with_draw
 from tests.query_runs import LARGER_SAMPLE, ODD, SAMPLE, running
 from tests.support import as_dict, assert_same_rows, read_pandas, run_sql
 
@@ -42,7 +42,15 @@ def test_recommender_job(outcome):
     )
     row = outcome.rows.to_pandas().iloc[0]
     assert row.best_reg == 0.1 and row.gain_pct > 10
-    assert row.gain_pct == pytest.approx(100 * (1 - row.test_rmse / row.baseline_rmse))
+
+    lines = with_draw(run_sql(outcome.folder, loads_sql.TYPED_COLON_RATINGS).to_pandas())
+    train = lines[(lines.feed == "personal") | (lines.draw < 0.6)]
+    test = lines[(lines.feed == "bulk") & (lines.draw >= 0.8)]
+    scored = scorable(test, train)
+    rmse = root_mean_square(scored.rating - [np.dot(users[u], items[i]) for u, i in pairs(scored)])
+    baseline = root_mean_square(test.rating - train.rating.mean())
+    expected = (rmse, baseline, 100 * (1 - rmse / baseline))
+    assert (row.test_rmse, row.baseline_rmse, row.gain_pct) == pytest.approx(expected)
 
 
 @running(queries.als_factors, LARGER_SAMPLE)

@@ -4,8 +4,11 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from quadrille.operators.recommend import co_occurrence, probed_products
 from quadrille.operators.recommend.co_occurrence import count_shared_users
+from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
+from quadrille.tuning import TILE_VECTORS, partitions_for, settings
 from tests.brute_force import top_lists
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -77,3 +80,41 @@ def test_shared_user_counts_with_one_user_who_likes_everything(spark, tight, n_s
     expected = Counter(pair for basket in baskets for pair in permutations(map(int, basket), 2))
     counts = count_shared_users(spark.createDataFrame(likes, "user_id long, item_id long"), n_shards)
     assert_same_rows(counts, [(*pair, n) for pair, n in expected.items()])
+
+
+def test_each_co_occurrence_tile_is_multiplied_once(spark, tight, monkeypatch):
+    runs, multiply = spark.sparkContext.accumulator(0), co_occurrence._multiply
+    monkeypatch.setattr(co_occurrence, "_multiply", lambda tile: runs.add(1) or multiply(tile))
+    likes = spark.range(300).selectExpr("id % 23 AS user_id", "id % 17 AS item_id")
+    count_shared_users(likes, partitions_for(spark, 300)).collect()
+    n_tiles = runs.value
+    assert len(co_occurrence.similar_by_audience(likes).collect()) == 170
+    assert runs.value == 2 * n_tiles > 0
+
+
+def test_a_small_catalogue_is_searched_in_place_with_the_same_result(spark):
+    sides = table(spark, random_vectors(8, 200)), table(spark, random_vectors(9, 300))
+    streamed = top_products(*sides, 10)
+    with settings(spark, {TILE_VECTORS.key: 64}):
+        tiled = top_products(*sides, 10)
+    assert "Exchange" not in physical_plan(streamed) and "Exchange" in physical_plan(tiled)
+    assert sorted(rows_of(streamed)) == sorted(rows_of(tiled))
+
+
+@pytest.mark.parametrize("tile_vectors", [TILE_VECTORS.default, 900])
+def test_probing_finds_most_of_each_list_from_a_tenth_of_the_pairs(spark, monkeypatch, tile_vectors):
+    scored, scores = spark.sparkContext.accumulator(0), probed_products._scores
+    monkeypatch.setattr(probed_products, "_scores", lambda a, b, d: scored.add(len(a) * len(b)) or scores(a, b, d))
+    # The lengths are all equal, so an exact search has to score every pair.
+    queries, candidates = (
+        {key: vector / np.linalg.norm(vector) for key, vector in random_vectors(seed, n, 10).items()}
+        for seed, n in ((10, 1500), (11, 12_000))
+    )
+    sides = table(spark, queries), table(spark, candidates)
+    found = sorted(rows_of(nearly_top_products(*sides, 10)))
+    tenth = {query: score for query, place, _, score in rows_of(top_products(*sides, 10)) if place == 10}
+
+    assert [row[:2] for row in found] == [(query, place) for query in sorted(queries) for place in range(1, 11)]
+    assert [row[3] for row in found] == pytest.approx([queries[q] @ candidates[c] for q, _, c, _ in found])
+    assert np.mean([score >= tenth[query] - 1e-12 for query, _, _, score in found]) > 0.93
+    assert 0 < scored.value < 0.1 * len(queries) * len(candidates)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -18,10 +20,12 @@ from quadrille.operators.anomaly.thresholds import density, select_threshold
 from quadrille.sources.formats import usual_width
 from quadrille.sources.quarantine import LENIENT, Quarantine
 from quadrille.sources.text import read_lines
-from quadrille.workspace import new_folder, observed, write_table
+from quadrille.workspace import measured_once, new_folder, observed, write_table
 
 log = logging.getLogger(__name__)
 
+_LOG_OF_LARGEST_DOUBLE = math.log(sys.float_info.max)
+
 
 class DegenerateModelError(ValueError):
     """The training data doesn't define a density."""
@@ -29,7 +33,10 @@ class DegenerateModelError(ValueError):
 
 @dataclass(frozen=True)
 class Detection:
-    """The stored training outliers, and a report of the model, threshold and outlier count."""
+    """The stored training outliers, and a report of the model, threshold and outlier count.
+
+    Where ``epsilon`` is beyond the range of a double, ``log_epsilon`` still gives the threshold.
+    """
 
     outliers: DataFrame
     report: dict[str, Any]
@@ -105,18 +112,26 @@ def _detect(
 ) -> Detection:
     if model.defect:
         raise DegenerateModelError(f"cannot fit a Gaussian: {model.defect}")
-    validation = score(files["validation"]).select("row_id", density().alias("score"))
-    threshold = select_threshold(validation.join(files["labels"], "row_id", "left"))
+    # Densities of wide points underflow or overflow, so they are measured against the highest one.
+    validation, scale = measured_once(
+        score(files["validation"]).select("row_id", "log_density"), highest=F.max("log_density")
+    )
+    log_unit = scale["highest"] or 0.0
+    labelled = validation.withColumn("score", density(log_unit)).join(files["labels"], "row_id", "left")
+    threshold = select_threshold(labelled)
+    log_epsilon = math.log(threshold.epsilon) + log_unit if threshold.epsilon else None
+    epsilon = 0.0 if log_epsilon is None else math.exp(min(log_epsilon, _LOG_OF_LARGEST_DOUBLE))
+    chosen = {"epsilon": epsilon, "f1": threshold.f1}
 
     outliers, tally = observed(
         score(files["train"])
-        .where(density() < threshold.epsilon)
-        .withColumns({name: F.lit(value) for name, value in threshold._asdict().items()})
+        .where(density(log_unit) < threshold.epsilon)
+        .withColumns({name: F.lit(value) for name, value in chosen.items()})
         .drop("distance2"),
         n_outliers=F.count("*"),
     )
     outliers = write_table(outliers, f"{output_path}/outliers")
-    report = model.describe() | threshold._asdict() | tally.get
+    report = model.describe() | chosen | {"log_epsilon": log_epsilon} | tally.get
     filesystem.write_json(outliers.sparkSession, f"{output_path}/report.json", report)
     log.info("%(n_outliers)d of %(n)d points lie below epsilon %(epsilon).6g (F1 %(f1).4f)", report)
     return Detection(outliers, report)

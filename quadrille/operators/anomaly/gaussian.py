@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quadrille import filesystem
 from quadrille.functions.arrays import batchwise, to_lists, to_matrix
+from quadrille.functions.numeric import dot
 from quadrille.operators.anomaly import moments
 from quadrille.operators.anomaly.kernels import Bell, centre_scatter, scatter_about
 from quadrille.operators.skew import Lookup
@@ -33,11 +34,10 @@ class Gaussian:
 
     @classmethod
     def fit(cls, frame: DataFrame, width: int) -> Gaussian:
-        """The mean and sample covariance of the finite vectors, in one pass; zeros if undefined."""
+        """The mean and sample covariance of the finite vectors; zeros if undefined."""
         vectors = moments.finite_vectors(frame, width).select("features")
-        # Measuring from any one of the vectors cancels a common offset before it is squared.
-        anchor = vectors.first()
-        origin = np.zeros(width) if anchor is None else np.array(anchor.features)
+        # Squares taken around any point but the mean would cancel, and could hide a singularity.
+        origin = moments.mean_vector(vectors, width)
         sums = moments.sum_over_batches(vectors, width, partial(scatter_about, origin))
         return cls._from_scatter(origin, sums)
 
@@ -167,15 +167,14 @@ class GroupGaussians:
         def decompose(matrices: pa.Array) -> pa.Array:
             squares = to_matrix(matrices.flatten(), width).reshape(-1, width, width)
             bells = [Bell.of(np.zeros(width), square) for square in squares]
-            padded_axes = [np.pad(bell.axes, [(0, width - len(bell.axes)), (0, 0)]) for bell in bells]
             columns = {
                 "rank": pa.array([len(bell.axes) for bell in bells], pa.int32()),
                 "peak": pa.array([bell.peak for bell in bells], pa.float64()),
-                "axes": to_lists(np.reshape(padded_axes, (-1, width * width))),
+                "axes": pa.array([bell.axes.tolist() for bell in bells], pa.list_(pa.list_(pa.float64()))),
             }
             return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-        shape = batchwise(decompose, "covariance", "rank int, peak double, axes array<double>")
+        shape = batchwise(decompose, "covariance", "rank int, peak double, axes array<array<double>>")
         models = (
             moments.group_moments(frame, width, keys)
             .where(F.col("n") >= max(min_n, 2))
@@ -187,16 +186,14 @@ class GroupGaussians:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """The finite vectors of fitted groups, with ``log_density`` under their own group's model."""
-        width = self.width
 
-        def measure(rows: pa.Array) -> pa.Array:
-            points, means = (to_matrix(rows.field(name), width) for name in ("features", "mean"))
-            axes = to_matrix(rows.field("axes"), width * width).reshape(-1, width, width)
-            whitened = np.einsum("ni,nki->nk", points - means, axes)
-            return pa.array(np.einsum("nk,nk->n", whitened, whitened))
+        def add_square(total: Column, axis: Column) -> Column:
+            return total + F.pow(dot(axis, F.col("deviations"), self.width), 2)
 
+        deviations = F.array(*[F.expr(f"features[{i}] - mean[{i}]") for i in range(self.width)])
+        log_density = F.col("peak") - F.aggregate("axes", F.lit(0.0), add_square) / 2
         return (
-            self.models.attach_to(moments.finite_vectors(frame, width), self.keys)
-            .withColumn("distance2", batchwise(measure, F.struct("features", "mean", "axes"), "double"))
-            .select(*frame.columns, (F.col("peak") - F.col("distance2") / 2).alias("log_density"))
+            self.models.attach_to(moments.finite_vectors(frame, self.width), self.keys)
+            .withColumn("deviations", deviations)
+            .select(*frame.columns, log_density.alias("log_density"))
         )

@@ -8,9 +8,10 @@ and the start doesn't depend on how the data is partitioned.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,8 @@ from quadrille.functions.arrays import batchwise, to_matrix
 from quadrille.operators.anomaly import kernels, moments
 from quadrille.operators.anomaly.gaussian import Gaussian
 
+log = logging.getLogger(__name__)
+
 # No component gets narrower, in any direction, than this share of the overall variance.
 VARIANCE_FLOOR = 1e-6
 
@@ -30,12 +33,16 @@ VARIANCE_FLOOR = 1e-6
 class Mixture:
     weights: Sequence[float]
     components: Sequence[Gaussian]
+    converged: bool = True
 
     @classmethod
     def fit(
-        cls, frame: DataFrame, width: int, k: int = 3, tolerance: float = 1e-3, max_steps: int = 100
+        cls, frame: DataFrame, width: int, k: int = 3, tolerance: float = 1e-3, max_steps: int = 1_000
     ) -> Mixture:
-        """Maximise the likelihood until the mean log density gains less than ``tolerance``."""
+        """Maximise the likelihood until the mean log density gains less than ``tolerance``.
+
+        A fit that is still gaining after ``max_steps`` is logged, and marked as not ``converged``.
+        """
         overall = Gaussian.fit(frame, width)
         if overall.defect:
             return cls([1 / k] * k, [overall] * k)
@@ -44,9 +51,10 @@ class Mixture:
         for _ in range(max_steps):
             mixture, likelihood = mixture._improve(vectors, overall)
             if likelihood - reached < tolerance:
-                break
+                return mixture
             reached = likelihood
-        return mixture
+        log.warning("the mixture has not converged after %d steps", max_steps)
+        return replace(mixture, converged=False)
 
     @classmethod
     def _around(cls, overall: Gaussian, k: int) -> Mixture:
@@ -106,9 +114,11 @@ class Mixture:
 
     def save(self, spark: SparkSession, path: str) -> None:
         parts = zip(self.weights, self.components, strict=True)
-        filesystem.write_json(spark, path, [{"weight": w, **part.describe()} for w, part in parts])
+        components = [{"weight": weight, **part.describe()} for weight, part in parts]
+        filesystem.write_json(spark, path, {"converged": self.converged, "components": components})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Mixture:
         saved = filesystem.read_json(spark, path)
-        return cls([part["weight"] for part in saved], list(map(Gaussian.from_description, saved)))
+        weights = [part["weight"] for part in saved["components"]]
+        return cls(weights, list(map(Gaussian.from_description, saved["components"])), saved["converged"])

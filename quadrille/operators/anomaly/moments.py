@@ -42,6 +42,14 @@ def feature_summary(frame: DataFrame, width: int, keys: Sequence[str] = ()) -> D
     )
 
 
+def mean_vector(frame: DataFrame, width: int) -> np.ndarray:
+    """The mean of the finite vectors, exact for a constant feature; zeros if there are none."""
+    mean = np.zeros(width)
+    for feature, value in feature_summary(frame, width).select("feature", "mean").collect():
+        mean[feature] = value
+    return mean
+
+
 def group_moments(frame: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group that has vectors: ``n``, the ``mean`` and the sample ``covariance`` matrix.
 
@@ -105,12 +113,9 @@ def accumulate_entries(entries: DataFrame, period: str) -> DataFrame:
 
     The scatter of pooled data is the scatter within the periods plus that of their means. Means are
     measured from the first period's, so a large common offset cancels before anything is squared.
+    A period may come in several parts.
     """
-    so_far = (
-        Window.partitionBy("i", "j")
-        .orderBy(period)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy("i", "j").orderBy(period)
     origins = {f"origin_{side}": F.first(f"mean_{side}").over(so_far) for side in "ij"}
     shift_i, shift_j = (F.col(f"mean_{side}") - F.col(f"origin_{side}") for side in "ij")
     n = F.col("n")
@@ -119,7 +124,7 @@ def accumulate_entries(entries: DataFrame, period: str) -> DataFrame:
         F.sum(term).over(so_far)
         for term in (n, n * shift_i, n * shift_j, own_scatter + n * shift_i * shift_j)
     )
-    return entries.withColumns(origins).select(
+    pooled = entries.withColumns(origins).select(
         period,
         "i",
         "j",
@@ -128,6 +133,7 @@ def accumulate_entries(entries: DataFrame, period: str) -> DataFrame:
         (F.col("origin_j") + sum_j / total).alias("mean_j"),
         F.try_divide(products - sum_i * sum_j / total, total - 1).alias("covariance"),
     )
+    return pooled.dropDuplicates([period, "i", "j"])
 
 
 def staged_vectors(frame: DataFrame, width: int, n_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import with_running_totals
 from quadrille.operators.skew import attach
-from quadrille.workspace import checkpoint, checkpoint_measured
+from quadrille.workspace import checkpoint, computed_once, measured_once
 
 STEPS = 1_000
 
@@ -27,9 +27,9 @@ class Threshold(NamedTuple):
     f1: float
 
 
-def density() -> Column:
-    """The density that belongs to a ``log_density`` column."""
-    return F.exp("log_density")
+def density(log_unit: float = 0.0) -> Column:
+    """The density that belongs to a ``log_density`` column, in units of ``exp(log_unit)``."""
+    return F.exp(F.col("log_density") - log_unit)
 
 
 def threshold_curve(scored: DataFrame, keys: Sequence[str] = (), steps: int = STEPS) -> DataFrame:
@@ -170,9 +170,9 @@ def _judge_steps(histogram: DataFrame, keys: Sequence[str], steps: int) -> DataF
 
 def _with_score_range(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
-        scored, ends = checkpoint_measured(scored, lowest=F.min("score"), highest=F.max("score"))
+        scored, ends = measured_once(scored, lowest=F.min("score"), highest=F.max("score"))
         return scored.withColumns({name: F.lit(end).cast("double") for name, end in ends.items()})
-    scored = checkpoint(scored)
+    scored = computed_once(scored)
     ends = scored.groupBy(*keys).agg(F.min("score").alias("lowest"), F.max("score").alias("highest"))
     return attach(scored, ends, keys)
 

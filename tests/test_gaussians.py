@@ -17,6 +17,7 @@ from quadrille.operators.anomaly.gaussian import (
     fit_trimmed,
 )
 from quadrille.operators.anomaly.mixture import Mixture
+from quadrille.plans import readings
 from tests.brute_force import Normal, best_trial
 from tests.support import assert_same_rows, physical_plan, text_file
 
@@ -84,6 +85,57 @@ def test_a_large_offset_does_not_cost_precision(spark):
         assert (covariance == covariance.T).all()
 
 
+@pytest.mark.parametrize("layout", ["forwards", "reversed", "in several files"])
+def test_a_far_first_row_does_not_hide_a_dependent_feature(spark, tmp_path, layout):
+    dice = np.random.default_rng(1)
+    sample = np.round(dice.normal(50, 5, (20_000, 11)) * 1024) / 1024
+    sample[0, :10] += np.round(dice.normal(0, 100, 10))
+    sample[:, 10] = sample[:, 0] + sample[:, 1]
+    rows = vectors(spark, sample).selectExpr("bigint(id) AS reading_id", "'train' AS set_name", "features")
+    arranged = {
+        "forwards": rows.coalesce(1),
+        "reversed": rows.coalesce(1).sortWithinPartitions(F.desc("reading_id")),
+        "in several files": rows.repartition(5),
+    }[layout]
+    arranged.write.parquet(f"{tmp_path}/server_readings.parquet")
+
+    scores = readings.multivariate_scores(spark, str(tmp_path)).toArrow().sort_by("reading_id")
+    assert Gaussian.fit(arranged, 11).rank == 10
+    assert scores["log_density"].to_numpy() == pytest.approx(Normal(sample).log_density(sample))
+
+
+def test_groups_are_scored_without_leaving_the_jvm(spark):
+    rows = vectors(spark, SQUARE + DIAGONAL).withColumn("group", F.col("id") > 3)
+    scored = GroupGaussians.fit(rows, 2, ["group"]).score(rows)
+    expected = [Normal(np.array(group)).log_density(np.array(group)) for group in (SQUARE, DIAGONAL)]
+    assert_same_rows(scored.select("id", "log_density"), enumerate(np.concatenate(expected).tolist()))
+    assert "Python" not in physical_plan(scored)
+
+
+def test_a_mixture_that_runs_out_of_steps_says_so(spark, tmp_path, caplog):
+    sample, path = vectors(spark, np.random.default_rng(4).normal(size=(60, 2))), str(tmp_path / "model.json")
+    Mixture.fit(sample, 2, max_steps=2).save(spark, path)
+    assert not Mixture.load(spark, path).converged and "not converged after 2 steps" in caplog.text
+
+
+@pytest.mark.parametrize("deviation", [100.0, 1e-4])
+def test_the_job_finds_outliers_where_densities_leave_the_range_of_a_double(spark, tmp_path, deviation):
+    dice = np.random.default_rng(5)
+    labels = (np.arange(1500) % 25 == 0).astype(int)
+    train, validation = (dice.normal(0, deviation, (1500, 150)) * (1 + 9 * labels[:, None]) for _ in range(2))
+    files = {"train": train, "validation": validation, "labels": labels[:, None]}
+    detection = detect_multivariate(spark, *[csv_file(tmp_path / name, rows) for name, rows in files.items()])
+
+    model = Normal(train)
+    highest = model.log_density(validation).max()
+    best = best_trial(np.exp(model.log_density(validation) - highest), labels)
+    log_epsilon = math.log(best.epsilon) + highest
+    found = sorted(row.row_id for row in detection.outliers.collect())
+    assert abs(highest) > 750 and set(np.flatnonzero(labels)) <= set(found)
+    assert found == list(np.flatnonzero(model.log_density(train) < log_epsilon))
+    assert (detection.report["log_epsilon"], detection.report["f1"]) == pytest.approx((log_epsilon, best.f1))
+
+
 def test_one_overflowing_group_does_not_stop_the_others(spark):
     rows = vectors(spark, [*SQUARE, (1e200, 0), (0, 1), (2, 2)]).withColumn("wild", F.col("id") > 3)
     scored = GroupGaussians.fit(rows, 2, ["wild"]).score(rows)
@@ -116,7 +168,7 @@ def test_a_mixture_recovers_its_modes_whatever_the_partitioning(spark, tmp_path)
     sample = vectors(spark, np.vstack(modes))
     Mixture.fit(sample, 3).save(spark, str(tmp_path / "model.json"))
     saved = Mixture.load(spark, str(tmp_path / "model.json"))
-    assert saved.weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
+    assert saved.converged and saved.weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
     assert saved.components[0].mean == pytest.approx([-6] * 3, abs=0.3)
     again = Mixture.fit(sample.orderBy(F.desc("id")).repartition(3), 3)
     assert again.weights == pytest.approx(saved.weights)

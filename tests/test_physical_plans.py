@@ -1,11 +1,17 @@
 """The properties of query plans that matter on large tables and would not show in a result."""
 
 import re
+from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
-from quadrille.plans import links, ratings, readings, words
-from tests.support import data_folder, physical_plan
+from quadrille.operators.propagation import Network
+from quadrille.operators.recommend.als import AlsSettings
+from quadrille.operators.recommend.selection import tune
+from quadrille.operators.skew import HotKeys
+from quadrille.plans import inputs, links, loads, ratings, readings, words
+from tests.support import checkpointed_plans, data_folder, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -32,3 +38,27 @@ def test_a_query_reads_and_shuffles_no_more_than_it_needs(spark, query, columns,
 def test_the_choice_of_set_reaches_the_scan(spark):
     plan = physical_plan(readings.feature_covariance(spark, data_folder("sf0.001")))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(set_name,train\)", plan)
+
+
+def test_edges_are_shuffled_once_and_then_only_sums_move(spark):
+    edges = spark.range(50).selectExpr("id % 7 AS src", "id % 5 AS dst", "1 AS weight")
+    with checkpointed_plans() as plans, closing(Network.lay_out(edges, HotKeys(["src"]), 3)) as network:
+        with network.layout():
+            values = edges.groupBy("src").agg(F.lit(1.0).alias("value")).checkpoint()
+            step = physical_plan(network.send(values))
+    assert plans[0].count("Exchange") == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", step) == ["dst"]
+
+
+def test_tuning_copies_no_ratings_besides_the_encoded_ones(spark):
+    with checkpointed_plans() as plans:
+        tune(inputs.rating_sets(spark, data_folder("sf0.001")), [0.1, 1.0], AlsSettings(iterations=1))
+    assert not plans
+
+
+@pytest.mark.parametrize("job", [loads.bivariate_anomaly_job, loads.multivariate_anomaly_job])
+def test_a_detection_job_scores_its_validation_points_once(spark, job):
+    with checkpointed_plans() as plans:
+        job(spark, data_folder("sf0.001"))
+    assert sum("features" in plan for plan in plans) == 1
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", "".join(plans))

@@ -1,5 +1,7 @@
 """The queries on multivariate models, compared with NumPy."""
 
+import json
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +166,19 @@ def test_a_mixture_fits_the_fleet_better_than_one_gaussian(outcome):
     assert set(result.component) == {0, 1, 2} and result.membership.between(1 / 3, 1).all()
     assert in_set(result, "train").log_density.mean() >= single + 1
 
+    points, joint = matrix(rows.features), []
+    for part in json.loads(outcome.stored_file("model.json").read_text())["components"]:
+        deviations, covariance = points - part["mean"], np.array(part["covariance"])
+        distance2 = (deviations * np.linalg.solve(covariance, deviations.T).T).sum(axis=1)
+        joint.append(np.log(part["weight"]) - (np.linalg.slogdet(2 * np.pi * covariance)[1] + distance2) / 2)
+    log_density = np.logaddexp.reduce(joint)
+    expected = rows[["reading_id", "set_name"]].assign(
+        component=np.argmax(joint, axis=0),
+        membership=np.exp(np.max(joint, axis=0) - log_density),
+        log_density=log_density,
+    )
+    assert_same_rows(result, expected, rel=1e-6)
+
 
 @running(readings.mixture_anomaly_scores, ODD)
 def test_a_mixture_copes_with_stuck_sensors(outcome):

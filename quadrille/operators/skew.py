@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -102,6 +103,11 @@ class Lookup:
         rows, size = measured_once(frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
         return cls(rows, size["n_rows"], size["n_bytes"] or 0)
 
+    @classmethod
+    def unbounded(cls, frame: DataFrame) -> Lookup:
+        """A table known to grow with the data, which is not worth weighing: it is always shuffled."""
+        return cls(frame, sys.maxsize, sys.maxsize)
+
     @property
     def is_small(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession)

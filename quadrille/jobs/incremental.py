@@ -16,7 +16,7 @@ from quadrille.operators.recommend.ratings import is_usable
 from quadrille.operators.skew import Lookup
 from quadrille.operators.stacking import stack
 from quadrille.operators.words import count_words
-from quadrille.sources.stored import BatchId, StoredTable, totals_add_up
+from quadrille.sources.stored import BatchId, Combine, StoredTable, totals_add_up
 from quadrille.sources.tables import SCHEMAS
 from quadrille.workspace import checkpoint_measured
 
@@ -29,7 +29,8 @@ class CurrentRatings:
             "user_id bigint, item_id bigint, rating double, rated_at timestamp, "
             "first_received_at timestamp"
         )
-        self.table = StoredTable(spark, f"{path}/ratings", schema, self._latest_per_pair)
+        latest = Combine(["user_id", "item_id"], self._latest_per_pair)
+        self.table = StoredTable(spark, f"{path}/ratings", schema, latest)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", SCHEMAS["ratings"])
 
     def merge(self, ratings: DataFrame, batch: BatchId) -> None:
@@ -61,7 +62,7 @@ class LinkSnapshot:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "src string, dst string, n_links bigint, crawled_at timestamp"
-        self.table = StoredTable(spark, path, schema, self._newest_per_page)
+        self.table = StoredTable(spark, path, schema, Combine(["src"], self._newest_per_page))
 
     def merge(self, crawls: DataFrame, batch: BatchId = None) -> None:
         """Take in whole crawls: all rows with one ``src`` and ``crawled_at`` come together."""
@@ -109,34 +110,50 @@ class WordLedger:
         return words.selectExpr("name AS word", "n", "n_files")
 
 
+class UnnamedBatchError(ValueError):
+    """Without a batch id, further rows for a day cannot be told from a changed redelivery."""
+
+
 class DailyGaussians:
     """One version of a multivariate Gaussian per day of arrival, covering all days up to it.
 
-    Each day is reduced once to its own moments. The versions are pooled from those, so the readings
-    are never needed again.
+    Each delivery of a day is reduced once to its own moments and a digest of its readings. The
+    versions are pooled from those, so the readings are never needed again.
     """
 
     def __init__(self, spark: SparkSession, path: str, width: int) -> None:
         schema = "model_day date, i int, j int, n bigint, mean_i double, covariance double"
-        self.days = StoredTable(spark, f"{path}/days", f"{schema}, mean_j double")
+        self.days = StoredTable(spark, f"{path}/days", f"{schema}, mean_j double, digest decimal(38)")
         self.versions = StoredTable(spark, f"{path}/versions", schema)
         self.width = width
 
-    def merge(self, readings: DataFrame) -> None:
-        """Take in whole UTC days of ``received_at``; a day that is already held is ignored."""
-        dated = readings.withColumn("model_day", utc_date("received_at"))
-        new_days, found = checkpoint_measured(
-            moments.group_moments(dated, self.width, ["model_day"]).join(
-                self.days.read(), "model_day", "left_anti"
-            ),
-            n=F.count("*"),
+    def merge(self, readings: DataFrame, batch: BatchId = None) -> None:
+        """Take in readings by UTC day of ``received_at``; a replayed day or batch changes nothing.
+
+        Further readings for a day that is already held are pooled with it, but must name their
+        ``batch``, and raise :class:`UnnamedBatchError` otherwise.
+        """
+        dated = moments.finite_vectors(readings, self.width).withColumn("model_day", utc_date("received_at"))
+        new_parts, found = checkpoint_measured(
+            self._not_replayed(dated), n=F.count("*"), held_day=F.min(F.when(F.col("is_held"), F.col("model_day")))
         )
-        n_days = (self.days.note() or 0) + found["n"]
+        if batch is None and found["held_day"]:
+            raise UnnamedBatchError(f"other readings of {found['held_day']} are held; name this batch to add to them")
         if found["n"]:
-            entries = moments.matrix_entries(new_days, ["model_day"])
-            self.days.add(entries.where(F.col("i") >= F.col("j")), note=n_days)
-        # Named after the number of days, this also completes a merge that stopped just above.
-        self.versions.replace(moments.accumulate_entries(self.days.read(), "model_day"), n_days)
+            fitted = moments.matrix_entries(moments.group_moments(dated, self.width, ["model_day"]), ["model_day"])
+            entries = fitted.where(F.col("i") >= F.col("j")).join(new_parts.drop("n"), "model_day")
+            self.days.add(entries, batch, note=(self.days.note() or 0) + 1)
+        # Named after the number of additions, this also completes a merge that stopped just above.
+        self.versions.replace(moments.accumulate_entries(self.days.read(), "model_day"), self.days.note() or 0)
+
+    def _not_replayed(self, dated: DataFrame) -> DataFrame:
+        """The days whose readings are neither one earlier delivery nor all of them together."""
+        digest = F.sum(F.xxhash64("received_at", "features").cast("decimal(28)")).alias("digest")
+        arrived = dated.groupBy("model_day").agg(F.count("*").alias("n"), digest)
+        parts = self.days.read().where("i = 0").select(*arrived.columns)
+        totals = parts.groupBy("model_day").agg(F.sum("n").alias("n"), F.sum("digest").alias("digest"))
+        held = totals.select("model_day", F.lit(True).alias("is_held"))
+        return arrived.join(parts.union(totals), arrived.columns, "left_anti").join(held, "model_day", "left")
 
     def read(self) -> DataFrame:
         """Every version's lower triangle, one row per ``model_day``, ``i`` and ``j``."""

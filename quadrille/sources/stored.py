@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrille import filesystem
+from quadrille.operators.skew import Lookup
 from quadrille.sources.tables import report_table
 
-Combine = Callable[[DataFrame], DataFrame]
 BatchId = int | str | None
 
 
+class Combine(NamedTuple):
+    """How a keyed table merges rows: ``reduce`` treats the rows of each value of ``keys`` on their own."""
+
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+
 class _Part(NamedTuple):
     """The folder written by update ``number``, which holds all updates from ``first`` on."""
 
@@ -46,9 +53,9 @@ class StoredTable:
     """The table at ``path``. With ``combine`` it is keyed, and adding rows is an upsert.
 
     ``combine`` reduces any collection of rows to one per key, and must not care how the rows were
-    grouped before. An upsert then writes only its own rows, and readers combine the parts. From
-    ``max_parts`` on, an upsert also absorbs the latest parts; a large old part is rewritten only when
-    about as much has piled up after it.
+    grouped before. An upsert then writes only its own rows, and readers combine the keys that it
+    touched. From ``max_parts`` on, an update also folds the latest parts into one; a large old part
+    is rewritten only when about as much has piled up after it.
     """
 
     def __init__(
@@ -69,8 +76,20 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now; later updates don't change the returned DataFrame."""
         parts = self._current(self._parts())
-        rows = self._scan(parts)
-        return self.combine(rows) if self.combine and len(parts) > 1 else rows
+        if not self.combine or len(parts) < 2:
+            return self._scan(parts)
+        base_size, *later_sizes = self._sizes(parts)
+        if base_size > 2 * sum(later_sizes):
+            # Hashes are small and match null keys; an untouched key that shares one is merely combined too.
+            key_hash = F.xxhash64(*self.combine.keys).alias("_key_hash")
+            base, later = self._scan(parts[:1]).select("*", key_hash), self._scan(parts[1:])
+            if (touched := Lookup.of(later.select(key_hash))).is_small:
+                stale, intact = (
+                    touched.attach_to(base, ["_key_hash"], how).drop("_key_hash")
+                    for how in ("left_semi", "left_anti")
+                )
+                return intact.unionByName(self.combine.reduce(stale.unionByName(later)))
+        return self.combine.reduce(self._scan(parts))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest update, with those of any parts that it absorbed."""
@@ -92,10 +111,13 @@ class StoredTable:
         """Append or upsert rows, unless their batch is already held."""
         if self.holds(batch):
             return
-        absorbed = []
+        absorbed = self._due_for_folding()
         if self.combine:
-            absorbed = self._due_for_folding()
-            rows = self.combine(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
+            rows = self.combine.reduce(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
+        elif absorbed:
+            # Folding in a step of its own leaves the appended rows alone in the latest part.
+            self._commit(self._scan(absorbed), absorbed[0].first, None, self.note())
+            absorbed = []
         self._commit(rows, absorbed[0].first if absorbed else None, batch, note)
 
     def replace(self, rows: DataFrame, batch: BatchId = None, note: Any = None) -> None:
@@ -124,10 +146,13 @@ class StoredTable:
         parts = self._current(self._parts())
         if len(parts) < self.max_parts:
             return []
-        sizes = [filesystem.size(self.spark, self._folder(part)) for part in parts]
+        sizes = self._sizes(parts)
         outweighed = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
         return parts[min(outweighed, default=len(parts)) :]
 
+    def _sizes(self, parts: list[_Part]) -> list[int]:
+        return [filesystem.size(self.spark, self._folder(part)) for part in parts]
+
     def _parts(self) -> list[_Part]:
         # Markers are only ever added, so an unchanged count means an unchanged list.
         markers = f"{self.path}/_commits"
@@ -163,7 +188,7 @@ def newest_wins(keys: Sequence[str], version: str) -> Combine:
         newest = rows.groupBy(*keys).agg(F.max_by(values, version).alias("row"))
         return newest.select(*keys, "row.*")
 
-    return combine
+    return Combine(keys, combine)
 
 
 def totals_add_up(keys: Sequence[str]) -> Combine:
@@ -173,4 +198,4 @@ def totals_add_up(keys: Sequence[str]) -> Combine:
         totals = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
         return rows.groupBy(*keys).agg(*totals)
 
-    return combine
+    return Combine(keys, combine)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.times import day_number, day_start, is_late
 from quadrille.operators.ordering import top_per_group
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, is_usable, usable
-from quadrille.sources.stored import newest_wins, totals_add_up
+from quadrille.sources.stored import Combine, newest_wins, totals_add_up
 from quadrille.sources.tables import SCHEMAS
 from quadrille.streaming.base import FileStream
 from quadrille.workspace import checkpoint_measured
@@ -38,7 +38,7 @@ class IngestStream(FileStream):
         self.totals = self._table(
             "totals",
             "item_id bigint, n_events bigint, mean_rating double, last_rated_at timestamp",
-            self._pooled,
+            Combine(["item_id"], self._pooled),
         )
 
     def rows(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,10 +16,13 @@ from quadrille.operators.anomaly.bivariate import BivariateGaussian
 from quadrille.operators.anomaly.thresholds import confusion, density
 from quadrille.operators.ordering import with_running_totals
 from quadrille.operators.skew import attach
-from quadrille.sources.stored import totals_add_up
+from quadrille.operators.stacking import stack
+from quadrille.sources.stored import Combine, totals_add_up
 from quadrille.sources.tables import SCHEMAS
 from quadrille.streaming.base import FileStream
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -86,7 +90,7 @@ class PeriodSummaryStream(FileStream):
             "periods",
             "host string, window_start timestamp, n bigint, mean_latency double, "
             "max_latency double, mean_throughput double, min_throughput double",
-            self._pooled,
+            Combine(["host", "window_start"], self._pooled),
         )
         self.late = self._table("late", SCHEMAS[self.source_table])
 
@@ -191,7 +195,8 @@ class FeedbackStream(FileStream):
     """Matches readings with the labels that follow within ``patience``, and stores the ``matches``.
 
     Each stream must arrive in order of its own time, give or take ``disorder``. The watermarks then
-    let the join forget a reading as soon as no label can still be in time for it.
+    let the join forget a reading as soon as no label can still be in time for it. Rows that
+    arrive behind the watermark can no longer be matched; they are stored in ``late`` and counted.
     """
 
     source_table = "server_readings"
@@ -205,38 +210,56 @@ class FeedbackStream(FileStream):
         detector_path: str,
         label_inbox: str,
         patience: timedelta = timedelta(hours=48),
-        disorder: str = "1 hour",
+        disorder: timedelta = timedelta(hours=1),
     ) -> None:
         super().__init__(spark, inbox, folder)
         self.detector = Detector.load(spark, detector_path)
         self.label_inbox = label_inbox
         self.patience = patience
         self.disorder = disorder
-        self.matches = self._table(
-            "matches",
-            "reading_id bigint, received_at timestamp, flagged boolean, label int, "
-            "labelled_at timestamp",
-        )
+        schema = "reading_id bigint, received_at timestamp, flagged boolean, label int, labelled_at timestamp"
+        self.matches = self._table("matches", schema)
+        self.late = self._table("late", f"kind string, {schema}")
 
     def rows(self) -> DataFrame:
-        readings = (
-            self.detector.judge(super().rows())
-            .select("reading_id", "received_at", "flagged")
-            .withWatermark("received_at", self.disorder)
-        )
-        labels = (
-            self._arriving(self.label_inbox, "reading_labels")
-            .where(F.col("label").isin(0, 1) & F.col("labelled_at").isNotNull())
-            .withColumnRenamed("reading_id", "labelled_id")
-            .withWatermark("labelled_at", self.disorder)
-        )
+        """The matches, followed by every reading and label, so that the late ones can be picked out."""
+        delay = f"{self._disorder_millis} milliseconds"
+        readings = self.detector.judge(super().rows()).select("reading_id", "received_at", "flagged")
+        labels = self._arriving(self.label_inbox, "reading_labels")
+        labels = labels.where(F.col("label").isin(0, 1) & F.col("labelled_at").isNotNull())
         # Counted in seconds, the wait is the same across a change to or from daylight saving time.
         deadline = F.col("received_at") + F.make_interval(secs=F.lit(self.patience.total_seconds()))
         in_time = F.col("labelled_at").between(F.col("received_at"), deadline)
-        return readings.join(labels, (F.col("reading_id") == F.col("labelled_id")) & in_time)
+        matches = readings.withWatermark("received_at", delay).join(
+            labels.withColumnRenamed("reading_id", "labelled_id").withWatermark("labelled_at", delay),
+            (F.col("reading_id") == F.col("labelled_id")) & in_time,
+        )
+        return stack({"match": matches.drop("labelled_id"), "reading": readings, "label": labels}, "kind")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.add(batch, batch_id)
+        self._set_aside_late(batch.where("kind <> 'match'"), batch_id)
+        self.matches.add(batch.where("kind = 'match'"), batch_id)
+
+    def n_late(self) -> int:
+        """How many readings and labels have come too late to be matched."""
+        return (self.late.note() or {}).get("n_late", 0)
+
+    @property
+    def _disorder_millis(self) -> int:
+        return self.disorder // timedelta(milliseconds=1)
+
+    def _set_aside_late(self, arrived: DataFrame, batch_id: int) -> None:
+        """Follow the join's watermark: it trails the slower stream, and applies two batches later."""
+        seen = self.late.note() or {"n_late": 0, "reading": 0, "label": 0, "watermarks": [0, 0]}
+        time = F.unix_millis(F.coalesce("received_at", "labelled_at"))
+        is_late = F.coalesce("received_at", "labelled_at") <= F.timestamp_millis(F.lit(seen["watermarks"][0]))
+        newest = [F.max(F.when(F.col("kind") == kind, time)).alias(kind) for kind in ("reading", "label")]
+        found = arrived.agg(F.count_if(is_late).alias("n_late"), *newest).first()
+        note = {kind: max(seen[kind], found[kind] or 0) for kind in ("reading", "label")}
+        note["watermarks"] = [seen["watermarks"][1], max(min(note.values()) - self._disorder_millis, 0)]
+        self.late.add(arrived.where(is_late), batch_id, note | {"n_late": seen["n_late"] + found.n_late})
+        if found.n_late:
+            log.warning("%d readings and labels came too late; see %s", found.n_late, self.late.path)
 
     def daily_confusion(self) -> DataFrame:
         """``tp``, ``fp``, ``fn`` and ``tn`` per UTC ``received_day``."""

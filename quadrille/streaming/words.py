@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.words import tokenize
+from quadrille.sources.stored import Combine
 from quadrille.streaming.base import FileStream
 
 
@@ -23,7 +24,7 @@ class WordCountStream(FileStream):
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
         schema = "word string, n bigint, first_seen_at timestamp, last_seen_at timestamp"
-        self.counts = self._table("counts", schema, self._latest_totals)
+        self.counts = self._table("counts", schema, Combine(["word"], self._latest_totals))
 
     def rows(self) -> DataFrame:
         return (

@@ -4,11 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quadrille.jobs.incremental import CurrentRatings, DailyGaussians, LinkSnapshot, WordLedger
+from quadrille.jobs.incremental import (
+    CurrentRatings,
+    DailyGaussians,
+    LinkSnapshot,
+    UnnamedBatchError,
+    WordLedger,
+)
 from quadrille.sources.replay import batches
 from quadrille.sources.stored import StoredTable, totals_add_up
 from quadrille.sources.tables import SCHEMAS
-from tests.support import as_dict, assert_same_rows, instant, stop_before_commit
+from tests.support import as_dict, assert_same_rows, instant, physical_plan, stop_before_commit
 
 
 def counts(spark, **values):
@@ -45,6 +51,22 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, totals):
     assert totals.read().agg(F.sum("n")).first()[0] == 20_006
 
 
+def test_reading_after_a_small_upsert_shuffles_only_the_touched_keys(spark, totals):
+    totals.add(spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "1 AS n"))
+    totals.add(spark.createDataFrame([("7", 5), (None, 2), ("new", 1)], totals.schema))
+    untouched = physical_plan(totals.read()).split("HashAggregate")[0]
+    assert "LeftAnti" in untouched and "FileScan" in untouched and "hashpartitioning" not in untouched
+    assert as_dict(totals.read()) == dict.fromkeys(map(str, range(1, 20_000)), 1) | {"7": 6, None: 3, "new": 1}
+
+
+def test_appended_parts_are_folded_too(spark, tmp_path):
+    events = StoredTable(spark, str(tmp_path), "key string, n bigint", max_parts=3)
+    for batch in [*range(7), 0]:
+        events.add(counts(spark, a=batch).coalesce(1), batch, note=batch)
+    assert_same_rows(events.read(), [("a", batch) for batch in range(7)])
+    assert len(folders_read(events)) <= 3 and as_dict(events.last_written()) == {"a": events.note()}
+
+
 def test_a_failed_write_changes_nothing(spark, totals):
     totals.add(counts(spark, a=1), 0, note="first")
     failing = counts(spark, a=1).withColumn("n", F.raise_error(F.lit("lost")).cast("bigint"))
@@ -126,3 +148,18 @@ def test_days_may_come_twice_out_of_order_or_be_interrupted(spark, tmp_path):
     result = models.read().where("i = 1 AND j = 0").select("n", "mean_i", "covariance")
     expected = [(n, sample[:n, 1].mean(), np.cov(sample[:n].T)[1, 0]) for n in (5, 9)]
     assert_same_rows(result, [(1, sample[0, 1], None), *expected])
+
+
+def test_a_day_delivered_in_two_parts_is_pooled(spark, tmp_path):
+    sample = np.random.default_rng(1).normal(size=(8, 2))
+    schema = "received_at timestamp, features array<double>"
+    first, second = (spark.createDataFrame([(instant(), v) for v in half.tolist()], schema) for half in np.split(sample, 2))
+
+    models = DailyGaussians(spark, str(tmp_path), width=2)
+    models.merge(first)
+    with pytest.raises(UnnamedBatchError, match="2025-06-01"):
+        models.merge(second)
+    for readings, batch in ((second, "rest"), (second, "again"), (first.union(second), None)):
+        models.merge(readings, batch)
+    result = models.read().where("i = 1 AND j = 0").select("n", "mean_i", "covariance")
+    assert_same_rows(result, [(8, sample[:, 1].mean(), np.cov(sample.T)[1, 0])])

@@ -13,8 +13,10 @@ from quadrille.streaming.ratings import IngestStream, TrendingStream
 from quadrille.streaming.recommendations import RecommendationStream
 from quadrille.streaming.words import WordCountStream
 from quadrille.tuning import settings
+from quadrille.workspace import CHECKPOINT_SETTING
 from tests.brute_force import top_lists, usable_ratings
-from tests.support import as_dict, assert_matches_sql, assert_same_rows, run_sql, stop_before_commit
+from tests.odd_tables import write_rows
+from tests.support import as_dict, assert_matches_sql, assert_same_rows, instant, run_sql, stop_before_commit
 
 
 @pytest.fixture(autouse=True)
@@ -108,6 +110,42 @@ def test_label_feedback_forgets_old_readings(spark, tmp_path, feed_of, detector_
     assert last.stateOperators[0].numRowsTotal < 0.75 * feed.n_rows
 
 
+def test_label_feedback_keeps_and_counts_the_rows_of_a_delayed_file(spark, tmp_path, detector_at):
+    inboxes = {name: tmp_path / name for name in ("server_readings", "reading_labels")}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+    inbox, label_inbox = map(str, inboxes.values())
+    stream = readings.FeedbackStream(spark, inbox, str(tmp_path / "stream"), detector_at(1e-4), label_inbox)
+
+    # A reading's id is the day of its receipt and of its label. Some arrive weeks after that.
+    for number, (read, labelled) in enumerate([([1, 2, 10], [10]), ([20], [20, 2]), ([30, 3], [30, 1, 15])]):
+        rows = {
+            "server_readings": [(day, "h", None, instant(days=day), "live", 1.0, 1.0, None) for day in read],
+            "reading_labels": [(day, 1, instant(days=day)) for day in labelled],
+        }
+        for table, inbox in inboxes.items():
+            write_rows(inbox / f"{number}.parquet", table, rows[table])
+        query = stream.start(availableNow=True)
+        query.awaitTermination()
+
+    assert sorted(row.reading_id for row in stream.matches.read().collect()) == [2, 10, 20, 30]
+    assert_same_rows(stream.late.read().select("kind", "reading_id"), [("reading", 3), ("label", 1)])
+    assert stream.n_late() == query.lastProgress.stateOperators[0].numRowsDroppedByWatermark == 2
+
+
+def test_retraining_again_and_again_leaves_no_scratch_tables(spark, odd_folder, tmp_path, feed_of):
+    session, shared = spark.newSession(), tmp_path / "shared"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_SETTING, str(shared))
+    feed, quick = feed_of("ratings"), AlsSettings(rank=2, iterations=1)
+    stream = RecommendationStream(session, feed.inbox, str(tmp_path / "stream"), retrain_every=1, settings=quick)
+    for batch in range(3):
+        feed.deliver(batch)
+        stream.catch_up()
+        assert stream.factors.holds(batch) and not list(shared.iterdir())
+    assert stream.lists().count() > 0
+
+
 def test_rating_ingest(spark, odd_folder, tmp_path, feed_of):
     feed = feed_of("ratings")
     stream = IngestStream(spark, feed.inbox, str(tmp_path))

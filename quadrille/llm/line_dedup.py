@@ -21,7 +21,7 @@ from quadrille.llm.batches import offsets_of
 from quadrille.llm.corpus import ROW_KEY_TYPE, restore, row_key, set_aside, stored
 from quadrille.llm.patience import align
 from quadrille.llm.spans import parts_between, with_removed
-from quadrille.operators.skew import Lookup, attach, attach_each
+from quadrille.operators.skew import Lookup, attach_each, find_hot_keys
 
 _BLOCKS = f"row_key {ROW_KEY_TYPE}, earlier {ROW_KEY_TYPE}, start int, end int"
 
@@ -44,7 +44,7 @@ def remove_shared_blocks(
     """
     hashed = stored(_hashed_lines(docs))
     pairs = stored(_overlapping(hashed, min_block_bytes, rare_documents, passage_bytes))
-    lookup = Lookup.of(hashed)
+    lookup = Lookup.unbounded(hashed)
     sides = {side: lookup.renamed({"row_key": side, "lines": f"{side}_lines"}) for side in pairs.columns}
     blocks = attach_each(pairs, sides).mapInArrow(partial(_common_blocks, min_bytes=min_block_bytes), _BLOCKS)
 
@@ -80,7 +80,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _overlapping(hashed: DataFrame, min_block_bytes: int, rare_documents: int, passage_bytes: int) -> DataFrame:
     """``row_key, earlier``: each document with the first holders of its telling lines."""
     holders = hashed.select("row_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    shared = (
+    shared = stored(
         holders.groupBy("hash")
         .agg(F.count("*").alias("n_holders"), F.min("row_key").alias("earlier"))
         .where("n_holders > 1")
@@ -89,7 +89,8 @@ def _overlapping(hashed: DataFrame, min_block_bytes: int, rare_documents: int, p
     run = F.col("pos") - F.row_number().over(Window.partitionBy("row_key").orderBy("pos"))
     telling_bytes = F.when(F.col("n_holders") <= rare_documents, min_block_bytes).otherwise(passage_bytes)
     return (
-        attach(lines, shared, ["hash"])
+        Lookup.unbounded(shared)
+        .attach_to(lines, ["hash"], hot=find_hot_keys(shared, ["hash"], "n_holders"))
         .where("earlier < row_key")
         .withColumn("run", run)
         .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("row_key", "run")))

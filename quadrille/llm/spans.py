@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.operators.skew import attach
+from quadrille.operators.skew import Lookup
 
 
 def with_removed(rows: DataFrame, spans: DataFrame, *aggregates: Column) -> DataFrame:
@@ -24,7 +24,8 @@ def with_removed(rows: DataFrame, spans: DataFrame, *aggregates: Column) -> Data
         .withColumn("removed", runs)
         .drop("spans", "starts", "ends")
     )
-    return attach(rows, merged, ["row_key"], "left").withColumn("removed", F.coalesce("removed", F.array()))
+    joined = Lookup.unbounded(merged).attach_to(rows, ["row_key"], "left")
+    return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def total_length(spans: Column | str) -> Column:

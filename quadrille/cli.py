@@ -8,21 +8,26 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import filesystem, plans
-from quadrille.jobs import anomaly, incremental, loads, page_rank, recommender, word_count
+from quadrille.functions.times import midnight
+from quadrille.jobs import anomaly, incremental, loads, page_rank, recommender, serving, word_count
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings
-from quadrille.operators.recommend.factors import LIST_LENGTH
+from quadrille.operators.recommend.catalogue import current_entries
+from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel
+from quadrille.operators.recommend.ratings import split, usable
 from quadrille.operators.recommend.selection import REG_PARAMS
 from quadrille.session import build_session
 from quadrille.sources.quarantine import MalformedInputError, Quarantine
 from quadrille.sources.tables import READING_WIDTH, SCHEMAS
 from quadrille.streaming import ratings, readings, recommendations, words
-from quadrille.workspace import write_table
+from quadrille.tuning import settings
+from quadrille.workspace import OUTPUT_SETTING, write_table
 
 PREVIEW_ROWS = 20
 
@@ -58,6 +63,7 @@ _USER_ERRORS = (
     AnalysisException,
     MalformedInputError,
     anomaly.DegenerateModelError,
+    incremental.UnnamedBatchError,
 )
 
 
@@ -113,6 +119,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--rank", type=int, default=DEFAULT_SETTINGS.rank)
     sub.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.iterations)
 
+    command("evaluate", _evaluate, "model", "ratings")
+    sub = command("publish", _publish, "model", "ratings", "movies", "table")
+    sub.add_argument("--top", type=int, default=LIST_LENGTH)
+    sub = command("refresh", _refresh, "model", "ratings", "table")
+    sub.add_argument("--since", type=date.fromisoformat, required=True, help="a UTC day, as 2025-06-01")
+
     sub = command("load", _load, "input", "output", parses_text=True)
     sub.add_argument("--format", choices=_LOADERS, required=True)
 
@@ -128,6 +140,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command("query", _query, "name", "folder")
     sub.add_argument("--output", help="new Parquet table for the whole result")
+    sub.add_argument("--keep", help="folder for the models, logs and saved state of the query")
     return parser
 
 
@@ -188,6 +201,26 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     _preview(result.top.orderBy("place"))
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Measure a saved factor model on each set of a Parquet table of ratings."""
+    _preview(serving.evaluate(FactorModel.load(spark, args.model), split(_ratings(spark, args))))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace a stored table by every user's best unrated movies under a saved factor model."""
+    model = FactorModel.load(spark, args.model)
+    movies = current_entries(spark.read.schema(SCHEMAS["movies"]).parquet(args.movies))
+    _preview(serving.publish_lists(model, _ratings(spark, args), movies, args.table, k=args.top))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the vectors of recently active users up to date in a stored table."""
+    model, users = FactorModel.load(spark, args.model), serving.UserFactors(spark, args.table)
+    if users.table.note() is None:
+        users.reset(model)
+    _preview(users.refresh(model, _ratings(spark, args), since=midnight(args.since)))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Convert text files into a typed Parquet table."""
     filesystem.require_absent(spark, args.output)
@@ -207,7 +240,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     elif args.kind == "words":
         incremental.WordLedger(spark, args.table).merge(batch("corpus_lines"))
     else:
-        incremental.DailyGaussians(spark, args.table, READING_WIDTH).merge(batch("server_readings"))
+        models = incremental.DailyGaussians(spark, args.table, READING_WIDTH)
+        models.merge(batch("server_readings"), args.batch)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -228,10 +262,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.name not in known:
         listing = "".join(f"\n  {name}: {inspect.getdoc(query)}" for name, query in known.items())
         raise UsageError(f"there is no query named {args.name}; these exist:{listing}")
-    result = known[args.name](spark, args.folder)
+    with settings(spark, {OUTPUT_SETTING: args.keep} if args.keep else {}):
+        result = known[args.name](spark, args.folder)
     _preview(write_table(result, args.output) if args.output else result)
 
 
+def _ratings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return usable(spark.read.schema(SCHEMAS["ratings"]).parquet(args.ratings))
+
+
 def _quarantine(args: Namespace) -> Quarantine:
     return Quarantine(args.quarantine, args.strict)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.sources.text import with_line_numbers
-from quadrille.workspace import new_folder, observed, scratch_table
+from quadrille.workspace import continued_folder, observed, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ class Quarantine:
             raise MalformedInputError(
                 f"{summary}, such as {example.line!r} in {example.file} ({example.reason})"
             )
-        path = self.path or new_folder(bad.sparkSession, "quarantine")
+        path = self.path or continued_folder(bad.sparkSession, "quarantine")
         row_id = F.col("row_id") if "row_id" in bad.columns else F.lit(None).cast("bigint")
         bad.select(
             "file", row_id.alias("row_id"), "line", "reason", F.now().alias("quarantined_at")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrille import filesystem
-
 SCHEMAS = {
     "corpus_lines": "line_id bigint, file_name string, text string, written_at timestamp",
     "documents": "doc_id bigint, text string",
@@ -39,28 +36,12 @@ READING_WIDTH = 11
 EMBEDDING_WIDTH = 64
 DATASET_WIDTHS = {"bivariate": 2, "multivariate": READING_WIDTH}
 
-_MIN_TEXT_TASK_BYTES = 512 << 10
-_WELL_SPLIT_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """:func:`read_table` for text, where a row takes far longer to process than to move.
-
-    A table with too few row groups to occupy all cores is dealt out over them first.
-    """
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    n_bytes = filesystem.size(spark, f"{folder}/{name}.parquet")
-    if not _MIN_TEXT_TASK_BYTES < n_bytes < cores * _WELL_SPLIT_BYTES_PER_CORE:
-        return table
-    return table.repartition(min(cores, math.ceil(n_bytes / _MIN_TEXT_TASK_BYTES)), table.columns[0])
-
-
 def report_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of figures, such as one per trained model, as a DataFrame."""
     struct = StructType.fromDDL(schema)

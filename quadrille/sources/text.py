@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrille import filesystem
 from quadrille.operators.skew import attach
+from quadrille.tuning import MAX_PARTITIONS, settings
 from quadrille.workspace import new_folder
 
 # Together these columns order lines by file name and then by their place in the file.
@@ -72,5 +73,13 @@ def restore_text(archive: DataFrame, *, ordered: bool = False) -> str:
     needs_decoy = starts_file & line.startswith(_BYTE_ORDER_MARK)
     guarded = F.when(needs_decoy, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     path = f"{new_folder(archive.sparkSession, 'restored', keep=False)}/lines"
-    archive.select(guarded).write.text(path)
+    # Files are read in name order, which is their true order only while their numbers are equally long.
+    n_files = min(int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
+    short_names = {
+        "spark.sql.shuffle.partitions": n_files,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_files,
+        "spark.sql.files.maxRecordsPerFile": 0,
+    }
+    with settings(archive.sparkSession, short_names):
+        archive.select(guarded).write.text(path)
     return path

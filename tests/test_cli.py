@@ -6,6 +6,8 @@ import pytest
 
 from quadrille import cli
 from quadrille.jobs.incremental import CurrentRatings
+from quadrille.jobs.serving import UserFactors
+from quadrille.operators.recommend.factors import FactorModel
 from quadrille.sources.formats import read_word_counts
 from quadrille.streaming.readings import AlertStream
 from tests.odd_tables import write_rows
@@ -79,3 +81,31 @@ def test_named_queries(spark, run, odd_folder, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 33
     assert run("query", "nonsense", odd_folder) == 1
     assert "link_degrees: Every page's degrees" in capsys.readouterr().err
+
+
+def test_a_query_that_keeps_its_state_resumes_from_it(run, odd_folder, tmp_path):
+    command = ("query", "page_rank_resume", odd_folder, "--keep", tmp_path)
+    assert run(*command) == 0
+    saves = sorted(tmp_path.glob("resumable-ranks/_commits/*"))
+    assert saves and run(*command) == 0
+    assert sorted(tmp_path.glob("resumable-ranks/_commits/*")) == saves
+
+
+def test_a_kept_model_has_a_fixed_name_and_is_not_overwritten(run, odd_folder, tmp_path):
+    command = ("query", "multivariate_scores", odd_folder, "--keep", tmp_path)
+    assert (run(*command), run(*command)) == (0, 1)
+    assert json.loads((tmp_path / "multivariate-model/model.json").read_text())["n"] > 0
+
+
+def test_serving_from_a_saved_model(spark, run, tmp_path, capsys):
+    model, ratings, movies, lists, users = (tmp_path / name for name in ("m", "r", "c", "lists", "users"))
+    vectors = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id bigint, factors array<double>")
+    FactorModel(vectors, vectors, rank=1).save(str(model))
+    write_rows(ratings, "ratings", [(1, 1, 3.3, instant(), instant())])
+    write_rows(movies, "movies", [(1, 1, "Seen", None), (2, 2, "Suggested", None)])
+
+    assert run("evaluate", model, ratings) == 0 and "rmse" in capsys.readouterr().out
+    assert run("publish", model, ratings, movies, lists, "--top", 1) == 0
+    assert capsys.readouterr().out.count("Suggested") == 2
+    assert run("refresh", model, ratings, users, "--since", "2025-06-01") == 0
+    assert as_dict(UserFactors(spark, str(users)).read()) == {1: [pytest.approx(3.0)], 2: [2.0]}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS
 from quadrille.operators.recommend.catalogue import with_titles
 from quadrille.operators.recommend.evaluation import errors_by_set
-from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, solve_factors
+from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, normal_equations
 from quadrille.operators.recommend.ratings import RATING_COLUMNS
 from quadrille.operators.skew import attach
 from quadrille.sources.stored import StoredTable, newest_wins
@@ -71,7 +71,7 @@ class UserFactors:
         """
         active = ratings.where(F.col("rated_at") >= since).select("user_id").distinct()
         histories = attach(ratings.select(*RATING_COLUMNS), active, ["user_id"], "left_semi")
-        solved = solve_factors(histories, "user_id", model.items, model.rank, reg_param)
+        solved = normal_equations(histories, "user_id", model.items, model.rank, reg_param).solutions()
         version = (self.table.note() or 0) + 1
         self.table.add(solved.withColumn("version", F.lit(version)), note=version)
         return self.table.last_written().where(F.col("version") == version).drop("version")

@@ -62,14 +62,14 @@ class Network:
     def layout(self) -> AbstractContextManager[None]:
         return fixed_layout(self.edges.sparkSession, self.partitions)
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """From ``src, value`` to ``id, inflow``: the weighted sum that reaches each target."""
+    def send(self, values: DataFrame, gather: str = "sum(weight * value)") -> DataFrame:
+        """From ``src, value`` to ``id, inflow``: the aggregate ``gather`` of what reaches each target."""
         keys = ["src"]
         if self.hubs:
             values, keys = self.hubs.replicate(values), ["src", SLICE]
         return (
             self.edges.join(values.hint("shuffle_hash"), keys)
             .groupBy(F.expr("dst AS id"))
-            .agg(F.expr("sum(weight * value) AS inflow"))
+            .agg(F.expr(f"{gather} AS inflow"))
             .hint("shuffle_hash")
         )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import filesystem
@@ -18,6 +18,7 @@ from quadrille.functions.numeric import dot
 from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
 from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each
+from quadrille.workspace import scratch_table
 
 LIST_LENGTH = 10
 
@@ -133,7 +134,26 @@ def _top(
     return best.toDF(query_key, "place", candidate_key, "score")
 
 
-def solve_factors(
+@dataclass(frozen=True)
+class NormalEquations:
+    """One small linear system per ``id``, as a row of ``n_ratings``, ``triangle`` and ``targets``."""
+
+    rows: DataFrame
+    solver: Callable[[str, str, str], Column]
+
+    def solve_for(self, right_side: str) -> Column:
+        """Each row's solution for the vector in the column ``right_side``."""
+        return self.solver("n_ratings", "triangle", right_side)
+
+    def solutions(self) -> DataFrame:
+        """``id``, ``n_ratings`` and the ``factors`` that fit the ratings best."""
+        return self.rows.select("id", "n_ratings", self.solve_for("targets").alias("factors"))
+
+    def stored(self) -> NormalEquations:
+        return NormalEquations(scratch_table(self.rows), self.solver)
+
+
+def normal_equations(
     ratings: DataFrame,
     side: str,
     fixed: DataFrame,
@@ -141,12 +161,12 @@ def solve_factors(
     reg_param: float,
     *,
     implicit: bool = False,
-) -> DataFrame:
-    """The best vector for each ``side`` value (``user_id`` or ``item_id``) given the other side's.
+) -> NormalEquations:
+    """What defines the best vector of each ``side`` value (``user_id`` or ``item_id``), given the other's.
 
-    Returns ``id``, ``n_ratings`` and ``factors``; the penalty is ``reg_param`` times ``n_ratings``,
-    and ratings of partners missing from ``fixed`` are ignored. The normal equations are summed by
-    an ordinary aggregate, so a user or item of any size becomes one short row to solve.
+    The penalty is ``reg_param`` times ``n_ratings``, and ratings of partners missing from ``fixed``
+    are ignored. The equations are summed by an ordinary aggregate, so a user or item of any size
+    becomes one short row to solve.
 
     With ``implicit``, a positive rating ``r`` asks for a product of 1 with weight ``1 + r``, and
     every unrated partner asks for 0 with weight 1.
@@ -182,5 +202,4 @@ def solve_factors(
             F.expr(summed([f"{target} * x{i}" for i in range(rank)])).alias("targets"),
         )
     )
-    solution = F.arrow_udf(solve, "array<double>")("n_ratings", "triangle", "targets")
-    return equations.select("id", "n_ratings", solution.alias("factors"))
+    return NormalEquations(equations, F.arrow_udf(solve, "array<double>"))

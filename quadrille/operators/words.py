@@ -25,12 +25,15 @@ _SKETCH_MERGE_GROUPS = 128
 def tokenize(texts: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """One row per ``word`` occurrence, next to the columns named in ``keep``.
 
-    With ``keep_empty`` each text must be a single line, and the empty pieces before and between
-    its delimiters count as the word ``''``.
+    With ``keep_empty`` a text is first cut into lines, and the empty pieces before and between each
+    line's delimiters count as the word ``''``. An empty text is one empty line.
     """
-    line = F.col("text")
-    pieces = text.fields(line, text.WORD_DELIMITERS) if keep_empty else text.words(line)
-    return texts.select(*keep, F.explode(pieces).alias("word"))
+    whole = F.col("text")
+    if not keep_empty:
+        return texts.select(*keep, F.explode(text.words(whole)).alias("word"))
+    lines = F.when(whole.contains("\n") | whole.contains("\r"), text.lines(whole)).otherwise(F.array(whole))
+    pieces = text.fields(F.col("_line"), text.WORD_DELIMITERS)
+    return texts.select(*keep, F.explode(lines).alias("_line")).select(*keep, F.explode(pieces).alias("word"))
 
 
 def count_words(texts: DataFrame, *keys: str, keep_empty: bool = False) -> DataFrame:
@@ -39,6 +42,19 @@ def count_words(texts: DataFrame, *keys: str, keep_empty: bool = False) -> DataF
     return tokens.groupBy(*keys, "word").agg(F.count("*").alias("n"))
 
 
+def index_words(documents: DataFrame) -> DataFrame:
+    """Per ``word`` and ``doc_id``: its occurrences ``n``, and the ascending ``line_numbers``, from 0.
+
+    Words are those of :func:`tokenize` with ``keep_empty``, but an empty document has no line.
+    """
+    return (
+        documents.select("doc_id", F.posexplode(text.lines(F.col("text"))).alias("number", "line"))
+        .withColumn("word", F.explode(text.fields(F.col("line"), text.WORD_DELIMITERS)))
+        .groupBy("word", "doc_id")
+        .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("number")).alias("line_numbers"))
+    )
+
+
 def count_words_and_documents(documents: DataFrame) -> DataFrame:
     """Each word's occurrences ``n`` and the number of rows holding it, ``n_docs``.
 

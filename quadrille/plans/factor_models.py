@@ -13,8 +13,9 @@ from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings
 from quadrille.operators.recommend.baselines import popular_lists
 from quadrille.operators.recommend.catalogue import with_titles
 from quadrille.operators.recommend.evaluation import list_quality
-from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel
+from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, normal_equations
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, in_set
+from quadrille.operators.recommend.reasons import with_reasons
 from quadrille.operators.stacking import stack
 from quadrille.plans.inputs import movie_catalogue, rating_sets, usable_ratings
 from quadrille.sources.replay import Feed
@@ -72,6 +73,18 @@ def als_top_ten_unseen(spark: SparkSession, folder: str) -> DataFrame:
     return publish_lists(_saved_model(rated), rated, movies, new_folder(spark, "recommendations"))
 
 
+def recommendation_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's ten best unrated movies, each with the rated one that speaks most for it."""
+    rated = usable_ratings(spark, folder)
+    trained = als.train(rated)
+    users = normal_equations(rated, "user_id", trained.items, trained.rank, DEFAULT_SETTINGS.reg_param).stored()
+    # Solved once more in double precision, the scores are exactly the sums of their contributions.
+    model = FactorModel(users.solutions().drop("n_ratings"), trained.items, trained.rank)
+    model = model.save(new_folder(spark, "factor-model"))
+    lists = model.restricted(items=movie_catalogue(spark, folder)).top_items(seen=rated)
+    return with_reasons(lists, rated, model, users)
+
+
 def als_movie_audience(spark: SparkSession, folder: str) -> DataFrame:
     """For every movie, the ten users most likely to love it among those who haven't rated it."""
     rated = usable_ratings(spark, folder)

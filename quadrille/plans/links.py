@@ -14,11 +14,12 @@ from quadrille.jobs.page_rank import ResumableRanking, as_pages, refresh_ranks
 from quadrille.operators.anomaly.fleet import flag_unusual
 from quadrille.operators.graph import links
 from quadrille.operators.graph.components import connected_components
+from quadrille.operators.graph.cycles import strong_components
 from quadrille.operators.graph.page_rank import converge, leading_nodes, page_rank
 from quadrille.operators.ordering import top_per_group
 from quadrille.sources.replay import batches
 from quadrille.sources.tables import read_table
-from quadrille.workspace import checkpoint, new_folder
+from quadrille.workspace import checkpoint, continued_folder, new_folder
 
 # The first day of the week of recrawls.
 RECRAWL_START = date(2025, 6, 24)
@@ -52,7 +53,7 @@ def page_rank_personalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_rank_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The progress log of twenty iterations, run in two sittings that share only saved state."""
-    saves = new_folder(spark, "resumable-ranks")
+    saves = continued_folder(spark, "resumable-ranks")
     for last_iteration in (8, 20):
         ResumableRanking(spark, saves).run_until(_links(spark, folder), last_iteration)
     return ResumableRanking(spark, saves).progress()
@@ -61,7 +62,7 @@ def page_rank_resume(spark: SparkSession, folder: str) -> DataFrame:
 def page_rank_recrawl(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's converged rank before and after the last week of recrawls."""
     crawls = read_table(spark, folder, "page_links")
-    stored = new_folder(spark, "stored-ranks")
+    stored = continued_folder(spark, "stored-ranks")
     old, new = (
         refresh_ranks(links.complete_links(links.newest_crawls(known)), stored)
         for known in (crawls.where(F.col("crawled_at") < midnight(RECRAWL_START)), crawls)
@@ -117,6 +118,12 @@ def link_components(spark: SparkSession, folder: str) -> DataFrame:
     return members.selectExpr("name AS page", "component", "size AS n_pages")
 
 
+def rank_traps(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of pages that all reach one another, and which of them let no rank out again."""
+    members = strong_components(_links(spark, folder))
+    return members.withColumnsRenamed({"name": "page", "component": "group_name", "size": "n_pages"})
+
+
 def link_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the crawls batch by batch into a stored graph, and return its current links."""
     snapshot = LinkSnapshot(spark, new_folder(spark, "link-snapshot"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille import filesystem
 from quadrille.jobs.incremental import DailyGaussians
 from quadrille.operators.anomaly import bivariate, gaussian, moments, thresholds, timeline
 from quadrille.operators.anomaly.bivariate import BivariateGaussian
+from quadrille.operators.anomaly.drift import drift_report
 from quadrille.operators.anomaly.fleet import detect_per_group
 from quadrille.operators.anomaly.gaussian import Gaussian
 from quadrille.operators.anomaly.mixture import Mixture
@@ -159,6 +161,13 @@ def host_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def host_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every server and metric, whether its live values still follow the fleet's training values."""
+    train, live = (_readings(spark, folder, set_name) for set_name in ("train", "live"))
+    report = drift_report(train, live, READING_WIDTH, ["host"])
+    return report.withColumnsRenamed({"n_baseline": "n_train", "n": "n_live"})
+
+
 def outlier_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """The three metrics that contribute most to each outlier's distance."""
     readings = _readings(spark, folder).select("reading_id", "features")
@@ -225,6 +234,7 @@ def label_feedback_stream(spark: SparkSession, folder: str) -> DataFrame:
     labels = Feed(read_table(spark, folder, "reading_labels"), "labelled_at")
     stream = streams.FeedbackStream(spark, readings.inbox, output, detector, labels.inbox)
     stream.replay(readings, labels)
+    filesystem.write_json(spark, f"{output}/report.json", {"n_late": stream.n_late()})
     return stream.daily_confusion()
 
 

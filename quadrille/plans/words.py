@@ -10,7 +10,7 @@ from quadrille.operators import words
 from quadrille.operators.graph.page_rank import page_rank
 from quadrille.operators.stacking import stack
 from quadrille.sources.replay import Feed
-from quadrille.sources.tables import read_table, read_texts
+from quadrille.sources.tables import read_table
 from quadrille.sources.text import restore_text
 from quadrille.streaming.words import WordCountStream
 from quadrille.tuning import settings
@@ -28,7 +28,13 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's occurrences in the documents, and how many documents hold it."""
-    return words.count_words_and_documents(read_texts(spark, folder, "documents"))
+    return words.count_words_and_documents(read_table(spark, folder, "documents"))
+
+
+def document_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store an index of the documents and lines that hold each word."""
+    index = words.index_words(read_table(spark, folder, "documents"))
+    return write_table(index, f"{new_folder(spark, 'word-index')}/index")
 
 
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,4 +78,4 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_texts(spark, folder, "corpus_lines")
+    return read_table(spark, folder, "corpus_lines")

@@ -47,3 +47,15 @@ WORDS_AND_THEIR_TIMES = f"""
 SELECT word, count(*) AS n, min(written_at) AS first_seen_at, max(written_at) AS last_seen_at
 FROM ({_TOKENS}) GROUP BY word
 """
+
+LINES_HOLDING_EACH_WORD = r"""
+WITH split AS (
+    SELECT doc_id, regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)\z', ''), '\r\n|\n|\r') AS lines
+    FROM documents WHERE text <> ''),
+numbered AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines)))::INT AS number FROM split),
+tokens AS (
+    SELECT doc_id, number, unnest(regexp_split_to_array(rtrim(line, e' \t,:.!'), '[ \t,:.!]')) AS word
+    FROM numbered WHERE NOT regexp_full_match(line, '[ \t,:.!]+'))
+SELECT word, doc_id, count(*) AS n, list_sort(list(DISTINCT number)) AS line_numbers
+FROM tokens GROUP BY word, doc_id
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import top_per_group
 from quadrille.operators.recommend.als import DEFAULT_SETTINGS, AlsSettings, train
-from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, solve_factors
+from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel, normal_equations
 from quadrille.operators.recommend.ratings import is_usable, usable
 from quadrille.operators.skew import Lookup
 from quadrille.operators.stacking import stack
@@ -109,9 +109,9 @@ class RecommendationStream(FileStream):
         model, settings = self.model(), self.settings
 
         def solve(ratings: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
-            solved = solve_factors(
+            solved = normal_equations(
                 ratings, side, fixed, model.rank, settings.reg_param, implicit=settings.implicit
-            )
+            ).solutions()
             return checkpoint(solved.select("id", F.col("factors").cast("array<float>")))
 
         known_items = model.items.select("id", "factors")

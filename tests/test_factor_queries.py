@@ -111,6 +111,20 @@ def test_unseen_lists(outcome):
     assert_same_rows(outcome.rows, [(u, place, i, titles[i], score) for u, place, i, score in best])
 
 
+@running(queries.recommendation_reasons, ODD)
+def test_reasons(outcome):
+    (users, items), rated = saved_factors(outcome), usable_ratings(outcome.folder)
+    catalogue = set(read_pandas(outcome.folder, "movies").item_id)
+    expected = []
+    for user, place, item, _ in top_lists(users, {i: items[i] for i in items if i in catalogue}, 10, pairs(rated)):
+        own = rated[rated.user_id == user]
+        vectors = np.array([items[i] for i in own.item_id])
+        weights = np.linalg.solve(vectors.T @ vectors + 0.1 * len(own) * np.eye(10), items[item])
+        parts = (own.rating * (vectors * weights).sum(axis=1)).groupby(own.item_id).sum()
+        expected.append((user, place, item, parts.sum(), parts.idxmax(), parts.max()))
+    assert_same_rows(outcome.rows, expected)
+
+
 @running(queries.als_movie_audience, ODD)
 def test_audiences(outcome):
     users, items = saved_factors(outcome)

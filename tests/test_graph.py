@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrille.jobs.page_rank import ResumableRanking, rank_files, refresh_ranks
 from quadrille.operators.graph.components import connected_components
+from quadrille.operators.graph.cycles import strong_components
 from quadrille.operators.graph.link_graph import LinkGraph
 from quadrille.operators.graph.page_rank import converge, page_rank
 from quadrille.operators.propagation import Network
@@ -149,3 +150,33 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(600).where("id != 399").selectExpr("id + 1 AS src", "id AS dst")
     expected = [(n, 0, 400) if n < 400 else (n, 400, 201) for n in range(601)]
     assert_same_rows(connected_components(links), expected)
+
+
+def groups_by_closure(links):
+    """The rows of ``strong_components``, from the full matrix of who reaches whom."""
+    links = links.dropna(subset=["src", "dst"])
+    codes, names = pd.factorize(pd.concat([links.src, links.dst]), sort=True)
+    src, dst = np.split(codes, 2)
+    reaches = np.eye(len(names), dtype=np.float32)
+    reaches[src, dst] = 1
+    for _ in range(len(names).bit_length()):
+        reaches = np.sign(reaches @ reaches)
+    first = (reaches * reaches.T).argmax(axis=1)
+    rows = []
+    for name, group in zip(names, first, strict=True):
+        starts, ends = first[src] == group, first[dst] == group
+        n_in, n_out = (ends & ~starts).sum(), (starts & ~ends).sum()
+        rows.append((name, names[group], (first == group).sum(), n_in, n_out, starts.any() and not n_out))
+    return rows
+
+
+def test_a_long_ring_is_one_group_and_a_path_between_rings_is_none(spark):
+    ring = [(f"r{n}", f"r{(n + 1) % 30}") for n in range(30)]
+    pairs = [*ring, ("r7", "p"), "pq", "qa", "ab", "ba", "ba", "ss", "qz"]
+    links = link_table(spark, pairs)
+    assert_same_rows(strong_components(links), groups_by_closure(links.toPandas()))
+
+
+@running(queries.rank_traps)
+def test_rank_traps(outcome):
+    assert_same_rows(outcome.rows, groups_by_closure(read_pandas(outcome.folder, "page_links")))

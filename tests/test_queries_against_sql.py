@@ -58,6 +58,7 @@ STATEMENTS = {
     readings.threshold_curve: readings_sql.RATES_AT_EACH_THRESHOLD,
     readings.confusion_by_host: readings_sql.CONFUSION_OF_HOSTS,
     readings.threshold_cross_validation: readings_sql.THRESHOLDS_ON_HELD_OUT_FOLDS,
+    readings.host_drift_report: readings_sql.DRIFT_OF_HOSTS,
     readings.anomaly_episodes: readings_sql.RUNS_OF_FLAGGED_READINGS,
     readings.rolling_baseline_scores: readings_sql.DENSITIES_AGAINST_PREVIOUS_WEEK,
     readings.anomaly_alert_stream: readings_sql.LIVE_ALERTS,
@@ -66,6 +67,7 @@ STATEMENTS = {
     readings.label_feedback_stream: readings_sql.CONFUSION_OF_DAYS,
     words.word_count_job: words_sql.TOKEN_COUNTS,
     words.document_word_count: words_sql.WORDS_AND_THEIR_DOCUMENTS,
+    words.document_word_index: words_sql.LINES_HOLDING_EACH_WORD,
     words.top_words_per_file: words_sql.MOST_FREQUENT_WORDS_OF_FILES,
     words.word_frequency_ranks: words_sql.VOCABULARY_BY_FREQUENCY,
     words.keyword_rank: words_sql.RANKS_OF_WORDS,

@@ -10,7 +10,7 @@ from quadrille.operators import words
 from quadrille.plans import words as queries
 from quadrille.sources.text import restore_text, write_lines
 from tests.query_runs import LARGER_SAMPLE, ODD, running
-from tests.support import as_dict, data_folder, read_pandas, text_file
+from tests.support import as_dict, assert_same_rows, data_folder, read_pandas, text_file
 
 LINES = ["a, b.", "", "...", " a", "A b;"]
 
@@ -41,6 +41,14 @@ def test_job_reads_windows_line_ends_and_several_files(spark, tmp_path):
     assert as_dict(counts) == {"x": 2, "y": 2}
 
 
+def test_a_text_is_cut_into_lines_before_empty_words_are_counted(spark):
+    texts = ["a b\nc d", "a, b.\r\n\r...\n a\r\n", "\n", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert as_dict(words.count_words(documents, keep_empty=True)) == {"a": 3, "b": 2, "c": 1, "d": 1, "": 4}
+    expected = [("", 1, 3, [0, 1, 3]), ("a", 1, 2, [0, 3]), ("b", 1, 1, [0]), ("", 2, 1, [0])]
+    assert_same_rows(words.index_words(documents).where("doc_id > 0"), expected)
+
+
 def test_job_refuses_an_existing_output(spark, tmp_path):
     source = text_file(tmp_path / "in.txt", LINES)
     with pytest.raises(FileExistsError):

@@ -4,7 +4,8 @@ With shingles ordered from the rarest, two similar sets have at least two of the
 common. Small sets find each other by listing every two-element subset of that prefix. Large sets,
 which would have too many subsets, scan the inverted lists of their prefix instead. The size that
 parts the two is the one with the lowest estimated cost (Deng, Tao and Li, "Overlap set similarity
-joins with theoretical guarantees", 2018). Each candidate pair is then checked on its whole sets.
+joins with theoretical guarantees", 2018). A pair that meets early enough to be similar is checked on
+its prefixes, and then on its whole sets.
 
 Two steps keep big groups from costing the square of their size. Identical sets take part once. And
 the members of a crowded list are first checked against one of them; sets that are connected by
@@ -33,6 +34,8 @@ CROWDED_LIST = Limit("spark.quadrille.llm.crowdedList", 8)
 LIST_SLICE = Limit("spark.quadrille.llm.listSlice", 256)
 
 _SUBSET_SIZE = 2
+# Shuffling an index entry takes about as long as this many steps along a list.
+_ENTRY_STEPS = 20
 
 
 def similar_groups(
@@ -58,7 +61,7 @@ def similar_groups(
     copies = originals.attach_to(sharing.select("digest", F.col("id").alias("dst")), ["digest"])
 
     sets = distinct.where("tokens IS NOT NULL")
-    checker = _Checker(Lookup.of(sets.select("id", "size", "tokens")), min_percent)
+    checker = _Checker(Lookup.unbounded(sets.select("id", "size", "tokens")), min_percent)
     postings = sets.select("id", "size", F.inline("prefix"))
     crowd_links = checker.links(_pairs_with_centres(postings))
     probes = stored(_open_prefixes(postings, numbered_components(crowd_links)))
@@ -81,15 +84,23 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 8
 
 
 def cheapest_boundary(probes: DataFrame) -> int:
-    """The size from which sets should scan lists, given each one's ``size``, ``open`` and ``scan_cost``.
+    """The size from which sets should scan lists, given their ``size, group, open, scan_cost``.
 
-    Sizes are rounded up to quarter octaves, so that no more than some hundred rows are collected.
+    Either way a set pays for its index entries, and a step for each entry of another group that these
+    meet. For subsets that is measured on one subset per set. Sizes are rounded up to quarter octaves,
+    so that no more than some hundred rows are collected.
     """
-    n_open = F.size("open").cast("double")
-    # The sets that share two tokens are between one and all of those on a list: take the middle.
-    subset_cost = n_open * (n_open - 1) / 2 * F.sqrt(F.col("scan_cost") / n_open)
-    by_size = probes.groupBy(F.ceil(F.pow(2.0, F.ceil(4 * F.log2("size")) / 4)).alias("up_to"))
-    savings = sorted(by_size.agg(F.sum(F.col("scan_cost") - subset_cost)).collect())
+    n_open, n_sets = F.size("open").cast("double"), F.sum("n")
+    up_to = F.ceil(F.pow(2.0, F.ceil(4 * F.log2("size")) / 4)).alias("up_to")
+    by_group = probes.groupBy(up_to, F.slice("open.token", 1, _SUBSET_SIZE).alias("sample"), "group").agg(
+        F.count("*").cast("double").alias("n"),
+        F.sum(n_open * (n_open - 1) / 2).alias("n_subsets"),
+        F.sum(n_open * _ENTRY_STEPS + F.col("scan_cost")).alias("scan_cost"),
+    )
+    # Two sets draw from the subsets of their union, which can be four times as many as their own.
+    subset_cost = F.sum("n_subsets") * (_ENTRY_STEPS + 4 * (n_sets - F.sum(F.pow("n", 2)) / n_sets))
+    by_sample = by_group.groupBy("up_to", "sample").agg((F.sum("scan_cost") - subset_cost).alias("saving"))
+    savings = sorted(by_sample.groupBy("up_to").agg(F.sum("saving")).collect())
     boundaries = [0, *[up_to + 1 for up_to, _ in savings]]
     return max(zip(accumulate([saving for _, saving in savings], initial=0.0), boundaries, strict=True))[1]
 
@@ -102,14 +113,18 @@ class _Checker:
     min_percent: int
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        sides = {
-            end: self.sets.renamed({"id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"})
-            for end in ("src", "dst")
-        }
-        both = attach_each(stored(candidates), sides)
-        common = F.size(F.array_intersect("src_tokens", "dst_tokens"))
         needed = _needed_overlap("src_size + dst_size", self.min_percent)
-        return stored(both.where(common >= needed).select("src", "dst"))
+        return stored(_having_in_common(candidates, self.sets, needed))
+
+
+def _having_in_common(pairs: DataFrame, sets: Lookup, needed: Column) -> DataFrame:
+    """The pairs whose ``tokens`` overlap as much as their ``src_size`` and ``dst_size`` call for."""
+    sides = {
+        end: sets.renamed({"id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"})
+        for end in ("src", "dst")
+    }
+    common = F.size(F.array_intersect("src_tokens", "dst_tokens"))
+    return attach_each(stored(pairs), sides).where(common >= needed).select("src", "dst")
 
 
 def _needed_overlap(both_sizes: str, min_percent: int) -> Column:
@@ -162,17 +177,17 @@ def _on_open_lists(entries: DataFrame, key: str) -> DataFrame:
 
 
 def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
-    """Per set, the prefix tokens still ``open`` to other groups, and the overlap that it has ``room`` for."""
+    """Per set, the prefix tokens that are still ``open`` to other groups.
+
+    Each has the ``room`` that is left for an overlap if no rarer shingle is part of it.
+    """
     grouped = attach(postings, connected, ["id"], "left").withColumn("group", F.coalesce("component", "id"))
     others = F.when(F.expr("group = majority"), F.expr("length - majority_size + 1")).otherwise(F.col("length"))
+    posting = F.struct("token", F.expr("size - position AS room"))
     return (
         _on_open_lists(grouped, "token")
         .groupBy("id", "size", "group")
-        .agg(
-            F.sort_array(F.collect_set("token")).alias("open"),
-            F.max(F.expr("size - position")).alias("room"),
-            F.sum(others).alias("scan_cost"),
-        )
+        .agg(F.sort_array(F.collect_set(posting)).alias("open"), F.sum(others).alias("scan_cost"))
         .where(F.size("open") >= _SUBSET_SIZE)
     )
 
@@ -180,12 +195,15 @@ def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
 def _index_entries(probes: DataFrame, boundary: int, min_percent: int) -> DataFrame:
     """Subsets of the small sets, and tokens of the large ones and of any that could match those."""
 
-    def entries(sets: DataFrame, keys: Column, is_subset: bool) -> DataFrame:
-        key = F.explode(keys).alias("key")
-        return sets.select("id", "size", "group", "room", F.lit(is_subset).alias("is_subset"), key)
+    def entries(sets: DataFrame, postings: Column, is_subset: bool) -> DataFrame:
+        listed = F.inline(postings).alias("key", "room")
+        return sets.select("id", "size", "group", F.lit(is_subset).alias("is_subset"), listed)
+
+    def subset(one: Column, other: Column) -> Column:
+        return F.struct(F.xxhash64(one["token"], other["token"]), F.least(one["room"], other["room"]) + 1)
 
     def subsets_ending_in(last: Column, index: Column) -> Column:
-        return F.transform(F.slice("open", 1, index), lambda first: F.xxhash64(first, last))
+        return F.transform(F.slice("open", 1, index), lambda first: subset(first, last))
 
     small = probes.where(F.col("size") < boundary)
     scanned = probes.where(F.col("size") * 100 >= boundary * min_percent)
@@ -194,25 +212,46 @@ def _index_entries(probes: DataFrame, boundary: int, min_percent: int) -> DataFr
 
 
 def _candidates(probes: DataFrame, boundary: int, min_percent: int) -> DataFrame:
-    """The pairs from different groups that meet on as many lists as similar sets would have to."""
-    slice_length = LIST_SLICE.get(probes.sparkSession)
-    entries = _on_open_lists(_index_entries(probes, boundary, min_percent), "key")
-    entries = stored(entries.withColumn("n_slices", F.ceil(F.col("length") / slice_length)))
-    # A list's largest group is only ever scanned, so its members don't meet each other.
-    scanning = entries.where("group <> majority").withColumn("slice", F.expr("explode(sequence(1, n_slices))"))
-    scanned = entries.withColumn("slice", F.pmod(F.xxhash64("id"), "n_slices") + 1)
-
-    needed = _needed_overlap("a.size + b.size", min_percent)
+    """The pairs from different groups whose prefixes meet as early and as often as similar ones must."""
+    entries = stored(_on_open_lists(_index_entries(probes, boundary, min_percent), "key"))
+    scanning, scanned = _in_slices(entries, min_percent)
     meetings = (
         scanning.alias("a")
-        .join(scanned.alias("b"), ["key", "is_subset", "slice"])
+        .join(scanned.alias("b"), ["key", "is_subset", "band", "slice"])
         .where("b.group = b.majority OR a.group < b.group")
         .where(F.col("is_subset") | (F.greatest("a.size", "b.size") >= boundary))
-        .where(F.least("a.room", "b.room") >= needed)
+        .where(F.least("a.room", "b.room") >= _needed_overlap("a.size + b.size", min_percent))
+        .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
+    )
+    beyond_prefix = F.expr(f"(greatest(src_size, dst_size) * {min_percent} + 99) DIV 100") - _SUBSET_SIZE
+    needed = _needed_overlap("src_size + dst_size", min_percent) - beyond_prefix
+    prefixes = Lookup.unbounded(probes.select("id", "size", F.col("open.token").alias("tokens")))
+    return _having_in_common(meetings.distinct(), prefixes, needed)
+
+
+def _in_slices(entries: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The entries that scan, once for each ``band`` and ``slice`` to visit, and those that are scanned.
+
+    A long list is cut into bands of similar sizes and those into slices, and an entry only visits
+    the bands that it has room for. The largest group is only ever scanned, so its members never meet.
+    """
+    slice_length = LIST_SLICE.get(entries.sparkSession)
+    is_long = F.col("length") > slice_length
+    banded = entries.withColumn("band", F.when(is_long, F.floor(100 * F.log("size"))).otherwise(0))
+    bands = stored(
+        banded.where(is_long)
+        .groupBy("key", "band")
+        .agg(F.min("size").alias("smallest"), F.ceil(F.count("*") / slice_length).alias("n_slices"))
+    )
+    scanned = attach(banded, bands.drop("smallest"), ["key", "band"], "left").fillna({"n_slices": 1})
+    by_list = bands.groupBy("key").agg(F.collect_list(F.struct("band", "smallest", "n_slices")).alias("bands"))
+    scanning = (
+        attach(entries.where("group <> majority"), by_list, ["key"], "left")
+        .select(*entries.columns, F.inline_outer("bands"))
+        .fillna({"band": 0, "smallest": 0, "n_slices": 1})
+        .where(F.col("room") >= _needed_overlap("size + smallest", min_percent))
+    )
+    return (
+        scanning.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))")),
+        scanned.withColumn("slice", F.pmod(F.xxhash64("id"), "n_slices")),
     )
-    # All but this many of the needed shingles can lie beyond the prefixes.
-    n_tokens = needed - F.expr(f"(greatest(a.size, b.size) * {min_percent} + 99) DIV 100") + _SUBSET_SIZE
-    n_lists = F.when(F.col("is_subset"), n_tokens * (n_tokens - 1) / 2).otherwise(n_tokens)
-    pair = F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")
-    counted = meetings.groupBy(*pair).agg(F.count("*").alias("met"), F.min(n_lists).alias("required"))
-    return counted.where("met >= required").select("src", "dst")

@@ -78,13 +78,20 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
 
 
 def test_the_boundary_follows_the_costs(spark):
-    def boundary(*sets):
-        rows = [(size, list(range(n_open)), scan_cost) for size, n_open, scan_cost in sets]
-        return cheapest_boundary(spark.createDataFrame(rows, "size bigint, open array<bigint>, scan_cost bigint"))
+    def boundary(*sets, alike=False):
+        """For ten unconnected sets of each kind, which have all their tokens in common or none."""
+        rows = [
+            (size, group, [(token + (0 if alike else 1000 * group),) for token in range(n_open)], scan_cost)
+            for size, n_open, scan_cost in sets
+            for group in range(10)
+        ]
+        schema = "size bigint, group bigint, open array<struct<token: bigint>>, scan_cost bigint"
+        return cheapest_boundary(spark.createDataFrame(rows, schema))
 
     assert boundary((100, 20, 40), (1000, 200, 400)) == 0
-    assert 100 < boundary((100, 20, 200_000), (1000, 200, 400)) <= 1000
-    assert boundary((100, 20, 200_000), (1000, 200, 10**9)) > 1000
+    assert 100 < boundary((100, 20, 5000), (1000, 200, 400)) <= 1000
+    assert boundary((100, 20, 5000), (1000, 200, 400), alike=True) == 0
+    assert boundary((100, 20, 5000), (1000, 200, 10**6)) > 1000
 
 
 def test_an_empty_table_gives_no_rows(spark):

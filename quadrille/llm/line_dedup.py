@@ -3,15 +3,19 @@
 Shared lines point each document to the first one that holds them. Every such pair is aligned by
 patience diff, and the aligned blocks are deleted from the later document. A line yields one pair
 per document however many hold it, so a million copies make a million pairs and no cap is needed.
-Only hashes of lines are shuffled for that; the texts are read once more at the end.
+
+Only hashes of lines are shuffled for that. A long document is aligned in overlapping stretches, so
+that a passage which is quoted everywhere doesn't drag its whole book into every pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -19,21 +23,24 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.batches import offsets_of
 from quadrille.llm.corpus import ROW_KEY_TYPE, restore, row_key, set_aside, stored
-from quadrille.llm.patience import align
+from quadrille.llm.patience import common_blocks
 from quadrille.llm.spans import parts_between, with_removed
 from quadrille.operators.skew import Lookup, attach_each, find_hot_keys
 
-_BLOCKS = f"row_key {ROW_KEY_TYPE}, earlier {ROW_KEY_TYPE}, start int, end int"
+STRETCH_LINES = 256
+# Stretches overlap by this much on either side, so a block across a cut is seen to be long enough.
+_MARGIN_LINES = 64
+_BLOCKS = f"row_key {ROW_KEY_TYPE}, source_id bigint, start int, end int"
 
 
 def remove_shared_blocks(
-    docs: DataFrame, *, min_block_bytes: int = 50, rare_documents: int = 50, passage_bytes: int = 200
+    docs: DataFrame, *, min_block_bytes: int = 50, rare_count: int = 50, passage_bytes: int = 200
 ) -> DataFrame:
     """Delete each aligned block of at least ``min_block_bytes`` from the document with the larger id.
 
-    Two documents overlap if they share a rare line, one that at most ``rare_documents`` hold. A more
-    frequent line, such as a licence notice, counts only within ``passage_bytes`` of shared lines in a
-    row. Lines are compared without the blanks around them; blank lines go only inside a block.
+    Two documents overlap if they share a rare line, one that occurs at most ``rare_count`` times. A
+    more frequent line, such as a licence notice, counts only within ``passage_bytes`` of shared lines
+    in a row. Lines are compared without the blanks around them; blank lines go only inside a block.
 
     Replaces ``text``, and adds ``n_lines`` (before deleting), ``removed`` (runs of line numbers as
     ``start, end``, from 0) and ``copied_from``, the ids of the earlier documents.
@@ -43,20 +50,24 @@ def remove_shared_blocks(
     document. Input columns with the added names are replaced, and an empty table gives no rows.
     """
     hashed = stored(_hashed_lines(docs))
-    pairs = stored(_overlapping(hashed, min_block_bytes, rare_documents, passage_bytes))
-    lookup = Lookup.unbounded(hashed)
-    sides = {side: lookup.renamed({"row_key": side, "lines": f"{side}_lines"}) for side in pairs.columns}
-    blocks = attach_each(pairs, sides).mapInArrow(partial(_common_blocks, min_bytes=min_block_bytes), _BLOCKS)
-
-    origins = F.sort_array(F.collect_set("earlier.doc_id")).alias("copied_from")
-    lines = F.col("lines")
+    telling_bytes = F.when(F.col("count") <= rare_count, min_block_bytes).otherwise(passage_bytes)
+    pairs = stored(_overlapping(hashed, telling_bytes))
+    stretches = Lookup.unbounded(_stretches(hashed))
+    sides = {
+        side: stretches.renamed({"stretch": side, "lines": f"{side}_lines"}) for side in pairs.columns
+    }
+    align = partial(_aligned_blocks, min_bytes=min_block_bytes)
+    blocks = attach_each(pairs, sides).mapInArrow(align, _BLOCKS)
+
+    origins = F.sort_array(F.collect_set("source_id")).alias("copied_from")
+    rest = parts_between(F.col("lines"), F.col("removed"), F.size("lines"), F.slice)
     rows = (
         with_removed(set_aside(docs, row_key(), "text"), blocks, origins)
         .withColumn("lines", F.split("text", "\n"))
         .withColumns(
             {
-                "text": F.array_join(F.flatten(parts_between(lines, F.col("removed"), F.size(lines), F.slice)), "\n"),
-                "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+                "text": F.array_join(F.flatten(rest), "\n"),
+                "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
                 "copied_from": F.coalesce("copied_from", F.array()),
             }
         )
@@ -72,53 +83,80 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         fields = {"hash": F.xxhash64(line), "check": F.hash(line), "size": size, "number": number}
         return F.when(size > 0, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-    trimmed = F.transform(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: F.trim(line))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     lines = F.array_compact(F.transform(trimmed, described))
     return docs.where("text IS NOT NULL").select(row_key(), lines.alias("lines")).distinct()
 
 
-def _overlapping(hashed: DataFrame, min_block_bytes: int, rare_documents: int, passage_bytes: int) -> DataFrame:
-    """``row_key, earlier``: each document with the first holders of its telling lines."""
-    holders = hashed.select("row_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+def _stretch(index: Column) -> Column:
+    return F.struct("row_key", index.cast("int").alias("index")).alias("stretch")
+
+
+def _stretches(hashed: DataFrame) -> DataFrame:
+    def with_margins(index: Column) -> Column:
+        first = F.greatest(index * STRETCH_LINES - _MARGIN_LINES, F.lit(0))
+        return F.slice("lines", first + 1, STRETCH_LINES + 2 * _MARGIN_LINES)
+
+    indexes = F.sequence(F.lit(0), (F.size("lines") / STRETCH_LINES).cast("int"))
+    cut = hashed.select("row_key", F.posexplode(F.transform(indexes, with_margins)))
+    return cut.select(_stretch(F.col("pos")), F.col("col").alias("lines"))
+
+
+def _overlapping(hashed: DataFrame, telling_bytes: Column) -> DataFrame:
+    """Pairs of stretches: a ``later`` one, and the ``earlier`` one that first has one of its lines.
+
+    A line tells of an overlap if it lies in a run of ``telling_bytes``, which depends on its ``count``.
+    """
+    lines = hashed.select("row_key", F.posexplode("lines")).select(
+        _stretch(F.col("pos") / STRETCH_LINES), "pos", "col.hash", "col.size"
+    )
     shared = stored(
-        holders.groupBy("hash")
-        .agg(F.count("*").alias("n_holders"), F.min("row_key").alias("earlier"))
-        .where("n_holders > 1")
+        lines.groupBy("hash")
+        .agg(F.count("*").alias("count"), F.min("stretch").alias("earlier"))
+        .where("count > 1")
     )
-    lines = hashed.select("row_key", F.posexplode("lines")).select("row_key", "pos", "col.hash", "col.size")
     run = F.col("pos") - F.row_number().over(Window.partitionBy("row_key").orderBy("pos"))
-    telling_bytes = F.when(F.col("n_holders") <= rare_documents, min_block_bytes).otherwise(passage_bytes)
     return (
         Lookup.unbounded(shared)
-        .attach_to(lines, ["hash"], hot=find_hot_keys(shared, ["hash"], "n_holders"))
-        .where("earlier < row_key")
+        .attach_to(lines, ["hash"], hot=find_hot_keys(shared, ["hash"], "count"))
+        .withColumn("row_key", F.col("stretch.row_key"))
+        .where("earlier.row_key < row_key")
         .withColumn("run", run)
         .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("row_key", "run")))
         .where(F.col("run_bytes") >= telling_bytes)
-        .select("earlier", "row_key")
+        .select("earlier", F.col("stretch").alias("later"))
         .distinct()
     )
 
 
-def _common_blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+class _Lines(NamedTuple):
+    contents: list[tuple[int, int, int]]
+    sizes: list[int]
+    numbers: list[int]
+
+
+def _aligned_blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, starts, ends = [], [], []
-        sides = zip(_line_lists(batch["earlier_lines"]), _line_lists(batch["row_key_lines"]), strict=True)
-        for row, ((earlier, _, _), (later, sizes, numbers)) in enumerate(sides):
-            # Along a block, both positions and the number of the match advance together.
-            for _, block in groupby(enumerate(align(earlier, later)), lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
-                positions = [position for _, (_, position) in block]
-                if sum(sizes[position] for position in positions) >= min_bytes:
-                    rows.append(row)
-                    starts.append(numbers[positions[0]])
-                    ends.append(numbers[positions[-1]] + 1)
-        found = batch.select(["row_key", "earlier"]).take(pa.array(rows, pa.int64()))
-        yield found.append_column("start", pa.array(starts, pa.int32())).append_column("end", pa.array(ends, pa.int32()))
-
-
-def _line_lists(column: pa.ListArray) -> Iterator[tuple[list[tuple], list[int], list[int]]]:
-    """For each row: what stands for the content of its lines, their sizes and their numbers."""
+        sides = zip(_unpacked(batch["earlier_lines"]), _unpacked(batch["later_lines"]), strict=True)
+        found = [
+            (row, later.numbers[block[0]], later.numbers[block[-1]] + 1)
+            for row, (earlier, later) in enumerate(sides)
+            for block in common_blocks(earlier.contents, later.contents)
+            if sum(later.sizes[position] for position in block) >= min_bytes
+        ]
+        rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
+        yield pa.record_batch(
+            {
+                "row_key": batch["later"].field("row_key").take(rows),
+                "source_id": pc.struct_field(batch["earlier"], ["row_key", "doc_id"]).take(rows),
+                "start": starts,
+                "end": ends,
+            }
+        )
+
+
+def _unpacked(column: pa.ListArray) -> Iterator[_Lines]:
     fields = [field.to_numpy() for field in pc.list_flatten(column).flatten()]
     for start, end in pairwise(offsets_of(pc.list_value_length(column).to_numpy())):
         hashes, checks, sizes, numbers = (field[start:end].tolist() for field in fields)
-        yield list(zip(hashes, checks, sizes, strict=True)), sizes, numbers
+        yield _Lines(list(zip(hashes, checks, sizes, strict=True)), sizes, numbers)

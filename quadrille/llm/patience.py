@@ -34,6 +34,16 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[range]:
+    """The positions in ``right`` of each run of aligned items that is unbroken on both sides."""
+    blocks, previous = [], None
+    for i, j in align(left, right):
+        start = blocks.pop().start if previous == (i - 1, j - 1) else j
+        blocks.append(range(start, j + 1))
+        previous = i, j
+    return blocks
+
+
 def _unique_items(items: Sequence[Hashable], positions: range) -> dict[Hashable, int]:
     counts = Counter(items[i] for i in positions)
     return {items[i]: i for i in positions if counts[items[i]] == 1}

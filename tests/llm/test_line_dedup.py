@@ -4,8 +4,8 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quadrille.llm.line_dedup import remove_shared_blocks
-from quadrille.llm.patience import align
+from quadrille.llm.line_dedup import STRETCH_LINES, remove_shared_blocks
+from quadrille.llm.patience import align, common_blocks
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -41,6 +41,7 @@ def test_distinct_items_align_along_a_longest_common_subsequence(shuffled):
 
 def test_unique_lines_anchor_the_repeated_ones_around_them():
     assert align("x}f}y", "z}}}f}w") == [(1, 3), (2, 4), (3, 5)]
+    assert common_blocks("abXcd", "YabcdZ") == [range(1, 3), range(3, 5)]
 
 
 def test_shared_blocks_leave_the_later_document(spark, any_limits):
@@ -55,12 +56,19 @@ def test_shared_blocks_leave_the_later_document(spark, any_limits):
 def test_a_frequent_line_stays_but_a_frequent_passage_goes(spark):
     notice, passage = lines(4, 1), lines(5, 5)
     own = [lines(10 + i, 2) for i in range(30)]
-    texts, _ = cleaned(spark, [[a, *notice, b] for a, b in own], rare_documents=5)
+    texts, _ = cleaned(spark, [[a, *notice, b] for a, b in own], rare_count=5)
     assert texts == [[a, *notice, b] for a, b in own]
-    texts, _ = cleaned(spark, [[a, *passage, b] for a, b in own], rare_documents=5)
+    texts, _ = cleaned(spark, [[a, *passage, b] for a, b in own], rare_count=5)
     assert texts == [[own[0][0], *passage, own[0][1]], *own[1:]]
 
 
+def test_short_lines_across_the_cuts_of_long_documents_form_one_block(spark):
+    book, essay, verse = lines(7, 4 * STRETCH_LINES), lines(8, 2 * STRETCH_LINES), list("abcdefghij")
+    book[3 * STRETCH_LINES - 4 : 3 * STRETCH_LINES - 4] = verse
+    quoting = [*essay[: STRETCH_LINES - 7], *verse, *essay[STRETCH_LINES - 7 :]]
+    assert cleaned(spark, [book, quoting], min_block_bytes=10) == ([book, essay], [[], [0]])
+
+
 def test_every_line_survives_somewhere(spark):
     source, pool = random.Random(6), lines(6, 80)
     texts = [[line for _ in range(3) for line in pool[source.randrange(80) :][:5]] for _ in range(60)]

@@ -41,6 +41,7 @@ def schedule_sources(
     block_size: int = 4,
     epochs: int = 1,
     shortfall: float = 0.02,
+    min_used: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a stream that follows ``shares`` (``source, share``).
@@ -48,21 +49,24 @@ def schedule_sources(
     Adds ``weight``, ``epoch``, ``block`` (of ``block_size`` documents), its ``release``, ``deadline``
     and ``slot``, the document's ``position`` and whether it is ``selected``. The mix ends, and
     ``selected`` turns false, once the sources that have gone through their ``epochs`` hold more than
-    ``shortfall`` of the weight. That allowance keeps a tiny source from ending the mix for all: its
-    later slots just stay empty. A document comes once, and again for each further selected epoch.
+    ``shortfall`` of the weight, but not before it is ``min_used`` times as long as the input. These
+    allowances keep tiny sources from ending the mix for all: their later slots just stay empty. A
+    document comes once, and again for each further epoch in which it is selected.
 
     Null is a source like any other. A source without a positive share is never selected and has
     null in the other added columns; shares of absent sources are ignored and repeated ones add up.
     Every row is one document, whatever its id and text, and identical rows follow each other. Input
     columns with the names of added ones are replaced. An empty table gives no rows.
     """
-    if block_size < 1 or epochs < 1 or not 0 <= shortfall < 1:
-        raise ValueError("block_size and epochs must be positive, and shortfall in [0, 1)")
+    if block_size < 1 or epochs < 1 or not 0 <= shortfall < 1 or not 0 <= min_used <= 1:
+        raise ValueError("block_size and epochs must be positive, and both allowances fractions")
     rows = _in_shuffled_parts(docs, seed)
     parts = stored(rows.groupBy("source", "part").agg(F.count("*").alias("part_size")))
     sources, period = _weighted_sources(parts, shares)
     timetable = stored(_timetable(sources, period).join(sources, "source"))
-    end = _end_of_mix(timetable, period, block_size, epochs, shortfall)
+    ends = _running_dry(timetable, period, block_size, epochs)
+    ends = ends.where((F.col("dry_weight") > shortfall) & (F.col("used") >= min_used))
+    end = ends.agg(F.min("slot")).first()[0] or 0
 
     placed = (
         _ranked(rows, parts)
@@ -161,10 +165,16 @@ def _slot(period: int) -> Column:
     return F.expr(f"block DIV share * {period} + tick")
 
 
-def _end_of_mix(timetable: DataFrame, period: int, block_size: int, epochs: int, shortfall: float) -> int:
-    """The first slot at which the sources with nothing left outweigh the allowed shortfall."""
+def _running_dry(timetable: DataFrame, period: int, block_size: int, epochs: int) -> DataFrame:
+    """The ``slot`` that each source can no longer fill, and by then the ``dry_weight`` and part ``used``."""
     first_missing = F.expr(f"(n_docs * {epochs} + {block_size - 1}) DIV {block_size}")
-    run_dry = timetable.withColumn("block", first_missing).where("turn = block % share")
-    dry_share = F.sum("share").over(Window.orderBy("slot"))
-    ends = run_dry.withColumn("slot", _slot(period)).withColumn("dry_share", dry_share)
-    return ends.where(F.col("dry_share") > shortfall * period).agg(F.min("slot")).first()[0] or 0
+    so_far = Window.orderBy("slot")
+    from_the_others = F.col("slot") * block_size * (1 - F.col("dry_weight"))
+    n_used = F.sum("n_docs").over(so_far) * epochs + from_the_others
+    return (
+        timetable.withColumn("block", first_missing)
+        .where("turn = block % share")
+        .withColumn("slot", _slot(period))
+        .withColumn("dry_weight", F.sum("share").over(so_far) / period)
+        .withColumn("used", n_used / F.sum("n_docs").over(Window.partitionBy()))
+    )

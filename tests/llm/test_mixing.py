@@ -39,8 +39,11 @@ def test_no_source_is_ever_a_whole_block_off_its_target(spark, shares):
 
 def test_the_mix_is_the_same_however_rows_are_laid_out(spark):
     docs, shares = corpus(spark, {"a": 300, "b": 40}), shares_of(spark, {"a": 2, "b": 1})
-    mixed = mix_sources(docs, shares).collect()
-    assert mixed == mix_sources(docs.repartition(5), shares).collect() != mix_sources(docs, shares, seed=1).collect()
+    mixed, rearranged, reseeded = (
+        mix_sources(rows, shares, min_used=0, seed=seed).collect()
+        for rows, seed in ((docs, 0), (docs.repartition(5), 0), (docs, 1))
+    )
+    assert mixed == rearranged != reseeded
     assert set(mixed) < set(docs.collect())
     assert Counter(row.source for row in mixed[:120]) == {"a": 80, "b": 40} and len(mixed) <= 128
 
@@ -59,6 +62,11 @@ def test_a_tiny_source_does_not_end_the_mix(spark):
     assert sizes == {"a": pytest.approx(2000, abs=8), "b": 1000, "tiny": 1}
 
 
+def test_a_long_tail_of_tiny_sources_does_not_end_it_either(spark):
+    docs = corpus(spark, {"a": 2000, "b": 2000} | {f"tail {n}": 1 for n in range(100)})
+    assert mix_sources(docs, temperature_shares(docs)).count() == 4100
+
+
 def test_odd_rows_and_shares(spark):
     rows = [(*row, "a") for row in odd_rows()] + [(1, "x", "unlisted"), (2, "y", "zero")]
     shares = [("a", 1), ("a", 2), ("zero", 0), ("unlisted", None), ("absent", 5)]

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.llm.corpus import read_documents, stored
+from quadrille.llm.corpus import read_documents
 from quadrille.llm.exact_dedup import drop_exact_duplicates
 from quadrille.llm.jaccard_join import drop_near_duplicates
 from quadrille.llm.language_id import LanguageModel, keep_identified
 from quadrille.llm.mixing import mix_sources, temperature_shares
 from quadrille.llm.queries import packing_report
+from quadrille.workspace import new_folder, scratch_scope, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    table = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        table = stored(stage(spark, table, sf_dir))
+    table, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus-pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            table = write_table(stage(spark, table, sf_dir), f"{folder}/{name}")
     return table

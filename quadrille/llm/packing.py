@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quadrille.llm.corpus import stored
-from quadrille.llm.tokenizing import TOKEN, Encoding, encodable
+from quadrille.llm.tokenizing import TOKEN, Encoder, Encoding, encodable
 from quadrille.tuning import settings
 
 _PLACEMENT = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -66,8 +66,8 @@ def pack_sequences(
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive")
-    schema = from_arrow_schema(_SEQUENCES)
-    online = partial(_pack_partition, encoding=encoding, length=length, open_windows=open_windows)
+    schema, encoder = from_arrow_schema(_SEQUENCES), encoding.encoder(docs.sparkSession)
+    online = partial(_pack_partition, encoder=encoder, length=length, open_windows=open_windows)
     # Half the bytes of most ids are zero, which only an entropy coder takes advantage of.
     with settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         windows = stored(encodable(docs).mapInArrow(online, schema))
@@ -116,11 +116,11 @@ class _OpenWindows:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], encoding: Encoding, length: int, open_windows: int
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int, open_windows: int
 ) -> Iterator[pa.RecordBatch]:
     sequence_ids = count(TaskContext.get().partitionId() << _COUNTER_BITS)
     windows = _OpenWindows(length, open_windows)
-    for doc_ids, tokens, offsets in encoding.encode(batches):
+    for doc_ids, tokens, offsets in encoder.encode(batches):
         closed = []
         for doc_id, first, end in zip(doc_ids.to_pylist(), offsets[:-1], offsets[1:], strict=True):
             document = tokens[first:end]

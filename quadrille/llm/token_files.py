@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quadrille import filesystem
 from quadrille.llm.batches import pack
 from quadrille.llm.corpus import CorpusSize, stored, task_count
-from quadrille.llm.tokenizing import TOKEN, Encoding, encodable
+from quadrille.llm.tokenizing import TOKEN, Encoder, Encoding, encodable
 from quadrille.operators.ordering import with_running_totals
 from quadrille.tuning import Limit
 from quadrille.workspace import write_table
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
     write = partial(
         _write_shard,
         folder=filesystem.qualified(spark, folder),
-        encoding=encoding,
+        encoder=encoding.encoder(spark),
         token_bytes=2 if encoding.highest_id() < 1 << 16 else 4,
     )
     shards = stored(
@@ -107,9 +107,9 @@ class Shard:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoding: Encoding, token_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, token_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    runs = encoding.encode(batches)
+    runs = encoder.encode(batches)
     if (first := next(runs, None)) is None:
         return
     task = TaskContext.get()

@@ -10,17 +10,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from quadrille.llm.batches import bounded_slices, offsets_of, pack, ranges, unpack
+from quadrille.llm.batches import bounded_slices, offsets_of, pack, unpack
 from quadrille.llm.corpus import whole_text
 
 # How token ids are laid out in binary columns: little-endian, unsigned, 32 bits.
 TOKEN = np.dtype("<u4")
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 3 << 20
 _MEMORY_BYTES = 48 << 20
 # No fragment can hold this text, since it has a place inside where fragments are cut.
 _SEPARATOR = "\x00 a\x01"
@@ -29,7 +30,7 @@ _PROBE = "It's one,  two.\n\nThree 45 über\tfour... Five \n six"
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's JSON definition, which travels with the tasks, and the id that ends a document.
+    """A tokenizer's JSON definition, and the id that ends a document.
 
     ``by_word`` requires a tokenizer whose tokens neither span the start of a word nor join a word to
     the punctuation after it, as is usual for BPE. It gives the same ids several times faster.
@@ -45,31 +46,40 @@ class Encoding:
         path = Path(folder or os.environ["TOKENIZER_DIR"]) / name
         encoding = cls(path.read_text(encoding="utf-8"), end_id, by_word)
         if by_word:
-            tokenizer = encoding.tokenizer()
+            tokenizer = _tokenizer(encoding.definition)
             whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
             if _WordMemory(tokenizer).encode(pa.array([_PROBE]))[0].tolist() != whole:
                 raise ValueError(f"tokens of {name} depend on neighbouring words; pass by_word=False")
         return encoding
 
-    def tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def highest_id(self) -> int:
-        return max(self.end_id, *self.tokenizer().get_vocab().values())
+        return max(self.end_id, *_tokenizer(self.definition).get_vocab().values())
+
+    def encoder(self, spark: SparkSession) -> Encoder:
+        # A vocabulary is a few megabytes, whatever the size of the corpus.
+        return Encoder(spark.sparkContext.broadcast({"definition": self.definition}), self.end_id, self.by_word)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """An :class:`Encoding` as tasks use it.
+
+    Each Python worker has one copy of ``shared`` for a whole job, and remembers its words there.
+    """
+
+    shared: Broadcast[dict]
+    end_id: int
+    by_word: bool
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """From :func:`encodable` rows to runs of documents: their ids, their tokens and its offsets."""
-        encoder = None
+        own = self.shared.value
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-            encoder = encoder or (_WordMemory if self.by_word else _WholeTexts)(self.tokenizer())
-            tokens, offsets = encoder.encode(batch["text"])
+            if "method" not in own:
+                own["method"] = (_WordMemory if self.by_word else _WholeTexts)(_tokenizer(own["definition"]))
+            tokens, offsets = own["method"].encode(batch["text"])
             ended = np.insert(tokens, offsets[1:], self.end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
 
@@ -79,6 +89,15 @@ def encodable(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
+def _tokenizer(definition: str) -> Tokenizer:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class _WholeTexts:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
@@ -101,7 +120,7 @@ class _WordMemory:
 
     def _forget(self) -> None:
         self._fragments = pa.array([], pa.binary())
-        self._tokens, self._lengths = np.empty(0, TOKEN), np.empty(0, np.int64)
+        self._tokens, self._offsets = np.empty(0, TOKEN), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._fragments.nbytes + self._tokens.nbytes > _MEMORY_BYTES:
@@ -109,30 +128,33 @@ class _WordMemory:
         data, text_offsets = unpack(texts)
         cuts = _fragment_offsets(data, text_offsets)
         fragments = pack(data, cuts).dictionary_encode()
-        places = self._places(fragments.dictionary)[fragments.indices.to_numpy()]
-        lengths = self._lengths[places]
-        tokens = self._tokens[ranges(offsets_of(self._lengths)[places], lengths)]
-        return tokens, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        places = self._places(fragments.dictionary)
+        distinct_tokens = pack(self._tokens, self._offsets).take(places)
+        tokens, offsets = unpack(distinct_tokens.take(fragments.indices), TOKEN)
+        return tokens, offsets[np.searchsorted(cuts, text_offsets)]
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each fragment is remembered, after encoding those that are new."""
-        places = pc.index_in(distinct, self._fragments).fill_null(-1).to_numpy().copy()
+        # The smaller side is the one to build a hash table of.
+        wanted = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(distinct), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self._fragments) + np.arange(len(new))
         self._learn(distinct.take(new))
         return places
 
     def _learn(self, fragments: pa.Array) -> None:
-        texts, ids = fragments.cast(pa.string()).to_pylist(), []
+        texts, ids = fragments.cast(pa.string()).to_numpy(zero_copy_only=False), []
         for start in range(0, len(texts), 128):
             joined = _SEPARATOR.join(texts[start : start + 128]) + _SEPARATOR
             ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
         tokens = np.array(ids, TOKEN)
         separators = tokens == self._separator_id
-        lengths = np.diff(np.flatnonzero(separators), prepend=-1) - 1
+        ends = len(self._tokens) + np.flatnonzero(separators) - np.arange(len(texts))
         self._fragments = pa.concat_arrays([self._fragments, fragments])
         self._tokens = np.concatenate([self._tokens, tokens[~separators]])
-        self._lengths = np.concatenate([self._lengths, lengths])
+        self._offsets = np.concatenate([self._offsets, ends])
 
 
 def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quadrille.llm import tokenizing
-from quadrille.llm.tokenizing import Encoding
+from quadrille.llm.tokenizing import Encoder, Encoding
 from tests.llm.corpora import odd_rows, plain_tokenizer, token_ids
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -17,34 +17,34 @@ AWKWARD_PARTS = [
 ]
 
 
-def encoded(encoding: Encoding, texts: list[str]) -> list[list[int]]:
+def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
     return [
         tokens[start:end].tolist()
-        for _, tokens, offsets in encoding.encode([batch[:2], batch[2:]])
+        for _, tokens, offsets in encoder.encode([batch[:2], batch[2:]])
         for start, end in zip(offsets, offsets[1:], strict=False)
     ]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_encoding_word_by_word_changes_no_id(name):
-    encoding = Encoding.load(name, end_id=2)
+def test_encoding_word_by_word_changes_no_id(spark, name):
+    encoder = Encoding.load(name, end_id=2).encoder(spark)
 
-    @settings(max_examples=12, deadline=None, database=None)
+    @settings(max_examples=40, deadline=None, database=None)
     @given(st.randoms(use_true_random=True))
     def check(source):
         texts = ["".join(source.choices(AWKWARD_PARTS, k=source.randint(0, 30))) for _ in range(400)]
-        assert encoded(encoding, texts) == [token_ids(name, text) for text in texts]
+        assert encoded(encoder, texts) == [token_ids(name, text) for text in texts]
 
     check()
 
 
 @pytest.mark.parametrize("by_word", [True, False])
-def test_a_full_memory_is_cleared_without_harm(monkeypatch, by_word):
+def test_a_full_memory_is_cleared_without_harm(spark, monkeypatch, by_word):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 10)
     texts = [text or "" for _, text in reversed(odd_rows())]
-    encoding = Encoding.load(VOCABULARIES[0], end_id=2, by_word=by_word)
-    assert encoded(encoding, texts) == [token_ids(VOCABULARIES[0], text) for text in texts]
+    encoder = Encoding.load(VOCABULARIES[0], end_id=2, by_word=by_word).encoder(spark)
+    assert encoded(encoder, texts) == [token_ids(VOCABULARIES[0], text) for text in texts]
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):

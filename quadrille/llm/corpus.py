@@ -26,8 +26,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_key() -> Column:
     """Equal only for rows with the same id and text. It orders rows by id, with null ids first."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # With the nullability of a stored key, it can be joined to one without being shuffled again.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def whole_text() -> Column:

@@ -47,10 +47,12 @@ def test_a_hot_group_is_spread_out_by_one_native_shuffle(spark, monkeypatch):
     assert sorts[0].groupBy("bucket").count().agg(F.max("count")).first()[0] < 800 / 8 * 1.5
 
 
-def test_dropping_leaves_one_whole_row_per_group(spark):
+def test_dropping_leaves_one_whole_row_per_group_and_moves_the_texts_once(spark, tight):
     docs = documents(spark, [(3, "a b"), (2, "ab"), (4, "a\tb"), (7, "c"), (7, "c"), (None, "d"), (8, None)])
     kept = drop_exact_duplicates(docs)
+    plan = physical_plan(kept)
     assert kept.columns == docs.columns
+    assert plan.count("Exchange hashpartitioning(row_key") == 2 and "hashpartitioning(cast" not in plan
     assert_same_rows(kept.select("doc_id", "text"), [(3, "a b"), (7, "c"), (None, "d"), (8, None)])
 
 

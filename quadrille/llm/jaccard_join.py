@@ -24,7 +24,7 @@ from quadrille.llm.corpus import keep_rows, stored
 from quadrille.llm.corpus_counts import MAX_COUNT
 from quadrille.llm.shingles import ordered_sets
 from quadrille.operators.graph.components import numbered_components
-from quadrille.operators.skew import Lookup, attach, attach_each
+from quadrille.operators.skew import Lookup, attach, attach_each, find_hot_keys
 from quadrille.operators.stacking import union_all
 from quadrille.tuning import Limit
 
@@ -57,7 +57,7 @@ def similar_groups(
     named = texts.withColumn("id", F.col("row_key.doc_id"))
     sharing = named.where("id IS NOT NULL AND digest IS NOT NULL")
     distinct = stored(_distinct_sets(sharing))
-    originals = Lookup.of(distinct.select("digest", F.col("id").alias("src")))
+    originals = Lookup.unbounded(distinct.select("digest", F.col("id").alias("src")))
     copies = originals.attach_to(sharing.select("digest", F.col("id").alias("dst")), ["digest"])
 
     sets = distinct.where("tokens IS NOT NULL")
@@ -163,7 +163,7 @@ def _pairs_with_centres(postings: DataFrame) -> DataFrame:
 
 def _on_open_lists(entries: DataFrame, key: str) -> DataFrame:
     """The entries of lists that span several groups, with each list's ``length`` and largest group."""
-    lists = (
+    lists = stored(
         entries.groupBy(key, "group")
         .count()
         .groupBy(key)
@@ -172,8 +172,9 @@ def _on_open_lists(entries: DataFrame, key: str) -> DataFrame:
             F.max("count").alias("majority_size"),
             F.max_by("group", "count").alias("majority"),
         )
+        .where("majority_size < length")
     )
-    return attach(entries, lists.where("majority_size < length"), [key])
+    return Lookup.unbounded(lists).attach_to(entries, [key], hot=find_hot_keys(lists, [key], "length"))
 
 
 def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:

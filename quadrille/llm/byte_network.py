@@ -31,7 +31,9 @@ class ByteNetwork:
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, n_classes: int, filters_per_width: int, random: np.random.Generator) -> ByteNetwork:
+    def untrained(
+        cls, n_classes: int, filters_per_width: int, random: np.random.Generator
+    ) -> ByteNetwork:
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         weights = (
             random.normal(0, 0.5, (256, EMBEDDING_SIZE)),
@@ -75,7 +77,9 @@ class ByteNetwork:
             errors.sum(axis=0),
         )
 
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02) -> None:
+    def train(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02
+    ) -> None:
         """Update the weights in place by Adam, at a rate that falls to zero over ``steps`` batches."""
         means = [np.zeros_like(values) for values in self.weights]
         squares = [np.zeros_like(values) for values in self.weights]

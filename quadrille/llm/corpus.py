@@ -68,7 +68,9 @@ def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:
 
 def restore(frame: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """Undo :func:`set_aside`. The ``added`` columns follow, and replace any of the same name."""
-    kept = [F.col(f"_{i}").alias(name) for i, name in enumerate(docs.columns) if name.lower() not in added]
+    kept = [
+        F.col(f"_{i}").alias(name) for i, name in enumerate(docs.columns) if name.lower() not in added
+    ]
     return frame.select(*kept, *added)
 
 

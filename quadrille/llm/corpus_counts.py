@@ -79,7 +79,9 @@ def map_with_counts(
     number = F.pmod(F.hash("row_key", F.spark_partition_id()), F.lit(n_blocks))
     blocks = grouped(texts.withColumn("block", number), "block")
     requests = blocks.applyInArrow(ask, "counter int, block int, cells binary, counts binary")
-    replies = grouped(requests, "counter").applyInArrow(_replies, "counter int, block int, counts binary")
+    replies = grouped(requests, "counter").applyInArrow(
+        _replies, "counter int, block int, counts binary"
+    )
     return blocks.cogroup(grouped(replies, "block")).applyInArrow(answer, schema)
 
 

@@ -92,17 +92,21 @@ def cheapest_boundary(probes: DataFrame) -> int:
     """
     n_open, n_sets = F.size("open").cast("double"), F.sum("n")
     up_to = F.ceil(F.pow(2.0, F.ceil(4 * F.log2("size")) / 4)).alias("up_to")
-    by_group = probes.groupBy(up_to, F.slice("open.token", 1, _SUBSET_SIZE).alias("sample"), "group").agg(
+    sample = F.slice("open.token", 1, _SUBSET_SIZE).alias("sample")
+    by_group = probes.groupBy(up_to, sample, "group").agg(
         F.count("*").cast("double").alias("n"),
         F.sum(n_open * (n_open - 1) / 2).alias("n_subsets"),
         F.sum(n_open * _ENTRY_STEPS + F.col("scan_cost")).alias("scan_cost"),
     )
     # Two sets draw from the subsets of their union, which can be four times as many as their own.
     subset_cost = F.sum("n_subsets") * (_ENTRY_STEPS + 4 * (n_sets - F.sum(F.pow("n", 2)) / n_sets))
-    by_sample = by_group.groupBy("up_to", "sample").agg((F.sum("scan_cost") - subset_cost).alias("saving"))
+    by_sample = by_group.groupBy("up_to", "sample").agg(
+        (F.sum("scan_cost") - subset_cost).alias("saving")
+    )
     savings = sorted(by_sample.groupBy("up_to").agg(F.sum("saving")).collect())
     boundaries = [0, *[up_to + 1 for up_to, _ in savings]]
-    return max(zip(accumulate([saving for _, saving in savings], initial=0.0), boundaries, strict=True))[1]
+    totals = list(accumulate([saving for _, saving in savings], initial=0.0))
+    return boundaries[totals.index(max(totals))]
 
 
 @dataclass(frozen=True)
@@ -141,7 +145,9 @@ def _distinct_sets(sharing: DataFrame) -> DataFrame:
 
     def posting(count: Column, index: Column) -> Column:
         position = (F.col("size") - F.size("tokens") + index).alias("position")
-        return F.when(count > F.col("n_copies"), F.struct(F.get("tokens", index).alias("token"), position))
+        return F.when(
+            count > F.col("n_copies"), F.struct(F.get("tokens", index).alias("token"), position)
+        )
 
     return (
         sets.withColumn("prefix", F.array_compact(F.transform("counts", posting)))
@@ -182,8 +188,10 @@ def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
 
     Each has the ``room`` that is left for an overlap if no rarer shingle is part of it.
     """
-    grouped = attach(postings, connected, ["id"], "left").withColumn("group", F.coalesce("component", "id"))
-    others = F.when(F.expr("group = majority"), F.expr("length - majority_size + 1")).otherwise(F.col("length"))
+    grouped = attach(postings, connected, ["id"], "left").withColumn(
+        "group", F.coalesce("component", "id")
+    )
+    others = F.expr("if(group = majority, length - majority_size + 1, length)")
     posting = F.struct("token", F.expr("size - position AS room"))
     return (
         _on_open_lists(grouped, "token")
@@ -201,7 +209,9 @@ def _index_entries(probes: DataFrame, boundary: int, min_percent: int) -> DataFr
         return sets.select("id", "size", "group", F.lit(is_subset).alias("is_subset"), listed)
 
     def subset(one: Column, other: Column) -> Column:
-        return F.struct(F.xxhash64(one["token"], other["token"]), F.least(one["room"], other["room"]) + 1)
+        return F.struct(
+            F.xxhash64(one["token"], other["token"]), F.least(one["room"], other["room"]) + 1
+        )
 
     def subsets_ending_in(last: Column, index: Column) -> Column:
         return F.transform(F.slice("open", 1, index), lambda first: subset(first, last))
@@ -245,7 +255,9 @@ def _in_slices(entries: DataFrame, min_percent: int) -> tuple[DataFrame, DataFra
         .agg(F.min("size").alias("smallest"), F.ceil(F.count("*") / slice_length).alias("n_slices"))
     )
     scanned = attach(banded, bands.drop("smallest"), ["key", "band"], "left").fillna({"n_slices": 1})
-    by_list = bands.groupBy("key").agg(F.collect_list(F.struct("band", "smallest", "n_slices")).alias("bands"))
+    by_list = bands.groupBy("key").agg(
+        F.collect_list(F.struct("band", "smallest", "n_slices")).alias("bands")
+    )
     scanning = (
         attach(entries.where("group <> majority"), by_list, ["key"], "left")
         .select(*entries.columns, F.inline_outer("bands"))

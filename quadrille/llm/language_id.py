@@ -88,7 +88,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.4,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (by default, in any).
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The characters of keys, tokens and identifiers, by class.
-CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
-CHARACTERS = "A-Za-z0-9+/_-"
+SYMBOLS = "+/_-"
+CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, SYMBOLS)
+CHARACTERS = f"A-Za-z0-9{SYMBOLS}"
 
 # Words that identifiers are commonly made of, whatever the language of the corpus.
 COMMON_WORDS = (
@@ -103,6 +104,7 @@ def _common_word(seed: Column) -> Column:
 
 def _identifiers(word: Column, seed: Column) -> Column:
     other, number = _common_word(F.xxhash64(seed)), F.pmod(F.xxhash64(seed), F.lit(10**9)).cast("string")
+    symbol = F.substring(F.lit(SYMBOLS), F.pmod(seed, F.lit(len(SYMBOLS))).cast("int") + 1, 1)
     return F.array(
         word,
         F.initcap(word),
@@ -114,7 +116,7 @@ def _identifiers(word: Column, seed: Column) -> Column:
         F.concat_ws("-", other, word, F.substring(number, 1, 4), F.substring(number, 5, 2)),
         F.concat_ws("/", word, other, F.substring(number, 1, 4), word),
         number,
-        F.concat(F.repeat(F.substring(F.lit("--__//++"), F.pmod(seed, F.lit(8)).cast("int") + 1, 1), 4), word),
+        F.concat(F.repeat(symbol, 4), word),
     )
 
 
@@ -143,13 +145,13 @@ def _transition_probabilities(counts: Mapping[str, int]) -> dict[str, float]:
         class_leaving[class_of[before]] += n
         class_counts[class_of[before], class_of[after]] += n
 
-    probabilities = {}
+    probabilities, n_classes = {}, len(CHARACTER_CLASSES)
     for before, origin in class_of.items():
         trust = 0.6 * leaving[before] / (leaving[before] + 100)
         for target in CHARACTER_CLASSES:
-            to_class = (class_counts[origin, target] + 1) / (class_leaving[origin] + len(CHARACTER_CLASSES))
+            to_class = (class_counts[origin, target] + 1) / (class_leaving[origin] + n_classes)
             # No change of class is so rare that one or two of them decide alone.
-            by_class = (0.96 * to_class + 0.04 / len(CHARACTER_CLASSES)) / len(target)
+            by_class = (0.96 * to_class + 0.04 / n_classes) / len(target)
             for after in target:
                 seen = counts.get(before + after, 0) / max(leaving[before], 1)
                 probabilities[before + after] = trust * seen + (1 - trust) * by_class

@@ -153,10 +153,12 @@ def _timetable(sources: DataFrame, period: int) -> DataFrame:
         return F.aggregate(F.array(winner), state, grant)
 
     start = F.struct(
-        F.collect_list(F.struct("source", "share", F.lit(0).cast("bigint").alias("turns"))).alias("sources"),
+        F.collect_list(F.struct("source", "share", F.expr("0L AS turns"))).alias("sources"),
         F.array().cast("array<struct<source: struct<name: string>, turn: int>>").alias("ticks"),
     )
-    ticks = F.aggregate(F.sequence(F.lit(0), F.lit(max(period, 1) - 1)), F.col("start"), advance)["ticks"]
+    ticks = F.aggregate(
+        F.sequence(F.lit(0), F.lit(max(period, 1) - 1)), F.col("start"), advance
+    )["ticks"]
     entries = sources.agg(start.alias("start")).select(F.posexplode(ticks).alias("tick", "entry"))
     return entries.select("tick", "entry.*")
 
@@ -166,7 +168,7 @@ def _slot(period: int) -> Column:
 
 
 def _running_dry(timetable: DataFrame, period: int, block_size: int, epochs: int) -> DataFrame:
-    """The ``slot`` that each source can no longer fill, and by then the ``dry_weight`` and part ``used``."""
+    """The first ``slot`` that each source cannot fill, and by then ``dry_weight`` and part ``used``."""
     first_missing = F.expr(f"(n_docs * {epochs} + {block_size - 1}) DIV {block_size}")
     so_far = Window.orderBy("slot")
     from_the_others = F.col("slot") * block_size * (1 - F.col("dry_weight"))

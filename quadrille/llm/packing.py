@@ -147,7 +147,9 @@ def _merge_leftovers(leftovers: pa.Table, length: int) -> pa.Table:
     return pa.Table.from_batches([_as_batch(merged, sequence_ids, left_open=False)])
 
 
-def _as_batch(windows: Sequence[_Window], sequence_ids: Iterator[int], left_open: bool) -> pa.RecordBatch:
+def _as_batch(
+    windows: Sequence[_Window], sequence_ids: Iterator[int], left_open: bool
+) -> pa.RecordBatch:
     rows = []
     for window, sequence_id in zip(windows, islice(sequence_ids, len(windows)), strict=True):
         placements, filled = [], 0

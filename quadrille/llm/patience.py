@@ -26,7 +26,9 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
         if not lefts or not rights:
             continue
         partners = _unique_items(right, rights)
-        common = [(i, partners[item]) for item, i in _unique_items(left, lefts).items() if item in partners]
+        common = [
+            (i, partners[item]) for item, i in _unique_items(left, lefts).items() if item in partners
+        ]
         if anchors := _longest_ascending(common):
             matches += anchors
             posts = [(lefts[0] - 1, rights[0] - 1), *anchors, (lefts[-1] + 1, rights[-1] + 1)]
@@ -50,7 +52,7 @@ def _unique_items(items: Sequence[Hashable], positions: range) -> dict[Hashable,
 
 
 def _longest_ascending(pairs: Sequence[Match]) -> list[Match]:
-    """Patience sorting: each pair goes on the leftmost pile that it can, and points to the pile before."""
+    """Patience sorting: a pair goes on the leftmost pile that it can, and points to the one before."""
     tops: list[Match] = []
     previous: dict[Match, Match | None] = {}
     for pair in pairs:

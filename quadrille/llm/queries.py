@@ -51,7 +51,8 @@ def packing_report(docs: DataFrame) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    docs = read_documents(spark, sf_dir).withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint"))
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    docs = read_documents(spark, sf_dir).withColumn("n_bytes", n_bytes)
     return remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
@@ -91,10 +92,11 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of secrets by rule, a digest of their spans, and all spans found."""
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        return F.array_join(F.transform(spans, spelled), ",")
 
     def counted(kind: str) -> Column:
         spans = F.filter("secrets", lambda span: span["kind"] == kind)

@@ -1,4 +1,4 @@
-"""What some of the corpus queries return, in plain DuckDB SQL that compares everything with everything."""
+"""What some of the queries in :mod:`quadrille.llm.queries` return, stated in DuckDB SQL."""
 
 GROUPS_OF_EQUAL_TEXTS = r"""
 WITH normalised AS (
@@ -6,7 +6,8 @@ WITH normalised AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
-SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
        row_number() OVER best = 1 AS kept, sha256(content) AS text_sha256
 FROM normalised
 WINDOW best AS (PARTITION BY content ORDER BY length DESC, doc_id NULLS LAST)
@@ -36,7 +37,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, greatest(len(words) - 1, 2))
+        concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        FOR i IN range(1, greatest(len(words) - 1, 2))
     ]) AS shingle
     FROM texts
     WHERE len(words) > 0

@@ -66,7 +66,8 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[offsets] = False
-    starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
     folded = words_at(np.frombuffer(data.tobytes().lower(), np.uint8))
 
     def chunk_hashes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
@@ -94,7 +95,8 @@ def _order_by_rarity(
         shared = np.argsort(counts[own], kind="stable")[-n_shared[text] :]
         digests[text] = hashlib.blake2b(sets.fingerprints[own], digest_size=16).digest()
         tokens[text] = sets.fingerprints[own][shared].view(np.int64)
-        prefix_counts[text] = counts[own][shared[: n_shared[text] - needed[text] + overlap]].astype(np.int32)
+        prefix = shared[: n_shared[text] - needed[text] + overlap]
+        prefix_counts[text] = counts[own][prefix].astype(np.int32)
     return pa.record_batch(
         {
             "row_key": batch["row_key"],

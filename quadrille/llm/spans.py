@@ -16,7 +16,9 @@ def with_removed(rows: DataFrame, spans: DataFrame, *aggregates: Column) -> Data
     # With both ends sorted on their own, a gap lies wherever a start exceeds the end before it.
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
-    runs = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    runs = F.zip_with(
+        opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    )
     merged = (
         spans.groupBy("row_key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"), *aggregates)
@@ -29,7 +31,9 @@ def with_removed(rows: DataFrame, spans: DataFrame, *aggregates: Column) -> Data
 
 
 def total_length(spans: Column | str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]
+    )
 
 
 def parts_between(whole: Column, removed: Column, size: Column, cut: Callable[..., Column]) -> Column:

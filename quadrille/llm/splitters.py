@@ -18,7 +18,7 @@ MAX_SAMPLE_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class Splitters:
-    """Ascending binary keys of one width. Bucket ``i`` starts at key ``i - 1`` and ends before key ``i``."""
+    """Ascending binary keys of one width. Each one is the first key of a bucket."""
 
     keys: Sequence[bytes]
 

@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.batches import offsets_of, pack, scrambled, unpack, words_at
-from quadrille.llm.corpus import ROW_KEY_TYPE, restore, row_key, set_aside, stored, task_count, whole_text
+from quadrille.llm.corpus import (
+    ROW_KEY_TYPE,
+    restore,
+    row_key,
+    set_aside,
+    stored,
+    task_count,
+    whole_text,
+)
 from quadrille.llm.corpus_counts import map_with_counts
 from quadrille.llm.spans import parts_between, with_removed
 from quadrille.llm.splitters import Splitters, big_endian
@@ -64,7 +72,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     for _ in ("forwards", "backwards"):
         steps.append(stored(_sort_and_compare(steps[-1].where("content IS NOT NULL"), min_bytes)))
     steps.append(_compare_directly(steps[-1].where("content IS NOT NULL"), min_bytes))
-    spans = union_all(step.select("row_key", "start", "end").where("start IS NOT NULL") for step in steps)
+    spans = union_all(
+        step.select("row_key", "start", "end").where("start IS NOT NULL") for step in steps
+    )
 
     rows = with_removed(set_aside(docs, row_key(), whole_text().cast("binary").alias("content")), spans)
     parts = parts_between(F.col("content"), F.col("removed"), F.length("content"), F.substring)
@@ -136,7 +146,9 @@ def _cut_pieces(texts: pa.Array, length: int) -> _Cuts:
     return _Cuts(starts, np.diff(cuts)[inside], suffixes, fingerprints)
 
 
-def _minimisers(words: np.ndarray, n_windows: int, span: int, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _minimisers(
+    words: np.ndarray, n_windows: int, span: int, n_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each window chooses, of its first ``span`` positions, the leftmost with the lowest hash.
 
     Returns the windows at which the choice changes, and the position chosen from there on.
@@ -159,7 +171,9 @@ def _first_bytes(words: np.ndarray, n_bytes: int) -> np.ndarray:
     return words if n_bytes >= 8 else words & np.uint64((1 << 8 * n_bytes) - 1)
 
 
-def _shared_pieces(batch: pa.RecordBatch, cuts: _Cuts, counts: np.ndarray, length: int) -> pa.RecordBatch:
+def _shared_pieces(
+    batch: pa.RecordBatch, cuts: _Cuts, counts: np.ndarray, length: int
+) -> pa.RecordBatch:
     data, offsets = unpack(batch["text"])
     cuts = _Cuts(*[values[counts > 1] for values in cuts])
     ends = cuts.starts + cuts.n_windows + length - 1
@@ -190,7 +204,8 @@ def _echoes(data: np.ndarray, cuts: _Cuts, ends: np.ndarray) -> np.ndarray:
     for first, end in np.flatnonzero(np.diff(echoes, prepend=False, append=False)).reshape(-1, 2):
         low, high, period = cuts.starts[first], ends[end - 1], cuts.n_windows[first]
         breaks = low + np.flatnonzero(data[low:high] != data[low - period : high - period])
-        echoes[first:end] = breaks.searchsorted(cuts.starts[first:end]) == breaks.searchsorted(ends[first:end])
+        before, up_to_end = (breaks.searchsorted(places[first:end]) for places in (cuts.starts, ends))
+        echoes[first:end] = before == up_to_end
     return echoes
 
 

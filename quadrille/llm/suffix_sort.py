@@ -70,7 +70,9 @@ def compare_windows(
         shared = _common_prefixes(suffixes[:, :length], np.frombuffer(boundary, np.uint8, length))
         at_boundary = np.maximum(at_boundary, shared)
 
-    repeated, undecided = (WindowRange(pivots.astype(np.int64), np.full(len(pivots), -1)) for _ in range(2))
+    repeated, undecided = (
+        WindowRange(pivots.astype(np.int64), np.full(len(pivots), -1)) for _ in range(2)
+    )
     for reach in range(length - pivots.max(), n_after.max() + 1):
         pieces = np.flatnonzero((n_after >= reach) & (pivots >= length - reach))
         kinds = by_suffix.runs(reach, pieces) * len(pivots) + by_context.runs(length - reach, pieces)
@@ -96,7 +98,8 @@ class _SortedStrings:
 
 def _padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     width = -(-length // 8) * 8
-    return sliding_window_view(np.pad(data, (0, width)), width)[starts] * (np.arange(width) < sizes[:, None])
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    return rows * (np.arange(width) < sizes[:, None])
 
 
 def _common_prefixes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

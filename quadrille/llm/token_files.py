@@ -103,7 +103,9 @@ class Shard:
     def tokens(self, start: int, end: int) -> np.ndarray:
         """Any stretch of the shard's ids, across documents if need be."""
         self._tokens.seek(int(start) * self._type.itemsize)
-        return np.frombuffer(self._tokens.read_buffer(int(end - start) * self._type.itemsize), self._type)
+        return np.frombuffer(
+            self._tokens.read_buffer(int(end - start) * self._type.itemsize), self._type
+        )
 
 
 def _write_shard(

@@ -41,7 +41,9 @@ class Encoding:
     by_word: bool = True
 
     @classmethod
-    def load(cls, name: str, end_id: int, folder: str | None = None, *, by_word: bool = True) -> Encoding:
+    def load(
+        cls, name: str, end_id: int, folder: str | None = None, *, by_word: bool = True
+    ) -> Encoding:
         """Read the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         path = Path(folder or os.environ["TOKENIZER_DIR"]) / name
         encoding = cls(path.read_text(encoding="utf-8"), end_id, by_word)
@@ -57,7 +59,9 @@ class Encoding:
 
     def encoder(self, spark: SparkSession) -> Encoder:
         # A vocabulary is a few megabytes, whatever the size of the corpus.
-        return Encoder(spark.sparkContext.broadcast({"definition": self.definition}), self.end_id, self.by_word)
+        return Encoder(
+            spark.sparkContext.broadcast({"definition": self.definition}), self.end_id, self.by_word
+        )
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,8 @@ class Encoder:
         own = self.shared.value
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
             if "method" not in own:
-                own["method"] = (_WordMemory if self.by_word else _WholeTexts)(_tokenizer(own["definition"]))
+                tokenizer = _tokenizer(own["definition"])
+                own["method"] = _WordMemory(tokenizer) if self.by_word else _WholeTexts(tokenizer)
             tokens, offsets = own["method"].encode(batch["text"])
             ended = np.insert(tokens, offsets[1:], self.end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))

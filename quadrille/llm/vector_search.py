@@ -98,7 +98,9 @@ def top_inner_products(
 
     opening = queries.withColumns({"to_beat": F.lit(-math.inf), "band": F.lit(0)})
     longest = stored(_best(search(opening, banded.where("band = 0"), n_blocks * n_parts), k))
-    others = search(_to_further_bands(queries, longest, bands, k), banded.where("band > 0"), n_blocks * n_tiles)
+    others = search(
+        _to_further_bands(queries, longest, bands, k), banded.where("band > 0"), n_blocks * n_tiles
+    )
     ranked = _best(longest.drop("place").unionByName(others), k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -172,23 +174,33 @@ class _Vectors:
         lengths = np.linalg.norm(exact.astype(np.float64), axis=1)
         order = np.argsort(-lengths, kind="stable")
         self.rows = rows.drop_columns("vector").take(order)
-        self.ids, self.exact, self.lengths = self.rows[id_column].to_numpy(), exact[order], lengths[order]
+        self.ids = self.rows[id_column].to_numpy()
+        self.exact, self.lengths = exact[order], lengths[order]
         leading = self.exact @ basis
         residual = np.linalg.norm(self.exact - leading @ basis.T, axis=1)
         self.bounding = np.column_stack([leading, residual, math.sqrt(_SLACK) * self.lengths])
 
 
-def _search_tile(asking: pa.Table, offered: pa.Table, basis: np.ndarray, k: int, exclude_own: bool) -> pa.Table:
+def _search_tile(
+    asking: pa.Table, offered: pa.Table, basis: np.ndarray, k: int, exclude_own: bool
+) -> pa.Table:
     queries, candidates = _Vectors(asking, "query_id", basis), _Vectors(offered, "vec_id", basis)
     to_beat = queries.rows["to_beat"].to_numpy().copy()
     groups = np.array_split(np.arange(len(to_beat)), len(to_beat) // _QUERIES_AT_ONCE + 1)
     found = [_scan(queries, group, to_beat, candidates, k, exclude_own) for group in groups]
     rows, ids, scores = np.concatenate(found, axis=1)
-    return pa.table({name: queries.rows[name].take(rows) for name in _QUERY} | {"vec_id": ids, "score": scores})
+    return pa.table(
+        {name: queries.rows[name].take(rows) for name in _QUERY} | {"vec_id": ids, "score": scores}
+    )
 
 
 def _scan(
-    queries: _Vectors, active: np.ndarray, to_beat: np.ndarray, candidates: _Vectors, k: int, exclude_own: bool
+    queries: _Vectors,
+    active: np.ndarray,
+    to_beat: np.ndarray,
+    candidates: _Vectors,
+    k: int,
+    exclude_own: bool,
 ) -> np.ndarray:
     """Walk down the candidates in growing steps. Returns the best matches as query row, id and score."""
     best, start = np.empty((3, 0), np.int64), 0
@@ -214,13 +226,17 @@ def _scan(
     return best[:, best[2] >= to_beat[best[0]]]
 
 
-def _exact_products(queries: _Vectors, rows: np.ndarray, candidates: _Vectors, columns: np.ndarray) -> np.ndarray:
+def _exact_products(
+    queries: _Vectors, rows: np.ndarray, candidates: _Vectors, columns: np.ndarray
+) -> np.ndarray:
     scores, limits = np.empty(len(rows), np.int64), np.iinfo(np.int64)
     step = max(1, _TILE_COMPONENTS // queries.exact.shape[1])
     for start in range(0, len(rows), step):
         pairs = slice(start, start + step)
-        scores[pairs] = np.einsum("ij,ij->i", queries.exact[rows[pairs]], candidates.exact[columns[pairs]])
+        scores[pairs] = np.einsum(
+            "ij,ij->i", queries.exact[rows[pairs]], candidates.exact[columns[pairs]]
+        )
     for pair in np.flatnonzero(queries.lengths[rows] * candidates.lengths[columns] > 2.0**62):
-        unbounded = queries.exact[rows[pair]].astype(object) @ candidates.exact[columns[pair]].astype(object)
+        unbounded = queries.exact[rows[pair]].astype(object) @ candidates.exact[columns[pair]]
         scores[pair] = min(max(unbounded, limits.min), limits.max)
     return scores

@@ -10,7 +10,9 @@ from itertools import combinations
 def repeated_runs(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
     """For each text, the runs of bytes that repeated windows cover, and the other bytes."""
     contents = [(text or "").encode() for text in texts]
-    counts = Counter(hash(data[i : i + length]) for data in contents for i in range(len(data) - length + 1))
+    counts = Counter(
+        hash(data[i : i + length]) for data in contents for i in range(len(data) - length + 1)
+    )
     results = []
     for data in contents:
         covered = bytearray(len(data))
@@ -31,7 +33,9 @@ def similarity_groups(rows: list[tuple], n_words: int, percent: int) -> list[tup
     """``doc_id, n_shingles, component_id`` from all pairs."""
     sets = [(doc_id, shingle_set(text, n_words)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
-    for (a, left), (b, right) in combinations([each for each in sets if each[0] is not None and each[1]], 2):
+    for (a, left), (b, right) in combinations(
+        [each for each in sets if each[0] is not None and each[1]], 2
+    ):
         common = len(left & right)
         if 100 * common >= percent * (len(left) + len(right) - common) and component[a] != component[b]:
             low, high = sorted([component[a], component[b]])
@@ -40,8 +44,11 @@ def similarity_groups(rows: list[tuple], n_words: int, percent: int) -> list[tup
 
 
 def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    keyword = "(?ai)(password|passwd|secret|token|api_?key)"
+    assignment = keyword + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in rules

@@ -20,7 +20,9 @@ CLASHING_NAMES = (
 
 def prose(random_source: random.Random, n_words: int, syllables: str = "ka lo mi tu re sé na vo") -> str:
     parts = syllables.split()
-    words = ("".join(random_source.choices(parts, k=random_source.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(random_source.choices(parts, k=random_source.randint(1, 4))) for _ in range(n_words)
+    )
     return " ".join(words)
 
 

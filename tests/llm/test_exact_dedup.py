@@ -27,7 +27,9 @@ def grouped_by_dictionary(rows):
 def skewed_rows():
     source = random.Random(0)
     texts = ["the same long beginning of a text " + prose(source, 2) for _ in range(400)]
-    texts += [source.choice(["hot text", "hot  text", "\x0bhottext\x0c", "hot text"]) for _ in range(400)]
+    texts += [
+        source.choice(["hot text", "hot  text", "\x0bhottext\x0c", "hot text"]) for _ in range(400)
+    ]
     source.shuffle(texts)
     return list(enumerate(texts))
 
@@ -35,7 +37,9 @@ def skewed_rows():
 def test_groups_are_whole_even_where_they_fill_many_buckets(spark):
     rows = skewed_rows() + odd_rows() + [(5000, "repeated row")] * 150
     with settings(spark, {"spark.sql.shuffle.partitions": 30}):
-        assert_same_rows(exact_duplicates(documents(spark, rows)).drop("row_key"), grouped_by_dictionary(rows))
+        assert_same_rows(
+            exact_duplicates(documents(spark, rows)).drop("row_key"), grouped_by_dictionary(rows)
+        )
 
 
 def test_a_hot_group_is_spread_out_by_one_native_shuffle(spark, monkeypatch):
@@ -48,7 +52,9 @@ def test_a_hot_group_is_spread_out_by_one_native_shuffle(spark, monkeypatch):
 
 
 def test_dropping_leaves_one_whole_row_per_group_and_moves_the_texts_once(spark, tight):
-    docs = documents(spark, [(3, "a b"), (2, "ab"), (4, "a\tb"), (7, "c"), (7, "c"), (None, "d"), (8, None)])
+    docs = documents(
+        spark, [(3, "a b"), (2, "ab"), (4, "a\tb"), (7, "c"), (7, "c"), (None, "d"), (8, None)]
+    )
     kept = drop_exact_duplicates(docs)
     plan = physical_plan(kept)
     assert kept.columns == docs.columns
@@ -57,7 +63,9 @@ def test_dropping_leaves_one_whole_row_per_group_and_moves_the_texts_once(spark,
 
 
 def test_buckets_start_at_their_splitters(spark):
-    keys = spark.createDataFrame([(bytes([byte]),) for byte in (0, 5, 6, 127, 128, 200, 255)], "key binary")
+    keys = spark.createDataFrame(
+        [(bytes([byte]),) for byte in (0, 5, 6, 127, 128, 200, 255)], "key binary"
+    )
     buckets = keys.select(Splitters([b"\x05", b"\x80", b"\xff"]).bucket(F.col("key")))
     assert [row[0] for row in buckets.collect()] == [0, 1, 1, 1, 2, 2, 3]
 

@@ -81,7 +81,12 @@ def test_the_boundary_follows_the_costs(spark):
     def boundary(*sets, alike=False):
         """For ten unconnected sets of each kind, which have all their tokens in common or none."""
         rows = [
-            (size, group, [(token + (0 if alike else 1000 * group),) for token in range(n_open)], scan_cost)
+            (
+                size,
+                group,
+                [(token + (0 if alike else 1000 * group),) for token in range(n_open)],
+                scan_cost,
+            )
             for size, n_open, scan_cost in sets
             for group in range(10)
         ]

@@ -14,7 +14,9 @@ SYLLABLES = {"aa": "ka lo mi tu", "bb": "ak ol im ut", "cc": "ша ло ми т
 
 def labelled_rows(seed, n_words):
     source = random.Random(seed)
-    return [(i, prose(source, n_words, SYLLABLES[lang]), lang) for i, lang in enumerate([*SYLLABLES] * 30)]
+    return [
+        (i, prose(source, n_words, SYLLABLES[lang]), lang) for i, lang in enumerate([*SYLLABLES] * 30)
+    ]
 
 
 @pytest.fixture(scope="module")

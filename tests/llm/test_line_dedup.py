@@ -35,7 +35,8 @@ def test_an_alignment_pairs_equal_items_in_order(left, right):
 def test_distinct_items_align_along_a_longest_common_subsequence(shuffled):
     longest = []
     for item in shuffled:
-        longest.append(1 + max((n for n, before in zip(longest, shuffled, strict=False) if before < item), default=0))
+        continuable = [n for n, before in zip(longest, shuffled, strict=False) if before < item]
+        longest.append(1 + max(continuable, default=0))
     assert len(align(range(12), shuffled)) == max(longest)
 
 
@@ -82,6 +83,10 @@ def test_every_line_survives_somewhere(spark):
 def test_odd_rows_and_an_empty_table(spark):
     rows = odd_rows()
     result = remove_shared_blocks(documents(spark, [*rows, (9007, dict(rows)[9006])]))
-    expected = [(doc_id, text, 0 if text is None else text.count("\n") + 1, "mine") for doc_id, text in rows]
-    assert_same_rows(result.select("doc_id", "text", "n_lines", "lines"), [*expected, (9007, "", 1500, "mine")])
+    expected = [
+        (doc_id, text, 0 if text is None else text.count("\n") + 1, "mine") for doc_id, text in rows
+    ]
+    assert_same_rows(
+        result.select("doc_id", "text", "n_lines", "lines"), [*expected, (9007, "", 1500, "mine")]
+    )
     assert remove_shared_blocks(documents(spark, [])).count() == 0

@@ -10,7 +10,9 @@ from tests.support import as_dict
 
 def corpus(spark, sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return documents(spark, [(i, f"text {i}", source) for i, source in enumerate(sources)], "source string")
+    return documents(
+        spark, [(i, f"text {i}", source) for i, source in enumerate(sources)], "source string"
+    )
 
 
 def shares_of(spark, shares):
@@ -19,7 +21,11 @@ def shares_of(spark, shares):
 
 @pytest.mark.parametrize(
     "shares",
-    [{"a": 1, "b": 1}, {"a": 37, "b": 11, None: 7, "d": 2, "e": 1}, {"big": 12} | dict.fromkeys("stuvwxyz", 1)],
+    [
+        {"a": 1, "b": 1},
+        {"a": 37, "b": 11, None: 7, "d": 2, "e": 1},
+        {"big": 12} | dict.fromkeys("stuvwxyz", 1),
+    ],
 )
 def test_no_source_is_ever_a_whole_block_off_its_target(spark, shares):
     docs = corpus(spark, {source: 9 * share + 3 for source, share in shares.items()})
@@ -50,7 +56,9 @@ def test_the_mix_is_the_same_however_rows_are_laid_out(spark):
 
 def test_a_small_source_is_repeated_for_further_epochs(spark):
     docs, shares = corpus(spark, {"a": 100, "b": 10}), shares_of(spark, {"a": 1, "b": 1})
-    copies = Counter((row.source, row.doc_id) for row in mix_sources(docs, shares, block_size=1, epochs=3).collect())
+    copies = Counter(
+        (row.source, row.doc_id) for row in mix_sources(docs, shares, block_size=1, epochs=3).collect()
+    )
     assert Counter((source, n) for (source, _), n in copies.items()) == {("a", 1): 31, ("b", 3): 10}
 
 
@@ -83,7 +91,9 @@ def test_odd_rows_and_shares(spark):
 @pytest.mark.parametrize(("share", "complaint"), [(0.5, "whole numbers"), (10**6, "add up to")])
 def test_unusable_shares_are_refused(spark, share, complaint):
     with pytest.raises(ValueError, match=complaint):
-        schedule_sources(corpus(spark, {"a": 1}), spark.createDataFrame([("a", share)], ["source", "share"]))
+        schedule_sources(
+            corpus(spark, {"a": 1}), spark.createDataFrame([("a", share)], ["source", "share"])
+        )
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -38,7 +38,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, encoding, open_windows):
         for ids in [token_ids(NAME, text)]
         for start in range(0, len(ids), 128)
     )
-    assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces_of(sequences).collect()) == expected
+    pieces = pieces_of(sequences).collect()
+    assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == expected
     packed = sequences.collect()
     assert len({row.sequence_id for row in packed}) == len(packed)
     for row in packed:
@@ -53,7 +54,8 @@ def test_a_document_goes_where_it_fits_best(spark, encoding):
 
 def test_the_fullest_window_is_emitted_when_none_fits(spark, encoding):
     # The 8 has left by the time the 2 that would complete it arrives.
-    assert contents(pack_sequences(sized(spark, [6, 8, 7, 4, 2]), encoding, 10, 2)) == [[2, 7], [4, 6], [8]]
+    sequences = pack_sequences(sized(spark, [6, 8, 7, 4, 2]), encoding, 10, 2)
+    assert contents(sequences) == [[2, 7], [4, 6], [8]]
 
 
 def test_leftovers_of_different_partitions_are_merged(spark, encoding):
@@ -63,7 +65,8 @@ def test_leftovers_of_different_partitions_are_merged(spark, encoding):
 
 def test_little_is_lost_to_padding(spark, encoding):
     sizes = np.random.default_rng(2).lognormal(4, 1, 3000).astype(int) + 1
-    assert sizes.sum() / (512 * pack_sequences(sized(spark, sizes.tolist()), encoding, 512).count()) > 0.99
+    n_sequences = pack_sequences(sized(spark, sizes.tolist()), encoding, 512).count()
+    assert sizes.sum() / (512 * n_sequences) > 0.99
 
 
 def test_an_empty_table_gives_no_sequences(spark, encoding):

@@ -23,7 +23,9 @@ def through_all_stages(spark, docs):
 def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     source = random.Random(0)
     clean = {i: prose(source, 150, SYLLABLES["aa" if i % 2 else "bb"]) for i in range(200)}
-    planted = {200: "12345 ---", 201: None, 202: clean[1].replace(" ", "", 3), 203: f"{clean[3]} and more"}
+    planted = {
+        200: "12345 ---", 201: None, 202: clean[1].replace(" ", "", 3), 203: f"{clean[3]} and more"
+    }
     rows = [
         (i, text, "aa" if i % 2 else "bb", "small" if i < 40 else "large", None)
         for i, text in (clean | planted).items()

@@ -62,8 +62,16 @@ def test_sequence_packing(spark, folder, docs):
 
 def test_suffix_dedup(spark, folder, docs):
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (runs, kept) in zip(docs.text.items(), repeated_runs(docs.text, 400), strict=True)
+        (
+            doc_id,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(runs),
+            hashlib.sha256(kept).hexdigest(),
+        )
+        for (doc_id, text), (runs, kept) in zip(
+            docs.text.items(), repeated_runs(docs.text, 400), strict=True
+        )
     ]
     assert_same_rows(queries.suffix_dedup(spark, folder), expected)
 
@@ -90,7 +98,9 @@ def test_secret_scan(spark, folder, docs):
     for row in result:
         spans = [":".join(map(str, span)) for span in rule_spans(docs.text[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row[1:4] == tuple(sum(kind in span for span in spans) for kind in ("assign", "access", "hex"))
+        assert row[1:4] == tuple(
+            sum(kind in span for span in spans) for kind in ("assign", "access", "hex")
+        )
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
 
 

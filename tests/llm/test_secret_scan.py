@@ -13,7 +13,21 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import physical_plan
 
 PARTS = [
-    *["password", "PassWd", "secret", "ſecret", "TOKEN", "api_key", "apiKey", "=", " = ", ":", '"', "'", " "],
+    *[
+        "password",
+        "PassWd",
+        "secret",
+        "ſecret",
+        "TOKEN",
+        "api_key",
+        "apiKey",
+        "=",
+        " = ",
+        ":",
+        '"',
+        "'",
+        " ",
+    ],
     *["AKIA", "AKIA0123456789A", "B", "abcdef0123456789", "0", "hunter2", "x.y/z+", "😀", "é", "\n"],
 ]
 IDENTIFIERS = [
@@ -52,7 +66,9 @@ def test_rules_agree_with_plain_regular_expressions(spark, model):
 
 def test_the_model_finds_bare_keys_and_spares_identifiers(spark, model):
     source = random.Random(2)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef"]
+    alphabets = [
+        string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef"
+    ]
     keys = ["".join(source.choices(alphabet, k=28)) for alphabet in alphabets for _ in range(100)]
     found = spans_of(spark, model, [f"é {value}, twice" for value in keys + IDENTIFIERS])
     assert sum(spans == [(RANDOM, 2, 30)] for spans in found[: len(keys)]) >= 0.95 * len(keys)
@@ -62,7 +78,9 @@ def test_the_model_finds_bare_keys_and_spares_identifiers(spark, model):
 def test_the_labels_decide_what_counts_as_random(spark):
     samples = [("abababab", True), ("cdcdcdcd", False), (None, True), ("ab", None), ("é", False)] * 200
     learned = RandomnessModel.fit(spark.createDataFrame(samples, "value string, is_random boolean"))
-    like_random, like_ordinary = spark.range(1).select(*[learned.log_ratio(F.lit(x)) for x in ("abab", "cdcd")]).first()
+    like_random, like_ordinary = spark.range(1).select(
+        *[learned.log_ratio(F.lit(x)) for x in ("abab", "cdcd")]
+    ).first()
     assert like_random > 5 and like_ordinary < -5
 
 

@@ -31,7 +31,9 @@ def test_multikey_quicksort_orders_bytes():
 @pytest.mark.parametrize("length", [1, 7, 16, 30])
 def test_texts_over_a_tiny_alphabet(spark, length):
     source = random.Random(length)
-    rows = [(i, "".join(source.choices("a\x00é", [12, 3, 1], k=source.randint(0, 90)))) for i in range(150)]
+    rows = [
+        (i, "".join(source.choices("a\x00é", [12, 3, 1], k=source.randint(0, 90)))) for i in range(150)
+    ]
     with settings(spark, {"spark.sql.shuffle.partitions": 23}):
         assert_exact(spark, rows, length)
 
@@ -53,7 +55,10 @@ def test_passages_just_under_and_at_the_length_and_odd_rows(spark, any_limits):
 def test_a_passage_in_most_texts_is_followed_across_many_buckets(spark):
     source = random.Random(2)
     shared = {size: prose(source, 40, "ka lo mi tu")[:size] for size in (34, 38, 90)}
-    rows = [(i, prose(source, 6) + source.choice(list(shared.values())) + prose(source, 6)) for i in range(400)]
+    rows = [
+        (i, prose(source, 6) + source.choice(list(shared.values())) + prose(source, 6))
+        for i in range(400)
+    ]
     rows += [(1000 + i, rows[0][1]) for i in range(200)]
     with settings(spark, {suffix_dedup.BUCKET_BYTES.key: 8_000, corpus_counts.BLOCK_BYTES.key: 6_000}):
         assert_exact(spark, rows, 40)
@@ -69,7 +74,10 @@ def test_oversized_buckets_are_sorted_in_parts(spark, monkeypatch):
 def test_periodic_texts(spark):
     source = random.Random(4)
     periods = ["=", "ab", "ha ha ho ", prose(source, 5), prose(source, 20)]
-    rows = [(i, f"{prose(source, 9)}{period * (3000 // len(period))}!{period * 3}") for i, period in enumerate(periods)]
+    rows = [
+        (i, f"{prose(source, 9)}{period * (3000 // len(period))}!{period * 3}")
+        for i, period in enumerate(periods)
+    ]
     assert_exact(spark, [*rows, (10, "+" * 59 + "x" + "+" * 59), (11, "#" * 60)], 60)
 
 

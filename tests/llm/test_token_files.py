@@ -14,7 +14,7 @@ NAME = "byte_bpe_50k.json"
 
 def test_documents_come_back_whole_and_in_id_order(spark, tmp_path, any_limits):
     source = random.Random(0)
-    rows = [(doc_id, prose(source, doc_id % 50)) for doc_id in source.sample(range(500), 120)] + odd_rows()
+    rows = [(i, prose(source, i % 50)) for i in source.sample(range(500), 120)] + odd_rows()
     folder = str(tmp_path / "with space")
     manifest = write_token_files(documents(spark, rows), folder, Encoding.load(NAME, 2))
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
@@ -25,7 +25,7 @@ def test_documents_come_back_whole_and_in_id_order(spark, tmp_path, any_limits):
         [(doc_id, np.array(token_ids(NAME, text), TOKEN).tobytes()) for doc_id, text in rows],
     )
     assert [row.doc_id for row in stored] == [None, None, *sorted(i for i, _ in rows if i is not None)]
-    assert [row.start for row in stored] == list(accumulate([row.n_tokens for row in stored], initial=0))[:-1]
+    assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
 
 @pytest.mark.parametrize(("end_id", "layout"), [(2, "<u2"), (70_000, "<u4")])
@@ -42,7 +42,9 @@ def test_files_are_flat_arrays_of_the_narrowest_type(spark, tmp_path, end_id, la
 
 def test_leftovers_of_a_failed_attempt_are_ignored_and_a_short_file_is_noticed(spark, tmp_path):
     folder = tmp_path / "dataset"
-    [entry] = write_token_files(documents(spark, [(1, "a b c")]), str(folder), Encoding.load(NAME, 2)).collect()
+    [entry] = write_token_files(
+        documents(spark, [(1, "a b c")]), str(folder), Encoding.load(NAME, 2)
+    ).collect()
     (folder / "shard-00000-999999.tokens").write_bytes(b"half a file")
     assert read_token_files(spark, str(folder)).count() == 1
 

@@ -17,28 +17,34 @@ def table(spark, rows):
 
 def from_all_pairs(queries, candidates, k):
     def usable(rows):
-        return [(i, tuple(vector)) for i, vector in rows if None not in (i, vector) and None not in vector]
+        return [
+            (i, tuple(vector)) for i, vector in rows if None not in (i, vector) and None not in vector
+        ]
 
     def product(left, right):
         return min(max(sum(x * y for x, y in zip(left, right, strict=False)), -(2**63)), 2**63 - 1)
 
+    def ranked(query_id, query):
+        return sorted((-product(query, vector), i) for i, vector in usable(candidates) if i != query_id)
+
     return [
         (query_id, rank, vec_id, -negated)
         for query_id, query in set(usable(queries))
-        for rank, (negated, vec_id) in enumerate(
-            sorted((-product(query, vector), i) for i, vector in usable(candidates) if i != query_id)[:k], 1
-        )
+        for rank, (negated, vec_id) in enumerate(ranked(query_id, query)[:k], 1)
     ]
 
 
 def uneven_vectors(n):
     random = np.random.default_rng(0)
-    return (random.normal(size=(n, 16)) * 0.7 ** np.arange(16) * random.lognormal(4, 1, (n, 1))).astype(int)
+    return (
+        random.normal(size=(n, 16)) * 0.7 ** np.arange(16) * random.lognormal(4, 1, (n, 1))
+    ).astype(int)
 
 
 @pytest.mark.parametrize("kind", ["uneven", "tied"])
 def test_search_equals_all_pairs(spark, any_limits, kind):
-    vectors = uneven_vectors(600) if kind == "uneven" else np.random.default_rng(1).integers(-1, 2, (600, 4))
+    tied = np.random.default_rng(1).integers(-1, 2, (600, 4))
+    vectors = tied if kind == "tied" else uneven_vectors(600)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     result = top_inner_products(table(spark, rows[::7]), table(spark, rows), 5)
@@ -48,8 +54,12 @@ def test_search_equals_all_pairs(spark, any_limits, kind):
 @pytest.mark.parametrize("k", [2, 20])
 def test_odd_vectors(spark, k):
     rows = [(1, [3, 4]), (1, [3, 4]), (2, None), (3, [1, None]), (None, [9, 9]), (4, []), (5, [0, 0])]
-    rows += [(6, [-2]), (6, [1, 1, 7]), (7, [2**62, 2**62]), (8, [-(2**62), 5]), (9, [2**40, -(2**40) + 1])]
-    assert_same_rows(top_inner_products(table(spark, rows), table(spark, rows), k), from_all_pairs(rows, rows, k))
+    rows += [
+        (6, [-2]), (6, [1, 1, 7]), (7, [2**62, 2**62]), (8, [-(2**62), 5]), (9, [2**40, -(2**40) + 1])
+    ]
+    assert_same_rows(
+        top_inner_products(table(spark, rows), table(spark, rows), k), from_all_pairs(rows, rows, k)
+    )
 
 
 def test_empty_tables(spark):
@@ -67,7 +77,9 @@ def test_bounds_spare_most_exact_products(monkeypatch):
     monkeypatch.setattr(vector_search, "_exact_products", counting)
     vectors = uneven_vectors(5000)
     ids = np.arange(len(vectors))
-    asking = {"query_id": ids, "query_hash": ids, "vector": vectors.tolist(), "to_beat": [-math.inf] * len(ids)}
+    asking = {
+        "query_id": ids, "query_hash": ids, "vector": vectors.tolist(), "to_beat": [-math.inf] * len(ids)
+    }
     offered = pa.table({"vec_id": ids, "vector": vectors.tolist()})
     vector_search._search_tile(pa.table(asking)[:100], offered, np.eye(16)[:, :4], 5, True)
     assert sum(multiplied) < 0.02 * 100 * len(vectors)

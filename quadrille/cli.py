@@ -109,6 +109,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--shared-mean", action="store_true", help="centre both on the first mean")
     sub = command("multivariate", _multivariate, *measurements, parses_text=True)
     sub.add_argument("--width", type=int, help="values per line; by default the most common")
+    sub.add_argument("--log-grid", action="store_true", help="space thresholds by log density")
 
     rating_paths = ("ratings", "personal", "catalogue", "log", "output")
     sub = command("recommend", _recommend, *rating_paths, parses_text=True)
@@ -170,7 +171,7 @@ def _bivariate(spark: SparkSession, args: Namespace) -> None:
 
 def _multivariate(spark: SparkSession, args: Namespace) -> None:
     """Find outliers among lines of any number of measurements."""
-    _detect(anomaly.detect_multivariate, spark, args, width=args.width)
+    _detect(anomaly.detect_multivariate, spark, args, width=args.width, log_grid=args.log_grid)
 
 
 def _detect(job: Callable, spark: SparkSession, args: Namespace, **options: object) -> None:

@@ -79,15 +79,20 @@ def detect_multivariate(
     *,
     quarantine: Quarantine = LENIENT,
     width: int | None = None,
+    log_grid: bool = False,
 ) -> Detection:
-    """Like :func:`detect_bivariate` for any ``width``, by default that of most training lines."""
+    """Like :func:`detect_bivariate` for any ``width``, by default that of most training lines.
+
+    With some dozen features or more, densities span so many powers of ten that even steps between
+    them are too coarse. ``log_grid`` spaces the candidate thresholds by log density instead.
+    """
     output_path = _claim(spark, output_path)
     width = width or usual_width(read_lines(spark, train_path))
     if not width:
         raise DegenerateModelError(f"there are no training points in {train_path}")
     files = _load(spark, train_path, validation_path, labels_path, width, quarantine)
     model = Gaussian.fit(files["train"], width)
-    return _detect(files, model, model.score, output_path)
+    return _detect(files, model, model.score, output_path, log_grid)
 
 
 def _claim(spark: SparkSession, output_path: str | None) -> str:
@@ -109,6 +114,7 @@ def _detect(
     model: BivariateGaussian | Gaussian,
     score: Callable[[DataFrame], DataFrame],
     output_path: str,
+    log_grid: bool = False,
 ) -> Detection:
     if model.defect:
         raise DegenerateModelError(f"cannot fit a Gaussian: {model.defect}")
@@ -117,15 +123,17 @@ def _detect(
         score(files["validation"]).select("row_id", "log_density"), highest=F.max("log_density")
     )
     log_unit = scale["highest"] or 0.0
-    labelled = validation.withColumn("score", density(log_unit)).join(files["labels"], "row_id", "left")
-    threshold = select_threshold(labelled)
-    log_epsilon = math.log(threshold.epsilon) + log_unit if threshold.epsilon else None
+    level = F.col("log_density") if log_grid else density(log_unit)
+    labelled = validation.withColumn("score", level).join(files["labels"], "row_id", "left")
+    threshold, log_epsilon = select_threshold(labelled), None
+    if threshold.f1:
+        log_epsilon = threshold.epsilon if log_grid else math.log(threshold.epsilon) + log_unit
     epsilon = 0.0 if log_epsilon is None else math.exp(min(log_epsilon, _LOG_OF_LARGEST_DOUBLE))
     chosen = {"epsilon": epsilon, "f1": threshold.f1}
 
     outliers, tally = observed(
         score(files["train"])
-        .where(density(log_unit) < threshold.epsilon)
+        .where((level < threshold.epsilon) & F.lit(threshold.f1 > 0))
         .withColumns({name: F.lit(value) for name, value in chosen.items()})
         .drop("distance2"),
         n_outliers=F.count("*"),

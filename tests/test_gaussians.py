@@ -91,7 +91,9 @@ def test_a_far_first_row_does_not_hide_a_dependent_feature(spark, tmp_path, layo
     sample = np.round(dice.normal(50, 5, (20_000, 11)) * 1024) / 1024
     sample[0, :10] += np.round(dice.normal(0, 100, 10))
     sample[:, 10] = sample[:, 0] + sample[:, 1]
-    rows = vectors(spark, sample).selectExpr("bigint(id) AS reading_id", "'train' AS set_name", "features")
+    rows = vectors(spark, sample).selectExpr(
+        "bigint(id) AS reading_id", "'train' AS set_name", "features"
+    )
     arranged = {
         "forwards": rows.coalesce(1),
         "reversed": rows.coalesce(1).sortWithinPartitions(F.desc("reading_id")),
@@ -113,7 +115,9 @@ def test_groups_are_scored_without_leaving_the_jvm(spark):
 
 
 def test_a_mixture_that_runs_out_of_steps_says_so(spark, tmp_path, caplog):
-    sample, path = vectors(spark, np.random.default_rng(4).normal(size=(60, 2))), str(tmp_path / "model.json")
+    sample, path = vectors(spark, np.random.default_rng(4).normal(size=(60, 2))), str(
+        tmp_path / "model.json"
+    )
     Mixture.fit(sample, 2, max_steps=2).save(spark, path)
     assert not Mixture.load(spark, path).converged and "not converged after 2 steps" in caplog.text
 
@@ -122,9 +126,13 @@ def test_a_mixture_that_runs_out_of_steps_says_so(spark, tmp_path, caplog):
 def test_the_job_finds_outliers_where_densities_leave_the_range_of_a_double(spark, tmp_path, deviation):
     dice = np.random.default_rng(5)
     labels = (np.arange(1500) % 25 == 0).astype(int)
-    train, validation = (dice.normal(0, deviation, (1500, 150)) * (1 + 9 * labels[:, None]) for _ in range(2))
+    train, validation = (
+        dice.normal(0, deviation, (1500, 150)) * (1 + 9 * labels[:, None]) for _ in range(2)
+    )
     files = {"train": train, "validation": validation, "labels": labels[:, None]}
-    detection = detect_multivariate(spark, *[csv_file(tmp_path / name, rows) for name, rows in files.items()])
+    detection = detect_multivariate(
+        spark, *[csv_file(tmp_path / name, rows) for name, rows in files.items()]
+    )
 
     model = Normal(train)
     highest = model.log_density(validation).max()
@@ -133,7 +141,17 @@ def test_the_job_finds_outliers_where_densities_leave_the_range_of_a_double(spar
     found = sorted(row.row_id for row in detection.outliers.collect())
     assert abs(highest) > 750 and set(np.flatnonzero(labels)) <= set(found)
     assert found == list(np.flatnonzero(model.log_density(train) < log_epsilon))
-    assert (detection.report["log_epsilon"], detection.report["f1"]) == pytest.approx((log_epsilon, best.f1))
+    assert detection.report["log_epsilon"] == pytest.approx(log_epsilon)
+    assert detection.report["f1"] == pytest.approx(best.f1)
+
+
+def test_a_logarithmic_grid_parts_wide_outliers_from_all_other_points(spark, tmp_path):
+    labels = (np.arange(1500) % 25 == 0).astype(int)
+    sample = np.random.default_rng(6).normal(0, 100, (1500, 150)) * (1 + 9 * labels[:, None])
+    points, label_file = csv_file(tmp_path / "x", sample), csv_file(tmp_path / "y", labels[:, None])
+    detection = detect_multivariate(spark, points, points, label_file, log_grid=True)
+    assert sorted(row.row_id for row in detection.outliers.collect()) == list(np.flatnonzero(labels))
+    assert detection.report["f1"] == 1
 
 
 def test_one_overflowing_group_does_not_stop_the_others(spark):

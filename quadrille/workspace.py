@@ -6,14 +6,17 @@ executor costs at most the work done since the last cut.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,11 +47,18 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
         folder = tempfile.mkdtemp(prefix="quadrille-")
+        atexit.register(_remove_checkpoints, Path(folder))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _remove_checkpoints(own_folder: Path) -> None:
+    # Models and quarantined lines may lie beside them, and their paths have been logged.
+    for copy in own_folder.glob("*/rdd-*"):
+        shutil.rmtree(copy, ignore_errors=True)
+
+
 def new_folder(spark: SparkSession, label: str, *, keep: bool = True) -> str:
     """A fresh folder for results; without ``keep``, one that goes when the application ends."""
     named = _named_output(spark, label) if keep else None
@@ -148,6 +158,7 @@ def run_concurrently(
     """Submit independent Spark jobs side by side, so that one's barriers don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         ]
         return [future.result() for future in futures]

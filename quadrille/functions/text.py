@@ -26,7 +26,8 @@ def words(text: Column, delimiters: str = WORD_DELIMITERS) -> Column:
 def lines(text: Column) -> Column:
     """The lines of a text. CRLF, LF or CR ends one, and an ending that closes the text starts none."""
     pieces = F.split(text, r"\r\n?|\n")
-    return F.when(F.right(text, F.lit(1)).isin("", "\r", "\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    ends_in_nothing = F.right(text, F.lit(1)).isin("", "\r", "\n")
+    return F.when(ends_in_nothing, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 
 
 def fields(line: Column, separators: str) -> Column:

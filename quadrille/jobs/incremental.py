@@ -133,18 +133,27 @@ class DailyGaussians:
         Further readings for a day that is already held are pooled with it, but must name their
         ``batch``, and raise :class:`UnnamedBatchError` otherwise.
         """
-        dated = moments.finite_vectors(readings, self.width).withColumn("model_day", utc_date("received_at"))
+        usable = moments.finite_vectors(readings, self.width)
+        dated = usable.withColumn("model_day", utc_date("received_at"))
         new_parts, found = checkpoint_measured(
-            self._not_replayed(dated), n=F.count("*"), held_day=F.min(F.when(F.col("is_held"), F.col("model_day")))
+            self._not_replayed(dated),
+            n=F.count("*"),
+            held_day=F.min(F.when(F.col("is_held"), F.col("model_day"))),
         )
         if batch is None and found["held_day"]:
-            raise UnnamedBatchError(f"other readings of {found['held_day']} are held; name this batch to add to them")
+            raise UnnamedBatchError(
+                f"other readings of {found['held_day']} are held; name this batch to add to them"
+            )
         if found["n"]:
-            fitted = moments.matrix_entries(moments.group_moments(dated, self.width, ["model_day"]), ["model_day"])
+            fitted = moments.matrix_entries(
+                moments.group_moments(dated, self.width, ["model_day"]), ["model_day"]
+            )
             entries = fitted.where(F.col("i") >= F.col("j")).join(new_parts.drop("n"), "model_day")
             self.days.add(entries, batch, note=(self.days.note() or 0) + 1)
         # Named after the number of additions, this also completes a merge that stopped just above.
-        self.versions.replace(moments.accumulate_entries(self.days.read(), "model_day"), self.days.note() or 0)
+        self.versions.replace(
+            moments.accumulate_entries(self.days.read(), "model_day"), self.days.note() or 0
+        )
 
     def _not_replayed(self, dated: DataFrame) -> DataFrame:
         """The days whose readings are neither one earlier delivery nor all of them together."""
@@ -153,7 +162,8 @@ class DailyGaussians:
         parts = self.days.read().where("i = 0").select(*arrived.columns)
         totals = parts.groupBy("model_day").agg(F.sum("n").alias("n"), F.sum("digest").alias("digest"))
         held = totals.select("model_day", F.lit(True).alias("is_held"))
-        return arrived.join(parts.union(totals), arrived.columns, "left_anti").join(held, "model_day", "left")
+        unseen = arrived.join(parts.union(totals), arrived.columns, "left_anti")
+        return unseen.join(held, "model_day", "left")
 
     def read(self) -> DataFrame:
         """Every version's lower triangle, one row per ``model_day``, ``i`` and ``j``."""

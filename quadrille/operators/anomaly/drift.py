@@ -26,7 +26,8 @@ def drift_report(baseline: DataFrame, current: DataFrame, width: int, keys: Sequ
     Only finite vectors with complete keys count. Without a baseline there are no rows.
     """
     keys = list(keys)
-    baseline, current = finite_vectors(baseline, width), finite_vectors(current.dropna(subset=keys), width)
+    baseline = finite_vectors(baseline, width)
+    current = finite_vectors(current.dropna(subset=keys), width)
     n_baseline = F.lit(baseline.count()).cast("bigint")
     steps = scratch_table(_values(current, keys).groupBy(*keys, "feature", "value").count())
     own = with_running_totals(steps, [*keys, "feature"], ["value"], {"so_far": F.col("count")})
@@ -38,13 +39,17 @@ def drift_report(baseline: DataFrame, current: DataFrame, width: int, keys: Sequ
         .groupBy("feature", "value")
         .agg(F.count("in_baseline").alias("baseline_count"))
     )
-    ranked = with_running_totals(levels, ["feature"], ["value"], {"baseline_so_far": F.col("baseline_count")})
+    ranked = with_running_totals(
+        levels, ["feature"], ["value"], {"baseline_so_far": F.col("baseline_count")}
+    )
     compared = Lookup.unbounded(ranked).attach_to(own, ["feature", "value"])
 
     def gap(own_count: str, baseline_count: str) -> Column:
         return F.abs(F.expr(own_count) / F.col("n") - F.try_divide(F.expr(baseline_count), n_baseline))
 
-    widest = F.greatest(gap("so_far", "baseline_so_far"), gap("so_far - count", "baseline_so_far - baseline_count"))
+    widest = F.greatest(
+        gap("so_far", "baseline_so_far"), gap("so_far - count", "baseline_so_far - baseline_count")
+    )
     allowed = CRITICAL_VALUE * F.sqrt(F.try_divide(F.lit(1), n_baseline) + 1 / F.col("n"))
     return (
         attach(compared, current.groupBy(*keys).agg(F.count("*").alias("n")), keys)

@@ -170,7 +170,9 @@ class GroupGaussians:
             columns = {
                 "rank": pa.array([len(bell.axes) for bell in bells], pa.int32()),
                 "peak": pa.array([bell.peak for bell in bells], pa.float64()),
-                "axes": pa.array([bell.axes.tolist() for bell in bells], pa.list_(pa.list_(pa.float64()))),
+                "axes": pa.array(
+                    [bell.axes.tolist() for bell in bells], pa.list_(pa.list_(pa.float64()))
+                ),
             }
             return pa.StructArray.from_arrays(columns.values(), list(columns))
 

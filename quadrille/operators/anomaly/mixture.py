@@ -121,4 +121,6 @@ class Mixture:
     def load(cls, spark: SparkSession, path: str) -> Mixture:
         saved = filesystem.read_json(spark, path)
         weights = [part["weight"] for part in saved["components"]]
-        return cls(weights, list(map(Gaussian.from_description, saved["components"])), saved["converged"])
+        return cls(
+            weights, list(map(Gaussian.from_description, saved["components"])), saved["converged"]
+        )

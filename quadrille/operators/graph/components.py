@@ -24,7 +24,9 @@ from quadrille.workspace import checkpoint, scratch_table
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node's ``name``, the least name in its ``component`` and that component's ``size``."""
     graph = LinkGraph.from_links(links)
-    members = checkpoint(_follow(graph.nodes.select("name", F.col("id").alias("head")), _heads(graph.edges)))
+    members = checkpoint(
+        _follow(graph.nodes.select("name", F.col("id").alias("head")), _heads(graph.edges))
+    )
     components = members.groupBy("head").agg(
         F.min("name").alias("component"), F.count("*").alias("size")
     )
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def numbered_components(links: DataFrame) -> DataFrame:
-    """For bigint ``src, dst``: each ``id`` that is linked to another, and the least in its ``component``."""
+    """For bigint ``src, dst``: each ``id`` linked to another, and the least in its ``component``."""
     members = checkpoint(_heads(links))
     components = members.groupBy("head").agg(F.min("id").alias("component"))
     return attach(members, components, ["head"]).drop("head")
@@ -68,7 +70,7 @@ def _choose_heads(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
 
 
 def _lowest_reachable(edges: pa.Table) -> pa.Table:
-    """Union-find over one task's links: trees hook onto lower ones and are flattened, until none differ."""
+    """Union-find over one task's links: trees hook onto lower ones and are flattened, repeatedly."""
     ids, lots = (np.concatenate([edges[f"src{part}"], edges[f"dst{part}"]]) for part in ("", "_lot"))
     # The hash of a single bigint is one-to-one, so a lot identifies its node.
     lots, first_seen, ends = np.unique(lots, return_index=True, return_inverse=True)

@@ -41,12 +41,19 @@ def strong_components(links: DataFrame) -> DataFrame:
     crosses, no = F.col("src_group") != F.col("dst_group"), F.lit(False)
     traffic = both_ends(
         ends,
-        [F.col("src_group").alias("group"), no.alias("enters"), crosses.alias("leaves"), (~crosses).alias("stays")],
+        [
+            F.col("src_group").alias("group"),
+            no.alias("enters"),
+            crosses.alias("leaves"),
+            (~crosses).alias("stays"),
+        ],
         [F.col("dst_group"), crosses, no, no],
     )
     n_in, n_out = F.count_if("enters"), F.count_if("leaves")
     flows = traffic.groupBy("group").agg(
-        n_in.alias("n_links_in"), n_out.alias("n_links_out"), (F.bool_or("stays") & (n_out == 0)).alias("is_trap")
+        n_in.alias("n_links_in"),
+        n_out.alias("n_links_out"),
+        (F.bool_or("stays") & (n_out == 0)).alias("is_trap"),
     )
     sizes = members.groupBy("group").agg(F.min("name").alias("component"), F.count("*").alias("size"))
     return attach(members, sizes.join(flows, "group"), ["group"]).drop("id", "group")
@@ -62,7 +69,8 @@ def _groups(edges: DataFrame) -> DataFrame:
         group = F.struct(F.lit(len(found)).alias("pass"), F.col("upstream").alias("lot"))
         found.append(lots.where("upstream = downstream").select("id", group.alias("group")))
         undecided = attach_each(edges, _at_both_ends(lots)).where(
-            "src_upstream = dst_upstream AND src_downstream = dst_downstream AND src_upstream <> src_downstream"
+            "src_upstream = dst_upstream AND src_downstream = dst_downstream "
+            "AND src_upstream <> src_downstream"
         )
         edges = scratch_table(undecided.select("src", "dst"))
     return union_all(found)
@@ -88,7 +96,9 @@ def _lowest_lots(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
         nodes = scratch_table(both_ends(edges, [F.col("src")], [F.col("dst")]).distinct())
         backwards = edges.selectExpr("dst AS src", "src AS dst")
         upstream, downstream = run_concurrently(edges.sparkSession, spread, [edges, backwards])
-        return scratch_table(upstream.toDF("id", "upstream").join(downstream.toDF("id", "downstream"), "id"))
+        return scratch_table(
+            upstream.toDF("id", "upstream").join(downstream.toDF("id", "downstream"), "id")
+        )
 
 
 def _at_both_ends(nodes: DataFrame) -> dict[str, Lookup]:

@@ -63,7 +63,7 @@ class Network:
         return fixed_layout(self.edges.sparkSession, self.partitions)
 
     def send(self, values: DataFrame, gather: str = "sum(weight * value)") -> DataFrame:
-        """From ``src, value`` to ``id, inflow``: the aggregate ``gather`` of what reaches each target."""
+        """From ``src, value`` to ``id, inflow``: the aggregate ``gather`` of what reaches each id."""
         keys = ["src"]
         if self.hubs:
             values, keys = self.hubs.replicate(values), ["src", SLICE]

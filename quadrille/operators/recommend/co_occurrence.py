@@ -90,7 +90,7 @@ def _count_each_pair_once(likes: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _multiply(tile: pa.Table) -> pa.Table:
-    """How many users like each pair of items from the tile's two stripes, listed under the smaller id."""
+    """How many users like each pair of items from the two stripes, listed under the smaller id."""
     users, stripe = tile["user_id"].to_numpy(), tile["stripe"].to_numpy()
     ids, items = np.unique(tile["item_id"].to_numpy(), return_inverse=True)
     row, column = tile["row"][0].as_py(), tile["column"][0].as_py()

@@ -162,7 +162,7 @@ def normal_equations(
     *,
     implicit: bool = False,
 ) -> NormalEquations:
-    """What defines the best vector of each ``side`` value (``user_id`` or ``item_id``), given the other's.
+    """What defines the best vector of each ``side`` (``user_id`` or ``item_id``), given the other's.
 
     The penalty is ``reg_param`` times ``n_ratings``, and ratings of partners missing from ``fixed``
     are ignored. The equations are summed by an ordinary aggregate, so a user or item of any size

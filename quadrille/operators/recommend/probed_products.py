@@ -35,7 +35,12 @@ _SLAB_SCORES = 1 << 20
 
 
 def nearly_top_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, recall: float = 0.96, decimals: int | None = None
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    recall: float = 0.96,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Like :func:`top_products`, with true scores, but finding only about ``recall`` of each list."""
     asking, n_queries = counted_vectors(queries, "query")
@@ -45,7 +50,9 @@ def nearly_top_products(
     clusters = Clusters.fit(offered, n_candidates)
     offered = checkpoint(offered.withColumn("cluster", _per_vector(clusters.nearest, "int")))
     n_probes = _probes_needed(asking, offered, clusters, k, recall)
-    probes = _per_vector(lambda vectors: to_lists(clusters.most_promising(vectors, n_probes)), "array<int>")
+    probes = _per_vector(
+        lambda vectors: to_lists(clusters.most_promising(vectors, n_probes)), "array<int>"
+    )
 
     # Clusters are dealt onto shelves of a bounded size, and a query visits those that hold its probes.
     side = TILE_VECTORS.get(queries.sparkSession)
@@ -59,7 +66,9 @@ def nearly_top_products(
 
     leaders = _tiles(asking, offered, side).groupBy("shelf", "row", "column")
     leaders = leaders.applyInArrow(search, from_arrow_schema(LISTS))
-    return leaders if n_shelves == 1 else top_per_group(leaders, ["query"], [F.desc("score"), "candidate"], k)
+    if n_shelves == 1:
+        return leaders
+    return top_per_group(leaders, ["query"], [F.desc("score"), "candidate"], k)
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +85,9 @@ class Clusters:
         n_clusters = min(math.ceil(2 * math.sqrt(n_candidates)), MAX_CLUSTERS, len(points))
         clusters = cls(points[:n_clusters], np.zeros(n_clusters))
         for _ in range(_K_MEANS_STEPS):
-            _, owners, sizes = np.unique(clusters.nearest(points), return_inverse=True, return_counts=True)
+            _, owners, sizes = np.unique(
+                clusters.nearest(points), return_inverse=True, return_counts=True
+            )
             centres = np.stack([np.bincount(owners, axis) / sizes for axis in points.T], axis=1)
             variances = np.bincount(owners, ((points - centres[owners]) ** 2).mean(axis=1)) / sizes
             clusters = cls(centres, np.sqrt(variances))
@@ -90,7 +101,7 @@ class Clusters:
         return np.concatenate(nearest).astype(np.int32)
 
     def most_promising(self, queries: np.ndarray, n: int) -> np.ndarray:
-        """Each query's first ``n`` clusters, by the score of a member two deviations above the centre."""
+        """Each query's first ``n`` clusters, by the score two deviations above their centres."""
         orders = []
         for slab in _slabs(queries, len(self.centres)):
             promise = slab @ self.centres.T + 2 * np.outer(np.linalg.norm(slab, axis=1), self.spreads)
@@ -103,7 +114,9 @@ def _sample(vectors: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64(key)).limit(size)
 
 
-def _probes_needed(asking: DataFrame, offered: DataFrame, clusters: Clusters, k: int, recall: float) -> int:
+def _probes_needed(
+    asking: DataFrame, offered: DataFrame, clusters: Clusters, k: int, recall: float
+) -> int:
     trial = checkpoint(_sample(asking, "query", asking.count(), TRIAL_QUERIES))
     exact = top_products(trial.toDF("id", "factors"), offered.withColumnRenamed("candidate", "id"), k)
     found = exact.join(offered.drop("factors"), "candidate").join(trial, "query").toArrow()
@@ -135,24 +148,30 @@ def _tiles(asking: DataFrame, offered: DataFrame, side: int) -> DataFrame:
 
 def _search_tile(tile: pa.Table, k: int, decimals: int | None) -> pa.Table:
     asking = tile.filter(pc.is_valid(tile["query"]))
-    offered = tile.filter(pc.is_null(tile["query"])).sort_by([("cluster", "ascending"), ("candidate", "ascending")])
-    queries, vectors, ids = _matrix(asking["factors"]), _matrix(offered["factors"]), offered["candidate"].to_numpy()
+    offered = tile.filter(pc.is_null(tile["query"])).sort_by("cluster")
+    queries, vectors = _matrix(asking["factors"]), _matrix(offered["factors"])
+    ids = offered["candidate"].to_numpy()
     probes = pc.list_flatten(asking["probes"]).to_numpy()
     by_cluster = np.argsort(probes)
     visitors, probes = by_cluster // (len(probes) // len(queries)), probes[by_cluster]
 
     best_scores, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
-    for cluster, start, size in zip(*np.unique(offered["cluster"], return_index=True, return_counts=True)):
+    clusters = np.unique(offered["cluster"], return_index=True, return_counts=True)
+    for cluster, start, size in zip(*clusters, strict=True):
         members = slice(start, start + size)
         for rows in _slabs(visitors[slice(*np.searchsorted(probes, [cluster, cluster + 1]))], size):
             scores = _scores(queries[rows], vectors[members], decimals)
             contenders = np.hstack([best_ids[rows], np.broadcast_to(ids[members], scores.shape)])
             scores = np.hstack([best_scores[rows], scores])
             places = np.lexsort((contenders, -scores))[:, :k]
-            best_scores[rows], best_ids[rows] = (np.take_along_axis(x, places, 1) for x in (scores, contenders))
+            best_scores[rows], best_ids[rows] = (
+                np.take_along_axis(x, places, 1) for x in (scores, contenders)
+            )
 
     rows, places = np.nonzero(best_scores > -np.inf)
-    lists = [asking["query"].take(rows), places + 1, best_ids[rows, places], best_scores[rows, places] + 0.0]
+    lists = [
+        asking["query"].take(rows), places + 1, best_ids[rows, places], best_scores[rows, places] + 0.0
+    ]
     return pa.table(lists, schema=LISTS)
 
 

@@ -14,7 +14,9 @@ from quadrille.operators.recommend.factors import FactorModel, NormalEquations
 from quadrille.operators.skew import Lookup, attach_each
 
 
-def with_reasons(lists: DataFrame, ratings: DataFrame, model: FactorModel, users: NormalEquations) -> DataFrame:
+def with_reasons(
+    lists: DataFrame, ratings: DataFrame, model: FactorModel, users: NormalEquations
+) -> DataFrame:
     """Add to each listed item the rated one that adds most to its score, and that ``contribution``.
 
     The model's users must be the solutions of ``users``. Repeated ratings of an item count together,

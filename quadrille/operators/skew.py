@@ -49,7 +49,9 @@ class HotKeys:
 
     def scatter(self, frame: DataFrame, *by: str | Column) -> DataFrame:
         """Deal the rows of each hot key over its slices; all other rows get slice 0."""
-        return frame.withColumn(SLICE, F.when(self.matches, bucket(self._own_slices(), *by)).otherwise(0))
+        return frame.withColumn(
+            SLICE, F.when(self.matches, bucket(self._own_slices(), *by)).otherwise(0)
+        )
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat each hot key's row once per slice, to meet the scattered rows in a join."""

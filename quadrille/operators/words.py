@@ -31,9 +31,10 @@ def tokenize(texts: DataFrame, *keep: str, keep_empty: bool = False) -> DataFram
     whole = F.col("text")
     if not keep_empty:
         return texts.select(*keep, F.explode(text.words(whole)).alias("word"))
-    lines = F.when(whole.contains("\n") | whole.contains("\r"), text.lines(whole)).otherwise(F.array(whole))
-    pieces = text.fields(F.col("_line"), text.WORD_DELIMITERS)
-    return texts.select(*keep, F.explode(lines).alias("_line")).select(*keep, F.explode(pieces).alias("word"))
+    has_breaks = whole.contains("\n") | whole.contains("\r")
+    lines = F.when(has_breaks, text.lines(whole)).otherwise(F.array(whole))
+    word = F.explode(text.fields(F.col("_line"), text.WORD_DELIMITERS)).alias("word")
+    return texts.select(*keep, F.explode(lines).alias("_line")).select(*keep, word)
 
 
 def count_words(texts: DataFrame, *keys: str, keep_empty: bool = False) -> DataFrame:

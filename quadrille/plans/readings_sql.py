@@ -184,7 +184,8 @@ GROUP BY received_day
 
 DRIFT_OF_HOSTS = f"""
 WITH cells AS MATERIALIZED (
-    SELECT set_name, host, unnest(range(11))::INT AS feature, unnest(features) AS value FROM ({_VECTORS})),
+    SELECT set_name, host, unnest(range(11))::INT AS feature, unnest(features) AS value
+    FROM ({_VECTORS})),
 live AS (SELECT * FROM cells WHERE set_name = 'live' AND host IS NOT NULL),
 pooled AS (
     FROM live UNION ALL
@@ -197,7 +198,8 @@ counted AS (
         count(*) FILTER (set_name = 'train') OVER (whole ORDER BY value) AS train_so_far,
         count(*) FILTER (set_name = 'live') OVER (whole ORDER BY value) AS live_so_far
     FROM pooled WINDOW whole AS (PARTITION BY host, feature))
-SELECT host, feature, n_train, n_live, max(abs(train_so_far / n_train - live_so_far / n_live)) AS distance,
+SELECT host, feature, n_train, n_live,
+    max(abs(train_so_far / n_train - live_so_far / n_live)) AS distance,
     distance > 1.63 * sqrt(1 / n_train + 1 / n_live) AS has_drifted
 FROM counted WHERE n_train > 0 GROUP BY host, feature, n_train, n_live
 """

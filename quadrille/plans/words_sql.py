@@ -50,7 +50,8 @@ FROM ({_TOKENS}) GROUP BY word
 
 LINES_HOLDING_EACH_WORD = r"""
 WITH split AS (
-    SELECT doc_id, regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)\z', ''), '\r\n|\n|\r') AS lines
+    SELECT doc_id,
+        regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)\z', ''), '\r\n|\n|\r') AS lines
     FROM documents WHERE text <> ''),
 numbered AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines)))::INT AS number FROM split),
 tokens AS (

@@ -25,7 +25,7 @@ BatchId = int | str | None
 
 
 class Combine(NamedTuple):
-    """How a keyed table merges rows: ``reduce`` treats the rows of each value of ``keys`` on their own."""
+    """How a keyed table merges rows: ``reduce`` treats each value of ``keys`` on its own."""
 
     keys: Sequence[str]
     reduce: Callable[[DataFrame], DataFrame]
@@ -80,7 +80,7 @@ class StoredTable:
             return self._scan(parts)
         base_size, *later_sizes = self._sizes(parts)
         if base_size > 2 * sum(later_sizes):
-            # Hashes are small and match null keys; an untouched key that shares one is merely combined too.
+            # Hashes are small and match null keys. A key that shares one by chance is combined too.
             key_hash = F.xxhash64(*self.combine.keys).alias("_key_hash")
             base, later = self._scan(parts[:1]).select("*", key_hash), self._scan(parts[1:])
             if (touched := Lookup.of(later.select(key_hash))).is_small:

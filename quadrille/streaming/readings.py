@@ -217,7 +217,9 @@ class FeedbackStream(FileStream):
         self.label_inbox = label_inbox
         self.patience = patience
         self.disorder = disorder
-        schema = "reading_id bigint, received_at timestamp, flagged boolean, label int, labelled_at timestamp"
+        schema = (
+            "reading_id bigint, received_at timestamp, flagged boolean, label int, labelled_at timestamp"
+        )
         self.matches = self._table("matches", schema)
         self.late = self._table("late", f"kind string, {schema}")
 
@@ -234,7 +236,9 @@ class FeedbackStream(FileStream):
             labels.withColumnRenamed("reading_id", "labelled_id").withWatermark("labelled_at", delay),
             (F.col("reading_id") == F.col("labelled_id")) & in_time,
         )
-        return stack({"match": matches.drop("labelled_id"), "reading": readings, "label": labels}, "kind")
+        return stack(
+            {"match": matches.drop("labelled_id"), "reading": readings, "label": labels}, "kind"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside_late(batch.where("kind <> 'match'"), batch_id)
@@ -252,8 +256,12 @@ class FeedbackStream(FileStream):
         """Follow the join's watermark: it trails the slower stream, and applies two batches later."""
         seen = self.late.note() or {"n_late": 0, "reading": 0, "label": 0, "watermarks": [0, 0]}
         time = F.unix_millis(F.coalesce("received_at", "labelled_at"))
-        is_late = F.coalesce("received_at", "labelled_at") <= F.timestamp_millis(F.lit(seen["watermarks"][0]))
-        newest = [F.max(F.when(F.col("kind") == kind, time)).alias(kind) for kind in ("reading", "label")]
+        is_late = F.coalesce("received_at", "labelled_at") <= F.timestamp_millis(
+            F.lit(seen["watermarks"][0])
+        )
+        newest = [
+            F.max(F.when(F.col("kind") == kind, time)).alias(kind) for kind in ("reading", "label")
+        ]
         found = arrived.agg(F.count_if(is_late).alias("n_late"), *newest).first()
         note = {kind: max(seen[kind], found[kind] or 0) for kind in ("reading", "label")}
         note["watermarks"] = [seen["watermarks"][1], max(min(note.values()) - self._disorder_millis, 0)]

@@ -98,7 +98,9 @@ def test_a_kept_model_has_a_fixed_name_and_is_not_overwritten(run, odd_folder, t
 
 
 def test_serving_from_a_saved_model(spark, run, tmp_path, capsys):
-    model, ratings, movies, lists, users = (tmp_path / name for name in ("m", "r", "c", "lists", "users"))
+    model, ratings, movies, lists, users = (
+        tmp_path / name for name in ("m", "r", "c", "lists", "users")
+    )
     vectors = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id bigint, factors array<double>")
     FactorModel(vectors, vectors, rank=1).save(str(model))
     write_rows(ratings, "ratings", [(1, 1, 3.3, instant(), instant())])

@@ -97,9 +97,13 @@ def test_training_is_repeatable_and_keeps_wide_ids_apart(spark, odd_folder, any_
 def test_skewed_ratings_train_exactly_as_in_mllib(spark, any_limits):
     dice = np.random.default_rng(0)
     # Item 0 holds a third of the ratings. Wide ids in the same order must give the same vectors.
-    pairs = [(user, item) for user in range(120) for item in (0, 1 + user % 20, int(dice.integers(1, 21)))]
+    pairs = [
+        (user, item) for user in range(120) for item in (0, 1 + user % 20, int(dice.integers(1, 21)))
+    ]
     rows = [(user, item, float(dice.integers(1, 6))) for user, item in pairs]
-    ours = train(rating_table(spark, [(user << 33, item - 7, stars) for user, item, stars in rows]), QUICK)
+    ours = train(
+        rating_table(spark, [(user << 33, item - 7, stars) for user, item, stars in rows]), QUICK
+    )
 
     blocks = als.block_count(spark, len(rows))
     plain = ALS(rank=3, maxIter=8, regParam=0.1, seed=QUICK.seed, userCol="user_id", itemCol="item_id")

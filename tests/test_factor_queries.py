@@ -116,7 +116,9 @@ def test_reasons(outcome):
     (users, items), rated = saved_factors(outcome), usable_ratings(outcome.folder)
     catalogue = set(read_pandas(outcome.folder, "movies").item_id)
     expected = []
-    for user, place, item, _ in top_lists(users, {i: items[i] for i in items if i in catalogue}, 10, pairs(rated)):
+    for user, place, item, _ in top_lists(
+        users, {i: items[i] for i in items if i in catalogue}, 10, pairs(rated)
+    ):
         own = rated[rated.user_id == user]
         vectors = np.array([items[i] for i in own.item_id])
         weights = np.linalg.solve(vectors.T @ vectors + 0.1 * len(own) * np.eye(10), items[item])

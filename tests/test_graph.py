@@ -166,7 +166,9 @@ def groups_by_closure(links):
     for name, group in zip(names, first, strict=True):
         starts, ends = first[src] == group, first[dst] == group
         n_in, n_out = (ends & ~starts).sum(), (starts & ~ends).sum()
-        rows.append((name, names[group], (first == group).sum(), n_in, n_out, starts.any() and not n_out))
+        rows.append(
+            (name, names[group], (first == group).sum(), n_in, n_out, starts.any() and not n_out)
+        )
     return rows
 
 

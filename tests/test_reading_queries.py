@@ -170,7 +170,9 @@ def test_a_mixture_fits_the_fleet_better_than_one_gaussian(outcome):
     for part in json.loads(outcome.stored_file("model.json").read_text())["components"]:
         deviations, covariance = points - part["mean"], np.array(part["covariance"])
         distance2 = (deviations * np.linalg.solve(covariance, deviations.T).T).sum(axis=1)
-        joint.append(np.log(part["weight"]) - (np.linalg.slogdet(2 * np.pi * covariance)[1] + distance2) / 2)
+        joint.append(
+            np.log(part["weight"]) - (np.linalg.slogdet(2 * np.pi * covariance)[1] + distance2) / 2
+        )
     log_density = np.logaddexp.reduce(joint)
     expected = rows[["reading_id", "set_name"]].assign(
         component=np.argmax(joint, axis=0),

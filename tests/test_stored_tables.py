@@ -56,7 +56,9 @@ def test_reading_after_a_small_upsert_shuffles_only_the_touched_keys(spark, tota
     totals.add(spark.createDataFrame([("7", 5), (None, 2), ("new", 1)], totals.schema))
     untouched = physical_plan(totals.read()).split("HashAggregate")[0]
     assert "LeftAnti" in untouched and "FileScan" in untouched and "hashpartitioning" not in untouched
-    assert as_dict(totals.read()) == dict.fromkeys(map(str, range(1, 20_000)), 1) | {"7": 6, None: 3, "new": 1}
+    assert as_dict(totals.read()) == dict.fromkeys(map(str, range(1, 20_000)), 1) | {
+        "7": 6, None: 3, "new": 1
+    }
 
 
 def test_appended_parts_are_folded_too(spark, tmp_path):
@@ -153,7 +155,10 @@ def test_days_may_come_twice_out_of_order_or_be_interrupted(spark, tmp_path):
 def test_a_day_delivered_in_two_parts_is_pooled(spark, tmp_path):
     sample = np.random.default_rng(1).normal(size=(8, 2))
     schema = "received_at timestamp, features array<double>"
-    first, second = (spark.createDataFrame([(instant(), v) for v in half.tolist()], schema) for half in np.split(sample, 2))
+    first, second = (
+        spark.createDataFrame([(instant(), v) for v in half.tolist()], schema)
+        for half in np.split(sample, 2)
+    )
 
     models = DailyGaussians(spark, str(tmp_path), width=2)
     models.merge(first)

@@ -16,7 +16,14 @@ from quadrille.tuning import settings
 from quadrille.workspace import CHECKPOINT_SETTING
 from tests.brute_force import top_lists, usable_ratings
 from tests.odd_tables import write_rows
-from tests.support import as_dict, assert_matches_sql, assert_same_rows, instant, run_sql, stop_before_commit
+from tests.support import (
+    as_dict,
+    assert_matches_sql,
+    assert_same_rows,
+    instant,
+    run_sql,
+    stop_before_commit,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -115,12 +122,18 @@ def test_label_feedback_keeps_and_counts_the_rows_of_a_delayed_file(spark, tmp_p
     for inbox in inboxes.values():
         inbox.mkdir()
     inbox, label_inbox = map(str, inboxes.values())
-    stream = readings.FeedbackStream(spark, inbox, str(tmp_path / "stream"), detector_at(1e-4), label_inbox)
+    stream = readings.FeedbackStream(
+        spark, inbox, str(tmp_path / "stream"), detector_at(1e-4), label_inbox
+    )
 
     # A reading's id is the day of its receipt and of its label. Some arrive weeks after that.
-    for number, (read, labelled) in enumerate([([1, 2, 10], [10]), ([20], [20, 2]), ([30, 3], [30, 1, 15])]):
+    for number, (read, labelled) in enumerate(
+        [([1, 2, 10], [10]), ([20], [20, 2]), ([30, 3], [30, 1, 15])]
+    ):
         rows = {
-            "server_readings": [(day, "h", None, instant(days=day), "live", 1.0, 1.0, None) for day in read],
+            "server_readings": [
+                (day, "h", None, instant(days=day), "live", 1.0, 1.0, None) for day in read
+            ],
             "reading_labels": [(day, 1, instant(days=day)) for day in labelled],
         }
         for table, inbox in inboxes.items():
@@ -138,7 +151,9 @@ def test_retraining_again_and_again_leaves_no_scratch_tables(spark, odd_folder,
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set(CHECKPOINT_SETTING, str(shared))
     feed, quick = feed_of("ratings"), AlsSettings(rank=2, iterations=1)
-    stream = RecommendationStream(session, feed.inbox, str(tmp_path / "stream"), retrain_every=1, settings=quick)
+    stream = RecommendationStream(
+        session, feed.inbox, str(tmp_path / "stream"), retrain_every=1, settings=quick
+    )
     for batch in range(3):
         feed.deliver(batch)
         stream.catch_up()

@@ -104,17 +104,24 @@ def test_a_small_catalogue_is_searched_in_place_with_the_same_result(spark):
 @pytest.mark.parametrize("tile_vectors", [TILE_VECTORS.default, 900])
 def test_probing_finds_most_of_each_list_from_a_tenth_of_the_pairs(spark, monkeypatch, tile_vectors):
     scored, scores = spark.sparkContext.accumulator(0), probed_products._scores
-    monkeypatch.setattr(probed_products, "_scores", lambda a, b, d: scored.add(len(a) * len(b)) or scores(a, b, d))
+    monkeypatch.setattr(
+        probed_products, "_scores", lambda a, b, d: scored.add(len(a) * len(b)) or scores(a, b, d)
+    )
     # The lengths are all equal, so an exact search has to score every pair.
     queries, candidates = (
         {key: vector / np.linalg.norm(vector) for key, vector in random_vectors(seed, n, 10).items()}
         for seed, n in ((10, 1500), (11, 12_000))
     )
     sides = table(spark, queries), table(spark, candidates)
-    found = sorted(rows_of(nearly_top_products(*sides, 10)))
+    with settings(spark, {TILE_VECTORS.key: tile_vectors}):
+        found = sorted(rows_of(nearly_top_products(*sides, 10)))
     tenth = {query: score for query, place, _, score in rows_of(top_products(*sides, 10)) if place == 10}
 
-    assert [row[:2] for row in found] == [(query, place) for query in sorted(queries) for place in range(1, 11)]
-    assert [row[3] for row in found] == pytest.approx([queries[q] @ candidates[c] for q, _, c, _ in found])
+    assert [row[:2] for row in found] == [
+        (query, place) for query in sorted(queries) for place in range(1, 11)
+    ]
+    assert [row[3] for row in found] == pytest.approx(
+        [queries[q] @ candidates[c] for q, _, c, _ in found]
+    )
     assert np.mean([score >= tenth[query] - 1e-12 for query, _, _, score in found]) > 0.93
     assert 0 < scored.value < 0.1 * len(queries) * len(candidates)

@@ -44,7 +44,9 @@ def test_job_reads_windows_line_ends_and_several_files(spark, tmp_path):
 def test_a_text_is_cut_into_lines_before_empty_words_are_counted(spark):
     texts = ["a b\nc d", "a, b.\r\n\r...\n a\r\n", "\n", None]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    assert as_dict(words.count_words(documents, keep_empty=True)) == {"a": 3, "b": 2, "c": 1, "d": 1, "": 4}
+    assert as_dict(words.count_words(documents, keep_empty=True)) == {
+        "a": 3, "b": 2, "c": 1, "d": 1, "": 4
+    }
     expected = [("", 1, 3, [0, 1, 3]), ("a", 1, 2, [0, 3]), ("b", 1, 1, [0]), ("", 2, 1, [0])]
     assert_same_rows(words.index_words(documents).where("doc_id > 0"), expected)
 

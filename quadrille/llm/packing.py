@@ -2,12 +2,13 @@
 
 Each partition streams its documents past a fixed number of open windows. A document goes into the
 window that it fills best; if it fits none, the fullest window is emitted to make room for a new
-one. The windows still open at the end are the only data that is shuffled: those of a few
-neighbouring partitions are merged by placing their pieces again, longest first.
+one. The windows still open at the end are the only data that is shuffled: they are dealt into lots
+of a bounded size and merged by placing their pieces again, longest first.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quadrille.functions.numeric import bucket
 from quadrille.llm.corpus import stored
 from quadrille.llm.tokenizing import TOKEN, Encoder, Encoding, encodable
 from quadrille.tuning import settings
@@ -37,7 +39,8 @@ _SEQUENCES = pa.schema(
 )
 # A sequence id is its partition's number followed by this many bits of a counter.
 _COUNTER_BITS = 32
-_MERGED_PARTITIONS = 8
+# The room in the leftover windows that one task merges, in tokens.
+_MERGED_TOKENS = 8 << 20
 
 
 class _Piece(NamedTuple):
@@ -72,14 +75,12 @@ def pack_sequences(
     with settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         windows = stored(encodable(docs).mapInArrow(online, schema))
 
-    def merge(leftovers: pa.Table) -> pa.Table:
-        return _merge_leftovers(leftovers, length)
+    def merge(lot: pa.Table) -> pa.Table:
+        return _merge_leftovers(lot, length)
 
-    merged = (
-        windows.where("left_open")
-        .groupBy(F.expr(f"sequence_id DIV {_MERGED_PARTITIONS << _COUNTER_BITS}"))
-        .applyInArrow(merge, schema)
-    )
+    leftovers = windows.where("left_open")
+    n_lots = max(1, math.ceil(leftovers.count() * length / _MERGED_TOKENS))
+    merged = leftovers.groupBy(bucket(n_lots, "sequence_id")).applyInArrow(merge, schema)
     return windows.where("NOT left_open").unionByName(merged).drop("left_open")
 
 

@@ -59,7 +59,7 @@ def test_the_fullest_window_is_emitted_when_none_fits(spark, encoding):
 
 
 def test_leftovers_of_different_partitions_are_merged(spark, encoding):
-    docs = sized(spark, [2, 3, 5, 4, 6]).repartition(5)
+    docs = sized(spark, [2, 3, 5, 4, 6]).repartition(30)
     assert contents(pack_sequences(docs, encoding, 10)) == [[2, 3, 5], [4, 6]]
 
 

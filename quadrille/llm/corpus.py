@@ -75,8 +75,11 @@ def restore(frame: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``chosen``."""
+    """One row of ``docs``, with all its columns, for each ``row_key`` in ``chosen``.
+
+    Of rows that differ only outside their key, a hash picks the same one in every run.
+    """
     others = [f"_{i}" for i, name in enumerate(docs.columns) if name.lower() != "text"]
-    rows = set_aside(docs, row_key()).withColumn("rest", F.to_json(F.struct(*others)))
+    rows = set_aside(docs, row_key()).withColumn("rest", F.xxhash64(F.to_json(F.struct(*others))))
     once_each = top_per_group(rows, ["row_key"], ["rest"], 1)
     return restore(once_each.join(chosen.select("row_key"), "row_key", "left_semi"), docs)

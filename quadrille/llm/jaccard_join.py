@@ -51,11 +51,37 @@ def similar_groups(
     A null or wordless text links with nothing. Links join ids, so rows that share an id share their
     component, and a row with a null id has none. Other columns are ignored; no rows give no rows.
     """
+    texts, links = _join(docs, n_words, min_percent, boundary)
+    return attach(texts, numbered_components(links), ["id"], "left").select(
+        F.col("id").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "id").alias("component_id"),
+        "row_key",
+    )
+
+
+def similar_pairs(docs: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The links ``src < dst`` behind :func:`similar_groups`: enough of them to connect every group."""
+    _, links = _join(docs, n_words, min_percent, None)
+    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return ordered.where("src < dst").distinct()
+
+
+def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """Of each of the :func:`similar_groups`, the document with the smallest id, with all its columns."""
+    groups = similar_groups(docs, n_words, min_percent)
+    return keep_rows(docs, groups.where("doc_id <=> component_id"))
+
+
+def _join(
+    docs: DataFrame, n_words: int, min_percent: int, boundary: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id, size, row_key``, and the links between ids."""
     if n_words < 1 or not 50 < min_percent <= 100:
         raise ValueError("n_words must be positive, and min_percent above 50 and at most 100")
     texts = stored(ordered_sets(docs, n_words, min_percent, _SUBSET_SIZE))
-    named = texts.withColumn("id", F.col("row_key.doc_id"))
-    sharing = named.where("id IS NOT NULL AND digest IS NOT NULL")
+    texts = texts.withColumn("id", F.col("row_key.doc_id"))
+    sharing = texts.where("id IS NOT NULL AND digest IS NOT NULL")
     distinct = stored(_distinct_sets(sharing))
     originals = Lookup.unbounded(distinct.select("digest", F.col("id").alias("src")))
     copies = originals.attach_to(sharing.select("digest", F.col("id").alias("dst")), ["digest"])
@@ -67,20 +93,7 @@ def similar_groups(
     probes = stored(_open_prefixes(postings, numbered_components(crowd_links)))
     boundary = cheapest_boundary(probes) if boundary is None else boundary
     links = checker.links(_candidates(probes, boundary, min_percent))
-
-    components = numbered_components(union_all([copies.drop("digest"), crowd_links, links]))
-    return attach(named.select("id", "size", "row_key"), components, ["id"], "left").select(
-        F.col("id").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"),
-        "row_key",
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """Of each of the :func:`similar_groups`, the document with the smallest id, with all its columns."""
-    groups = similar_groups(docs, n_words, min_percent)
-    return keep_rows(docs, groups.where("doc_id <=> component_id"))
+    return texts.select("id", "size", "row_key"), union_all([copies.drop("digest"), crowd_links, links])
 
 
 def cheapest_boundary(probes: DataFrame) -> int:

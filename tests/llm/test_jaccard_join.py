@@ -4,7 +4,12 @@ import pyarrow as pa
 import pytest
 
 from quadrille.llm import jaccard_join
-from quadrille.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similar_groups
+from quadrille.llm.jaccard_join import (
+    cheapest_boundary,
+    drop_near_duplicates,
+    similar_groups,
+    similar_pairs,
+)
 from quadrille.llm.shingles import shingle_sets
 from quadrille.tuning import settings
 from tests.llm.brute_force import shingle_set, similarity_groups
@@ -60,6 +65,34 @@ def test_odd_rows_and_pairs_exactly_at_the_threshold(spark, tight):
     assert {(2, 9, 1), (4, 8, 4), (None, 10, None)} <= set(groups)
 
 
+def test_pairs_are_links_and_not_just_members_of_one_group(spark):
+    chain = [" ".join(f"w{i}" for i in range(start, start + 10)) for start in (0, 1, 2, 2, 50)]
+    assert_same_rows(
+        similar_pairs(documents(spark, list(enumerate(chain))), 1), [(0, 1), (1, 2), (2, 3)]
+    )
+
+
+def test_sets_just_outside_a_large_group_do_not_meet_all_its_members(spark, monkeypatch):
+    paired, having_in_common = [], jaccard_join._having_in_common
+
+    def counting(pairs, sets, needed):
+        paired.append(pairs.count())
+        return having_in_common(pairs, sets, needed)
+
+    monkeypatch.setattr(jaccard_join, "_having_in_common", counting)
+    source = random.Random(1)
+    texts = [prose(source, 150)]
+    for _ in range(250):
+        text = texts[0]
+        for _ in range(source.randint(1, 4)):
+            text = edited(source, text)
+        texts += [text, f"{text} more"]
+    rows = list(enumerate(texts))
+    groups = similar_groups(documents(spark, rows), 3, 90)
+    assert_same_rows(groups.drop("row_key"), similarity_groups(rows, 3, 90))
+    assert max(paired) < 20 * len(rows)
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     compared, links = [], jaccard_join._Checker.links
 

@@ -7,6 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from quadrille.llm import __main__ as command_line
 from quadrille.llm import queries, queries_sql
 from tests.llm.brute_force import repeated_runs, rule_spans
 from tests.llm.corpora import token_ids
@@ -110,3 +111,12 @@ def test_source_mixing(spark, folder, docs):
     sources = result[result.selected].groupby("source")
     n_slots = result.slot[result.selected].nunique()
     assert (sources.slot.nunique() - sources.weight.first() * n_slots).abs().max() < 1
+
+
+def test_the_command_line_stores_a_result_once(spark, folder, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda *_: spark)
+    arguments = ["exact_dedup", folder, str(tmp_path / "groups")]
+    command_line.main(arguments)
+    assert spark.read.parquet(arguments[-1]).count() == len(docs)
+    with pytest.raises(FileExistsError):
+        command_line.main(arguments)

@@ -4,7 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 but the last return documents again, with the columns that they were given. Each result is written
 to the shared folder before the next stage starts, so a failure never costs more than one stage.
 
-Null, empty and repeated rows fare as the operators' own descriptions say.
+Every stage reads whole texts, accepts further columns of any name, and turns an empty table into an
+empty table.
 """
 
 from __future__ import annotations
@@ -21,27 +22,43 @@ from quadrille.workspace import new_folder, scratch_scope, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    Rows are judged by their text alone, repeated ones alike; a null ``lang`` only keeps a row out of
+    the training. If no row has one, all texts with a letter stay.
+    """
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the one with the smallest id.
+
+    Null texts count as empty, a null id loses any tie, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    Rows without words or without an id link with nothing and stay; a repeated row stays once.
+    """
     return drop_near_duplicates(docs, n_words=5, min_percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square root of their size, for as long as they last."""
+    """Interleave the sources by the square root of their size, for as long as they last.
+
+    Null is a source of its own. Every row counts as a document, whatever its id and text.
+    """
     return mix_sources(docs, temperature_shares(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into sequences of 4,096 tokens, and return one row for each piece."""
+    """Pack the texts into sequences of 4,096 tokens, and return one row for each piece.
+
+    A null or empty text is the end token alone. Every row is packed, whatever its id.
+    """
     return packing_report(docs)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.sources.text import with_line_numbers
+from quadrille.tuning import settings
 from quadrille.workspace import continued_folder, observed, scratch_table
 
 log = logging.getLogger(__name__)
@@ -37,15 +38,18 @@ class Quarantine:
         With ``number_by``, rows get a ``row_id`` within those columns before the bad ones leave,
         so a malformed line never shifts the lines after it.
         """
-        is_bad = F.col("reason").isNotNull()
-        slim = parsed.withColumn("line", F.when(is_bad, F.col("line")))
+        is_bad = F.col("is_bad")
+        slim = parsed.withColumn("is_bad", F.col("reason").isNotNull())
+        slim = slim.withColumn("line", F.when(is_bad, F.col("line")))
         slim, tally = observed(slim, n_lines=F.count("*"), n_bad=F.count("reason"))
-        lines = scratch_table(slim)
+        # A task meets one input's good and bad lines; with a writer for each it need not sort them.
+        with settings(parsed.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+            lines = scratch_table(slim, partition_by=["is_bad", *(number_by or [])])
         if number_by is not None:
             lines = with_line_numbers(lines, number_by)
         if tally.get["n_bad"]:
             self._reject(lines.where(is_bad), **tally.get)
-        return lines.where(~is_bad).drop("line", "reason")
+        return lines.where(~is_bad).drop("line", "reason", "is_bad")
 
     def _reject(self, bad: DataFrame, n_bad: int, n_lines: int) -> None:
         summary = f"{n_bad} of {n_lines} lines are malformed"

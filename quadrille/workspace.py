@@ -139,17 +139,17 @@ def _is_scan(plan: Any) -> bool:
     return all(_is_scan(children.apply(index)) for index in range(children.size()))
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and continue from it."""
-    frame.write.parquet(path)
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and continue from it; the ``partition_by`` columns move to the end."""
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but columnar: later scans prune, filter and know their true size."""
     folder = new_folder(frame.sparkSession, "scratch", keep=False)
     _made_in_scope.get([]).append(folder)
-    return write_table(frame, f"{folder}/rows")
+    return write_table(frame, f"{folder}/rows", partition_by)
 
 
 def run_concurrently(

@@ -48,8 +48,10 @@ def index_words(documents: DataFrame) -> DataFrame:
 
     Words are those of :func:`tokenize` with ``keep_empty``, but an empty document has no line.
     """
+    # The texts are several times smaller than their index entries, so they are what is shuffled.
     return (
-        documents.select("doc_id", F.posexplode(text.lines(F.col("text"))).alias("number", "line"))
+        documents.repartition("doc_id")
+        .select("doc_id", F.posexplode(text.lines(F.col("text"))).alias("number", "line"))
         .withColumn("word", F.explode(text.fields(F.col("line"), text.WORD_DELIMITERS)))
         .groupBy("word", "doc_id")
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("number")).alias("line_numbers"))

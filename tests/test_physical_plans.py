@@ -10,7 +10,9 @@ from quadrille.operators.propagation import Network
 from quadrille.operators.recommend.als import AlsSettings
 from quadrille.operators.recommend.selection import tune
 from quadrille.operators.skew import HotKeys
+from quadrille.operators.words import index_words
 from quadrille.plans import inputs, links, loads, ratings, readings, words
+from quadrille.sources.tables import read_table
 from tests.support import checkpointed_plans, data_folder, physical_plan
 
 
@@ -35,6 +37,11 @@ def test_a_query_reads_and_shuffles_no_more_than_it_needs(spark, query, columns,
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_indexing_shuffles_the_texts_and_not_their_words(spark):
+    plan = physical_plan(index_words(read_table(spark, data_folder("sf0.001"), "documents")))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Generate")
+
+
 def test_the_choice_of_set_reaches_the_scan(spark):
     plan = physical_plan(readings.feature_covariance(spark, data_folder("sf0.001")))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(set_name,train\)", plan)

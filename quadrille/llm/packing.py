@@ -40,7 +40,7 @@ _SEQUENCES = pa.schema(
 # A sequence id is its partition's number followed by this many bits of a counter.
 _COUNTER_BITS = 32
 # The room in the leftover windows that one task merges, in tokens.
-_MERGED_TOKENS = 8 << 20
+_MERGED_TOKENS = 2 << 20
 
 
 class _Piece(NamedTuple):

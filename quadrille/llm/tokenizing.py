@@ -21,7 +21,7 @@ from quadrille.llm.corpus import whole_text
 # How token ids are laid out in binary columns: little-endian, unsigned, 32 bits.
 TOKEN = np.dtype("<u4")
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _MEMORY_BYTES = 48 << 20
 # No fragment can hold this text, since it has a place inside where fragments are cut.
 _SEPARATOR = "\x00 a\x01"
@@ -87,6 +87,8 @@ class Encoder:
             tokens, offsets = own["method"].encode(batch["text"])
             ended = np.insert(tokens, offsets[1:], self.end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
+        # The worker lives on, and would otherwise hold its peak memory while other jobs run.
+        pa.default_memory_pool().release_unused()
 
 
 def encodable(docs: DataFrame) -> DataFrame:

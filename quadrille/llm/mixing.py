@@ -6,20 +6,19 @@ the released block with the earliest deadline, so after any number of slots each
 than one block away from its target (Baruah et al., "Proportionate progress", 1996).
 
 Weights are whole-number shares, so the schedule repeats after as many slots as there are shares.
-One period is worked out slot by slot; every document then finds its own slot by arithmetic.
+One period is worked out as a small timetable; every document then finds its own slot by arithmetic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.corpus import restore, row_key, set_aside, stored, task_count
+from quadrille.llm.timetable import Timetable
+from quadrille.operators.ordering import with_running_totals
 from quadrille.tuning import MAX_PARTITION_ROWS
 
-# The most shares in all. It bounds the timetable, which one task works out and all others read.
-MAX_PERIOD = 50_000
-
 _ADDED = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
@@ -53,7 +52,8 @@ def schedule_sources(
     allowances keep tiny sources from ending the mix for all: their later slots just stay empty. A
     document comes once, and again for each further epoch in which it is selected.
 
-    Null is a source like any other. A source without a positive share is never selected and has
+    There may be any number of sources. Equal deadlines go to the smaller share, then by name, and
+    null is a source like any other. A source without a positive share is never selected and has
     null in the other added columns; shares of absent sources are ignored and repeated ones add up.
     Every row is one document, whatever its id and text, and identical rows follow each other. Input
     columns with the names of added ones are replaced. An empty table gives no rows.
@@ -62,30 +62,27 @@ def schedule_sources(
         raise ValueError("block_size and epochs must be positive, and both allowances fractions")
     rows = _in_shuffled_parts(docs, seed)
     parts = stored(rows.groupBy("source", "part").agg(F.count("*").alias("part_size")))
-    sources, period = _weighted_sources(parts, shares)
-    timetable = stored(_timetable(sources, period).join(sources, "source"))
-    ends = _running_dry(timetable, period, block_size, epochs)
+    weighted = stored(_weighted_sources(parts, shares))
+    timetable = Timetable.of(weighted)
+    sources, period = stored(_queued(weighted)), timetable.period
+    ends = _running_dry(sources, timetable, block_size, epochs)
     ends = ends.where((F.col("dry_weight") > shortfall) & (F.col("used") >= min_used))
     end = ends.agg(F.min("slot")).first()[0] or 0
 
-    placed = (
-        _ranked(rows, parts)
-        .join(F.broadcast(sources), "source", "left")
+    blocks = (
+        _ranked(rows, parts.join(sources, "source", "left"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("rank", F.expr("rank + epoch * n_docs"))
         .withColumn("block", F.expr(f"rank DIV {block_size}"))
-        .withColumn("turn", F.expr("CAST(block % share AS INT)"))
-        .join(F.broadcast(timetable.select("source", "turn", "tick")), ["source", "turn"], "left")
-        .withColumn("slot", _slot(period))
-        .withColumns(
-            {
-                "weight": F.try_divide("share", F.lit(period)),
-                "release": F.expr(f"block * {period} DIV share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-                "position": F.expr(f"slot * {block_size} + rank % {block_size}"),
-                "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
-            }
-        )
+    )
+    placed = timetable.with_slots(blocks).withColumns(
+        {
+            "weight": F.try_divide("share", F.lit(period)),
+            "release": F.expr(f"block * {period} DIV share"),
+            "deadline": F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
+            "position": F.expr(f"slot * {block_size} + rank % {block_size}"),
+            "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
+        }
     )
     return restore(placed.where("selected OR epoch = 0"), docs, *_ADDED)
 
@@ -113,70 +110,32 @@ def _ranked(rows: DataFrame, parts: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("base") + F.col("rank"))
 
 
-def _weighted_sources(parts: DataFrame, shares: DataFrame) -> tuple[DataFrame, int]:
-    """``source, n_docs, share`` for the sources that take part, and the sum of their shares."""
+def _weighted_sources(parts: DataFrame, shares: DataFrame) -> DataFrame:
+    """``source, n_docs, share`` for the sources that take part."""
     source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
     wanted = shares.where("share > 0").groupBy(source).agg(F.sum("share").alias("share"))
     if dict(wanted.dtypes)["share"] != "bigint":
         raise ValueError("shares must be whole numbers, such as parts per thousand")
     sizes = parts.groupBy("source").agg(F.sum("part_size").alias("n_docs"))
-    sources = stored(sizes.join(wanted, "source"))
-    period = sources.agg(F.sum("share")).first()[0] or 0
-    if period > MAX_PERIOD:
-        raise ValueError(f"the shares add up to {period}; use fewer than {MAX_PERIOD} or group sources")
-    return sources, period
-
-
-def _timetable(sources: DataFrame, period: int) -> DataFrame:
-    """One period of earliest-deadline-first: at which ``tick`` each ``source`` takes each ``turn``."""
-
-    def bid(tick: Column, source: Column) -> Column:
-        turn, share = source["turns"], source["share"]
-        released = turn * period < (tick + 1) * share
-        deadline = F.ceil((turn + 1) * period / share)
-        return F.when(released, F.struct(deadline, source["source"].alias("source"), turn.alias("turn")))
-
-    def grant(state: Column, winner: Column) -> Column:
-        def counted(source: Column) -> Column:
-            won = (source["source"] == winner["source"]).cast("bigint")
-            return source.withField("turns", source["turns"] + won)
-
-        entry = F.struct(winner["source"].alias("source"), winner["turn"].cast("int").alias("turn"))
-        return F.struct(
-            F.transform(state["sources"], counted).alias("sources"),
-            F.array_append(state["ticks"], entry).alias("ticks"),
-        )
-
-    def advance(state: Column, tick: Column) -> Column:
-        winner = F.array_min(F.transform(state["sources"], lambda source: bid(tick, source)))
-        # Folding over one element names the winner, so that it is not chosen again at each use.
-        return F.aggregate(F.array(winner), state, grant)
-
-    start = F.struct(
-        F.collect_list(F.struct("source", "share", F.expr("0L AS turns"))).alias("sources"),
-        F.array().cast("array<struct<source: struct<name: string>, turn: int>>").alias("ticks"),
-    )
-    ticks = F.aggregate(
-        F.sequence(F.lit(0), F.lit(max(period, 1) - 1)), F.col("start"), advance
-    )["ticks"]
-    entries = sources.agg(start.alias("start")).select(F.posexplode(ticks).alias("tick", "entry"))
-    return entries.select("tick", "entry.*")
+    return sizes.join(wanted, "source")
 
 
-def _slot(period: int) -> Column:
-    return F.expr(f"block DIV share * {period} + tick")
+def _queued(sources: DataFrame) -> DataFrame:
+    """Make each source a ``member``, from 0, of the ``n_members`` that have its share."""
+    numbered = with_running_totals(sources, ["share"], ["source"], {"member": F.lit(1)}, inclusive=False)
+    # The timetable bounds the sum of the distinct shares, so there are a few hundred at most.
+    queues = F.broadcast(sources.groupBy("share").agg(F.count("*").alias("n_members")))
+    return numbered.join(queues, "share")
 
 
-def _running_dry(timetable: DataFrame, period: int, block_size: int, epochs: int) -> DataFrame:
+def _running_dry(sources: DataFrame, timetable: Timetable, block_size: int, epochs: int) -> DataFrame:
     """The first ``slot`` that each source cannot fill, and by then ``dry_weight`` and part ``used``."""
     first_missing = F.expr(f"(n_docs * {epochs} + {block_size - 1}) DIV {block_size}")
-    so_far = Window.orderBy("slot")
-    from_the_others = F.col("slot") * block_size * (1 - F.col("dry_weight"))
-    n_used = F.sum("n_docs").over(so_far) * epochs + from_the_others
+    ends = stored(timetable.with_slots(sources.withColumn("block", first_missing)))
+    so_far = {"dry_shares": F.col("share"), "dry_docs": F.col("n_docs")}
+    n_used = F.col("dry_docs") * epochs + F.col("slot") * block_size * (1 - F.col("dry_weight"))
     return (
-        timetable.withColumn("block", first_missing)
-        .where("turn = block % share")
-        .withColumn("slot", _slot(period))
-        .withColumn("dry_weight", F.sum("share").over(so_far) / period)
-        .withColumn("used", n_used / F.sum("n_docs").over(Window.partitionBy()))
+        with_running_totals(ends, [], ["slot"], so_far)
+        .withColumn("dry_weight", F.col("dry_shares") / timetable.period)
+        .withColumn("used", n_used / sources.agg(F.sum("n_docs")).scalar())
     )

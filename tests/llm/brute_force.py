@@ -43,6 +43,43 @@ def similarity_groups(rows: list[tuple], n_words: int, percent: int) -> list[tup
     return [(doc_id, len(shingles), component[doc_id]) for doc_id, shingles in sets]
 
 
+def similarity_links(rows: list[tuple], n_words: int, percent: int) -> tuple[list[tuple], list[tuple]]:
+    """``doc_id, n_shingles, class_id, n_links`` and ``src, dst, n_common, n_union`` from all pairs."""
+
+    def similar(left: frozenset, right: frozenset) -> bool:
+        return 100 * len(left & right) >= percent * len(left | right)
+
+    sets = [(doc_id, frozenset(shingle_set(text, n_words))) for doc_id, text in rows]
+    linking = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
+    names = {own: min(doc_id for doc_id, other in linking if other == own) for _, own in linking}
+    members = [
+        (doc_id, len(own), names[own], sum(similar(own, other) for _, other in linking) - 1)
+        if (doc_id, own) in linking
+        else (doc_id, len(own), doc_id, 0)
+        for doc_id, own in sets
+    ]
+    pairs = [
+        (*sorted([names[left], names[right]]), len(left & right), len(left | right))
+        for left, right in combinations(names, 2)
+        if similar(left, right)
+    ]
+    return members, pairs
+
+
+def earliest_deadline_slots(shares: dict[str, int], n_periods: int) -> dict[tuple[str, int], int]:
+    """The slot of each source's each block."""
+    period, served, slots = sum(shares.values()), Counter(), {}
+    for slot in range(n_periods * period):
+        *_, source = min(
+            (-(-(served[source] + 1) * period // share), share, source)
+            for source, share in shares.items()
+            if served[source] * period // share <= slot
+        )
+        slots[source, served[source]] = slot
+        served[source] += 1
+    return slots
+
+
 def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
     keyword = "(?ai)(password|passwd|secret|token|api_?key)"
     assignment = keyword + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""

@@ -4,6 +4,8 @@ from fractions import Fraction
 import pytest
 
 from quadrille.llm.mixing import mix_sources, schedule_sources, temperature_shares
+from quadrille.llm.timetable import MAX_TURNS, Timetable
+from tests.llm.brute_force import earliest_deadline_slots
 from tests.llm.corpora import documents, odd_rows
 from tests.support import as_dict
 
@@ -43,6 +45,27 @@ def test_no_source_is_ever_a_whole_block_off_its_target(spark, shares):
             assert abs(served[source] - Fraction(n_slots * share, sum(shares.values()))) < 1
 
 
+@pytest.mark.parametrize("members", [{9: 1, 5: 2, 2: 1}, {7: 1, 3: 11, 2: 6, 1: 40}, {4: 30}])
+def test_slots_equal_those_of_a_slot_by_slot_schedule(spark, any_limits, members):
+    shares = {f"{share}-{i}": share for share, n_sources in members.items() for i in range(n_sources)}
+    docs = corpus(spark, {source: 2 * share for source, share in shares.items()})
+    rows = schedule_sources(docs, shares_of(spark, shares), block_size=1).collect()
+    assert {(row.source, row.block): row.slot for row in rows} == earliest_deadline_slots(shares, 2)
+
+
+def test_the_timetable_does_not_grow_with_the_number_of_sources(spark):
+    n_docs = 3 * MAX_TURNS
+    docs = spark.range(n_docs).selectExpr(
+        "id AS doc_id", "'' AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
+    )
+    shares = docs.selectExpr("source", "if(source = 'hot', 100L, 1L) AS share").distinct()
+    assert Timetable.of(shares).runs.count() <= 4 * 101
+    scheduled = schedule_sources(docs, shares).selectExpr(
+        "count(*)", "count(DISTINCT position)", "count_if(release <= slot AND slot < deadline)"
+    )
+    assert scheduled.first() == (n_docs, n_docs, n_docs)
+
+
 def test_the_mix_is_the_same_however_rows_are_laid_out(spark):
     docs, shares = corpus(spark, {"a": 300, "b": 40}), shares_of(spark, {"a": 2, "b": 1})
     mixed, rearranged, reseeded = (

@@ -9,13 +9,15 @@ its prefixes, and then on its whole sets.
 
 Two steps keep big groups from costing the square of their size. Identical sets take part once. And
 the members of a crowded list are first checked against one of them; sets that are connected by
-then are never paired with each other, since a further link would not change the result.
+then are never paired with each other, since a further link would not change the groups. Where every
+link is wanted, :func:`all_links` takes only the first step.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ CROWDED_LIST = Limit("spark.quadrille.llm.crowdedList", 8)
 LIST_SLICE = Limit("spark.quadrille.llm.listSlice", 256)
 
 _SUBSET_SIZE = 2
+_MAY_LINK = "id IS NOT NULL AND digest IS NOT NULL"
 # Shuffling an index entry takes about as long as this many steps along a list.
 _ENTRY_STEPS = 20
 
@@ -73,24 +76,91 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 8
     return keep_rows(docs, groups.where("doc_id <=> component_id"))
 
 
+class Links(NamedTuple):
+    members: DataFrame
+    pairs: DataFrame
+
+
+def all_links(
+    docs: DataFrame, n_words: int = 5, min_percent: int = 80, *, boundary: int | None = None
+) -> Links:
+    """Every link of :func:`similar_groups`. Equal sets are one class, named by its smallest id.
+
+    ``members`` has one row per input row: ``doc_id``, ``n_shingles``, ``class_id``, ``n_links`` (the
+    other rows that it is similar to, copies included) and ``row_key``. ``pairs`` has one row for every
+    two similar classes: ``src <= dst``, ``n_common`` and ``n_union``. Different texts that are all
+    similar make the square of their number in pairs, which :func:`similar_groups` avoids.
+
+    A row without words or without an id has no links, and without an id no class. Repeated rows are
+    copies, while different texts with one id are different classes of the same name. Other columns
+    are ignored; no rows give no rows.
+    """
+    texts = _texts(docs, n_words, min_percent)
+    distinct = _distinct_sets(texts.where(_MAY_LINK)).withColumnRenamed("id", "class_id")
+    classes = stored(distinct.withColumn("id", F.monotonically_increasing_id()))
+    sets = classes.where("tokens IS NOT NULL")
+    probes = stored(_open_prefixes(_postings(sets).withColumn("group", F.col("id"))))
+    boundary = cheapest_boundary(probes) if boundary is None else boundary
+    sides = Lookup.unbounded(sets.drop("digest", "prefix"))
+    links = stored(
+        _with_overlap(_candidates(probes, boundary, min_percent), sides)
+        .where(F.col("n_common") >= _needed_overlap("src_size + dst_size", min_percent))
+        .drop("src_tokens", "dst_tokens")
+    )
+    pairs = links.selectExpr(
+        "least(src_class_id, dst_class_id) AS src",
+        "greatest(src_class_id, dst_class_id) AS dst",
+        "CAST(n_common AS BIGINT) AS n_common",
+        "src_size + dst_size - n_common AS n_union",
+    )
+    return Links(_members(texts, classes, links), pairs)
+
+
+def _members(texts: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    partners = union_all(
+        [
+            classes.selectExpr("id", "n_rows - 1 AS n_links"),
+            links.selectExpr("src AS id", "dst_n_rows AS n_links"),
+            links.selectExpr("dst AS id", "src_n_rows AS n_links"),
+        ]
+    )
+    counted = classes.join(partners.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
+    rows = texts.select("id", "size", "digest", "row_key")
+    linked = Lookup.unbounded(counted.select("digest", "class_id", "n_links")).attach_to(
+        rows.where(_MAY_LINK), ["digest"], hot=find_hot_keys(classes, ["digest"], "n_rows")
+    )
+    alone = rows.where(f"NOT ({_MAY_LINK})").selectExpr("*", "id AS class_id", "0L AS n_links")
+    return linked.unionByName(alone).selectExpr(
+        "id AS doc_id", "size AS n_shingles", "class_id", "n_links", "row_key"
+    )
+
+
+def _texts(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
+    if n_words < 1 or not 50 < min_percent <= 100:
+        raise ValueError("n_words must be positive, and min_percent above 50 and at most 100")
+    texts = stored(ordered_sets(docs, n_words, min_percent, _SUBSET_SIZE))
+    return texts.withColumn("id", F.col("row_key.doc_id"))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "size", F.inline("prefix"))
+
+
 def _join(
     docs: DataFrame, n_words: int, min_percent: int, boundary: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``id, size, row_key``, and the links between ids."""
-    if n_words < 1 or not 50 < min_percent <= 100:
-        raise ValueError("n_words must be positive, and min_percent above 50 and at most 100")
-    texts = stored(ordered_sets(docs, n_words, min_percent, _SUBSET_SIZE))
-    texts = texts.withColumn("id", F.col("row_key.doc_id"))
-    sharing = texts.where("id IS NOT NULL AND digest IS NOT NULL")
-    distinct = stored(_distinct_sets(sharing))
+    texts = _texts(docs, n_words, min_percent)
+    sharing = texts.where(_MAY_LINK)
+    distinct = stored(_distinct_sets(sharing).drop("n_rows"))
     originals = Lookup.unbounded(distinct.select("digest", F.col("id").alias("src")))
     copies = originals.attach_to(sharing.select("digest", F.col("id").alias("dst")), ["digest"])
 
     sets = distinct.where("tokens IS NOT NULL")
     checker = _Checker(Lookup.unbounded(sets.select("id", "size", "tokens")), min_percent)
-    postings = sets.select("id", "size", F.inline("prefix"))
-    crowd_links = checker.links(_pairs_with_centres(postings))
-    probes = stored(_open_prefixes(postings, numbered_components(crowd_links)))
+    crowd_links = checker.links(_pairs_with_centres(_postings(sets)))
+    connected = attach(_postings(sets), numbered_components(crowd_links), ["id"], "left")
+    probes = stored(_open_prefixes(connected.withColumn("group", F.coalesce("component", "id"))))
     boundary = cheapest_boundary(probes) if boundary is None else boundary
     links = checker.links(_candidates(probes, boundary, min_percent))
     return texts.select("id", "size", "row_key"), union_all([copies.drop("digest"), crowd_links, links])
@@ -136,12 +206,17 @@ class _Checker:
 
 def _having_in_common(pairs: DataFrame, sets: Lookup, needed: Column) -> DataFrame:
     """The pairs whose ``tokens`` overlap as much as their ``src_size`` and ``dst_size`` call for."""
+    return _with_overlap(pairs, sets).where(F.col("n_common") >= needed).select("src", "dst")
+
+
+def _with_overlap(pairs: DataFrame, sets: Lookup) -> DataFrame:
+    """Add the columns of both sets, as ``src_size`` and so on, and their tokens in ``n_common``."""
     sides = {
-        end: sets.renamed({"id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"})
+        end: sets.renamed({name: f"{end}_{name}" for name in sets.rows.columns} | {"id": end})
         for end in ("src", "dst")
     }
     common = F.size(F.array_intersect("src_tokens", "dst_tokens"))
-    return attach_each(stored(pairs), sides).where(common >= needed).select("src", "dst")
+    return attach_each(stored(pairs), sides).withColumn("n_common", common)
 
 
 def _needed_overlap(both_sizes: str, min_percent: int) -> Column:
@@ -152,6 +227,7 @@ def _distinct_sets(sharing: DataFrame) -> DataFrame:
     """Each set once, under its smallest id. One that only its own copies resemble has no tokens."""
     sets = sharing.groupBy("digest").agg(
         F.min("id").alias("id"),
+        F.count("*").alias("n_rows"),
         F.least(F.count("*"), F.lit(MAX_COUNT - 1)).alias("n_copies"),
         *[F.first(name).alias(name) for name in ("size", "tokens", "counts")],
     )
@@ -196,18 +272,15 @@ def _on_open_lists(entries: DataFrame, key: str) -> DataFrame:
     return Lookup.unbounded(lists).attach_to(entries, [key], hot=find_hot_keys(lists, [key], "length"))
 
 
-def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
+def _open_prefixes(postings: DataFrame) -> DataFrame:
     """Per set, the prefix tokens that are still ``open`` to other groups.
 
     Each has the ``room`` that is left for an overlap if no rarer shingle is part of it.
     """
-    grouped = attach(postings, connected, ["id"], "left").withColumn(
-        "group", F.coalesce("component", "id")
-    )
     others = F.expr("if(group = majority, length - majority_size + 1, length)")
     posting = F.struct("token", F.expr("size - position AS room"))
     return (
-        _on_open_lists(grouped, "token")
+        _on_open_lists(postings, "token")
         .groupBy("id", "size", "group")
         .agg(F.sort_array(F.collect_set(posting)).alias("open"), F.sum(others).alias("scan_cost"))
         .where(F.size("open") >= _SUBSET_SIZE)

@@ -5,6 +5,7 @@ import pytest
 
 from quadrille.llm import jaccard_join
 from quadrille.llm.jaccard_join import (
+    all_links,
     cheapest_boundary,
     drop_near_duplicates,
     similar_groups,
@@ -12,7 +13,7 @@ from quadrille.llm.jaccard_join import (
 )
 from quadrille.llm.shingles import shingle_sets
 from quadrille.tuning import settings
-from tests.llm.brute_force import shingle_set, similarity_groups
+from tests.llm.brute_force import shingle_set, similarity_groups, similarity_links
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -72,6 +73,19 @@ def test_pairs_are_links_and_not_just_members_of_one_group(spark):
     )
 
 
+@pytest.mark.parametrize(("n_words", "percent", "boundary"), [(3, 80, None), (1, 70, 30)])
+def test_all_links_and_their_counts_equal_those_from_all_pairs(spark, tight, n_words, percent, boundary):
+    rows = families(n_words)
+    # Copies under new, null and the same ids, and similar texts that share one id.
+    rows += [(doc_id, text) for i, text in rows[:20] for doc_id in (1000 + i, None, i)]
+    rows += [(2000, f"{text} more") for _, text in rows[:40]] + odd_rows()
+    with settings(spark, {jaccard_join.LIST_SLICE.key: 4}):
+        links = all_links(documents(spark, rows), n_words, percent, boundary=boundary)
+    members, pairs = similarity_links(rows, n_words, percent)
+    assert_same_rows(links.members.drop("row_key"), members)
+    assert_same_rows(links.pairs, pairs)
+
+
 def test_sets_just_outside_a_large_group_do_not_meet_all_its_members(spark, monkeypatch):
     paired, having_in_common = [], jaccard_join._having_in_common
 
@@ -134,3 +148,4 @@ def test_the_boundary_follows_the_costs(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_groups(documents(spark, [])).count() == 0
+    assert [table.count() for table in all_links(documents(spark, []))] == [0, 0]

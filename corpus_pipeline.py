@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents again, with the columns that they were given. Each result is written
-to the shared folder before the next stage starts, so a failure never costs more than one stage.
+to the shared folder before the next stage starts, so a lost executor never costs more than one stage.
+With ``spark.quadrille.outputDir`` set they go there, and a new run skips the stages that are finished.
 
 Every stage reads whole texts, accepts further columns of any name, and turns an empty table into an
 empty table.
@@ -12,13 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.llm.corpus import read_documents
 from quadrille.llm.exact_dedup import drop_exact_duplicates
 from quadrille.llm.jaccard_join import drop_near_duplicates
 from quadrille.llm.language_id import LanguageModel, keep_identified
 from quadrille.llm.mixing import mix_sources, temperature_shares
 from quadrille.llm.queries import packing_report
-from quadrille.workspace import new_folder, scratch_scope, write_table
+from quadrille.llm.stages import run_stages
+from quadrille.workspace import continued_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +74,4 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    table, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            table = write_table(stage(spark, table, sf_dir), f"{folder}/{name}")
-    return table
+    return run_stages(spark, STAGES, sf_dir, continued_folder(spark, "corpus-pipeline"))

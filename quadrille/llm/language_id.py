@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille import filesystem
 from quadrille.llm.batches import bounded_slices, offsets_of, owners_of, ranges, unpack
 from quadrille.llm.byte_network import ByteNetwork
 from quadrille.llm.corpus import restore, set_aside, whole_text
@@ -67,6 +68,18 @@ class LanguageModel:
         network.train(_training_batches(*unpack(sample["excerpt"]), labels, random), steps)
         return cls(languages, network)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that corpora without labels can be judged later."""
+        filesystem.require_absent(spark, path)
+        weights = [values.tolist() for values in self.network.weights] if self.network else []
+        filesystem.write_json(spark, path, {"languages": list(self.languages), "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = filesystem.read_json(spark, path)
+        weights = [np.array(values, np.float32) for values in saved["weights"]]
+        return cls(saved["languages"], ByteNetwork(*weights) if weights else None)
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its mean probability over the letters of the whole text.

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille import filesystem
+
 # The characters of keys, tokens and identifiers, by class.
 SYMBOLS = "+/_-"
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, SYMBOLS)
@@ -60,6 +62,15 @@ class RandomnessModel:
             log_ratios[place] = round(math.log(probability / ordinary[before + after]), 4)
         return cls(log_ratios)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later scans judge every string alike."""
+        filesystem.require_absent(spark, path)
+        filesystem.write_json(spark, path, {"log_ratios": list(self.log_ratios)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RandomnessModel:
+        return cls(filesystem.read_json(spark, path)["log_ratios"])
+
     def log_ratio(self, value: Column) -> Column:
         """The evidence that a string of :data:`CHARACTERS` is random; below 0 it speaks against."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")

@@ -39,6 +39,17 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-6 == pytest.approx((slope**2).sum(), rel=1e-3)
 
 
+def test_a_saved_model_judges_alike_and_is_never_overwritten(spark, model, tmp_path):
+    docs = documents(spark, [row[:2] for row in labelled_rows(2, 8)])
+    for name, original in {"trained": model, "untrained": LanguageModel((), None)}.items():
+        path = f"{tmp_path}/{name}.json"
+        original.save(spark, path)
+        loaded = LanguageModel.load(spark, path)
+        assert identify_languages(docs, loaded).collect() == identify_languages(docs, original).collect()
+        with pytest.raises(FileExistsError):
+            original.save(spark, path)
+
+
 def test_unseen_texts_are_identified(spark, model):
     judged = identify_languages(documents(spark, labelled_rows(1, 8), "lang string"), model).collect()
     assert model.languages == ["aa", "bb", "cc"]

@@ -92,3 +92,8 @@ def test_a_scan_is_one_native_pass(spark, model):
 def test_an_empty_table_trains_and_scans(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).count() == 0
+
+
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.json")
+    assert RandomnessModel.load(spark, f"{tmp_path}/model.json") == model

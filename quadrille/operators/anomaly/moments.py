@@ -54,10 +54,10 @@ def group_moments(frame: DataFrame, width: int, keys: Sequence[str] = ()) -> Dat
     """One row per group that has vectors: ``n``, the ``mean`` and the sample ``covariance`` matrix.
 
     Each row of the matrix is its own aggregate group, which keeps the generated code small and
-    spreads a large group over ``width`` reducers. The matrix is exactly symmetric, exactly 0 along
-    a constant feature, and full of nulls when ``n`` is 1.
+    spreads a large group over ``width`` reducers. Only the lower triangle is computed, so the matrix
+    is exactly symmetric. It is exactly 0 along a constant feature, and full of nulls when ``n`` is 1.
     """
-    with_each = [F.expr(f"covar_samp(value, features[{j}])") for j in range(width)]
+    with_each = [F.expr(f"covar_samp(value, features[{j}]) FILTER (WHERE i >= {j})") for j in range(width)]
     matrix_rows = (
         finite_vectors(frame, width)
         .select(*keys, "features", F.posexplode("features").alias("i", "value"))

@@ -33,14 +33,11 @@ _MARGIN_LINES = 64
 _BLOCKS = f"row_key {ROW_KEY_TYPE}, source_id bigint, start int, end int"
 
 
-def remove_shared_blocks(
-    docs: DataFrame, *, min_block_bytes: int = 50, rare_count: int = 50, passage_bytes: int = 200
-) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame, *, min_block_bytes: int = 50) -> DataFrame:
     """Delete each aligned block of at least ``min_block_bytes`` from the document with the larger id.
 
-    Two documents overlap if they share a rare line, one that occurs at most ``rare_count`` times. A
-    more frequent line, such as a licence notice, counts only within ``passage_bytes`` of shared lines
-    in a row. Lines are compared without the blanks around them; blank lines go only inside a block.
+    The threshold is the same however many documents hold a block, so a licence notice of that length
+    goes too. Lines are compared without the blanks around them; blank lines go only inside a block.
 
     Replaces ``text``, and adds ``n_lines`` (before deleting), ``removed`` (runs of line numbers as
     ``start, end``, from 0) and ``copied_from``, the ids of the earlier documents.
@@ -50,8 +47,7 @@ def remove_shared_blocks(
     document. Input columns with the added names are replaced, and an empty table gives no rows.
     """
     hashed = stored(_hashed_lines(docs))
-    telling_bytes = F.when(F.col("count") <= rare_count, min_block_bytes).otherwise(passage_bytes)
-    pairs = stored(_overlapping(hashed, telling_bytes))
+    pairs = stored(_overlapping(hashed, min_block_bytes))
     stretches = Lookup.unbounded(_stretches(hashed))
     sides = {
         side: stretches.renamed({"stretch": side, "lines": f"{side}_lines"}) for side in pairs.columns
@@ -102,10 +98,10 @@ def _stretches(hashed: DataFrame) -> DataFrame:
     return cut.select(_stretch(F.col("pos")), F.col("col").alias("lines"))
 
 
-def _overlapping(hashed: DataFrame, telling_bytes: Column) -> DataFrame:
+def _overlapping(hashed: DataFrame, min_bytes: int) -> DataFrame:
     """Pairs of stretches: a ``later`` one, and the ``earlier`` one that first has one of its lines.
 
-    A line tells of an overlap if it lies in a run of ``telling_bytes``, which depends on its ``count``.
+    A line tells of an overlap if it lies in a run of ``min_bytes`` of shared lines.
     """
     lines = hashed.select("row_key", F.posexplode("lines")).select(
         _stretch(F.col("pos") / STRETCH_LINES), "pos", "col.hash", "col.size"
@@ -123,7 +119,7 @@ def _overlapping(hashed: DataFrame, telling_bytes: Column) -> DataFrame:
         .where("earlier.row_key < row_key")
         .withColumn("run", run)
         .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("row_key", "run")))
-        .where(F.col("run_bytes") >= telling_bytes)
+        .where(F.col("run_bytes") >= min_bytes)
         .select("earlier", F.col("stretch").alias("later"))
         .distinct()
     )

@@ -54,15 +54,23 @@ def test_shared_blocks_leave_the_later_document(spark, any_limits):
     assert origins == [[], [], [0, 1], [1]]
 
 
-def test_a_frequent_line_stays_but_a_frequent_passage_goes(spark):
+def test_a_frequent_line_goes_like_a_frequent_passage(spark):
     notice, passage = lines(4, 1), lines(5, 5)
-    own = [lines(10 + i, 2) for i in range(30)]
-    texts, _ = cleaned(spark, [[a, *notice, b] for a, b in own], rare_count=5)
-    assert texts == [[a, *notice, b] for a, b in own]
-    texts, _ = cleaned(spark, [[a, *passage, b] for a, b in own], rare_count=5)
+    own = [lines(10 + i, 2) for i in range(60)]
+    texts, _ = cleaned(spark, [[a, *notice, b] for a, b in own])
+    assert texts == [[own[0][0], *notice, own[0][1]], *own[1:]]
+    texts, _ = cleaned(spark, [[a, *passage, b] for a, b in own])
     assert texts == [[own[0][0], *passage, own[0][1]], *own[1:]]
 
 
+def test_copies_of_a_short_document_go_however_many_there_are(spark):
+    copies = [[f"{n:x<75}", f"{n:y<74}"] for n in (50, 51, 5000) for _ in range(n)]
+    firsts = [copies.index(text) for text in copies]
+    texts, origins = cleaned(spark, copies)
+    assert texts == [copies[i] if i == first else [""] for i, first in enumerate(firsts)]
+    assert origins == [[] if i == first else [first] for i, first in enumerate(firsts)]
+
+
 def test_short_lines_across_the_cuts_of_long_documents_form_one_block(spark):
     book, essay, verse = lines(7, 4 * STRETCH_LINES), lines(8, 2 * STRETCH_LINES), list("abcdefghij")
     book[3 * STRETCH_LINES - 4 : 3 * STRETCH_LINES - 4] = verse

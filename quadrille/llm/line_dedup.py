@@ -1,8 +1,9 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Shared lines point each document to the first one that holds them. Every such pair is aligned by
-patience diff, and the aligned blocks are deleted from the later document. A line yields one pair
-per document however many hold it, so a million copies make a million pairs and no cap is needed.
+The result is that of aligning a document by patience diff with every earlier one, but few of those
+pairs are formed. Every block that is long enough is covered by seeds, short runs of lines that are
+long enough themselves. A document is first aligned with the first holder of each of its seeds. A seed
+that this does not delete goes through its other earlier holders, until it is gone or none is left.
 
 Only hashes of lines are shuffled for that. A long document is aligned in overlapping stretches, so
 that a passage which is quoted everywhere doesn't drag its whole book into every pair.
@@ -10,27 +11,34 @@ that a passage which is quoted everywhere doesn't drag its whole book into every
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.batches import offsets_of
 from quadrille.llm.corpus import ROW_KEY_TYPE, restore, row_key, set_aside, stored
-from quadrille.llm.patience import common_blocks
+from quadrille.llm.patience import PartnerIndex, common_blocks
 from quadrille.llm.spans import parts_between, with_removed
 from quadrille.operators.skew import Lookup, attach_each, find_hot_keys
 
 STRETCH_LINES = 256
 # Stretches overlap by this much on either side, so a block across a cut is seen to be long enough.
 _MARGIN_LINES = 64
-_BLOCKS = f"row_key {ROW_KEY_TYPE}, source_id bigint, start int, end int"
+# The holders of a seed that a task indexes at a time. It does not change the result.
+SLICE_HOLDERS = 2048
+
+_STRETCH = f"struct<row_key: {ROW_KEY_TYPE}, index: int>"
+_SEEDS = f"stretch {_STRETCH}, seed bigint, start int, end int"
+_BLOCKS = f"stretch {_STRETCH}, source_id bigint, start int, end int"
 
 
 def remove_shared_blocks(docs: DataFrame, *, min_block_bytes: int = 50) -> DataFrame:
@@ -40,20 +48,18 @@ def remove_shared_blocks(docs: DataFrame, *, min_block_bytes: int = 50) -> DataF
     goes too. Lines are compared without the blanks around them; blank lines go only inside a block.
 
     Replaces ``text``, and adds ``n_lines`` (before deleting), ``removed`` (runs of line numbers as
-    ``start, end``, from 0) and ``copied_from``, the ids of the earlier documents.
+    ``start, end``, from 0) and ``copied_from``: the ids of the first holders that gave a block, and
+    of the earliest document that deletes each line which they left.
 
     A null text stays null and has no lines; an empty one has one. Null ids come before all others,
     equal ids are ordered by a hash of their texts, and rows with the same id and text are a single
     document. Input columns with the added names are replaced, and an empty table gives no rows.
     """
-    hashed = stored(_hashed_lines(docs))
-    pairs = stored(_overlapping(hashed, min_block_bytes))
-    stretches = Lookup.unbounded(_stretches(hashed))
-    sides = {
-        side: stretches.renamed({"stretch": side, "lines": f"{side}_lines"}) for side in pairs.columns
-    }
-    align = partial(_aligned_blocks, min_bytes=min_block_bytes)
-    blocks = attach_each(pairs, sides).mapInArrow(align, _BLOCKS)
+    stretches = Lookup.unbounded(stored(_stretches(_hashed_lines(docs))))
+    held = stored(_shared_seeds(stretches.rows, min_block_bytes))
+    first = stored(_blocks_of_first_holders(held, stretches, min_block_bytes))
+    others = stored(_blocks_of_other_holders(held, first, stretches, min_block_bytes))
+    blocks = first.unionByName(others).withColumn("row_key", F.col("stretch.row_key"))
 
     origins = F.sort_array(F.collect_set("source_id")).alias("copied_from")
     rest = parts_between(F.col("lines"), F.col("removed"), F.size("lines"), F.slice)
@@ -98,30 +104,75 @@ def _stretches(hashed: DataFrame) -> DataFrame:
     return cut.select(_stretch(F.col("pos")), F.col("col").alias("lines"))
 
 
-def _overlapping(hashed: DataFrame, min_bytes: int) -> DataFrame:
-    """Pairs of stretches: a ``later`` one, and the ``earlier`` one that first has one of its lines.
-
-    A line tells of an overlap if it lies in a run of ``min_bytes`` of shared lines.
-    """
-    lines = hashed.select("row_key", F.posexplode("lines")).select(
-        _stretch(F.col("pos") / STRETCH_LINES), "pos", "col.hash", "col.size"
-    )
+def _shared_seeds(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """Every place of a ``seed`` that several documents hold, with its ``count`` and ``first`` holder."""
+    seeds = stored(stretches.mapInArrow(partial(_seeds, min_bytes=min_bytes), _SEEDS))
+    # Most seeds are unique, and counting them is much cheaper than sorting their holders.
+    repeated = stored(seeds.groupBy("seed").count().where("count > 1"))
+    hot = find_hot_keys(repeated, ["seed"], "count")
+    places = stored(Lookup.unbounded(repeated).attach_to(seeds, ["seed"], hot=hot))
     shared = stored(
-        lines.groupBy("hash")
-        .agg(F.count("*").alias("count"), F.min("stretch").alias("earlier"))
-        .where("count > 1")
+        places.groupBy("seed")
+        .agg(F.min("stretch").alias("first"), F.max("stretch.row_key").alias("last"))
+        .where("first.row_key < last")
+        .drop("last")
+    )
+    return Lookup.unbounded(shared).attach_to(places, ["seed"], hot=hot)
+
+
+def _blocks_of_first_holders(held: DataFrame, stretches: Lookup, min_bytes: int) -> DataFrame:
+    pairs = stored(held.where("first.row_key < stretch.row_key").select("first", "stretch").distinct())
+    firsts = stretches.renamed({"stretch": "first", "lines": "first_lines"})
+    both = attach_each(pairs, {"first": firsts, "stretch": stretches})
+    return both.mapInArrow(partial(_aligned_blocks, min_bytes=min_bytes), _BLOCKS)
+
+
+def _unaligned(held: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The numbers of the lines that ``blocks`` have ``missed``, by stretch and seed."""
+
+    def is_missed(number: Column) -> Column:
+        covered = F.exists("spans", lambda span: (span["start"] <= number) & (number < span["end"]))
+        return ~F.coalesce(covered, F.lit(False))
+
+    spans = blocks.groupBy("stretch").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return (
+        held.where("first.row_key < stretch.row_key")
+        .join(spans, "stretch", "left")
+        .withColumn("number", F.explode(F.filter(F.sequence("start", F.col("end") - 1), is_missed)))
+        .groupBy("stretch", "seed", "count")
+        .agg(F.collect_set("number").alias("missed"))
     )
-    run = F.col("pos") - F.row_number().over(Window.partitionBy("row_key").orderBy("pos"))
+
+
+def _blocks_of_other_holders(
+    held: DataFrame, found: DataFrame, stretches: Lookup, min_bytes: int
+) -> DataFrame:
+    """Each line outside the ``found`` blocks that some document deletes, with the earliest that does.
+
+    The holders of a frequent seed are dealt into slices, and a stretch that seeks one visits them all.
+    """
+    seekers = stored(_unaligned(held, found))
+    sought = seekers.select("seed", "count").distinct()
+    hot = find_hot_keys(sought, ["seed"], "count")
+    holders = Lookup.unbounded(sought.select("seed")).attach_to(held, ["seed"], "left_semi", hot)
+    n_slices = F.ceil(F.col("count") / SLICE_HOLDERS)
+    home = F.pmod(F.xxhash64("stretch"), n_slices)
+    visited = F.when(F.size("missed") > 0, F.sequence(F.lit(0), n_slices - 1)).otherwise(F.array(home))
     return (
-        Lookup.unbounded(shared)
-        .attach_to(lines, ["hash"], hot=find_hot_keys(shared, ["hash"], "count"))
-        .withColumn("row_key", F.col("stretch.row_key"))
-        .where("earlier.row_key < row_key")
-        .withColumn("run", run)
-        .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("row_key", "run")))
-        .where(F.col("run_bytes") >= min_bytes)
-        .select("earlier", F.col("stretch").alias("later"))
-        .distinct()
+        holders.select("stretch", "seed", "count")
+        .unionByName(seekers, allowMissingColumns=True)
+        .repartition("stretch")
+        .groupBy("stretch", "seed", "count")
+        .agg(F.flatten(F.collect_list("missed")).alias("missed"))
+        .join(stretches.rows, "stretch")
+        .withColumn("slice", F.explode(visited))
+        .withColumn("at_home", F.col("slice") == home)
+        .repartition("seed", "slice")
+        .sortWithinPartitions("seed", "slice", "stretch")
+        .mapInArrow(partial(_searched_lines, min_bytes=min_bytes), _BLOCKS)
+        .groupBy("stretch", "start", "end")
+        # Inside a struct, a null id counts and comes first.
+        .agg(F.min(F.struct("source_id"))["source_id"].alias("source_id"))
     )
 
 
@@ -130,29 +181,116 @@ class _Lines(NamedTuple):
     sizes: list[int]
     numbers: list[int]
 
+    def blocks_in(self, earlier: list[tuple[int, int, int]], min_bytes: int) -> Iterator[range]:
+        """The line numbers of each block of at least ``min_bytes`` that aligns with ``earlier``."""
+        for block in common_blocks(earlier, self.contents):
+            if sum(self.sizes[block.start : block.stop]) >= min_bytes:
+                yield range(self.numbers[block[0]], self.numbers[block[-1]] + 1)
 
-def _aligned_blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+
+def _seeds(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Hash the shortest runs of ``min_bytes`` that start or end at each line.
+
+    Two neighbours of that size are a seed too, for the blank lines between them, and so is a whole
+    stretch, which leads copies straight to their original. A collision only adds a pair to align.
+    """
     for batch in batches:
-        sides = zip(_unpacked(batch["earlier_lines"]), _unpacked(batch["later_lines"]), strict=True)
-        found = [
-            (row, later.numbers[block[0]], later.numbers[block[-1]] + 1)
-            for row, (earlier, later) in enumerate(sides)
-            for block in common_blocks(earlier.contents, later.contents)
-            if sum(later.sizes[position] for position in block) >= min_bytes
-        ]
-        rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
+        hashes, _, sizes, numbers = _fields(batch["lines"])
+        lengths = pc.list_value_length(batch["lines"]).to_numpy()
+        bounds, before = offsets_of(lengths), offsets_of(sizes)
+        rows, at = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(sizes))
+        forward = np.searchsorted(before, before[:-1] + min_bytes)
+        backward = np.searchsorted(before, before[1:] - min_bytes, "right") - 1
+        starts = np.concatenate([at, np.clip(backward, 0, at), bounds[:-1][lengths > 0]])
+        ends = np.concatenate([np.maximum(forward, at + 2), at + 1, bounds[1:][lengths > 0]])
+        inside = ends <= bounds[rows[starts] + 1]
+        starts, ends = np.divmod(np.unique((starts * len(before) + ends)[inside]), len(before))
+        long_enough = before[ends] - before[starts] >= min_bytes
+        starts, ends = starts[long_enough], ends[long_enough]
+        # Each line's hash is weighted by its place in the run, so that their order counts.
+        plain, weighted = offsets_of(hashes), offsets_of(hashes * at)
         yield pa.record_batch(
             {
-                "row_key": batch["later"].field("row_key").take(rows),
-                "source_id": pc.struct_field(batch["earlier"], ["row_key", "doc_id"]).take(rows),
-                "start": starts,
-                "end": ends,
+                "stretch": batch["stretch"].take(rows[starts]),
+                "seed": weighted[ends] - weighted[starts] - (starts - 1) * (plain[ends] - plain[starts]),
+                "start": numbers[starts],
+                "end": numbers[ends - 1] + 1,
             }
         )
 
 
+def _aligned_blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        source_ids = pc.struct_field(batch["first"], ["row_key", "doc_id"]).to_pylist()
+        sides = zip(_unpacked(batch["first_lines"]), _unpacked(batch["lines"]), strict=True)
+        found = [
+            (row, source_ids[row], block)
+            for row, (earlier, later) in enumerate(sides)
+            for block in later.blocks_in(earlier.contents, min_bytes)
+        ]
+        yield _block_batch(batch, found)
+
+
+def _searched_lines(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Go through each slice in the order of its documents, so that only earlier ones are indexed."""
+    current_slice = current_key = None
+    for batch in batches:
+        found = []
+        columns = [batch[name].to_pylist() for name in ("seed", "slice", "missed", "at_home")]
+        keys = batch["stretch"].field("row_key").to_pylist()
+        rows = zip(*columns, keys, _unpacked(batch["lines"]), strict=True)
+        for row, (seed, part, missed, at_home, key, lines) in enumerate(rows):
+            if (seed, part) != current_slice:
+                current_slice, index, source_ids, waiting = (seed, part), PartnerIndex(), [], []
+            if key != current_key:
+                for contents in waiting:
+                    index.add(contents)
+                    source_ids.append(current_key["doc_id"])
+                current_key, waiting = key, []
+            if missed and source_ids:
+                found += [
+                    (row, source_ids[partner], range(number, number + 1))
+                    for number, partner in _earliest_partners(index, lines, missed, min_bytes)
+                ]
+            if at_home:
+                waiting.append(lines.contents)
+        yield _block_batch(batch, found)
+
+
+def _earliest_partners(
+    index: PartnerIndex, lines: _Lines, missed: list[int], min_bytes: int
+) -> Iterator[tuple[int, int]]:
+    """Each ``missed`` line number that an alignment deletes, and the first partner that does it."""
+    possible = index.candidates(lines.contents)
+    # A blank line goes only together with the next line that is not blank.
+    hopes = {number: possible[bisect_left(lines.numbers, number)] for number in missed}
+    tried = 0
+    while untried := reduce(or_, hopes.values(), 0) & ~tried:
+        partner = (untried & -untried).bit_length() - 1
+        tried |= 1 << partner
+        for block in lines.blocks_in(index.sequences[partner], min_bytes):
+            for number in hopes.keys() & block:
+                del hopes[number]
+                yield number, partner
+
+
+def _block_batch(batch: pa.RecordBatch, found: list[tuple[int, int | None, range]]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "stretch": batch["stretch"].take(pa.array([row for row, _, _ in found], pa.int32())),
+            "source_id": pa.array([source_id for _, source_id, _ in found], pa.int64()),
+            "start": pa.array([block.start for _, _, block in found], pa.int32()),
+            "end": pa.array([block.stop for _, _, block in found], pa.int32()),
+        }
+    )
+
+
+def _fields(column: pa.ListArray) -> list[np.ndarray]:
+    return [field.to_numpy() for field in pc.list_flatten(column).flatten()]
+
+
 def _unpacked(column: pa.ListArray) -> Iterator[_Lines]:
-    fields = [field.to_numpy() for field in pc.list_flatten(column).flatten()]
+    fields = _fields(column)
     for start, end in pairwise(offsets_of(pc.list_value_length(column).to_numpy())):
         hashes, checks, sizes, numbers = (field[start:end].tolist() for field in fields)
         yield _Lines(list(zip(hashes, checks, sizes, strict=True)), sizes, numbers)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 Match = tuple[int, int]
+# Stands before the first and after the last item of a sequence.
+_EDGE = object()
 
 
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
@@ -46,6 +50,60 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
+class PartnerIndex:
+    """Left sides for :func:`align`, indexed to rule out those that cannot match a given item.
+
+    A set of them is an integer with one bit for each of the ``sequences``.
+    """
+
+    def __init__(self) -> None:
+        self.sequences: list[Sequence[Hashable]] = []
+        self._holding: dict[Hashable, int] = {}
+        self._repeating: dict[Hashable, int] = {}
+        self._adjoining: dict[tuple[Hashable, Hashable], int] = {}
+
+    def add(self, left: Sequence[Hashable]) -> None:
+        bit = 1 << len(self.sequences)
+        self.sequences.append(left)
+        counts = Counter(left)
+        for sets, keys in (
+            (self._holding, counts),
+            (self._repeating, [item for item, count in counts.items() if count > 1]),
+            (self._adjoining, pairwise([_EDGE, *left, _EDGE])),
+        ):
+            for key in keys:
+                sets[key] = sets[key] | bit if key in sets else bit
+
+    def candidates(self, right: Sequence[Hashable]) -> list[int]:
+        """For each position, a set that includes every sequence whose alignment matches it.
+
+        An item is matched next to an edge or to another match, on both sides, or else as an anchor.
+        To be one, it must be unique on both sides or cut off from its twins by other matches.
+        """
+        joined = [self._adjoining.get(pair, 0) for pair in pairwise([_EDGE, *right, _EDGE])]
+        shared = [j for j, item in enumerate(right) if item in self._holding]
+        latest: dict[Hashable, int] = {}
+        cuts: dict[int, list[slice]] = {j: [] for j in shared}
+        for j in shared:
+            if (twin := latest.get(right[j])) is not None:
+                cuts[j].append(slice(twin, j))
+                cuts[twin].append(slice(twin + 1, j + 1))
+            latest[right[j]] = j
+        # The last entry is the edge, which matches in all sequences. Index -1 reaches it too.
+        sets, matching, grown = [0] * len(right) + [-1], 0, True
+        while grown:
+            grown = False
+            for j in shared:
+                anchored = self._holding[right[j]] & (~self._repeating.get(right[j], 0) | matching)
+                for cut in cuts[j]:
+                    anchored &= reduce(or_, sets[cut])
+                found = anchored | sets[j - 1] & joined[j] | sets[j + 1] & joined[j + 1]
+                if found != sets[j]:
+                    sets[j], matching, grown = found, matching | found, True
+            shared.reverse()
+        return sets[:-1]
+
+
 def _unique_items(items: Sequence[Hashable], positions: range) -> dict[Hashable, int]:
     counts = Counter(items[i] for i in positions)
     return {items[i]: i for i in positions if counts[items[i]] == 1}

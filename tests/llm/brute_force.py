@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+from quadrille.llm.patience import common_blocks
+
 
 def repeated_runs(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
     """For each text, the runs of bytes that repeated windows cover, and the other bytes."""
@@ -24,6 +26,20 @@ def repeated_runs(texts: list[str | None], length: int) -> list[tuple[list[tuple
     return results
 
 
+def unshared_lines(texts: list[list[str]], min_bytes: int = 50) -> list[list[str]]:
+    """The lines of each text that are left after aligning it with all earlier ones."""
+    contents = [[line.strip() for line in text if line.strip()] for text in texts]
+    results = []
+    for i, text in enumerate(texts):
+        numbers, gone = [n for n, line in enumerate(text) if line.strip()], set()
+        for earlier in contents[:i]:
+            for block in common_blocks(earlier, contents[i]):
+                if sum(len(contents[i][j].encode()) for j in block) >= min_bytes:
+                    gone.update(range(numbers[block[0]], numbers[block[-1]] + 1))
+        results.append([line for n, line in enumerate(text) if n not in gone] or [""])
+    return results
+
+
 def shingle_set(text: str | None, n_words: int) -> set[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, bool(words)))}

@@ -4,8 +4,10 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quadrille.llm import line_dedup
 from quadrille.llm.line_dedup import STRETCH_LINES, remove_shared_blocks
-from quadrille.llm.patience import align, common_blocks
+from quadrille.llm.patience import PartnerIndex, align, common_blocks
+from tests.llm.brute_force import unshared_lines
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -71,6 +73,44 @@ def test_copies_of_a_short_document_go_however_many_there_are(spark):
     assert origins == [[] if i == first else [first] for i, first in enumerate(firsts)]
 
 
+def test_blocks_that_the_first_holder_misses_go_through_the_next(spark):
+    twice, p, q = lines(20, 5), lines(21, 4), lines(22, 4)
+    own = [lines(30 + i, 2) for i in range(60)]
+    quoting = [["a", *twice, "b", *twice, "c"], *[[x, *twice, y] for x, y in own]]
+    swapped = [p + q, *[q + p] * 60]
+    texts, origins = cleaned(spark, quoting + swapped)
+    assert texts == unshared_lines(quoting + swapped)
+    assert texts[2:61] == own[1:] and origins[2:61] == [[1]] * 59
+    assert texts[63:] == [[""]] * 59 and origins[63:] == [[61, 62]] * 59
+
+
+def test_the_result_is_that_of_aligning_all_pairs_however_holders_are_sliced(spark, tight, monkeypatch):
+    source = random.Random(9)
+    pool = [*lines(23, 6), *lines(24, 6, n_words=4), "}", "", " "]
+    texts = [source.choices([*pool, f"own {i}"], k=source.randint(1, 14)) for i in range(300)]
+    whole = cleaned(spark, texts)
+    assert whole[0] == unshared_lines(texts)
+    monkeypatch.setattr(line_dedup, "SLICE_HOLDERS", 16)
+    assert cleaned(spark, texts) == whole
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.integers(0, 5))), st.lists(st.integers(0, 5)))
+def test_the_index_rules_out_no_partner_that_matches(lefts, right):
+    index = PartnerIndex()
+    for left in lefts:
+        index.add(left)
+    candidates = index.candidates(right)
+    assert all(candidates[j] >> n & 1 for n, left in enumerate(lefts) for _, j in align(left, right))
+
+
+def test_the_index_rules_out_partners_that_cannot_tell_twins_apart():
+    index = PartnerIndex()
+    for left in ("aPb", "cPdPe", "fPgyh"):
+        index.add(left)
+    assert index.candidates("xPyPz")[1] == 0b100
+
+
 def test_short_lines_across_the_cuts_of_long_documents_form_one_block(spark):
     book, essay, verse = lines(7, 4 * STRETCH_LINES), lines(8, 2 * STRETCH_LINES), list("abcdefghij")
     book[3 * STRETCH_LINES - 4 : 3 * STRETCH_LINES - 4] = verse

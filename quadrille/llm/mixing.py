@@ -11,26 +11,37 @@ One period is worked out as a small timetable; every document then finds its own
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.corpus import restore, row_key, set_aside, stored, task_count
-from quadrille.llm.timetable import Timetable
+from quadrille.llm.timetable import MAX_TURNS, Timetable
 from quadrille.operators.ordering import with_running_totals
 from quadrille.tuning import MAX_PARTITION_ROWS
 
 _ADDED = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
-def temperature_shares(docs: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
-    """``source, share``: about ``resolution`` shares, in proportion to each size to the ``exponent``.
+def temperature_shares(
+    docs: DataFrame, exponent: float = 0.5, resolution: int = 1000, tolerance: float = 0.05
+) -> DataFrame:
+    """``source, share``: whole numbers in proportion to each size to the ``exponent``.
 
-    An exponent of 1 keeps the natural mix, 0 makes it even. Every source gets at least one share.
+    An exponent of 1 keeps the natural mix, 0 makes it even. Rounding moves no weight by more than
+    ``tolerance`` times itself. There are about ``resolution`` shares if that is exact enough; else
+    they are scaled to the smallest source. If no such shares fit a timetable, it raises ``ValueError``.
     """
-    sizes = docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("tempered"))
-    total = sizes.agg(F.sum("tempered")).first()[0] or 1.0
-    share = F.greatest(F.lit(1), F.round(F.col("tempered") * resolution / total).cast("int"))
-    return sizes.select("source", share.alias("share"))
+    sizes = stored(docs.groupBy("source").agg(F.count("*").alias("n_docs")))
+    # However many sources n documents have, these have fewer than sqrt(2n) distinct sizes.
+    histogram = sorted(sizes.groupBy("n_docs").count().collect())
+    n_docs, n_sources = np.array(histogram, np.int64).reshape(-1, 2).T
+    shares = _rounded(n_docs ** float(exponent), n_sources, resolution, tolerance) if histogram else []
+    by_size = pa.table({"n_docs": n_docs, "share": np.array(shares, np.int32)})
+    return sizes.join(F.broadcast(docs.sparkSession.createDataFrame(by_size)), "n_docs").drop("n_docs")
 
 
 def schedule_sources(
@@ -93,6 +104,36 @@ def mix_sources(docs: DataFrame, shares: DataFrame, **options) -> DataFrame:
     return restore(scheduled.where("selected").orderBy("position"), docs)
 
 
+def _rounded(
+    tempered: np.ndarray, n_sources: np.ndarray, resolution: int, tolerance: float
+) -> np.ndarray:
+    """The first rounding that fits a timetable and keeps every weight within the ``tolerance``."""
+    weights = tempered / (tempered @ n_sources)
+    for shares in _roundings(weights, resolution, tolerance):
+        error = np.abs(shares / (shares @ n_sources) / weights - 1).max()
+        if error <= tolerance and np.unique(shares).sum() <= MAX_TURNS:
+            return shares
+    raise ValueError(
+        f"found no shares within {MAX_TURNS} turns that keep each weight to a tolerance of {tolerance}; "
+        "lower the exponent or raise the tolerance"
+    )
+
+
+def _roundings(weights: np.ndarray, resolution: int, tolerance: float) -> Iterator[np.ndarray]:
+    """Shares at the ``resolution``, and then with one, two or more for the lightest source."""
+    yield np.maximum(np.floor(weights * resolution + 0.5), 1)
+    ratios = weights / weights.min()
+    scales = range(1, int(MAX_TURNS / ratios.max()) + 1)
+    for scale in scales:
+        yield np.rint(ratios * scale)
+    # Equal shares take their turns together, so giving close weights the same one makes room.
+    if tolerance > 0:
+        step = 1 + tolerance
+        levels = step ** np.rint(np.log(ratios) / np.log(step))
+        for scale in scales:
+            yield np.rint(levels * scale)
+
+
 def _in_shuffled_parts(docs: DataFrame, seed: int) -> DataFrame:
     """Order rows by a hash, whose leading bits cut each source into even, consecutive parts."""
     bits = (4 * task_count(docs.sparkSession, docs.count(), MAX_PARTITION_ROWS)).bit_length()

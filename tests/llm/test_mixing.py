@@ -98,6 +98,26 @@ def test_a_long_tail_of_tiny_sources_does_not_end_it_either(spark):
     assert mix_sources(docs, temperature_shares(docs)).count() == 4100
 
 
+def test_thousands_of_small_sources_do_not_flatten_the_weights(spark):
+    docs = spark.range(3_000_000).selectExpr("if(id < 1000000, 'hot', string(id % 10000)) AS source")
+    shares = as_dict(temperature_shares(docs))
+    assert shares.pop("hot") == 71 and Counter(shares.values()) == {1: 10_000}
+
+
+@pytest.mark.parametrize("exponent", [0.5, 1])
+def test_sources_of_many_sizes_keep_their_weights_and_fit_a_timetable(spark, exponent):
+    docs = spark.range(1, 401).selectExpr("id AS source", "explode(sequence(1, id))")
+    shares = as_dict(temperature_shares(docs, exponent))
+    unit = sum(shares.values()) / sum(size**exponent for size in shares)
+    assert shares == pytest.approx({size: size**exponent * unit for size in range(1, 401)}, rel=0.05)
+    assert sum(set(shares.values())) <= MAX_TURNS
+
+
+def test_weights_that_no_timetable_can_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="tolerance"):
+        temperature_shares(corpus(spark, {"a": 1000, "b": 1}), exponent=2)
+
+
 def test_odd_rows_and_shares(spark):
     rows = [(*row, "a") for row in odd_rows()] + [(1, "x", "unlisted"), (2, "y", "zero")]
     shares = [("a", 1), ("a", 2), ("zero", 0), ("unlisted", None), ("absent", 5)]

@@ -103,7 +103,7 @@ def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -64,6 +64,12 @@ def test_rules_agree_with_plain_regular_expressions(spark, model):
     assert {kind for spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_has_to_be_long(spark, model):
+    texts = ["😀 Token = 'abcdefgh'", "password = 'seven77'", "api_key:" + "0a" * 16]
+    found = [[span for span in spans if span[0] != RANDOM] for spans in spans_of(spark, model, texts)]
+    assert found == [[("assign", 2, 19)], [], [("assign", 0, 40), ("hex", 8, 40)]]
+
+
 def test_the_model_finds_bare_keys_and_spares_identifiers(spark, model):
     source = random.Random(2)
     alphabets = [

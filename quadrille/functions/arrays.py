@@ -35,6 +35,30 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def solve_definite(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve many small symmetric systems side by side, by Cholesky's method.
+
+    Each has its right side as a last row, and its penalty is added to its diagonal. Only lower
+    triangles are read. At these sizes one LAPACK call per system would take several times as long.
+    """
+    width = systems.shape[2]
+    lower = np.empty((width + 1, width, len(systems)))
+    for i in range(width + 1):
+        lower[i, : i + 1] = systems[:, i, : i + 1].T
+    for j in range(width):
+        column = lower[j:, j]
+        column[0] += penalties
+        column -= np.einsum("ikn,kn->in", lower[j:, :j], lower[j, :j])
+        if not (column[0] > 0).all():
+            raise np.linalg.LinAlgError("a system is not positive definite; raise the regularisation")
+        column *= 1 / np.sqrt(column[0])
+    solutions = lower[width]
+    for j in reversed(range(width)):
+        solutions[j] /= lower[j, j]
+        solutions[:j] -= lower[j, :j] * solutions[j]
+    return solutions.T
+
+
 def matching_positions(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All index pairs ``(w, s)`` with ``wanted[w] == sorted_keys[s]``, as two arrays."""
     starts = np.searchsorted(sorted_keys, wanted, side="left")

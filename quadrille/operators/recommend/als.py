@@ -1,27 +1,30 @@
-"""Training factor models with MLlib's alternating least squares.
+"""Training factor models by alternating least squares, from MLlib's seeded starting vectors.
 
 MLlib needs 32-bit ids, so :class:`Trainer` numbers users and items densely, in the order of their
-ids. Apart from that, MLlib runs every iteration on the ratings as they are, whatever their number.
+ids. MLlib also shuffles every user's vector in every iteration, so it only iterates if the catalogue
+is too large to send to the users instead (:mod:`.user_blocks`). Both layouts give the same model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import with_row_number
+from quadrille.operators.recommend import user_blocks
 from quadrille.operators.recommend.factors import FactorModel
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED, usable
+from quadrille.operators.recommend.user_blocks import FACTOR_SCHEMA, Trial
 from quadrille.operators.skew import HotKeys, Lookup, attach_each, find_hot_keys
 from quadrille.sources.tables import report_table
 from quadrille.tuning import HOT_KEY_ROWS, partitions_for
 from quadrille.workspace import checkpoint_measured, computed_once, run_concurrently, scratch_table
 
-FACTOR_SCHEMA = "id bigint, factors array<float>"
 # Every MLlib task keeps a buffer for each pair of a user block and an item block.
 MAX_BLOCKS = 500
 _BLOCKS_PER_CORE = 4
@@ -73,40 +76,89 @@ class Trainer:
         return self.fit_many([(settings, where)])[0]
 
     def fit_many(self, trials: Sequence[tuple[AlsSettings, Column | None]]) -> list[FactorModel]:
-        """Run several :meth:`fit` calls side by side, sharing the cluster between them."""
+        """Run several :meth:`fit` calls side by side, sharing the cluster between them.
+
+        Trials that are given the very same condition object also share their passes over the ratings.
+        """
         conditions = [F.lit(True) if where is None else where for _, where in trials]
         sizes = self._encoded.agg(*map(F.count_if, conditions)).first()
+        groups: dict[tuple, list[int]] = {}
+        for index, (settings, where) in enumerate(trials):
+            groups.setdefault((id(where), settings.iterations, settings.implicit), []).append(index)
 
-        def fit_one(index: int) -> FactorModel:
-            settings = trials[index][0]
-            if not sizes[index]:
+        def fit_group(members: list[int]) -> list[FactorModel]:
+            grid, size = [trials[index][0] for index in members], sizes[members[0]]
+            if not size:
                 nobody = report_table(self.spark, [], FACTOR_SCHEMA)
-                return FactorModel(nobody, nobody, settings.rank)
-            blocks = block_count(self.spark, sizes[index], len(trials))
-            return self._fit(self._encoded.where(conditions[index]), settings, blocks)
-
-        return run_concurrently(self.spark, fit_one, range(len(trials)))
+                return [FactorModel(nobody, nobody, settings.rank) for settings in grid]
+            rows = self._encoded.where(conditions[members[0]])
+            blocks = block_count(self.spark, size, len(trials))
+            widest = max(settings.rank for settings in grid)
+            if grid[0].iterations > 0 and user_blocks.suits(self.spark, self._items.count, widest):
+                return self._fit_in_user_blocks(rows, size, grid, blocks)
+            return run_concurrently(self.spark, lambda settings: self._fit(rows, settings, blocks), grid)
+
+        fitted = run_concurrently(self.spark, fit_group, list(groups.values()))
+        models = dict(zip(chain(*groups.values()), chain(*fitted), strict=True))
+        return [models[index] for index in range(len(trials))]
 
     def predict(self, model: FactorModel, where: Column | None = None) -> DataFrame:
         """:meth:`FactorModel.predict` for some of :attr:`ratings`, whose hot keys are known already."""
         return model.predict(self.ratings if where is None else self.ratings.where(where), self._hot)
 
     def _fit(self, rows: DataFrame, settings: AlsSettings, blocks: int) -> FactorModel:
-        trained = ALS(
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            maxIter=settings.iterations,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            userCol="user_slot",
-            itemCol="item_slot",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(rows)
+        trained = _estimator(settings, blocks).fit(rows)
         users = scratch_table(self._users.decode(trained.userFactors))
         items = scratch_table(self._items.decode(trained.itemFactors))
         return FactorModel(users, items, settings.rank)
 
+    def _fit_in_user_blocks(
+        self, rows: DataFrame, size: int, grid: Sequence[AlsSettings], blocks: int
+    ) -> list[FactorModel]:
+        if not all(settings.reg_param >= 0 for settings in grid):
+            raise ValueError("the regularisation cannot be negative")
+        draws = list(dict.fromkeys((settings.rank, settings.seed) for settings in grid))
+        sides = user_blocks.alternate(
+            rows,
+            _starting_vectors(rows, draws, blocks),
+            [Trial(each.rank, each.reg_param, draws.index((each.rank, each.seed))) for each in grid],
+            n_ratings=size,
+            n_items=self._items.count,
+            iterations=grid[0].iterations,
+            implicit=grid[0].implicit,
+            hot_users=self._users.hot,
+        )
+        return [
+            FactorModel(scratch_table(users), scratch_table(self._items.decode(items)), settings.rank)
+            for settings, (users, items) in zip(grid, sides, strict=True)
+        ]
+
+
+def _estimator(settings: AlsSettings, blocks: int) -> ALS:
+    return ALS(
+        rank=settings.rank,
+        regParam=settings.reg_param,
+        maxIter=settings.iterations,
+        implicitPrefs=settings.implicit,
+        seed=settings.seed,
+        userCol="user_slot",
+        itemCol="item_slot",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    )
+
+
+def _starting_vectors(rows: DataFrame, draws: Sequence[tuple[int, int]], blocks: int) -> list[DataFrame]:
+    """MLlib's user vectors before the first iteration, for each ``rank, seed``.
+
+    They depend only on who the users are, so one placeholder rating each is enough to draw them.
+    """
+    users = rows.select("user_slot").distinct()
+    users = scratch_table(users.selectExpr("*", f"user_slot % {blocks} AS item_slot", "1F AS rating"))
+    untrained = (_estimator(AlsSettings(rank, iterations=0, seed=seed), blocks) for rank, seed in draws)
+    models = (estimator.setFinalStorageLevel("NONE").fit(users) for estimator in untrained)
+    return [model.userFactors.toDF("id", "factors") for model in models]
+
 
 class _Slots:
     """Consecutive 32-bit numbers from 0 for the ids of one side, in id order."""
@@ -118,7 +170,7 @@ class _Slots:
         )
         if size["n_ids"] > _MAX_SLOTS:
             raise ValueError(f"{size['n_ids']} {side}s are more than MLlib's ALS can number")
-        self.hot = HotKeys([self.key])
+        self.count, self.hot = size["n_ids"], HotKeys([self.key])
         if (size["heaviest"] or 0) > HOT_KEY_ROWS.get(ratings.sparkSession):
             self.hot = find_hot_keys(ids, [self.key], "count")
         numbered = with_row_number(ids.select(self.key), [], [self.key], "number")

@@ -90,7 +90,8 @@ def cross_validate(ratings: DataFrame, grid: Sequence[AlsSettings], n_folds: int
     """One row per setting and fold; ``is_best`` marks the first setting with the least mean error."""
     trainer = Trainer(with_folds(ratings, n_folds))
     plan = [(settings, fold) for settings in grid for fold in range(n_folds)]
-    models = trainer.fit_many([(settings, F.col("fold") != fold) for settings, fold in plan])
+    outside = [F.col("fold") != fold for fold in range(n_folds)]
+    models = trainer.fit_many([(settings, outside[fold]) for settings, fold in plan])
 
     def measure(index: int) -> dict[str, Any]:
         settings, fold = plan[index]

@@ -38,6 +38,9 @@ def spark(tmp_path_factory):
             ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests add up the figures of their stages while other queries are running.
+            "spark.ui.retainedStages": "20000",
+            "spark.ui.retainedJobs": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ import io
 import math
 import os
 import threading
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -67,6 +68,21 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(spark, work, *arguments) -> int:
+    """How much the jobs that a call starts write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 @contextmanager
 def checkpointed_plans():
     """Collect the physical plan of everything that is checkpointed inside the block."""

@@ -62,8 +62,9 @@ def tune(
 ) -> Tuning:
     """Train on set ``train`` once per value, and keep the first with the least validation error."""
     trainer = Trainer(sets.where(~in_set("test")).select(*RATING_COLUMNS, "set_name"))
+    training = in_set("train")
     models = trainer.fit_many(
-        [(replace(settings, reg_param=reg_param), in_set("train")) for reg_param in reg_params]
+        [(replace(settings, reg_param=reg_param), training) for reg_param in reg_params]
     )
 
     def measure(index: int) -> dict[str, Any]:

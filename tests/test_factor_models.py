@@ -13,6 +13,7 @@ from quadrille.operators.recommend.als import AlsSettings, train
 from quadrille.operators.recommend.baselines import popular_lists
 from quadrille.operators.recommend.evaluation import against_constant, rating_errors
 from quadrille.operators.recommend.factors import FactorModel
+from quadrille.operators.recommend.selection import tune
 from quadrille.plans.inputs import usable_ratings
 from quadrille.sources.tables import read_table
 from tests import brute_force
@@ -112,6 +113,20 @@ def test_skewed_ratings_train_exactly_as_in_mllib(spark, any_limits):
     assert_same_rows(ours.items.selectExpr("id + 7", "factors"), direct.itemFactors, absolute=1e-5)
 
 
+def test_tuning_lays_out_its_ratings_once_for_all_values(spark, monkeypatch):
+    layouts, fit = [], als.Trainer._fit_in_user_blocks
+
+    def recording(trainer, rows, size, grid, blocks):
+        if trainer.spark is spark:
+            layouts.append([settings.reg_param for settings in grid])
+        return fit(trainer, rows, size, grid, blocks)
+
+    monkeypatch.setattr(als.Trainer, "_fit_in_user_blocks", recording)
+    rated = spark.range(300).selectExpr("id % 23 AS user_id", "id % 17 AS item_id", "id % 5D AS rating")
+    tune(ratings.split(rated), [0.1, 1.0, 5.0], AlsSettings(rank=2, iterations=2))
+    assert layouts == [[0.1, 1.0, 5.0]]
+
+
 @pytest.mark.parametrize(("cores", "blocks"), [(8, 32), (4_000, als.MAX_BLOCKS)])
 def test_a_trillion_ratings_get_no_more_blocks_than_mllib_can_hold(cores, blocks):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores), conf={})

@@ -17,8 +17,9 @@ from quadrille.functions.arrays import to_lists, to_matrix
 from quadrille.functions.numeric import dot
 from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
-from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each
-from quadrille.workspace import scratch_table
+from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each, find_hot_keys
+from quadrille.tuning import MAX_PARTITIONS, blocks_for
+from quadrille.workspace import measured_once
 
 LIST_LENGTH = 10
 
@@ -149,9 +150,6 @@ class NormalEquations:
         """``id``, ``n_ratings`` and the ``factors`` that fit the ratings best."""
         return self.rows.select("id", "n_ratings", self.solve_for("targets").alias("factors"))
 
-    def stored(self) -> NormalEquations:
-        return NormalEquations(scratch_table(self.rows), self.solver)
-
 
 def normal_equations(
     ratings: DataFrame,
@@ -166,7 +164,8 @@ def normal_equations(
 
     The penalty is ``reg_param`` times ``n_ratings``, and ratings of partners missing from ``fixed``
     are ignored. The equations are summed by an ordinary aggregate, so a user or item of any size
-    becomes one short row to solve.
+    becomes one short row to solve. A rating is far smaller than its terms, so only hot ids are summed
+    before the shuffle.
 
     With ``implicit``, a positive rating ``r`` asks for a product of 1 with weight ``1 + r``, and
     every unrated partner asks for 0 with weight 1.
@@ -193,13 +192,19 @@ def normal_equations(
     def summed(terms: list[str]) -> str:
         return "array(" + ", ".join(f"sum({term})" for term in terms) + ")"
 
-    equations = (
-        attach(ratings.select(side, partner, "rating"), fixed, [partner])
-        .groupBy(F.col(side).alias("id"))
-        .agg(
+    def sums_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col(side).alias("id")).agg(
             F.count("*").alias("n_ratings"),
             F.expr(summed([f"{weight} * {product}" for product in products])).alias("triangle"),
             F.expr(summed([f"{target} * x{i}" for i in range(rank)])).alias("targets"),
         )
-    )
+
+    ratings, size = measured_once(ratings.select(side, partner, "rating"), n=F.count("*"))
+    partitions = min(blocks_for(ratings.sparkSession, size["n"]), MAX_PARTITIONS)
+    vectors, hot = Lookup.of(fixed), find_hot_keys(ratings, [side])
+    light = ratings.where(~hot.matches) if hot else ratings
+    placed = vectors.attach_around(light, [partner], lambda rows: rows.repartition(partitions, side))
+    equations = sums_of(placed)
+    if hot:
+        equations = equations.union(sums_of(vectors.attach_to(ratings.where(hot.matches), [partner])))
     return NormalEquations(equations, F.arrow_udf(solve, "array<double>"))

@@ -2,44 +2,84 @@
 
 A user's vector is linear in their ratings, so each score is a sum with one term per rating (Hu,
 Koren and Volinsky, "Collaborative filtering for implicit feedback datasets", 2008, section 5).
+Ratings and lists meet in blocks of whole users, so none of those terms is ever shuffled or sorted.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quadrille.functions.numeric import dot
-from quadrille.operators.recommend.factors import FactorModel, NormalEquations
-from quadrille.operators.skew import Lookup, attach_each
+from quadrille.functions.arrays import to_matrix
+from quadrille.functions.numeric import bucket
+from quadrille.operators.recommend.factors import LIST_LENGTH, FactorModel
+from quadrille.operators.skew import Lookup, find_hot_keys
+from quadrille.tuning import MAX_PARTITIONS, blocks_for
+from quadrille.workspace import measured_once
+
+_LISTED = {"user_id": pa.int64(), "place": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
+_REASONS = pa.schema(_LISTED | {"reason_item_id": pa.int64(), "contribution": pa.float64()})
 
 
 def with_reasons(
-    lists: DataFrame, ratings: DataFrame, model: FactorModel, users: NormalEquations
+    lists: DataFrame, ratings: DataFrame, model: FactorModel, reg_param: float
 ) -> DataFrame:
     """Add to each listed item the rated one that adds most to its score, and that ``contribution``.
 
-    The model's users must be the solutions of ``users``. Repeated ratings of an item count together,
-    and of equal contributions the smaller ``reason_item_id`` wins.
+    The model's users must be the solutions for ``ratings`` under ``reg_param``. Repeated ratings of
+    an item count together, and of equal contributions the smaller ``reason_item_id`` wins.
     """
-    vectors = Lookup.of(model.items.selectExpr("id AS item_id", "factors"))
-    entry = F.struct("place", F.col("item_id").alias("listed_id"), "score", "weights")
-    weighted = (
-        vectors.attach_to(lists, ["item_id"])
-        .join(users.rows.withColumnRenamed("id", "user_id"), "user_id")
-        .withColumn("weights", users.solve_for("factors"))
-        .groupBy("user_id")
-        .agg(F.collect_list(entry).alias("entries"))
+    rated, size = measured_once(
+        ratings.selectExpr("user_id", "item_id", "double(rating) AS stars", "1L AS n"), n=F.count("*")
     )
-    rated = ratings.groupBy("user_id", "item_id").agg(F.sum("rating").alias("stars"))
-    contribution = F.col("stars") * dot(F.col("weights"), F.col("factors"), model.rank)
+    if hot := find_hot_keys(rated, ["user_id"]):
+        merged = rated.where(hot.matches).groupBy("user_id", "item_id").sum("stars", "n")
+        rated = rated.where(~hot.matches).union(merged)
+    n_blocks = blocks_for(lists.sparkSession, size["n"] + LIST_LENGTH * model.users.count())
+    rank = model.rank
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("block", bucket(n_blocks, "user_id"))
+        return placed.repartitionById(min(n_blocks, MAX_PARTITIONS), "block")
+
     return (
-        attach_each(rated, {"item_id": vectors, "user_id": Lookup.unbounded(weighted)})
-        .select("*", F.inline("entries"))
-        .groupBy("user_id", "place", "listed_id", "score")
-        .agg(F.min(F.struct((-contribution).alias("negated"), "item_id")).alias("best"))
-        .selectExpr(
-            *["user_id", "place", "listed_id AS item_id", "score"],
-            *["best.item_id AS reason_item_id", "-best.negated AS contribution"],
-        )
+        Lookup.of(model.items.selectExpr("id AS item_id", "factors"))
+        .attach_around(lists.unionByName(rated, allowMissingColumns=True), ["item_id"], in_blocks)
+        .groupBy("block")
+        .applyInArrow(lambda block: _explain(block, rank, reg_param), from_arrow_schema(_REASONS))
     )
+
+
+def _explain(block: pa.Table, rank: int, reg_param: float) -> pa.Table:
+    rated = block.filter(pc.is_null(block["place"]))
+    has_rated = pc.is_in(block["user_id"], rated["user_id"].unique())
+    listed = block.filter(pc.and_(pc.is_valid(block["place"]), has_rated))
+    if not len(listed):
+        return _REASONS.empty_table()
+
+    rated = rated.sort_by([(name, "ascending") for name in ("user_id", "item_id", "stars")])
+    users, items = rated["user_id"].to_numpy(), rated["item_id"].to_numpy()
+    pairs = np.flatnonzero(np.append(True, (users[1:] != users[:-1]) | (items[1:] != items[:-1])))
+    stars, repeats = (np.add.reduceat(rated[name].to_numpy(), pairs) for name in ("stars", "n"))
+    items, vectors = items[pairs], to_matrix(rated["factors"], rank)[pairs]
+    users, firsts, owners = np.unique(users[pairs], return_index=True, return_inverse=True)
+
+    rows = [np.add.reduceat(vectors * (repeats * axis)[:, None], firsts) for axis in vectors.T]
+    penalties = reg_param * np.add.reduceat(repeats, firsts)
+    inverses = np.linalg.inv(np.stack(rows, axis=1) + penalties[:, None, None] * np.eye(rank))
+
+    def at_place(place: int) -> pa.Table:
+        entries = listed.filter(pc.equal(listed["place"], place))
+        asking, weights = np.searchsorted(users, entries["user_id"]), np.zeros((len(users), rank))
+        weights[asking] = np.einsum("nij,nj->ni", inverses[asking], to_matrix(entries["factors"], rank))
+        terms = stars * np.einsum("ni,ni->n", weights[owners], vectors)
+        leaders = np.flatnonzero(terms == np.maximum.reduceat(terms, firsts)[owners])
+        best = leaders[np.searchsorted(leaders, firsts[asking])]
+        reasons = items[best], terms[best]
+        return pa.table([*(entries[name] for name in _LISTED), *reasons], schema=_REASONS)
+
+    return pa.concat_tables(map(at_place, np.unique(listed["place"])))

@@ -76,15 +76,13 @@ def als_top_ten_unseen(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's ten best unrated movies, each with the rated one that speaks most for it."""
     rated = usable_ratings(spark, folder)
-    trained = als.train(rated)
-    users = normal_equations(
-        rated, "user_id", trained.items, trained.rank, DEFAULT_SETTINGS.reg_param
-    ).stored()
+    trained, reg_param = als.train(rated), DEFAULT_SETTINGS.reg_param
+    users = normal_equations(rated, "user_id", trained.items, trained.rank, reg_param)
     # Solved once more in double precision, the scores are exactly the sums of their contributions.
     model = FactorModel(users.solutions().drop("n_ratings"), trained.items, trained.rank)
     model = model.save(new_folder(spark, "factor-model"))
     lists = model.restricted(items=movie_catalogue(spark, folder)).top_items(seen=rated)
-    return with_reasons(lists, rated, model, users)
+    return with_reasons(lists, rated, model, reg_param)
 
 
 def als_movie_audience(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions import text
+from quadrille.functions.numeric import bucket
 from quadrille.operators.ordering import top_per_group, with_running_totals
-from quadrille.workspace import checkpoint, checkpoint_measured
+from quadrille.tuning import INDEX_BYTES, MAX_PARTITIONS
+from quadrille.workspace import checkpoint, checkpoint_measured, measured_once
 
 # 2^13 registers give distinct counts a standard error of about 1.2% in 4 KB.
 SKETCH_BITS = 13
@@ -48,13 +53,45 @@ def index_words(documents: DataFrame) -> DataFrame:
 
     Words are those of :func:`tokenize` with ``keep_empty``, but an empty document has no line.
     """
+    spark = documents.sparkSession
+    documents, size = measured_once(documents.select("doc_id", "text"), n=F.sum(F.octet_length("text")))
+    # Words take many times the room of their text, so a task gets only what it can group in memory.
+    necessary = math.ceil((size["n"] or 0) / INDEX_BYTES.get(spark))
+    n_blocks = max(necessary, spark.sparkContext.defaultParallelism)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
     # The texts are several times smaller than their index entries, so they are what is shuffled.
     return (
-        documents.repartition("doc_id")
-        .select("doc_id", F.posexplode(text.lines(F.col("text"))).alias("number", "line"))
-        .withColumn("word", F.explode(text.fields(F.col("line"), text.WORD_DELIMITERS)))
-        .groupBy("word", "doc_id")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("number")).alias("line_numbers"))
+        documents.withColumn("block", bucket(n_blocks, "doc_id"))
+        .repartitionById(min(n_blocks, MAX_PARTITIONS), "block")
+        .select("block", "doc_id", F.posexplode(text.lines(F.col("text"))).alias("number", "line"))
+        .withColumn("words", text.fields(F.col("line"), text.WORD_DELIMITERS))
+        .drop("line")
+        .groupBy("block")
+        .applyInArrow(_index_block, f"word string, doc_id {id_type}, n bigint, line_numbers array<int>")
+    )
+
+
+def _index_block(lines: pa.Table) -> pa.Table:
+    """Group one block's words as integer codes; as Spark rows they would be sorted twice, and spill."""
+    words = pc.list_flatten(lines["words"]).combine_chunks().dictionary_encode()
+    documents = lines["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    owners = pc.list_parent_indices(lines["words"]).to_numpy()
+    pairs = words.indices.to_numpy().astype(np.int64) * len(lines) + documents.indices.to_numpy()[owners]
+    numbers = lines["number"].to_numpy()[owners]
+    order = np.lexsort((numbers, pairs))
+    pairs, numbers = pairs[order], numbers[order]
+
+    opens_entry = np.diff(pairs, prepend=-1) != 0
+    opens_line = opens_entry | (np.diff(numbers, prepend=-1) != 0)
+    word, document = np.divmod(pairs[opens_entry], len(lines))
+    offsets = np.flatnonzero(np.append(opens_entry[opens_line], True)).astype(np.int32)
+    return pa.table(
+        {
+            "word": words.dictionary.take(word),
+            "doc_id": documents.dictionary.take(document),
+            "n": np.diff(np.flatnonzero(np.append(opens_entry, True))),
+            "line_numbers": pa.ListArray.from_arrays(offsets, numbers[opens_line]),
+        }
     )
 
 

@@ -13,6 +13,7 @@ from quadrille.operators.skew import HotKeys
 from quadrille.operators.words import index_words
 from quadrille.plans import inputs, links, loads, ratings, readings, words
 from quadrille.sources.tables import read_table
+from quadrille.tuning import INDEX_BYTES, settings
 from tests.support import checkpointed_plans, data_folder, physical_plan
 
 
@@ -42,6 +43,14 @@ def test_indexing_shuffles_the_texts_and_not_their_words(spark):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Generate")
 
 
+def test_indexing_gives_more_text_more_tasks_rather_than_larger_ones(spark):
+    for n_documents in (400, 800):
+        documents = spark.range(n_documents).selectExpr("id AS doc_id", "repeat('word ', 20) AS text")
+        with settings(spark, {INDEX_BYTES.key: 1_000}):
+            sizes = index_words(documents).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == n_documents and sizes.max() <= 25
+
+
 def test_the_choice_of_set_reaches_the_scan(spark):
     plan = physical_plan(readings.feature_covariance(spark, data_folder("sf0.001")))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(set_name,train\)", plan)

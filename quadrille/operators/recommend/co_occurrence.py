@@ -9,6 +9,8 @@ only one triangle is counted and then mirrored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from quadrille.functions.numeric import bucket
 from quadrille.operators.graph.links import both_ends
 from quadrille.operators.ordering import top_per_group
 from quadrille.operators.skew import Lookup, attach_each
-from quadrille.tuning import MAX_PARTITIONS, TILE_PAIRS, partitions_for
+from quadrille.tuning import MAX_PARTITIONS, TILE_PAIRS, blocks_for
 from quadrille.workspace import checkpoint_measured
 
 _COUNTS = "item_id bigint, partners array<bigint>, counts array<int>"
@@ -37,7 +39,7 @@ def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> Dat
     audiences = Lookup.of(likes.groupBy("item_id").agg(F.count("*").alias("n_own")))
     others = audiences.renamed({"item_id": "other_item_id", "n_own": "n_other"})
 
-    shared = _count_each_pair_once(likes, partitions_for(likes.sparkSession, size["n"]))
+    shared = _count_each_pair_once(likes, blocks_for(likes.sparkSession, size["n"]))
     sized = attach_each(
         shared.where(F.col("n_both") >= min_both), {"item_id": audiences, "other_item_id": others}
     )
@@ -79,17 +81,22 @@ def _count_each_pair_once(likes: DataFrame, n_shards: int) -> DataFrame:
         .drop("n", "other")
         .repartition(partitions, "shard", "row", "column")
         .groupBy("shard", "row", "column")
-        .applyInArrow(_multiply, _COUNTS)
+        .applyInArrow(_stream_tile, _COUNTS)
     )
     return (
-        partial.repartition(n_shards, "item_id")
+        partial.repartition(min(n_shards, MAX_PARTITIONS), "item_id")
         .select("item_id", F.inline(F.arrays_zip("partners", "counts")))
         .groupBy("item_id", F.col("partners").alias("other_item_id"))
         .agg(F.sum("counts").alias("n_both"))
     )
 
 
-def _multiply(tile: pa.Table) -> pa.Table:
+def _stream_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on each chunk of counts when it is ready, so that a worker never holds them all."""
+    yield from _multiply(pa.Table.from_batches(batches))
+
+
+def _multiply(tile: pa.Table) -> Iterator[pa.RecordBatch]:
     """How many users like each pair of items from the two stripes, listed under the smaller id."""
     users, stripe = tile["user_id"].to_numpy(), tile["stripe"].to_numpy()
     ids, items = np.unique(tile["item_id"].to_numpy(), return_inverse=True)
@@ -101,7 +108,6 @@ def _multiply(tile: pa.Table) -> pa.Table:
     work = np.searchsorted(right_users, users[left], "right")
     work -= np.searchsorted(right_users, users[left], "left")
     chunk_starts = np.flatnonzero(np.diff(np.cumsum(work) // _CHUNK_PAIRS)) + 1
-    packed = []
     for chunk in np.split(left, chunk_starts):
         owners, matches = matching_positions(right_users, users[chunk])
         own, other = items[chunk][owners], right_items[matches]
@@ -112,5 +118,4 @@ def _multiply(tile: pa.Table) -> pa.Table:
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         offsets = np.append(starts, len(rows)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, v) for v in (ids[columns], counts.astype("i4"))]
-        packed.append(pa.table([ids[rows[starts]], *lists], schema=_COUNTS_ARROW))
-    return pa.concat_tables(packed)
+        yield pa.record_batch([ids[rows[starts]], *lists], schema=_COUNTS_ARROW)

@@ -8,7 +8,7 @@ from quadrille.operators.recommend import co_occurrence, probed_products
 from quadrille.operators.recommend.co_occurrence import count_shared_users
 from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
-from quadrille.tuning import TILE_VECTORS, partitions_for, settings
+from quadrille.tuning import BLOCK_RATINGS, TILE_VECTORS, partitions_for, settings
 from tests.brute_force import top_lists
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -92,6 +92,23 @@ def test_each_co_occurrence_tile_is_multiplied_once(spark, tight, monkeypatch):
     assert runs.value == 2 * n_tiles > 0
 
 
+def test_co_occurrence_tiles_stay_small_and_hand_on_their_counts_in_chunks(spark, monkeypatch):
+    multiply = co_occurrence._multiply
+
+    def bounded(tile):
+        for counts in multiply(tile):
+            if len(tile) > 400 or len(counts["counts"].flatten()) > 200:
+                raise MemoryError(f"a tile of {len(tile)} likes holds too much")
+            yield counts
+
+    likes = spark.range(2_000).selectExpr("id DIV 5 AS user_id", "id % 101 AS item_id")
+    expected = co_occurrence.similar_by_audience(likes).collect()
+    monkeypatch.setattr(co_occurrence, "_multiply", bounded)
+    monkeypatch.setattr(co_occurrence, "_CHUNK_PAIRS", 200)
+    with settings(spark, {BLOCK_RATINGS.key: 200}):
+        assert_same_rows(co_occurrence.similar_by_audience(likes), expected)
+
+
 def test_a_small_catalogue_is_searched_in_place_with_the_same_result(spark):
     sides = table(spark, random_vectors(8, 200)), table(spark, random_vectors(9, 300))
     streamed = top_products(*sides, 10)

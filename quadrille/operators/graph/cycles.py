@@ -24,6 +24,7 @@ from quadrille.tuning import partitions_for
 from quadrille.workspace import checkpoint_measured, run_concurrently, scratch_table
 
 _STEPS_PER_CHECKPOINT = 6
+_LOWEST = "struct(min(value) AS value, min(value) < min(value) FILTER (WHERE src = dst) AS is_new)"
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -82,15 +83,16 @@ def _lowest_lots(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
     def spread(directed: DataFrame) -> DataFrame:
         # A link from each node to itself lets it keep what it has learned.
         looped = directed.union(nodes.select("src", "src")).withColumn("weight", F.lit(1))
-        lots, total = nodes.withColumn("value", F.xxhash64(F.lit(seed), "src")), None
+        lots = nodes.withColumns({"value": F.xxhash64(F.lit(seed), "src"), "is_new": F.lit(True)})
         with closing(Network.lay_out(looped, find_hot_keys(directed, ["src"]), partitions)) as network:
             while True:
                 for _ in range(_STEPS_PER_CHECKPOINT):
-                    lots = network.send(lots, "min(value)").toDF("src", "value")
-                # Lots only ever fall, so an unchanged sum means that none has changed.
-                lots, seen = checkpoint_measured(lots, total=F.sum(F.col("value").cast("decimal(28)")))
-                if total == (total := seen["total"]):
-                    return lots
+                    # Neighbours already know any lot that did not fall in the last step.
+                    heard = network.send(lots, _LOWEST, along="is_new OR src = dst")
+                    lots = heard.selectExpr("id AS src", "inflow.*")
+                lots, seen = checkpoint_measured(lots, n_new=F.count_if("is_new"))
+                if not seen["n_new"]:
+                    return lots.drop("is_new")
 
     with fixed_layout(edges.sparkSession, partitions):
         nodes = scratch_table(both_ends(edges, [F.col("src")], [F.col("dst")]).distinct())

@@ -62,13 +62,19 @@ class Network:
     def layout(self) -> AbstractContextManager[None]:
         return fixed_layout(self.edges.sparkSession, self.partitions)
 
-    def send(self, values: DataFrame, gather: str = "sum(weight * value)") -> DataFrame:
-        """From ``src, value`` to ``id, inflow``: the aggregate ``gather`` of what reaches each id."""
+    def send(
+        self, values: DataFrame, gather: str = "sum(weight * value)", along: str | None = None
+    ) -> DataFrame:
+        """From ``src, value`` to ``id, inflow``: the aggregate ``gather`` of what reaches each id.
+
+        If ``along`` is given, only edges that satisfy it together with their source's row are used.
+        """
         keys = ["src"]
         if self.hubs:
             values, keys = self.hubs.replicate(values), ["src", SLICE]
+        sent = self.edges.join(values.hint("shuffle_hash"), keys)
         return (
-            self.edges.join(values.hint("shuffle_hash"), keys)
+            (sent.where(along) if along else sent)
             .groupBy(F.expr("dst AS id"))
             .agg(F.expr(f"{gather} AS inflow"))
             .hint("shuffle_hash")

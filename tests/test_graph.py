@@ -179,6 +179,19 @@ def test_a_long_ring_is_one_group_and_a_path_between_rings_is_none(spark):
     assert_same_rows(strong_components(links), groups_by_closure(links.toPandas()))
 
 
+def test_settled_lots_are_not_sent_round_again(spark, monkeypatch):
+    steps, send = [], Network.send
+
+    def counting(network, *arguments, **options):
+        steps.append(network.edges.sparkSession is spark)
+        return send(network, *arguments, **options)
+
+    monkeypatch.setattr(Network, "send", counting)
+    links = link_table(spark, FOUR_PAGES)
+    assert_same_rows(strong_components(links), groups_by_closure(links.toPandas()))
+    assert sum(steps) == 2 * 6
+
+
 @running(queries.rank_traps)
 def test_rank_traps(outcome):
     assert_same_rows(outcome.rows, groups_by_closure(read_pandas(outcome.folder, "page_links")))

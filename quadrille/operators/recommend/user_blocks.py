@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -174,12 +175,43 @@ class _Side:
         batches = [list(slabs(batch)) for batch in _pieces(np.arange(len(ids)), _BATCH_EQUATIONS)]
         return cls(ids[order], counts[order], batches)
 
-    def equations(self, fixed: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For runs of :attr:`ids`, the matrices with their right sides as one more row."""
-        rank, first = fixed.shape[1], 0
+    def n_short(self, rank: int) -> int:
+        """The number of leading batches whose owners have fewer than ``rank`` ratings, unweighted."""
+
+        def is_short(batch: list[tuple]) -> bool:
+            return all(partners.shape[1] < rank and weights is None for partners, weights, _ in batch)
+
+        return len(list(takewhile(is_short, self.batches)))
+
+    def short_solutions(
+        self, fixed: np.ndarray, reg_param: float, n_batches: int
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The vectors of the first batches, from one unknown per rating instead of one per factor.
+
+        With the partners' vectors as rows of ``Y``, ``(Y'Y + p I)^-1 Y'r`` equals ``Y'(YY' + p I)^-1 r``.
+        """
+        padded, first = np.zeros((fixed.shape[1], len(fixed) + 1)), 0
+        padded[:, 1:] = fixed.T
+        for batch in self.batches[:n_batches]:
+            for width, slabs in groupby(batch, lambda slab: slab[0].shape[1]):
+                partners, _, targets = zip(*slabs, strict=True)
+                vectors = padded.take(np.concatenate(partners).T, axis=1)
+                rows = slice(first, first + vectors.shape[2])
+                systems = np.empty((width + 1, width, vectors.shape[2]))
+                for i in range(width):
+                    np.einsum("kn,kjn->jn", vectors[:, i], vectors[:, : i + 1], out=systems[i, : i + 1])
+                systems[width] = np.concatenate(targets).T
+                shares = solve_definite(systems.transpose(2, 0, 1), reg_param * self.counts[rows])
+                yield rows, np.einsum("kjn,jn->kn", vectors, shares.T).T
+                first = rows.stop
+
+    def equations(self, fixed: np.ndarray, skip: int = 0) -> Iterator[tuple[slice, np.ndarray]]:
+        """For runs of :attr:`ids` after ``skip`` batches, the matrices with right sides as a last row."""
+        rank = fixed.shape[1]
+        first = sum(len(slab[0]) for batch in self.batches[:skip] for slab in batch)
         padded = np.zeros((len(fixed) + 1, rank + 1))
         padded[1:, :rank] = fixed
-        for batch in self.batches:
+        for batch in self.batches[skip:]:
             systems, n = np.empty((sum(len(slab[0]) for slab in batch), rank + 1, rank)), 0
             for partners, weights, targets in batch:
                 vectors = padded.take(partners, axis=0)
@@ -237,7 +269,10 @@ class _Steps:
         fixed = np.zeros((self.n_items, trial.rank))
         fixed[items[0]] = items[1]
         users, background = np.empty((len(block.users.ids), trial.rank), np.float32), self._gram(fixed)
-        for rows, systems in block.users.equations(fixed):
+        n_short = block.users.n_short(trial.rank) if trial.reg_param > 0 and not self.implicit else 0
+        for rows, solutions in block.users.short_solutions(fixed, trial.reg_param, n_short):
+            users[rows] = solutions
+        for rows, systems in block.users.equations(fixed, n_short):
             users[rows] = self._solve(trial, systems, block.users.counts[rows], background)
         return users
 

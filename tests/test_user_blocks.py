@@ -1,12 +1,13 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from quadrille.functions.arrays import solve_definite
-from quadrille.operators.recommend import als
+from quadrille.operators.recommend import als, user_blocks
 from quadrille.operators.recommend.als import AlsSettings, Trainer
 from quadrille.tuning import BLOCK_RATINGS, HOT_KEY_ROWS, MIN_PARTITION_ROWS, settings
 from tests.support import assert_same_rows, shuffled_bytes
@@ -52,3 +53,29 @@ def test_systems_solved_side_by_side_equal_those_solved_singly():
     assert found == pytest.approx(expected[..., 0])
     with pytest.raises(np.linalg.LinAlgError, match="regularisation"):
         solve_definite(np.zeros((1, 5, 4)), np.zeros(1))
+
+
+def block_of(users, items, stars):
+    terms = {"user_id": users, "item_slot": items, "weight": np.ones(len(stars)), "target": stars}
+    return user_blocks._Block.of(pa.table({**terms, "n": np.ones(len(stars), int)}))
+
+
+def test_users_with_few_ratings_solve_small_systems_with_the_same_result(monkeypatch):
+    dice, rank, shapes = np.random.default_rng(2), 10, []
+    users = np.repeat(np.arange(4_000), np.resize([1, 1, 2, 2, 3, 5, 9, 30], 4_000))
+    items, stars = dice.integers(0, 20, len(users)), dice.integers(1, 6, len(users)) / 1.1
+    fixed, trial = dice.normal(size=(20, rank)), user_blocks.Trial(rank, 0.1, 0)
+
+    def recording(systems, penalties):
+        shapes.append(systems.shape)
+        return solve_definite(systems, penalties)
+
+    monkeypatch.setattr(user_blocks, "solve_definite", recording)
+    block, steps = block_of(users, items, stars), user_blocks._Steps([trial], 20, 1, implicit=False)
+    solved = steps.solve_users(block, trial, (np.arange(20), fixed))
+    assert sum(n for n, _, width in shapes if width < rank) == 3_000
+    for user, vector in zip(block.users.ids, solved, strict=True):
+        partners = fixed[items[users == user]]
+        matrix = partners.T @ partners + 0.1 * len(partners) * np.eye(rank)
+        expected = np.linalg.solve(matrix, partners.T @ stars[users == user])
+        assert vector == pytest.approx(expected, rel=1e-6)

@@ -32,6 +32,8 @@ from quadrille.workspace import measured_once
 _PROBE_CANDIDATES = 128
 # The number of scores held at once, sized for the processor's cache.
 _SLAB_SCORES = 1 << 18
+# With this many sets of candidates per place of a list, two listed ones seldom share a set.
+_SETS_PER_PLACE = 16
 # Fewer products than this are not worth a task of their own.
 _MIN_TILE_PRODUCTS = 4_000_000
 # The number of excluded pairs that a tile is meant to hold.
@@ -186,6 +188,14 @@ class _Search:
             return np.full(len(scores), -np.inf)
         return np.partition(scores, -self.k, axis=1)[:, -self.k]
 
+    def _at_most_kth(self, scores: np.ndarray) -> np.ndarray:
+        """A close lower bound on :meth:`_kth`: the k-th of the maxima of disjoint sets of columns."""
+        n_sets = _SETS_PER_PLACE * self.k
+        if not 0 < 2 * n_sets <= scores.shape[1]:
+            return self._kth(scores)
+        whole = scores[:, : scores.shape[1] // n_sets * n_sets]
+        return self._kth(whole.reshape(len(scores), -1, n_sets).max(axis=1))
+
     def _depths(self, tile: _Tile, slack: np.ndarray) -> np.ndarray:
         """How many of the longest candidates each query must score, in multiples of the probe."""
         probes = tile.slabs(np.arange(len(tile.queries)), _PROBE_CANDIDATES)
@@ -198,7 +208,7 @@ class _Search:
     def _leaders(
         self, tile: _Tile, slab: np.ndarray, scores: np.ndarray, slack: np.ndarray
     ) -> pa.Table:
-        cutoff = np.maximum(self._kth(scores) - slack, np.finfo(np.float64).min)
+        cutoff = np.maximum(self._at_most_kth(scores) - slack, np.finfo(np.float64).min)
         rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), scores.shape[1])
         # BLAS may round equal vectors differently; einsum doesn't, so their ties go by id.
         exact = np.einsum("ij,ij->i", tile.queries[slab[rows]], tile.vectors[columns])

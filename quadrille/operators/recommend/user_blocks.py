@@ -345,8 +345,9 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     """The same numbers in a smaller type, if one holds them exactly."""
     if values.dtype.kind == "i":
         return values.astype(np.min_scalar_type(values.max()))
-    single = values.astype(np.float32)
-    return single if np.array_equal(single, values) else values
+    with np.errstate(over="ignore", invalid="ignore"):
+        smaller = (values.astype(kind) for kind in (np.int8, np.float16, np.float32))
+        return next((copy for copy in smaller if np.array_equal(copy, values)), values)
 
 
 def _factor_rows(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:

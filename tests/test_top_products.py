@@ -2,12 +2,13 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quadrille.operators.recommend import co_occurrence, probed_products
 from quadrille.operators.recommend.co_occurrence import count_shared_users
 from quadrille.operators.recommend.probed_products import nearly_top_products
-from quadrille.operators.recommend.top_products import top_products
+from quadrille.operators.recommend.top_products import _Search, top_products
 from quadrille.tuning import BLOCK_RATINGS, TILE_VECTORS, partitions_for, settings
 from tests.brute_force import top_lists
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -142,3 +143,28 @@ def test_probing_finds_most_of_each_list_from_a_tenth_of_the_pairs(spark, monkey
     )
     assert np.mean([score >= tenth[query] - 1e-12 for query, _, _, score in found]) > 0.93
     assert 0 < scored.value < 0.1 * len(queries) * len(candidates)
+
+
+def test_lists_stay_exact_although_few_scores_are_ranked():
+    ranked = []
+
+    class Counting(_Search):
+        def _kth(self, scores):
+            ranked.append(scores.size)
+            return super()._kth(scores)
+
+    # The lengths are all equal, so every pair is scored.
+    queries = random_vectors(12, 20)
+    candidates = {key: v / np.linalg.norm(v) for key, v in random_vectors(13, 3_333).items()}
+    first, second, *_ = queries
+    excluded = [(first, key) for key in list(candidates)[4:]]
+    excluded += [(second, key) for key in list(candidates)[::2]]
+    rows = [(key, None, list(vector)) for key, vector in queries.items()]
+    rows += [(None, key, list(vector)) for key, vector in candidates.items()]
+    rows += [(*pair, None) for pair in excluded]
+    tile = pa.table(list(map(list, zip(*rows, strict=True))), names=["query", "candidate", "factors"])
+    found = sorted(tuple(row.values()) for row in Counting(10, None, 1.0).run(tile).to_pylist())
+    expected = sorted(top_lists(queries, candidates, 10, set(excluded)))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+    assert sum(ranked) < 0.1 * len(queries) * len(candidates)

@@ -79,3 +79,12 @@ def test_users_with_few_ratings_solve_small_systems_with_the_same_result(monkeyp
         matrix = partners.T @ partners + 0.1 * len(partners) * np.eye(rank)
         expected = np.linalg.solve(matrix, partners.T @ stars[users == user])
         assert vector == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize(("unit", "n_bytes"), [(1.0, 1), (0.5, 2), (70_001.0, 4), (0.1, 8)])
+def test_blocks_hold_ratings_exactly_in_the_fewest_bytes(unit, n_bytes):
+    stars = unit * np.arange(-2, 6)
+    block = block_of(np.arange(8), np.arange(8), stars)
+    for side in (block.users, block.items):
+        [[(_, _, targets)]] = side.batches
+        assert targets.ravel().tolist() == stars.tolist() and targets.itemsize == n_bytes

@@ -82,7 +82,9 @@ def top_products(
         allowMissingColumns=True,
     )
     if exclude is not None:
-        pairs = exclude.distinct().withColumns({"row": row, "column": column})
+        # Empty and not null: a run of null lists takes quadratic time to convert to an Arrow batch.
+        no_factors = F.array().cast(tiles.schema["factors"].dataType)
+        pairs = exclude.distinct().withColumns({"factors": no_factors, "row": row, "column": column})
         tiles = tiles.unionByName(pairs, allowMissingColumns=True)
 
     # Tiles are light to move but heavy to compute, so they are dealt out evenly, not by size.
@@ -170,7 +172,7 @@ class _Search:
         candidates = rows.filter(pc.is_null(rows["query"]))
         if not len(queries) or not len(candidates):
             return LISTS.empty_table()
-        tile = _Tile(queries, candidates, rows.filter(pc.is_null(rows["factors"])))
+        tile = _Tile(queries, candidates, rows.select(["query", "candidate"]).drop_null())
 
         # Whatever could tie with the k-th score after rounding has to stay in the running.
         slack = 1e-12 * tile.query_lengths * tile.lengths[0]

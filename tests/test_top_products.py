@@ -168,3 +168,18 @@ def test_lists_stay_exact_although_few_scores_are_ranked():
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
     assert sum(ranked) < 0.1 * len(queries) * len(candidates)
+
+
+def test_excluded_pairs_reach_their_tile_without_null_vectors(spark, monkeypatch):
+    class Strict(_Search):
+        def run(self, rows):
+            if rows["factors"].null_count:
+                raise ValueError("null lists are slow to convert")
+            return super().run(rows)
+
+    monkeypatch.setattr("quadrille.operators.recommend.top_products._Search", Strict)
+    queries, candidates = random_vectors(14, 10), random_vectors(15, 20)
+    excluded = [(query, candidate) for query in queries for candidate in list(candidates)[::3]]
+    pairs = spark.createDataFrame(excluded, "query bigint, candidate bigint")
+    result = top_products(table(spark, queries), table(spark, candidates), 3, exclude=pairs)
+    assert_same_rows(result, top_lists(queries, candidates, 3, excluded))

@@ -74,12 +74,10 @@ def alternate(
     stored = _stored_blocks(_terms(ratings, implicit, hot_users), starts, n_blocks)
     steps = _Steps(trials, n_items, n_tasks, implicit)
 
-    def dealt(*columns: str) -> RDD:
-        rows = stored.repartitionById(n_tasks, F.col("block") % n_tasks).select(*columns)
-        return rows.rdd.map(tuple)
-
-    items = steps.solve_items(dealt("ratings", "starts"))
-    blocks = dealt("ratings").persist(StorageLevel.MEMORY_AND_DISK)
+    # Both readers share this RDD, and with it a single shuffle of the blocks.
+    dealt = stored.repartitionById(n_tasks, F.col("block") % n_tasks).select("ratings", "starts").rdd
+    items = steps.solve_items(dealt)
+    blocks = dealt.map(lambda row: row[:1]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(iterations - 1):
             items = steps.iterate(blocks, items)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.arrays import solve_definite
 from quadrille.operators.recommend import als, user_blocks
 from quadrille.operators.recommend.als import AlsSettings, Trainer
+from quadrille.operators.skew import HotKeys
 from quadrille.tuning import BLOCK_RATINGS, HOT_KEY_ROWS, MIN_PARTITION_ROWS, settings
 from tests.support import assert_same_rows, shuffled_bytes
 
@@ -88,3 +89,28 @@ def test_blocks_hold_ratings_exactly_in_the_fewest_bytes(unit, n_bytes):
     for side in (block.users, block.items):
         [[(_, _, targets)]] = side.batches
         assert targets.ravel().tolist() == stars.tolist() and targets.itemsize == n_bytes
+
+
+def test_packed_blocks_are_dealt_out_only_once(spark, monkeypatch):
+    rated = spark.range(40_000, numPartitions=2).selectExpr(
+        "int(id % 200) AS user_slot",
+        "id % 200 AS user_id",
+        "pmod(hash(id), 20) AS item_slot",
+        "hash(-id) / 1e9 AS rating",
+    )
+    starts = [spark.range(200).selectExpr("int(id) AS id", "array(1F, float(id / 200)) AS factors")]
+    no_hot_users, store = HotKeys(["user_id"]), user_blocks._stored_blocks
+    stored = store(user_blocks._terms(rated, False, no_hot_users), starts, 2)
+    monkeypatch.setattr(
+        user_blocks,
+        "_stored_blocks",
+        lambda terms, tables, n_blocks: stored if tables is starts else store(terms, tables, n_blocks),
+    )
+    options = {"n_ratings": 40_000, "n_items": 20, "iterations": 2, "implicit": False}
+
+    def train():
+        trials = [user_blocks.Trial(2, 0.1, 0)]
+        user_blocks.alternate(rated, starts, trials, hot_users=no_hot_users, **options)
+
+    n_bytes = stored.agg(F.sum(F.length("ratings"))).first()[0]
+    assert 0 < shuffled_bytes(spark, train) < 1.2 * n_bytes

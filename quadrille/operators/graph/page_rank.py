@@ -8,14 +8,18 @@ without links goes no further.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.operators.graph.link_graph import LinkGraph
+from quadrille.operators.graph.node_blocks import NodeBlocks
 from quadrille.operators.ordering import top_per_group
 from quadrille.operators.propagation import Network
 from quadrille.workspace import checkpoint, checkpoint_measured
@@ -28,6 +32,12 @@ ITERATIONS = 10
 STRIDE = 5
 
 
+def _base_rank(damping: float) -> float:
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    return round(1 - damping, 15)
+
+
 class Ranker:
     """Advances the ranks of one link table under one rule. Use it in a ``with`` block.
 
@@ -48,13 +58,12 @@ class Ranker:
         trusted: Column | None = None,
         normalise: bool = True,
     ) -> None:
-        if not 0 <= damping < 1:
-            raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+        base = _base_rank(damping)
         graph = LinkGraph.from_links(links)
         self._nodes = graph.nodes
         self._network = Network.lay_out(graph.edges, graph.hubs, graph.partitions)
         self._trust = F.lit(1.0) if trusted is None else trusted.cast("double")
-        self._base = self._trust * round(1 - damping, 15)
+        self._base = self._trust * base
         self._divisor = F.col("n_outgoing") if normalise else F.lit(1)
         self._keep_all_nodes = keep_all_nodes
         inflow = F.coalesce("inflow", F.lit(0.0)) if keep_all_nodes else F.col("inflow")
@@ -74,19 +83,6 @@ class Ranker:
         rank = F.coalesce("rank", self._base) if self._keep_all_nodes else F.col("rank")
         return self._state(self._nodes.join(ranks.select("name", "rank"), "name", "left"), rank)
 
-    def start_with_floor(self, iterations: int, ranks: DataFrame | None = None) -> DataFrame:
-        """A state that also holds the ``floor``: what some iterations make of all-zero ranks.
-
-        Its ranks are the given ones, or else the floor itself.
-        """
-        state, _ = self.advance(self._state(self._nodes, self._base), iterations - 1)
-        state = state.withColumn("floor", F.col("rank"))
-        if ranks is None:
-            return state
-        given = self.start(ranks).join(state.select("id", "floor").hint("shuffle_hash"), "id")
-        with self._network.layout():
-            return checkpoint(given)
-
     def advance(
         self, state: DataFrame, iterations: int, **metrics: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
@@ -169,26 +165,39 @@ def refine_until(
     shows that no node is further than ``e`` times its true rank from it. Unlike a test on the total
     change, this holds for the least page as for the greatest.
     """
-    change = F.abs(F.col("rank") - F.col("before"))
-    shrinkage = damping**STRIDE
-    figures = {
-        "total_rank": F.sum("rank"),
-        "last_change": F.sum(change),
-        "relative_error": F.max(change / F.col("floor")),
-        "total_error": F.sum(change) * shrinkage / (1 - shrinkage),
-    }
-    with Ranker(links, damping=damping, keep_all_nodes=True) as ranker:
-        state = ranker.start_with_floor(STRIDE, start)
+    base, shrinkage = _base_rank(damping), damping**STRIDE
+    graph = LinkGraph.from_links(links)
+    if start is None:
+        blocks = NodeBlocks.lay_out(graph, F.lit(base))
+    else:
+        started = graph.nodes.join(start.select("name", "rank"), "name", "left")
+        blocks = NodeBlocks.lay_out(replace(graph, nodes=started), F.coalesce("rank", F.lit(base)))
+    with closing(blocks):
+        floor = blocks.advance(blocks.vector(base), STRIDE - 1, base, damping)
+        ranks = floor if start is None else blocks.vector()
         for iterations in range(2 * STRIDE - 1, max_iterations + 1, STRIDE):
-            state, seen = ranker.advance(state, STRIDE, **figures)
-            measured = {name: seen[name] or 0.0 for name in figures}
-            estimate = Estimate(ranker.ranks(state), iterations, **measured)
+            before, ranks = ranks, blocks.advance(ranks, STRIDE, base, damping)
+            figures = blocks.summarise(_movement, ranks, before, floor)
+            totals, changes, errors = np.reshape(figures, (-1, 3)).T
+            estimate = Estimate(
+                graph.nodes.join(blocks.rows(ranks).hint("shuffle_hash"), "id").drop("id"),
+                iterations,
+                total_rank=math.fsum(totals),
+                last_change=math.fsum(changes),
+                relative_error=float(errors.max(initial=0.0)),
+                total_error=math.fsum(changes) * shrinkage / (1 - shrinkage),
+            )
             log.info("iteration %(iterations)d: ranks moved by %(last_change).3g", estimate.report())
             if is_good_enough(estimate):
                 return estimate
     raise RuntimeError(f"the ranks did not settle within {max_iterations} iterations")
 
 
+def _movement(ranks: np.ndarray, before: np.ndarray, floor: np.ndarray) -> tuple[float, float, float]:
+    change = np.abs(ranks - before)
+    return ranks.sum(), change.sum(), (change / floor).max()
+
+
 def converge(links: DataFrame, tolerance: float = 9e-4, **options: Any) -> Estimate:
     """Ranks that are each within a relative ``tolerance`` of the fixed point.
 

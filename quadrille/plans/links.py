@@ -19,7 +19,7 @@ from quadrille.operators.graph.page_rank import converge, leading_nodes, page_ra
 from quadrille.operators.ordering import top_per_group
 from quadrille.sources.replay import batches
 from quadrille.sources.tables import read_table
-from quadrille.workspace import checkpoint, continued_folder, new_folder
+from quadrille.workspace import checkpoint, continued_folder, new_folder, scratch_table
 
 # The first day of the week of recrawls.
 RECRAWL_START = date(2025, 6, 24)
@@ -64,7 +64,7 @@ def page_rank_recrawl(spark: SparkSession, folder: str) -> DataFrame:
     crawls = read_table(spark, folder, "page_links")
     stored = continued_folder(spark, "stored-ranks")
     old, new = (
-        refresh_ranks(links.complete_links(links.newest_crawls(known)), stored)
+        refresh_ranks(scratch_table(links.complete_links(links.newest_crawls(known))), stored)
         for known in (crawls.where(F.col("crawled_at") < midnight(RECRAWL_START)), crawls)
     )
     return old.toDF("page", "old_rank").join(new.toDF("page", "new_rank"), "page", "full")

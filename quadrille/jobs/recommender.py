@@ -18,7 +18,7 @@ from quadrille.operators.recommend.factors import LIST_LENGTH
 from quadrille.operators.recommend.ratings import in_set, split
 from quadrille.operators.recommend.selection import REG_PARAMS, tune
 from quadrille.sources.quarantine import LENIENT, Quarantine
-from quadrille.workspace import new_folder, write_table
+from quadrille.workspace import new_folder, scratch_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,8 @@ def recommend_from_files(
     output_path = output_path or new_folder(spark, "recommendation")
 
     personal = feeds.where(F.col("feed") == "personal").drop("feed")
-    sets = split(feeds.where(F.col("feed") == "bulk"), personal, settings.seed)
+    # Stored, since every scan of the sets would otherwise draw each rating's lot again.
+    sets = scratch_table(split(feeds.where(F.col("feed") == "bulk"), personal, settings.seed))
     tuning = tune(sets, reg_params, settings)
     tuning.write_log(spark, log_path)
     model = tuning.model.save(f"{output_path}/model")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import with_row_number
 from quadrille.operators.recommend import user_blocks
-from quadrille.operators.recommend.factors import FactorModel
+from quadrille.operators.recommend.factors import FactorModel, predict_each
 from quadrille.operators.recommend.ratings import RATING_COLUMNS, SEED, usable
 from quadrille.operators.recommend.user_blocks import FACTOR_SCHEMA, Trial
 from quadrille.operators.skew import HotKeys, Lookup, attach_each, find_hot_keys
@@ -106,6 +106,10 @@ class Trainer:
         """:meth:`FactorModel.predict` for some of :attr:`ratings`, whose hot keys are known already."""
         return model.predict(self.ratings if where is None else self.ratings.where(where), self._hot)
 
+    def predict_each(self, models: Sequence[FactorModel]) -> DataFrame:
+        """:func:`predict_each` for all of :attr:`ratings`, by models trained on the same subset."""
+        return predict_each(models, self.ratings, self._hot)
+
     def _fit(self, rows: DataFrame, settings: AlsSettings, blocks: int) -> FactorModel:
         trained = _estimator(settings, blocks).fit(rows)
         users = scratch_table(self._users.decode(trained.userFactors))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 import numpy as np
@@ -19,7 +19,7 @@ from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import top_products
 from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each, find_hot_keys
 from quadrille.tuning import MAX_PARTITIONS, blocks_for
-from quadrille.workspace import measured_once
+from quadrille.workspace import measured_once, run_concurrently
 
 LIST_LENGTH = 10
 
@@ -120,6 +120,33 @@ class FactorModel:
         return nearest.toDF("item_id", "place", "other_item_id", "similarity")
 
 
+def predict_each(
+    models: Sequence[FactorModel], pairs: DataFrame, hot: Mapping[str, HotKeys] | None = None
+) -> DataFrame:
+    """:meth:`FactorModel.predict` for models of one rank that know the same users and items.
+
+    The pairs are joined only once, and then repeated for each ``model``, which is its position.
+    """
+    own_lookups = run_concurrently(pairs.sparkSession, lambda model: model._lookups, models)
+
+    def side_by_side(side: str) -> Lookup:
+        key, names = f"{side}_id", [f"factors_{i}" for i in range(len(models))]
+        parts = [lookups[key] for lookups in own_lookups]
+        tables = (part.rows.toDF(key, name) for part, name in zip(parts, names, strict=True))
+        wide = reduce(lambda left, right: left.join(right, key), tables)
+        rows = wide.select(key, F.array(*names).alias(f"{side}_factors"))
+        return Lookup(rows, parts[0].n_rows, sum(part.n_bytes for part in parts))
+
+    sides = ("user", "item")
+    repeated = (
+        attach_each(pairs, {f"{side}_id": side_by_side(side) for side in sides}, "left", hot)
+        .withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+        .withColumns({f"{side}_factors": F.get(f"{side}_factors", "model") for side in sides})
+    )
+    prediction = dot(F.col("user_factors"), F.col("item_factors"), models[0].rank)
+    return repeated.select(*pairs.columns, "model", prediction.alias("prediction"))
+
+
 def _top(
     queries: DataFrame,
     query_key: str,

@@ -66,10 +66,10 @@ def tune(
     models = trainer.fit_many(
         [(replace(settings, reg_param=reg_param), training) for reg_param in reg_params]
     )
+    errors = rating_errors(trainer.predict_each(models), ["model", "set_name"]).collect()
 
     def measure(index: int) -> dict[str, Any]:
-        errors = rating_errors(trainer.predict(models[index]), ["set_name"])
-        by_set = {row["set_name"]: row for row in errors.collect()}
+        by_set = {row["set_name"]: row for row in errors if row["model"] == index}
         train, validation = by_set.get("train", _NO_ROWS), by_set.get("validation", _NO_ROWS)
         return {
             "reg_param": float(reg_params[index]),
@@ -81,7 +81,7 @@ def tune(
             "validation_rmse": validation["rmse"],
         }
 
-    trials = run_concurrently(trainer.spark, measure, range(len(models)))
+    trials = [measure(index) for index in range(len(models))]
     best = _first_lowest([trial["validation_rmse"] for trial in trials])
     trials = [trial | {"is_best": index == best} for index, trial in enumerate(trials)]
     return Tuning(trials, trials[best]["reg_param"], trials[best]["train_mean"], models[best])

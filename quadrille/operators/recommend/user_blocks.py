@@ -12,7 +12,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, takewhile
+from itertools import chain, groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ FACTOR_SCHEMA = "id bigint, factors array<float>"
 # The equations and the ratings worked on at once, sized for the processor's cache.
 _BATCH_EQUATIONS = 1_500
 _SLAB_RATINGS = 4_096
+# Short systems are so small that this many batches of them fit instead of one.
+_SHORT_BATCHES = 6
 
 # The slots of the rated items, and their vectors.
 _Items = tuple[np.ndarray, np.ndarray]
@@ -190,8 +192,8 @@ class _Side:
         """
         padded, first = np.zeros((fixed.shape[1], len(fixed) + 1)), 0
         padded[:, 1:] = fixed.T
-        for batch in self.batches[:n_batches]:
-            for width, slabs in groupby(batch, lambda slab: slab[0].shape[1]):
+        for batches in _pieces(self.batches[:n_batches], _SHORT_BATCHES):
+            for width, slabs in groupby(chain(*batches), lambda slab: slab[0].shape[1]):
                 partners, _, targets = zip(*slabs, strict=True)
                 vectors = padded.take(np.concatenate(partners).T, axis=1)
                 rows = slice(first, first + vectors.shape[2])
@@ -300,9 +302,10 @@ class _Steps:
         for block, solutions in blocks_with_users:
             for index, users in enumerate(solutions):
                 backgrounds[index] += self._gram(users)
-                lower = _lower(users.shape[1])
+                lower = np.flatnonzero(_lower(users.shape[1]))
                 for rows, systems in block.items.equations(users):
-                    parts = systems[:, lower], block.items.counts[rows], np.ones(len(systems))
+                    triangles = systems.reshape(len(systems), -1).take(lower, axis=1)
+                    parts = triangles, block.items.counts[rows], np.ones(len(systems))
                     sums[index][block.items.ids[rows]] += np.column_stack(parts)
         for index, stripe in np.ndindex(len(sums), self.n_tasks):
             yield (index, stripe), (sums[index][stripe :: self.n_tasks], backgrounds[index])
@@ -335,7 +338,7 @@ def _n_sums(rank: int) -> int:
     return rank * (rank + 3) // 2 + 2
 
 
-def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+def _pieces(values: np.ndarray | list, size: int) -> list:
     return [values[first : first + size] for first in range(0, len(values), size)]
 
 

@@ -12,12 +12,22 @@ from quadrille.operators.recommend import als, ratings
 from quadrille.operators.recommend.als import AlsSettings, train
 from quadrille.operators.recommend.baselines import popular_lists
 from quadrille.operators.recommend.evaluation import against_constant, rating_errors
-from quadrille.operators.recommend.factors import FactorModel
+from quadrille.operators.recommend.factors import FactorModel, predict_each
 from quadrille.operators.recommend.selection import tune
 from quadrille.plans.inputs import usable_ratings
 from quadrille.sources.tables import read_table
+from quadrille.tuning import BROADCAST_BYTES, settings
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, checkpointed_plans, data_folder, instant, text_file
+from tests.support import (
+    as_dict,
+    assert_same_rows,
+    checkpointed_plans,
+    data_folder,
+    instant,
+    physical_plan,
+    shuffled_bytes,
+    text_file,
+)
 
 QUICK = AlsSettings(rank=3, iterations=8)
 
@@ -60,6 +70,17 @@ def test_a_saved_model_predicts_and_leaves_cold_pairs_null(spark, model, tmp_pat
     assert_same_rows(errors, [("test", 5, 3, math.sqrt(2 / 3), math.sqrt(2 / 5), None, None)])
 
 
+def test_several_models_predict_as_each_does_alone(spark, model, any_limits):
+    pairs = rating_table(spark, [(1, 10, 4.0)] * 20 + [(2, 11, 4.0), (None, 10, 2.0), (1, 99, 2.0)])
+    mirrored = FactorModel(model.users.withColumn("factors", F.reverse("factors")), model.items, rank=2)
+    expected = [
+        (*row[:3], index, row.prediction)
+        for index, each in enumerate([model, mirrored])
+        for row in each.predict(pairs).collect()
+    ]
+    assert_same_rows(predict_each([model, mirrored], pairs), expected)
+
+
 def test_published_lists_mark_or_skip_rated_items(spark, model, tmp_path):
     rated = rating_table(spark, [(1, 10, 5.0), (1, 10, 4.0)])
     movies = spark.createDataFrame([(10, "Ten"), (11, None)], "item_id bigint, title string")
@@ -127,6 +148,42 @@ def test_tuning_lays_out_its_ratings_once_for_all_values(spark, monkeypatch):
     assert layouts == [[0.1, 1.0, 5.0]]
 
 
+def test_tuning_further_values_shuffles_no_further_ratings(spark):
+    n_ratings = 40_000
+    sets = spark.range(n_ratings, numPartitions=2).selectExpr(
+        "id % 500 AS user_id", "id % 17 AS item_id", "hash(id) / 1e9 AS rating", "'train' AS set_name"
+    )
+    # The items' equations fit this limit, but the users' vectors do not.
+    with settings(spark, {BROADCAST_BYTES.key: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        one, three = (
+            shuffled_bytes(spark, tune, sets, values, AlsSettings(rank=2, iterations=1))
+            for values in ([0.1], [0.1, 1.0, 5.0])
+        )
+    assert 0 < three - one < 4 * n_ratings
+
+
+def test_the_job_splits_its_ratings_only_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(sets, *arguments):
+        if sets.sparkSession is spark:
+            plans.append(physical_plan(sets))
+        return tune(sets, *arguments)
+
+    monkeypatch.setattr("quadrille.jobs.recommender.tune", recording)
+    # The ratings and the title are made up for the test.
+    recommend_from_files(
+        spark,
+        text_file(tmp_path / "ratings", [f"{user}::1::3::0" for user in range(1, 9)]),
+        text_file(tmp_path / "personal", ["0::1::5::0"]),
+        text_file(tmp_path / "movies", ["1::Film 1::saga"]),
+        str(tmp_path / "tuning.log"),
+        reg_params=[0.1],
+        settings=AlsSettings(rank=1, iterations=1),
+    )
+    assert len(plans) == 1 and "md5" not in plans[0]
+
+
 @pytest.mark.parametrize(("cores", "blocks"), [(8, 32), (4_000, als.MAX_BLOCKS)])
 def test_a_trillion_ratings_get_no_more_blocks_than_mllib_can_hold(cores, blocks):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores), conf={})

rank_traps: stop rereading links that are already settled

Symptom: Finding the groups read the link table three times and its id copy seven times, and every step of a long chain moved all pages again.
Evidence: On 1.17 million link rows it read 12,111,175 rows in 459 stages and shuffled 515 MB; the last 30 of 42 steps each way still shuffled all 165,000 pages.
Fix: Lay the links out once per pass and reuse that copy, take hubs and border counts from the page degrees, and leave dead ends and settled pages out of later steps.
Effect: at 1 GB of input CPU 2491 -> 1565 s, shuffle 9.24 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 386 MB; at 6 GB of input CPU 13519 -> 7594 s, shuffle 64.39 -> 37.86 GB, spill 0.00 -> 0.00 GB, read 36.53 -> 24.67 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2099 -> 1175 s, shuffle 8.33 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.94 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 385 MB.

@@ -1,15 +1,19 @@
 """Groups of nodes that all reach one another, and the groups that no link leaves.
 
-Every node draws a lot, and learns the lowest lot that reaches it and the lowest that it reaches.
-Where the two agree, the node is in the group of that lot's owner. A link between nodes that learned
-different lots cannot lie on a cycle, so it is dropped, and the rest start over with new lots (Yan et
-al., "Pregel algorithms for graph connectivity problems with performance guarantees", 2014). A pass
-takes as many steps as the longest shortest path has links.
+Every node with links in and out draws a lot, and learns the lowest lot that reaches it and the lowest
+that it reaches. Where the two agree, the node is in the group of that lot's owner. A link between nodes
+that learned different lots cannot lie on a cycle, so it is dropped, and the rest start over with new
+lots (Yan et al., "Pregel algorithms for graph connectivity problems with performance guarantees",
+2014). A pass takes as many steps as the longest shortest path has links.
+
+The busiest node gets the lowest lot of all. In a link graph that lot soon reaches most nodes, which
+then have nothing left to learn, so the later steps go on without them and their links.
 """
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Mapping
+from contextlib import ExitStack, closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +21,17 @@ from pyspark.sql import functions as F
 from quadrille.operators.graph.link_graph import LinkGraph
 from quadrille.operators.graph.links import both_ends
 from quadrille.operators.propagation import Network, fixed_layout
-from quadrille.operators.skew import Lookup, attach, attach_each, find_hot_keys
+from quadrille.operators.skew import HotKeys, Lookup, attach, attach_each, find_hot_keys
 from quadrille.operators.stacking import union_all
 from quadrille.sources.tables import report_table
-from quadrille.tuning import partitions_for
-from quadrille.workspace import checkpoint_measured, run_concurrently, scratch_table
+from quadrille.tuning import HOT_KEY_ROWS, partitions_for
+from quadrille.workspace import checkpoint_measured, measured_once, run_concurrently, scratch_table
 
 _STEPS_PER_CHECKPOINT = 6
 _LOWEST = "struct(min(value) AS value, min(value) < min(value) FILTER (WHERE src = dst) AS is_new)"
+_WINNING_LOT = -(2**63)
+_MAY_CYCLE = "n_incoming > 0 AND n_outgoing > 0"
+_DEGREES = {"src": "n_outgoing", "dst": "n_incoming"}
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -33,79 +40,137 @@ def strong_components(links: DataFrame) -> DataFrame:
     Those are ``n_links_in`` and ``n_links_out``. ``is_trap`` says that the group has links of its
     own but none that leaves it, so that it keeps whatever rank flows in.
     """
-    graph = LinkGraph.from_links(links)
+    graph = LinkGraph.from_links(links.drop("weight"))
     alone = F.struct(F.lit(-1).alias("pass"), F.col("id").alias("lot"))
-    nodes = graph.nodes.select("id", "name").join(_groups(graph.edges), "id", "left")
-    members = scratch_table(nodes.withColumn("group", F.coalesce("group", alone)))
-
-    ends = attach_each(graph.edges, _at_both_ends(members.drop("name")))
-    crosses, no = F.col("src_group") != F.col("dst_group"), F.lit(False)
-    traffic = both_ends(
-        ends,
-        [
-            F.col("src_group").alias("group"),
-            no.alias("enters"),
-            crosses.alias("leaves"),
-            (~crosses).alias("stays"),
-        ],
-        [F.col("dst_group"), crosses, no, no],
-    )
-    n_in, n_out = F.count_if("enters"), F.count_if("leaves")
-    flows = traffic.groupBy("group").agg(
+    nodes = graph.nodes.where("n_incoming + n_outgoing > 0").join(_groups(graph), "id", "left")
+    members = scratch_table(nodes.withColumn("group", F.coalesce("group", alone)).drop("id"))
+
+    # Any link of a member that does not stay inside the group crosses its border.
+    n_inside = F.coalesce(F.sum("n_inside"), F.lit(0))
+    n_in, n_out = F.sum("n_incoming") - n_inside, F.sum("n_outgoing") - n_inside
+    groups = members.groupBy("group").agg(
+        F.min("name").alias("component"),
+        F.count("*").alias("size"),
         n_in.alias("n_links_in"),
         n_out.alias("n_links_out"),
-        (F.bool_or("stays") & (n_out == 0)).alias("is_trap"),
+        ((n_inside > 0) & (n_out == 0)).alias("is_trap"),
     )
-    sizes = members.groupBy("group").agg(F.min("name").alias("component"), F.count("*").alias("size"))
-    return attach(members, sizes.join(flows, "group"), ["group"]).drop("id", "group")
+    return attach(members.select("name", "group"), groups, ["group"]).drop("group")
+
+
+def _groups(graph: LinkGraph) -> DataFrame:
+    """``id, group`` for every node on a cycle, and ``n_inside``, the links it gets from its group."""
+    spark = graph.edges.sparkSession
+    found = [report_table(spark, [], "id bigint, group struct<pass: int, lot: bigint>, n_inside bigint")]
+    nodes, edges = graph.nodes.drop("name"), graph.edges
+    traffic = F.when(F.expr(_MAY_CYCLE), F.expr("struct(double(n_incoming) * n_outgoing, id)"))
+    while True:
+        nodes, seen = measured_once(
+            nodes,
+            n_edges=F.sum("n_outgoing"),
+            busiest=F.max_by("id", traffic),
+            **{f"widest_{end}": F.max(degree) for end, degree in _DEGREES.items()},
+        )
+        if seen["busiest"] is None:
+            return union_all(found)
+        hubs = {end: _hubs(nodes, end, seen[f"widest_{end}"]) for end in _DEGREES}
+        drawn = _draw_lots(nodes, seen["busiest"], seed=len(found))
+        lots, edges = _lowest_lots(edges, drawn, hubs, partitions_for(spark, seen["n_edges"], share=0.5))
+        kept = scratch_table(_between_equal_lots(edges, lots, hubs))
+
+        group = F.struct(F.lit(len(found)).alias("pass"), "lot")
+        settled = kept.where("src IS NULL").select("dst", group, "weight")
+        found.append(settled.toDF("id", "group", "n_inside"))
+        edges = kept.where("src IS NOT NULL").drop("lot")
+        nodes = _count_degrees(edges)
+
+
+def _hubs(nodes: DataFrame, end: str, widest: int) -> HotKeys:
+    """The nodes at that ``end`` of too many edges for one task."""
+    if widest <= HOT_KEY_ROWS.get(nodes.sparkSession):
+        return HotKeys([end])
+    return find_hot_keys(nodes.withColumnRenamed("id", end), [end], _DEGREES[end])
 
 
-def _groups(edges: DataFrame) -> DataFrame:
-    """``id, group`` for at least every node that lies on a cycle with another."""
+def _draw_lots(nodes: DataFrame, winner: int, seed: int) -> DataFrame:
+    """A different ``value`` for each ``src`` that may lie on a cycle, the lowest for ``winner``."""
+    # Both the hash of a single bigint and XOR with a constant are one-to-one.
+    offset = F.xxhash64(F.lit(seed), F.lit(winner).cast("bigint")).bitwiseXOR(_WINNING_LOT)
+    lot = F.xxhash64(F.lit(seed), "id").bitwiseXOR(offset)
+    return nodes.where(_MAY_CYCLE).select("id", lot, F.lit(True)).toDF("src", "value", "is_new")
+
+
+def _lowest_lots(
+    edges: DataFrame, drawn: DataFrame, hubs: Mapping[str, HotKeys], partitions: int
+) -> tuple[Lookup, DataFrame]:
+    """``id``, and the lowest lot ``upstream`` and ``downstream`` of it, its own included.
+
+    The edges come back too, as they were merged and stored on the way.
+    """
     spark = edges.sparkSession
-    found = [report_table(spark, [], "id bigint, group struct<pass: int, lot: bigint>")]
-    edges = scratch_table(edges.select("src", "dst").where("src <> dst").distinct())
-    while n_edges := edges.count():
-        lots = _lowest_lots(edges, partitions_for(spark, n_edges, share=0.5), seed=len(found))
-        group = F.struct(F.lit(len(found)).alias("pass"), F.col("upstream").alias("lot"))
-        found.append(lots.where("upstream = downstream").select("id", group.alias("group")))
-        undecided = attach_each(edges, _at_both_ends(lots)).where(
-            "src_upstream = dst_upstream AND src_downstream = dst_downstream "
-            "AND src_upstream <> src_downstream"
-        )
-        edges = scratch_table(undecided.select("src", "dst"))
-    return union_all(found)
-
-
-def _lowest_lots(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
-    """``id``, and the lowest lot ``upstream`` and ``downstream`` of it, its own included."""
-
-    def spread(directed: DataFrame) -> DataFrame:
-        # A link from each node to itself lets it keep what it has learned.
-        looped = directed.union(nodes.select("src", "src")).withColumn("weight", F.lit(1))
-        lots = nodes.withColumns({"value": F.xxhash64(F.lit(seed), "src"), "is_new": F.lit(True)})
-        with closing(Network.lay_out(looped, find_hot_keys(directed, ["src"]), partitions)) as network:
-            while True:
-                for _ in range(_STEPS_PER_CHECKPOINT):
-                    # Neighbours already know any lot that did not fall in the last step.
-                    heard = network.send(lots, _LOWEST, along="is_new OR src = dst")
-                    lots = heard.selectExpr("id AS src", "inflow.*")
-                lots, seen = checkpoint_measured(lots, n_new=F.count_if("is_new"))
-                if not seen["n_new"]:
-                    return lots.drop("is_new")
-
-    with fixed_layout(edges.sparkSession, partitions):
-        nodes = scratch_table(both_ends(edges, [F.col("src")], [F.col("dst")]).distinct())
-        backwards = edges.selectExpr("dst AS src", "src AS dst")
-        upstream, downstream = run_concurrently(edges.sparkSession, spread, [edges, backwards])
-        return scratch_table(
-            upstream.toDF("id", "upstream").join(downstream.toDF("id", "downstream"), "id")
+    # A weightless link from each node to itself lets it keep what it has learned.
+    looped = edges.unionByName(drawn.selectExpr("src", "src AS dst", "0 AS weight"))
+    start = drawn.repartition(partitions, "src")
+    with (
+        fixed_layout(spark, partitions),
+        closing(Network.lay_out(looped, hubs["src"], partitions)) as forwards,
+        closing(forwards.turned(hubs["dst"])) as backwards,
+    ):
+        upstream, downstream = run_concurrently(
+            spark, lambda network: _spread(network, start), [forwards, backwards]
         )
+        lots = upstream.toDF("id", "upstream").join(downstream.toDF("id", "downstream"), "id")
+        return Lookup.of(lots), forwards.edges.where("weight > 0").select("src", "dst", "weight")
+
+
+def _spread(network: Network, lots: DataFrame) -> DataFrame:
+    """``src``, and the lowest ``value`` that reaches it along the network."""
+    is_final = (F.col("value") == _WINNING_LOT) & ~F.col("is_new")
+    final: list[DataFrame] = []
+    with ExitStack() as opened:
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                # Neighbours already know any lot that did not fall in the last step.
+                heard = network.send(lots, _LOWEST, along="is_new OR src = dst")
+                # A node that does not hear from itself takes no part.
+                lots = heard.selectExpr("id AS src", "inflow.*").where("is_new IS NOT NULL")
+            lots, seen = checkpoint_measured(
+                lots, n_all=F.count("*"), n_new=F.count_if("is_new"), n_final=F.count_if(is_final)
+            )
+            if not seen["n_new"]:
+                return union_all([*final, lots]).drop("is_new")
+            if 2 * seen["n_final"] > seen["n_all"]:
+                final.append(lots.where(is_final))
+                lots = lots.where(~is_final)
+                network = opened.enter_context(closing(network.narrow_to(lots)))
+
+
+def _between_equal_lots(edges: DataFrame, lots: Lookup, hubs: Mapping[str, HotKeys]) -> DataFrame:
+    """``src, dst, lot, weight`` of the edges whose two ends learned the same lots.
+
+    Edges inside a settled group need only be counted, so they are summed under a null ``src``.
+    """
+    alike = attach_each(edges, _at_both_ends(lots), hot=hubs).where(
+        "src_upstream = dst_upstream AND src_downstream = dst_downstream"
+    )
+    undecided = F.when(F.col("dst_upstream") != F.col("dst_downstream"), F.col("src"))
+    return alike.groupBy(undecided.alias("src"), "dst", F.col("dst_upstream").alias("lot")).agg(
+        F.sum("weight").cast("bigint").alias("weight")
+    )
+
+
+def _count_degrees(edges: DataFrame) -> DataFrame:
+    ends = both_ends(
+        edges, [F.col("src").alias("id"), F.lit(True).alias("starts")], [F.col("dst"), F.lit(False)]
+    )
+    return ends.groupBy("id").agg(
+        F.count_if(~F.col("starts")).alias("n_incoming"), F.count_if("starts").alias("n_outgoing")
+    )
 
 
-def _at_both_ends(nodes: DataFrame) -> dict[str, Lookup]:
-    lookup = Lookup.of(nodes)
+def _at_both_ends(nodes: Lookup) -> dict[str, Lookup]:
+    names = nodes.rows.columns
     return {
-        end: lookup.renamed({name: end if name == "id" else f"{end}_{name}" for name in nodes.columns})
+        end: nodes.renamed({name: end if name == "id" else f"{end}_{name}" for name in names})
         for end in ("src", "dst")
     }

@@ -6,13 +6,13 @@ with one value per node and shuffles only the sums, already combined per target
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, closing
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.operators.skew import SLICE, HotKeys
+from quadrille.operators.skew import SLICE, HotKeys, find_hot_keys
 from quadrille.tuning import settings
 from quadrille.workspace import checkpoint
 
@@ -56,6 +56,28 @@ class Network:
         with fixed_layout(edges.sparkSession, partitions):
             return cls(checkpoint(placed).persist(), hubs, partitions)
 
+    def turned(self, hubs: HotKeys) -> Network:
+        """A second network whose edges point the other way, spreading the targets in ``hubs``."""
+        edges = self.edges.selectExpr("dst AS src", "src AS dst", "weight")
+        return self._holding(edges, replace(hubs, keys=["src"]))
+
+    def narrow_to(self, nodes: DataFrame) -> Network:
+        """Close this network and go on with only the edges that start at a ``src`` in ``nodes``."""
+        keys, hubs = ["src"], self.hubs
+        if hubs:
+            nodes, keys = hubs.replicate(nodes), ["src", SLICE]
+        edges = self.edges.join(nodes.hint("shuffle_hash"), keys, "left_semi").drop(SLICE)
+        with closing(self), self.layout():
+            return self._holding(edges, find_hot_keys(edges, ["src"]) if hubs else hubs)
+
+    def _holding(self, merged: DataFrame, hubs: HotKeys) -> Network:
+        if hubs:
+            placed = hubs.scatter(merged, "dst").repartition(self.partitions, "src", SLICE)
+        else:
+            placed = merged.repartition(self.partitions, "src")
+        with self.layout():
+            return Network(checkpoint(placed).persist(), hubs, self.partitions)
+
     def close(self) -> None:
         self.edges.unpersist()
 

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -192,6 +194,53 @@ def test_settled_lots_are_not_sent_round_again(spark, monkeypatch):
     assert sum(steps) == 2 * 6
 
 
+def test_finding_groups_reads_the_links_only_for_their_names_and_their_ids(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    links = link_table(spark, FOUR_PAGES)
+    groups = strong_components(links.mapInArrow(counting, links.schema))
+    assert_same_rows(groups, groups_by_closure(links.toPandas()))
+    assert n_read.value == 2 * len(FOUR_PAGES)
+
+
+def test_steps_along_a_long_detour_leave_the_settled_core_behind(spark, any_limits, monkeypatch):
+    n_edges, send = [], Network.send
+
+    def counting(network, *arguments, **options):
+        if network.edges.sparkSession is spark:
+            n_edges.append(network.edges.count())
+        return send(network, *arguments, **options)
+
+    monkeypatch.setattr(Network, "send", counting)
+    core = [pair for n in range(100) for pair in (("hub", f"n{n}"), (f"n{n}", "hub"))]
+    detour = ["n1", *[f"d{n}" for n in range(14)], "n2"]
+    links = link_table(spark, [*core, *pairwise(detour)])
+    assert_same_rows(strong_components(links), groups_by_closure(links.toPandas()))
+    assert sum(n > len(core) for n in n_edges) == 2 * 6 < len(n_edges)
+
+
+def test_groups_count_every_repeat_and_self_link_but_no_weight_or_half_link(spark, any_limits):
+    dice = np.random.default_rng(3)
+    tangle = [(f"n{a}", f"n{a + dice.integers(-3, 4)}") for a in dice.integers(0, 40, 90)]
+    halves = [("lonely", None), (None, "n5"), (None, None)]
+    loops = [*["ss"] * 20, "ab", "bb", "bc", "cc", ("", "n7"), ("n7", "")]
+    links = link_table(spark, [*tangle, *tangle[:30], *halves, *loops])
+    groups = strong_components(links.withColumn("weight", F.lit(0)))
+    assert_same_rows(groups, groups_by_closure(links.toPandas()))
+
+
+@pytest.mark.parametrize("pairs", [[], [("a", None)], ["ab", "ab", "cb"], ["aa"]])
+def test_groups_of_a_graph_without_partners(spark, pairs):
+    links = link_table(spark, pairs)
+    expected = groups_by_closure(links.toPandas()) if links.dropna().count() else []
+    assert_same_rows(strong_components(links), expected)
+
+
 @running(queries.rank_traps)
 def test_rank_traps(outcome):
     assert_same_rows(outcome.rows, groups_by_closure(read_pandas(outcome.folder, "page_links")))

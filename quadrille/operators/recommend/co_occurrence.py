co_rated_movies: shuffle likes by user and counts in narrow types

Symptom: Finding co-liked movies shuffled about three times the bytes that it read.
Evidence: On 3 million ratings it shuffled 97 MB: 38 MB to move the likes three times, and 54 MB of partial counts as bigint ids with int counts.
Fix: Gather each user's distinct likes once and size the tiles from those baskets, keep lone likes out of the product, and send the counts in the narrowest integer types that fit.
Effect: at 1 GB of input CPU 323 -> 326 s, shuffle 0.86 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1165 -> 906 s, shuffle 5.30 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 323 -> 288 s, shuffle 0.59 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -10,6 +10,7 @@ only one triangle is counted and then mirrored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,25 @@ from quadrille.operators.skew import Lookup, attach_each
 from quadrille.tuning import MAX_PARTITIONS, TILE_PAIRS, blocks_for
 from quadrille.workspace import checkpoint_measured
 
-_COUNTS = "item_id bigint, partners array<bigint>, counts array<int>"
+_COUNTS = "item_id bigint, partners array<bigint>, counts array<smallint>"
 _COUNTS_ARROW = pa.schema(
-    {"item_id": pa.int64(), "partners": pa.list_(pa.int64()), "counts": pa.list_(pa.int32())}
+    {"item_id": pa.int64(), "partners": pa.list_(pa.int64()), "counts": pa.list_(pa.int16())}
 )
 # Co-occurrences expanded in memory at once.
 _CHUNK_PAIRS = 1_000_000
+# A like adds at most one to any count, so the counts of a chunk with this many fit a smallint.
+_CHUNK_LIKES = np.iinfo(np.int16).max
 
 
 def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> DataFrame:
     """Each item's ``k`` nearest items by the cosine ``similarity`` of their sets of users."""
     likes = likes.select(*[F.col(name).cast("bigint") for name in ("user_id", "item_id")])
-    likes, size = checkpoint_measured(likes.distinct(), n=F.count("*"))
-    audiences = Lookup.of(likes.groupBy("item_id").agg(F.count("*").alias("n_own")))
+    baskets = _Baskets.of(likes)
+    liked = baskets.rows.select(F.explode("items").alias("item_id"))
+    audiences = Lookup.of(liked.groupBy("item_id").agg(F.count("*").alias("n_own")))
     others = audiences.renamed({"item_id": "other_item_id", "n_own": "n_other"})
 
-    shared = _count_each_pair_once(likes, blocks_for(likes.sparkSession, size["n"]))
+    shared = _count_each_pair_once(baskets, blocks_for(likes.sparkSession, baskets.n_likes))
     sized = attach_each(
         shared.where(F.col("n_both") >= min_both), {"item_id": audiences, "other_item_id": others}
     )
@@ -54,7 +58,36 @@ def similar_by_audience(likes: DataFrame, k: int = 10, min_both: int = 2) -> Dat
 
 def count_shared_users(likes: DataFrame, n_shards: int) -> DataFrame:
     """``item_id, other_item_id, n_both`` from distinct ``user_id, item_id`` pairs."""
-    return _mirrored(_count_each_pair_once(likes, n_shards), "n_both")
+    return _mirrored(_count_each_pair_once(_Baskets.of(likes), n_shards), "n_both")
+
+
+@dataclass(frozen=True)
+class _Baskets:
+    """Each ``user_id`` with its distinct ``items``, and the narrowest type that holds every item id.
+
+    Repeats go before the shuffle, so however many rows a user has, a basket is at most the catalogue.
+    """
+
+    rows: DataFrame
+    n_likes: int
+    id_type: str
+
+    @classmethod
+    def of(cls, likes: DataFrame) -> _Baskets:
+        rows, seen = checkpoint_measured(
+            likes.groupBy("user_id").agg(F.collect_set("item_id").alias("items")),
+            n_likes=F.sum(F.size("items")),
+            lowest=F.min(F.array_min("items")),
+            highest=F.max(F.array_max("items")),
+        )
+        return cls(rows, seen["n_likes"] or 0, _integer_type(seen["lowest"] or 0, seen["highest"] or 0))
+
+
+def _integer_type(lowest: int, highest: int) -> str:
+    for name, bound in (("smallint", 2**15), ("int", 2**31)):
+        if -bound <= lowest and highest < bound:
+            return name
+    return "bigint"
 
 
 def _mirrored(pairs: DataFrame, *values: str) -> DataFrame:
@@ -62,19 +95,21 @@ def _mirrored(pairs: DataFrame, *values: str) -> DataFrame:
     return both_ends(pairs, [one, other, *same], [other, one, *same])
 
 
-def _count_each_pair_once(likes: DataFrame, n_shards: int) -> DataFrame:
+def _count_each_pair_once(baskets: _Baskets, n_shards: int) -> DataFrame:
     """The half of :func:`count_shared_users` in which ``item_id`` is the smaller one."""
-    budget = TILE_PAIRS.get(likes.sparkSession)
-    sharded = likes.withColumn("shard", bucket(n_shards, "user_id"))
-    stripes_needed = F.ceil(F.sqrt(F.sum(F.pow("count", 2)) / budget)).cast("int")
+    budget = TILE_PAIRS.get(baskets.rows.sparkSession)
+    # A single like makes no pair.
+    sharded = baskets.rows.where(F.size("items") > 1).withColumn("shard", bucket(n_shards, "user_id"))
+    stripes_needed = F.ceil(F.sqrt(F.sum(F.pow(F.size("items"), 2)) / budget)).cast("int")
     shards, planned = checkpoint_measured(
-        sharded.groupBy("shard", "user_id").count().groupBy("shard").agg(stripes_needed.alias("n")),
+        sharded.groupBy("shard").agg(stripes_needed.alias("n")),
         tiles=F.sum(F.expr("bigint(n) * (n + 1) DIV 2")),
     )
     # More partitions than tiles keep two tiles from sharing a task by chance.
     partitions = min(4 * (planned["tiles"] or 1), MAX_PARTITIONS)
     partial = (
         sharded.join(F.broadcast(shards), "shard")  # One row per shard, at most MAX_PARTITIONS.
+        .select("shard", "n", "user_id", F.explode("items").alias("item_id"))
         .withColumn("stripe", bucket(F.col("n"), "item_id"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumns({"row": F.least("stripe", "other"), "column": F.greatest("stripe", "other")})
@@ -84,9 +119,11 @@ def _count_each_pair_once(likes: DataFrame, n_shards: int) -> DataFrame:
         .applyInArrow(_stream_tile, _COUNTS)
     )
     return (
-        partial.repartition(min(n_shards, MAX_PARTITIONS), "item_id")
+        # The partners' ids are most of all the bytes that the product shuffles.
+        partial.withColumn("partners", F.col("partners").cast(f"array<{baskets.id_type}>"))
+        .repartition(min(n_shards, MAX_PARTITIONS), "item_id")
         .select("item_id", F.inline(F.arrays_zip("partners", "counts")))
-        .groupBy("item_id", F.col("partners").alias("other_item_id"))
+        .groupBy("item_id", F.col("partners").cast("bigint").alias("other_item_id"))
         .agg(F.sum("counts").alias("n_both"))
     )
 
@@ -108,6 +145,7 @@ def _multiply(tile: pa.Table) -> Iterator[pa.RecordBatch]:
     work = np.searchsorted(right_users, users[left], "right")
     work -= np.searchsorted(right_users, users[left], "left")
     chunk_starts = np.flatnonzero(np.diff(np.cumsum(work) // _CHUNK_PAIRS)) + 1
+    chunk_starts = np.union1d(chunk_starts, np.arange(_CHUNK_LIKES, len(left), _CHUNK_LIKES))
     for chunk in np.split(left, chunk_starts):
         owners, matches = matching_positions(right_users, users[chunk])
         own, other = items[chunk][owners], right_items[matches]
@@ -117,5 +155,5 @@ def _multiply(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         rows, columns = np.divmod(cells, len(ids))
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         offsets = np.append(starts, len(rows)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, v) for v in (ids[columns], counts.astype("i4"))]
+        lists = [pa.ListArray.from_arrays(offsets, v) for v in (ids[columns], counts.astype("i2"))]
         yield pa.record_batch([ids[rows[starts]], *lists], schema=_COUNTS_ARROW)

@@ -9,9 +9,10 @@ from quadrille.operators.recommend import co_occurrence, probed_products
 from quadrille.operators.recommend.co_occurrence import count_shared_users
 from quadrille.operators.recommend.probed_products import nearly_top_products
 from quadrille.operators.recommend.top_products import _Search, top_products
+from quadrille.plans.ratings import co_rated_movies
 from quadrille.tuning import BLOCK_RATINGS, TILE_VECTORS, partitions_for, settings
 from tests.brute_force import top_lists
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, shuffled_bytes
 
 
 def table(spark, vectors):
@@ -110,6 +111,40 @@ def test_co_occurrence_tiles_stay_small_and_hand_on_their_counts_in_chunks(spark
         assert_same_rows(co_occurrence.similar_by_audience(likes), expected)
 
 
+def test_finding_similar_items_shuffles_few_bytes_per_like(spark):
+    n_likes = 60_000
+    likes = spark.range(n_likes, numPartitions=4).selectExpr(
+        "id % 5000 AS user_id", "pmod(xxhash64(id), 1000) AS item_id"
+    )
+    n_bytes = shuffled_bytes(spark, lambda: co_occurrence.similar_by_audience(likes).collect())
+    assert 0 < n_bytes < 40 * n_likes
+
+
+@pytest.mark.parametrize("bound", [2**15, 2**31])
+@pytest.mark.parametrize(("below", "above"), [(0, 0), (1, 0), (0, 1)])
+def test_item_ids_at_the_edge_of_a_narrower_type_stay_whole(spark, bound, below, above):
+    items = [-bound - below, -bound + 1, bound - 1 + above]
+    likes = [(user, item) for user in (1, 2**40) for item in items]
+    counts = count_shared_users(spark.createDataFrame(likes, "user_id long, item_id long"), 2)
+    assert {kind for _, kind in counts.dtypes} == {"bigint"}
+    assert_same_rows(counts, [(*pair, 2) for pair in permutations(items, 2)])
+
+
+def test_one_tile_counts_more_shared_users_than_a_smallint_holds(spark):
+    likes = spark.range(140_000).selectExpr("id DIV 2 AS user_id", "id % 2 AS item_id")
+    assert_same_rows(count_shared_users(likes, 1), [(0, 1, 70_000), (1, 0, 70_000)])
+
+
+def test_a_lone_like_counts_towards_the_audience_but_repeats_and_nulls_do_not(spark, tmp_path):
+    both = [(user, item, 5.0) for user in (1, 2) for item in (10, 20)]
+    lone = [(user, 10, 4.0) for user in range(3, 9)]
+    odd = [(None, 10, 5.0), (None, 20, 5.0), (3, None, 5.0), (3, 20, None), (4, 20, float("nan"))]
+    rows = spark.createDataFrame(2 * (both + lone + odd), "user_id long, item_id long, rating double")
+    rows.write.parquet(f"{tmp_path}/ratings.parquet")
+    assert_same_rows(co_rated_movies(spark, str(tmp_path)), [(10, 1, 20, 2, 0.5), (20, 1, 10, 2, 0.5)])
+    assert not co_occurrence.similar_by_audience(rows.where("user_id > 4")).collect()
+
+
 def test_a_small_catalogue_is_searched_in_place_with_the_same_result(spark):
     sides = table(spark, random_vectors(8, 200)), table(spark, random_vectors(9, 300))
     streamed = top_products(*sides, 10)
